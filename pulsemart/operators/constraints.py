@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.operators.joins import broadcast_if_small, lookup
 from pulsemart.operators.rules import ForeignKey, Rule, TableSpec, sql_text
+from pulsemart.operators.summaries import named_rows
 from pulsemart.session import concurrently
 
 BROKEN_RULES = "broken_rules"
@@ -95,8 +96,8 @@ def audit(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, key in keys.items():
         repeated = offending_keys(rows, key).where("NOT has_null")
         found.append(repeated.selectExpr(f"{sql_text(name)} AS rule", "rows - 1 AS n"))
-    names = ", ".join(map(sql_text, [*keys, *(rule.name for rule in spec.row_rules)]))
-    found.append(rows.sparkSession.sql(f"SELECT explode(array({names})) AS rule, 0L AS n"))
+    names = [*keys, *(rule.name for rule in spec.row_rules)]
+    found.append(named_rows(rows.sparkSession, "rule", names).selectExpr("rule", "0L AS n"))
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("rule")

@@ -1,14 +1,19 @@
 """Laying out summaries as one row per table, column or rule."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.operators.rules import sql_text
 
 
+def named_rows(spark: SparkSession, label: str, names: Iterable[str]) -> DataFrame:
+    """One row per name, so that a summary can list also those for which it found nothing."""
+    return spark.sql(f"SELECT explode(array({', '.join(map(sql_text, names))})) AS {label}")
+
+
 def summarize_each(
     tables: Mapping[str, DataFrame], label: str, aggregates: Callable[[DataFrame], Sequence[str]]
 ) -> DataFrame:

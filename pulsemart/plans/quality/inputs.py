@@ -17,8 +17,9 @@ from pulsemart.operators.constraints import (
     offending_keys,
     offending_rows,
 )
+from pulsemart.operators.joins import densify
 from pulsemart.operators.rules import Check, ForeignKey, NotNull, OneOf, Range, Rule
-from pulsemart.operators.summaries import stack_aggregates
+from pulsemart.operators.summaries import named_rows, stack_aggregates
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 
@@ -98,7 +99,7 @@ def profile_extract(spark: SparkSession, source: Source) -> DataFrame:
     """
     columns = [rule.column for rule in RANGES]
     records = open_tables(spark, source)["raw_sessions"].select("row_id", *columns).distinct()
-    return (
+    profiles = (
         records.selectExpr(*(f"double({column}) AS {column}" for column in columns))
         .unpivot([], columns, "column_name", "given")
         .withColumn("value", F.when(is_finite("given"), F.col("given")))
@@ -114,6 +115,8 @@ def profile_extract(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("stddev_pop(value) AS stddev_value"),
         )
     )
+    counts = ["null_rows", "non_finite_rows", "finite_rows", "distinct_values"]
+    return densify(named_rows(spark, "column_name", columns), profiles, ["column_name"], counts)
 
 
 def audit_feed_rules(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
