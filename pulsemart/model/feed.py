@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemart.model.calendar import with_calendar
 from pulsemart.model.schema import FACT_SESSION
 from pulsemart.model.star import with_member
-from pulsemart.operators.constraints import BROKEN_RULES, check_rows, is_valid
+from pulsemart.operators.constraints import BROKEN_RULES, check_rows, is_valid, valid_rows
 from pulsemart.operators.rules import required
 from pulsemart.sources.tables import Tables
 
@@ -27,11 +27,11 @@ def check_records(records: DataFrame, tables: Tables, like: DataFrame | None = N
     return check_rows(records, FEED_RULES, with_calendar(tables), like)
 
 
-def valid_records(records: DataFrame, tables: Tables, like: DataFrame | None = None) -> DataFrame:
+def valid_records(records: DataFrame, tables: Tables) -> DataFrame:
     """The feed records that break no rule, each with its member's ``gym_id``."""
     # One join both finds the gym and drops unlisted members.
     others = [rule for rule in FEED_RULES if rule.name != "member_id:reference"]
-    return valid(check_rows(with_member(records, tables, like=like), others, with_calendar(tables)))
+    return valid_rows(with_member(records, tables), others, with_calendar(tables))
 
 
 def valid(checked: DataFrame) -> DataFrame:

@@ -13,18 +13,14 @@ _USUAL_BMI = (0, 100)
 
 
 def with_member(
-    sessions: DataFrame,
-    tables: Tables,
-    columns: Sequence[str] = ("gym_id",),
-    how: str = "inner",
-    like: DataFrame | None = None,
+    sessions: DataFrame, tables: Tables, columns: Sequence[str] = ("gym_id",), how: str = "inner"
 ) -> DataFrame:
     """Add member columns to session rows, of which one member id may own a large share.
 
     Rows that are already aggregated by member are not skewed and need only a plain join.
     """
     members = tables["dim_member"].select("member_id", *columns)
-    return lookup(sessions, members, ["member_id"], how, like)
+    return lookup(sessions, members, ["member_id"], how)
 
 
 def member_gyms(tables: Tables) -> DataFrame:

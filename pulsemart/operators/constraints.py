@@ -14,6 +14,9 @@ from pulsemart.session import concurrently
 BROKEN_RULES = "broken_rules"
 _SEPARATOR = ", "
 
+# The tables that foreign keys name. Their keys must be unique.
+type Parents = Mapping[str, DataFrame] | None
+
 
 class ConstraintError(ValueError):
     """Tables break their rules. ``violations`` counts the rows per (table, rule)."""
@@ -25,8 +28,8 @@ class ConstraintError(ValueError):
 
 
 def keeps(rules: Sequence[Rule]) -> Column:
-    """True for a row that breaks none of the rules; never null. Foreign keys need ``check_rows``."""
-    return F.expr(f"({' OR '.join(f'({rule.broken})' for rule in rules)}) IS NOT TRUE")
+    """True for a row that breaks none of the rules; never null. Foreign keys need a join first."""
+    return F.expr(f"({_any_broken(rules)}) IS NOT TRUE")
 
 
 def is_valid() -> Column:
@@ -40,38 +43,31 @@ def broken_rule_names() -> Column:
 
 
 def check_rows(
-    rows: DataFrame,
-    rules: Sequence[Rule],
-    parents: Mapping[str, DataFrame] | None = None,
-    like: DataFrame | None = None,
+    rows: DataFrame, rules: Sequence[Rule], parents: Parents = None, like: DataFrame | None = None
 ) -> DataFrame:
     """Add ``broken_rules``: the sorted names of the rules a row breaks, or empty text.
 
-    All rules are judged in one pass, and the rows may be a stream. ``parents`` holds the tables
-    that foreign keys name; their keys must be unique. ``like`` is passed on to ``lookup``.
+    All rules are judged in one pass. ``like`` is passed on to ``lookup``.
     """
-    marked = rows
-    foreign_keys = [rule for rule in rules if isinstance(rule, ForeignKey)]
-    # A join that may shuffle comes first, while the rows are still narrow.
-    for key in sorted(foreign_keys, key=lambda key: not key.parent_grows):
-        listed = parents[key.parent].selectExpr(key.column, f"true AS {key.marker}")
-        if key.parent_grows:
-            marked = lookup(marked, listed, [key.column], "left", rows if like is None else like)
-        else:
-            marked = marked.join(broadcast_if_small(listed), key.column, "left")
-    by_name = sorted(rules, key=lambda rule: rule.name)
-    names = ", ".join(f"if({rule.broken}, {sql_text(rule.name)}, NULL)" for rule in by_name)
-    any_broken = " OR ".join(f"({rule.broken})" for rule in rules)
-    listing = f"if({any_broken}, concat_ws('{_SEPARATOR}', {names}), '') AS {BROKEN_RULES}"
-    return marked.selectExpr(*rows.columns, listing)
+    listing = f"if({_any_broken(rules)}, {_listing(rules)}, '') AS {BROKEN_RULES}"
+    return _join_parents(rows, rules, parents, like).selectExpr(*rows.columns, listing)
 
 
-def offending_rows(
-    rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
+def valid_rows(rows: DataFrame, rules: Sequence[Rule], parents: Parents = None) -> DataFrame:
+    """The rows that break no rule."""
+    return _join_parents(rows, rules, parents).where(keeps(rules)).selectExpr(*rows.columns)
+
+
+def invalid_rows(rows: DataFrame, rules: Sequence[Rule], parents: Parents = None) -> DataFrame:
+    """The rows that break any rule, with their ``broken_rules``."""
+    broken = _join_parents(rows, rules, parents).where(_any_broken(rules))
+    return broken.selectExpr(*rows.columns, f"{_listing(rules)} AS {BROKEN_RULES}")
+
+
+def offending_rows(rows: DataFrame, rules: Sequence[Rule], parents: Parents = None) -> DataFrame:
     """Each row once for every rule that it breaks, with the name in ``rule``."""
-    invalid = check_rows(rows, rules, parents).where(~is_valid())
-    return invalid.withColumn("rule", F.explode(broken_rule_names())).drop(BROKEN_RULES)
+    broken = invalid_rows(rows, rules, parents)
+    return broken.withColumn("rule", F.explode(broken_rule_names())).drop(BROKEN_RULES)
 
 
 def offending_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -124,3 +120,29 @@ def enforce_primary_key(spec: TableSpec, rows: DataFrame) -> None:
     (surplus,) = offending.selectExpr("sum(rows - if(has_null, 0, 1))").first()
     if surplus:
         raise ConstraintError({(spec.name, f"{'+'.join(spec.primary_key)}:primary_key"): surplus})
+
+
+def _join_parents(
+    rows: DataFrame, rules: Sequence[Rule], parents: Parents, like: DataFrame | None = None
+) -> DataFrame:
+    """Add the marker column of each foreign key among the rules."""
+    marked = rows
+    foreign_keys = [rule for rule in rules if isinstance(rule, ForeignKey)]
+    # A join that may shuffle comes first, while the rows are still narrow.
+    for key in sorted(foreign_keys, key=lambda key: not key.parent_grows):
+        listed = parents[key.parent].selectExpr(key.column, f"true AS {key.marker}")
+        if key.parent_grows:
+            marked = lookup(marked, listed, [key.column], "left", rows if like is None else like)
+        else:
+            marked = marked.join(broadcast_if_small(listed), key.column, "left")
+    return marked
+
+
+def _any_broken(rules: Sequence[Rule]) -> str:
+    return " OR ".join(f"({rule.broken})" for rule in rules)
+
+
+def _listing(rules: Sequence[Rule]) -> str:
+    by_name = sorted(rules, key=lambda rule: rule.name)
+    names = ", ".join(f"if({rule.broken}, {sql_text(rule.name)}, NULL)" for rule in by_name)
+    return f"concat_ws('{_SEPARATOR}', {names})"

@@ -35,6 +35,19 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
     return table.hint("broadcast") if size <= SMALL_TABLE_BYTES else table
 
 
+def by_size(table: DataFrame) -> DataFrame:
+    """Choose how to join a table that grows with the data and has few rows per key.
+
+    It is broadcast while it is within ``spark.sql.autoBroadcastJoinThreshold``, and hashed while
+    each partition of it is small, which spares the larger side its sort. Beyond that it is left to
+    a sort-merge join, which can spill.
+    """
+    if _fits_broadcast(table):
+        return table.hint("broadcast")
+    per_partition = estimated_bytes(table) / shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if per_partition <= SMALL_TABLE_BYTES else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -44,33 +57,29 @@ def lookup(
 ) -> DataFrame:
     """Join skewed rows to a table that grows with the data.
 
-    The table is broadcast while it is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    that, the keys that would overfill a shuffle partition are found in a sample. Their rows are
-    spread over all partitions, and their few matches in the table are repeated to meet them. The
-    sample only steers the balance; the result is that of a plain join.
+    If the table is too large to broadcast, the keys that would overfill a shuffle partition are
+    found in a sample. Their rows are spread over all partitions, and their few matches in the table
+    are repeated to meet them. The sample only steers the balance; the result is a plain join's.
 
-    ``like`` is a batch DataFrame with about the same key frequencies. It is sampled in place of
-    rows that are a stream or costly to compute.
+    ``like`` has about the same key frequencies as the rows, and is sampled in their place if they
+    are costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops left rows, so it cannot be a {how} join")
-    spark = rows.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= threshold:
-        return rows.join(table.hint("broadcast"), list(keys), how)
-
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    partitions = shuffle_partitions(spark)
-    hot = _hot_values(rows if like is None else like, fingerprint, share=0.5 / partitions)
+    partitions = shuffle_partitions(rows.sparkSession)
+    key_types = dict(rows.dtypes)
+    fingerprint = F.expr(f"xxhash64({', '.join(f'cast({k} AS {key_types[k]})' for k in keys)})")
+    sampled = rows if like is None else like
+    hot = [] if _fits_broadcast(table) else _hot_values(sampled, fingerprint, 0.5 / partitions)
     if not hot:
-        return rows.join(table, list(keys), how)
+        return rows.join(by_size(table), list(keys), how)
 
     # Unlike a random number, a row's input partition is the same when a lost task runs again.
     is_hot = fingerprint.isin(hot)
     salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, salt)
-    return salted.join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
+    repeated = by_size(table.withColumn(_SALT, every_salt))
+    return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def band_join(
@@ -116,6 +125,11 @@ def densify(
     return domain.join(activity, list(keys), "left").fillna(0, list(zeros))
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def _hot_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     """The values of a non-null expression that make up more than a share of a sample."""
     sample = rows.select(value.alias("value")).sample(_HOT_KEY_SAMPLE, seed=0)

@@ -47,9 +47,13 @@ def link_nearby(
 
 def _grid(axis: str, column: str, tolerance: Decimal) -> list[str]:
     """A value's cell number on an axis, and its offset inside the cell."""
-    value = f"cast({column} AS {DECIMAL})"
-    offset = f"pmod({value}, {tolerance}BD)"
-    return [f"({value} - {offset}) div {tolerance}BD AS {axis}", f"{offset} AS {axis}_offset"]
+    # Dividing decimals is slow. The nearest cell edge is found in doubles, where it is exact enough
+    # to tell which side of it the value lies on.
+    parts, whole = tolerance.as_integer_ratio()
+    edge = f"rint({column} * {whole} / {parts})"
+    cell = f"(bigint({edge}) - if({column} < {edge} * {parts} / {whole}, 1, 0))"
+    offset = f"cast({column} AS {DECIMAL}) - cast({cell} * {tolerance}BD AS {DECIMAL})"
+    return [f"{cell} AS {axis}", f"cast({offset} AS decimal(18, 17)) AS {axis}_offset"]
 
 
 def _linked_cells(points: DataFrame, unique_id: str) -> DataFrame:
@@ -74,8 +78,8 @@ def _linked_cells(points: DataFrame, unique_id: str) -> DataFrame:
             "_block",
             "_x - _step * _dx AS _x",
             "_y - _step * _dy AS _y",
-            "_dx * _x_offset AS _along_x",
-            "_dy * _y_offset AS _along_y",
+            "if(_dx = 0, 0BD, _x_offset) AS _along_x",
+            "CASE _dy WHEN 1 THEN _y_offset WHEN -1 THEN -_y_offset ELSE 0BD END AS _along_y",
             "_bit",
             "_step",
             "_first",

@@ -7,7 +7,7 @@ from pulsemart.functions.values import quota_bucket
 from pulsemart.model.schema import DIM_MEMBER, PROFILE, PROFILE_RULES
 from pulsemart.model.seeds import GYM_QUOTA_CUTS
 from pulsemart.operators.conform import dense_ids
-from pulsemart.operators.constraints import check_rows, keeps
+from pulsemart.operators.constraints import invalid_rows, keeps
 from pulsemart.operators.ordering import highest_id, number_rows
 from pulsemart.operators.rules import required
 from pulsemart.session import concurrently
@@ -24,7 +24,7 @@ def build_members(spark: SparkSession, source: Source, target: str | None = None
     Records with an invalid profile go to ``rejected_profiles`` with the rules that they break.
     """
     extract = open_tables(spark, source)["raw_sessions"]
-    rejected = check_rows(extract.where(~keeps(VALID_PROFILE)).distinct(), VALID_PROFILE)
+    rejected = invalid_rows(extract, VALID_PROFILE).distinct()
     release = Release(spark, target)
     concurrently(
         spark,

@@ -15,7 +15,7 @@ from pulsemart.model.feed import (
     valid,
 )
 from pulsemart.model.schema import FACT_SESSION, SESSION_FEED
-from pulsemart.operators.joins import lookup
+from pulsemart.operators.joins import by_size
 from pulsemart.plans.maintain.target import next_release
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
@@ -36,18 +36,18 @@ def upsert_session_corrections(
     """
     tables = open_tables(spark, source)
     release = next_release(tables, target)
-    delivered = tables["session_feed"].where(IS_CORRECTION)
-    checked = check_records(delivered.distinct(), release.tables, like=delivered)
-    apply_corrections(release, materialize(checked))
+    apply_corrections(release, tables["session_feed"])
     warehouse = release.publish()
     applied = warehouse[APPLIED].select("session_id", "was_stored")
     outcome = "CASE was_stored WHEN true THEN 'updated' WHEN false THEN 'inserted' ELSE 'kept' END"
-    sessions = warehouse["fact_session"].join(applied, "session_id", "left")
+    sessions = warehouse["fact_session"].join(by_size(applied), "session_id", "left")
     return sessions.selectExpr(*FACT_SESSION.columns, f"{outcome} AS outcome")
 
 
-def apply_corrections(release: Release, checked: DataFrame) -> None:
-    """Add the effect of distinct, checked corrections to a release of the warehouse."""
+def apply_corrections(release: Release, feed: DataFrame) -> None:
+    """Check the corrections among feed records and add their effect to a release."""
+    delivered = feed.where(IS_CORRECTION)
+    checked = materialize(check_records(delivered.distinct(), release.tables, like=delivered))
     concurrently(
         release.spark,
         lambda: _upsert_winners(release, latest_versions(valid(checked))),
@@ -65,7 +65,7 @@ def _upsert_winners(release: Release, candidates: DataFrame) -> None:
 
     # A few corrections are broadcast to the fact table, which then needs no shuffle.
     stored_ids = warehouse["fact_session"].selectExpr("session_id", "true AS is_stored")
-    found = lookup(stored_ids, winners.select("session_id"), ["session_id"], "left_semi")
+    found = stored_ids.join(by_size(winners.select("session_id")), "session_id", "left_semi")
     changes = winners.join(found, "session_id", "left").selectExpr(
         *SESSION_FEED.names, "coalesce(was_stored, is_stored, false) AS was_stored"
     )

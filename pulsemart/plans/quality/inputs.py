@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.values import is_finite
-from pulsemart.model.feed import check_records, invalid
+from pulsemart.model.calendar import with_calendar
+from pulsemart.model.feed import FEED_RULES
 from pulsemart.model.schema import GENDERS, MEASURE_RULES, PROFILE_RULES, RAW_SESSIONS
 from pulsemart.operators.constraints import (
     BROKEN_RULES,
     broken_rule_names,
+    invalid_rows,
     offending_keys,
     offending_rows,
 )
@@ -126,7 +128,7 @@ def audit_feed_rules(spark: SparkSession, source: Source, target: str | None = N
     """
     tables = open_tables(spark, source)
     release = Release(spark, target)
-    broken = invalid(check_records(tables["session_feed"], tables)).distinct()
+    broken = invalid_rows(tables["session_feed"], FEED_RULES, with_calendar(tables)).distinct()
     records = release.replace("feed_violations", broken).read(spark)
     per_rule = records.select(F.explode(broken_rule_names()).alias("rule")).groupBy("rule")
     release.replace("feed_rule_summary", per_rule.agg(F.count("*").alias("violations")))

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemart.operators.joins import lookup
+from pulsemart.operators.joins import by_size
 from pulsemart.sources.files import Location
 from pulsemart.sources.tables import RELEASES, Manifest, StoredTable, Tables
 from pulsemart.sources.workspace import new_folder
@@ -76,18 +76,21 @@ class Release:
         return self.append(name, added)
 
     def exclude(self, name: str, keys: DataFrame) -> None:
-        """Take the rows with these keys out of a table, rewriting only the files that hold any."""
+        """Take the rows with these keys out of a table, rewriting only the files that hold any.
+
+        A key should have few rows, as an id does.
+        """
         table = self._stored[name]
         rows = table.read(self.spark)
         located = rows.select(*keys.columns, "_metadata.file_name")
-        hits = lookup(located, keys, keys.columns, "left_semi").select("file_name").distinct()
-        names = {unquote(hit.file_name) for hit in hits.collect()}
+        hits = located.join(by_size(keys), keys.columns, "left_semi")
+        names = {unquote(name) for (name,) in hits.select("file_name").distinct().collect()}
         files = {unquote(uri) for uri in rows.inputFiles()}
         touched = {file for file in files if file.rpartition("/")[2] in names}
         if touched:
             outdated = StoredTable(table.schema, tuple(sorted(touched))).read(self.spark)
             self._stored[name] = StoredTable(table.schema, tuple(sorted(files - touched)))
-            self.append(name, lookup(outdated, keys, keys.columns, "left_anti"))
+            self.append(name, outdated.join(by_size(keys), keys.columns, "left_anti"))
 
     def publish(self) -> Tables:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""

@@ -19,15 +19,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pulsemart/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(
-    rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
-) -> DataFrame:
-    """Compute rows once and continue from a Parquet copy, by default in the same session.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once and continue from a Parquet copy.
 
     The copy cuts the lineage and outlives lost executors. Later steps read only the columns they
     need from it, and joins know its true size.
     """
-    spark = session or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.partitionBy(*partition_by).parquet(folder)
     _written_in_block.get([]).append(folder)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemart.model.feed import IS_CORRECTION, check_records
 from pulsemart.model.schema import MEASURES, PROFILE, SESSION_CONTENT
 from pulsemart.model.star import not_offered, with_member
 from pulsemart.plans.load.sessions import conform_records, rejected
@@ -10,9 +9,8 @@ from pulsemart.plans.maintain.corrections import APPLIED, apply_corrections
 from pulsemart.plans.maintain.target import next_release
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
-from pulsemart.sources.tables import Source, open_tables
-from pulsemart.sources.workspace import materialize
-from pulsemart.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
+from pulsemart.sources.tables import Source, Tables, open_tables
+from pulsemart.streaming.runner import CATCH_UP, Pace, once_per_record, run_stream
 
 
 def stream_extract_ingest(
@@ -22,20 +20,20 @@ def stream_extract_ingest(
 
     Returns ``accepted_records``. The others go to ``refused_records`` with their reason.
     """
-    tables = open_tables(spark, source)
-    records = read_arrivals(tables, "raw_sessions", pace).dropDuplicates(["row_id"])
+    name = "accepted_records"
     ids = ["row_id", "date_key", "workout_type_id", "experience_id", "bmi_category_id"]
 
-    def store(release: Release, batch: DataFrame) -> None:
-        accepted = batch.where("reason IS NULL").select(*ids, *PROFILE, *MEASURES)
+    def store(release: Release, records: DataFrame, tables: Tables) -> None:
+        conformed = conform_records(records, tables)
+        accepted = conformed.where("reason IS NULL").select(*ids, *PROFILE, *MEASURES)
         concurrently(
-            release.spark,
-            lambda: release.append("accepted_records", accepted),
-            lambda: release.append("refused_records", rejected(batch)),
+            spark,
+            lambda: release.append(name, accepted),
+            lambda: release.append("refused_records", rejected(conformed)),
         )
 
-    conformed = conform_records(records, tables)
-    return run_stream(conformed, "extract_ingest", target, store, pace)["accepted_records"]
+    step = once_per_record(name, "row_id", lambda batch, _: batch, store)
+    return run_stream(spark, source, target, pace, name=name, reads="raw_sessions", step=step)[name]
 
 
 def stream_session_upsert(
@@ -43,19 +41,20 @@ def stream_session_upsert(
 ) -> DataFrame:
     """Keep the fact table current while corrections arrive out of order.
 
-    Returns each corrected session as it is now stored, with its winning ``feed_id``. The stream needs
-    no state of its own: the stored winners decide whether an arriving correction still counts.
+    Returns each corrected session as it is now stored, with its winning ``feed_id``. The stored
+    winners decide whether an arriving correction still counts, which also disposes of copies.
     """
-    tables = open_tables(spark, source)
-    start = next_release(tables, target)
+    start = next_release(open_tables(spark, source), target)
     start.publish()
-
-    def correct(release: Release, batch: DataFrame) -> None:
-        checked = check_records(batch.distinct(), release.tables, like=batch)
-        apply_corrections(release, materialize(checked))
-
-    corrections = read_arrivals(tables, "session_feed", pace).where(IS_CORRECTION)
-    warehouse = run_stream(corrections, "session_upsert", str(start.folder), correct, pace)
+    warehouse = run_stream(
+        spark,
+        source,
+        str(start.folder),
+        pace,
+        name=APPLIED,
+        reads="session_feed",
+        step=lambda release, batch, _: apply_corrections(release, batch),
+    )
     winners = warehouse[APPLIED].select("session_id", "feed_id", "was_stored")
     corrected = warehouse["fact_session"].join(winners, "session_id")
     return corrected.select(*winners.columns, *SESSION_CONTENT)
@@ -68,12 +67,16 @@ def stream_unoffered_alerts(
 
     Copies are dropped after the test, so only the ids of alerts have to be remembered.
     """
-    tables = open_tables(spark, source)
-    records = read_arrivals(tables, "session_feed", pace).where("workout_type_id IS NOT NULL")
-    alerts = (
-        not_offered(with_member(records, tables, like=tables["session_feed"]), tables)
-        .select("feed_id", "batch_id", "sent_at", "member_id", "gym_id", "workout_type_id")
-        .dropDuplicates(["feed_id"])
-    )
     name = "unoffered_alerts"
-    return run_stream(alerts, name, target, lambda release, new: release.append(name, new), pace)[name]
+
+    def unoffered(batch: DataFrame, tables: Tables) -> DataFrame:
+        records = with_member(batch.where("workout_type_id IS NOT NULL"), tables)
+        return not_offered(records, tables).select(
+            "feed_id", "batch_id", "sent_at", "member_id", "gym_id", "workout_type_id"
+        )
+
+    def alert(release: Release, alerts: DataFrame, _: Tables) -> None:
+        release.append(name, alerts)
+
+    step = once_per_record(name, "feed_id", unoffered, alert)
+    return run_stream(spark, source, target, pace, name=name, reads="session_feed", step=step)[name]

@@ -4,25 +4,20 @@ Each micro-batch becomes one release, which also notes the batch's number. After
 deliver the last batch again; the note shows that it is already in the tables.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulsemart.session import concurrently
 from pulsemart.sources.files import Location
 from pulsemart.sources.release import Release
-from pulsemart.sources.tables import StoredTable, Tables
+from pulsemart.sources.tables import Source, StoredTable, Tables, open_tables
 from pulsemart.sources.workspace import materialize, new_folder, temporary_intermediates
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = Lock()
+# Adds rows to a release. The tables are the source's, as they stand when the batch begins.
+type Step = Callable[[Release, DataFrame, Tables], object]
 
 
 @dataclass(frozen=True)
@@ -30,91 +25,99 @@ class Pace:
     """How a stream takes in its files.
 
     Without ``every``, it works off the files that are there and returns, and the next call goes on
-    from there. With an interval such as ``"1 minute"`` it runs until stopped, and keeps the
-    dimensions that it started with. ``files_per_batch`` takes the place of ``bytes_per_batch``.
+    from there. With an interval such as ``"1 minute"`` it runs until it is stopped.
+    ``files_per_batch`` takes the place of ``bytes_per_batch``.
     """
 
     every: str | None = None
-    bytes_per_batch: int = 64 * 1024**3
+    bytes_per_batch: int = 256 * 1024**3
     files_per_batch: int | None = None
 
 
 CATCH_UP = Pace()
 
 
-def read_arrivals(tables: Tables, name: str, pace: Pace) -> DataFrame:
-    """A delivered table as a stream of the files that arrive in it, with its declared schema."""
-    table = tables.locate(name)
-    (path,) = table.paths
-    if Location(tables.spark, path).is_file():
-        # A file stream takes a folder or a pattern, but not the plain name of one file.
-        folder, _, file = path.rpartition("/")
-        path = f"{folder}/{{{file}}}"
-    reader = tables.spark.readStream.schema(table.schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
-    # By default, a file a week older than the newest would be passed over.
-    return reader.option("maxFileAge", "36500d").parquet(path)
-
-
 def run_stream(
-    stream: DataFrame,
-    name: str,
+    spark: SparkSession,
+    source: Source,
     target: str | None,
-    apply: Callable[[Release, DataFrame], object],
     pace: Pace,
-    output_mode: str = "append",
+    *,
+    name: str,
+    reads: str,
+    step: Step,
 ) -> Tables:
-    """Let ``apply`` add each micro-batch to a release of the target, and return the final tables.
+    """Pass each micro-batch of the table ``reads`` to a step, and return the target's final tables.
 
     The stream's checkpoint is kept in the target under ``name``, so that the two stay together.
     """
-    spark = stream.sparkSession
     target = target or new_folder(spark, name)
 
     def publish(batch: DataFrame, number: int) -> None:
-        with temporary_intermediates(spark):
-            # Reading the whole batch commits the stream's state, so a repeated batch is read too.
-            rows = materialize(batch, session=spark)
-            release = Release(spark, target)
-            if number > release.progress.get(name, -1):
-                apply(release, rows)
-                release.progress[name] = number
-                release.publish()
-
+        release = Release(spark, target)
+        if name not in release.progress or number > release.progress[name]:
+            with temporary_intermediates(spark):
+                step(release, batch, open_tables(spark, source))
+            release.progress[name] = number
+            release.publish()
+
+    arrivals = read_arrivals(open_tables(spark, source), reads, pace)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
-    with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=f"{target}/_checkpoints/{name}")
+    writer = arrivals.writeStream.foreachBatch(publish).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{target}/_checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
-    release = Release(spark, target)
-    if name in release.progress:
-        return release.tables
-    # No file has arrived yet. Readers still get their tables, empty.
-    apply(release, StoredTable(stream.schema, ()).read(spark))
-    release.progress[name] = -1
-    return release.publish()
+    # If no file has arrived yet, readers still get their tables, empty.
+    publish(StoredTable(arrivals.schema, ()).read(spark), -1)
+    return open_tables(spark, target)
+
+
+def read_arrivals(tables: Tables, name: str, pace: Pace) -> DataFrame:
+    """A delivered table as a stream of the files that arrive in it, with its declared schema."""
+    table = tables.locate(name)
+    (path,) = table.paths
+    if Location(tables.spark, path).is_file():
+        # A file stream takes a folder or a pattern, but not the plain name of one file.
+        folder, _, file = path.rpartition("/")
+        path = f"{folder}/{{{file}}}"
+    reader = tables.spark.readStream.schema(table.schema)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
+    # By default, a file a week older than the newest would be passed over.
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, unless the session has chosen its own state store.
+def once_per_record(
+    name: str, record_id: str, select: Callable[[DataFrame, Tables], DataFrame], step: Step
+) -> Step:
+    """Let a step see each selected record once, however many copies come and however late.
 
-    A copy may arrive at any time, so every record's id is remembered; that outgrows the heap.
+    No watermark can promise that, and a state store would need an entry for every record and take
+    all copies of one in a single task. Instead, copies within a batch collapse before the shuffle,
+    and the ids seen so far are kept as bits, 64 to a row, in the table ``<name>_seen``. That table
+    is published together with the step's own, so the two can never disagree.
     """
-    with _starting:
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-        defaults = unset if _STATE_STORE in unset else []
-        for key in defaults:
-            spark.conf.set(key, _STATE_ON_DISK[key])
-        try:
-            yield
-        finally:
-            for key in defaults:
-                spark.conf.unset(key)
+    seen = f"{name}_seen"
+    word = F.expr(f"shiftright({record_id}, 6) AS word")
+    bit = f"shiftleft(1L, int({record_id} & 63))"
+
+    def deduplicating_step(release: Release, batch: DataFrame, tables: Tables) -> None:
+        records = materialize(select(batch, tables).distinct())
+        if seen in release.tables:
+            words = materialize(records.select(word).distinct())
+            earlier = release.tables[seen].join(words, "word", "left_semi")
+            known = earlier.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+            marked = records.select("*", word).join(known, "word", "left")
+            unseen = marked.where(f"coalesce(bits, 0) & {bit} = 0")
+            records = materialize(unseen.select(records.columns))
+        added = records.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
+        concurrently(
+            release.spark, lambda: step(release, records, tables), lambda: release.append(seen, added)
+        )
+
+    return deduplicating_step

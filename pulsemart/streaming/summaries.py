@@ -1,78 +1,109 @@
 """Summaries that stay current as new sessions arrive.
 
-A session counts once however late it or a copy of it comes, so these streams set no watermark. Their
-results do not depend on arrival order, batching or restarts.
+Each batch is aggregated and merged with only the stored rows that it touches. A session counts once
+however late it comes, so the results do not depend on arrival order, batching or restarts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemart.model.feed import IS_NEW_SESSION, valid_records
-from pulsemart.model.kpis import monthly_kpis, monthly_totals
+from pulsemart.model.kpis import MONTH_AND_TYPE, merged_totals, monthly_kpis, monthly_totals
 from pulsemart.model.schema import SESSION_CONTENT
 from pulsemart.model.star import with_type_name
 from pulsemart.operators.ranking import top_k
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
-from pulsemart.sources.tables import Source, Tables, open_tables
-from pulsemart.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
+from pulsemart.sources.tables import Source, Tables
+from pulsemart.streaming.runner import CATCH_UP, Pace, Step, once_per_record, run_stream
+
+_FEED = "session_feed"
 
 
 def stream_monthly_kpis(
     spark: SparkSession, source: Source, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``live_monthly_kpis``: the KPIs of the new sessions per month and workout type."""
-    tables = open_tables(spark, source)
-    used = ["date_key", "workout_type_id", "calories", "duration_hours", "avg_bpm"]
-    totals = monthly_totals(_new_sessions(tables, pace, used))
-    name = "live_monthly_kpis"
+    name, totals_name = "live_monthly_kpis", "live_monthly_totals"
 
-    def store(release: Release, months: DataFrame) -> None:
-        release.replace(name, monthly_kpis(months, tables).coalesce(1))
+    def add(release: Release, sessions: DataFrame, tables: Tables) -> None:
+        parts = _with_stored(monthly_totals(sessions), release, totals_name)
+        totals = release.replace(totals_name, parts.groupBy(*MONTH_AND_TYPE).agg(*merged_totals()))
+        release.replace(name, monthly_kpis(totals.read(spark), tables))
 
-    return run_stream(totals, name, target, store, pace, "complete")[name]
+    used = ["date_key", "workout_type_id", "calories", "duration_hours", "avg_bpm"]
+    step = _on_new_sessions(name, used, add)
+    return run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)[name]
 
 
 def stream_gym_weekly_load(
     spark: SparkSession, source: Source, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``gym_weekly_load``: sessions and hours per gym in seven-day windows that slide daily."""
-    tables = open_tables(spark, source)
-    # Without a time zone, every day is 24 hours long and starts at midnight.
-    week = F.window(F.col("date_key").cast("timestamp_ntz"), "7 days", "1 day")
-    windows = (
-        _new_sessions(tables, pace, ["gym_id", "date_key", "duration_hours"])
-        .groupBy("gym_id", week)
-        .agg(F.count("*").alias("sessions"), F.sum("duration_hours").alias("total_hours"))
-        .selectExpr(
-            "gym_id",
-            "date(window.start) AS window_start",
-            "date_sub(date(window.end), 1) AS window_end",
-            "sessions",
-            "total_hours",
+    """Keep ``gym_weekly_load``: sessions and hours per gym in seven-day windows that slide daily.
+
+    Sessions are summed per day first, and only those sums are copied into their seven windows.
+    """
+    name = "gym_weekly_load"
+    window = ["gym_id", "window_start", "window_end"]
+
+    def add(release: Release, sessions: DataFrame, _: Tables) -> None:
+        parts = (
+            sessions.groupBy("gym_id", "date_key")
+            .agg(F.count("*").alias("sessions"), F.sum("duration_hours").alias("total_hours"))
+            .withColumn("window_start", F.expr("explode(sequence(date_key - 6, date_key))"))
+            .withColumn("window_end", F.date_add("window_start", 6))
+            .drop("date_key")
         )
-    )
-    return _keep_updated(windows, "gym_weekly_load", ["gym_id", "window_start"], target, pace)
+        totals = (
+            _with_stored(parts, release, name, window)
+            .groupBy(window)
+            .agg(F.sum("sessions").alias("sessions"), F.sum("total_hours").alias("total_hours"))
+        )
+        release.upsert(name, totals, window)
+
+    step = _on_new_sessions(name, ["gym_id", "date_key", "duration_hours"], add)
+    return run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)[name]
 
 
 def stream_member_kpis(
     spark: SparkSession, source: Source, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``live_member_kpis``: each member's totals, best session and latest experience level."""
-    tables = open_tables(spark, source)
-    members = (
-        _new_sessions(tables, pace, ["member_id", "date_key", "calories", "experience_id"])
-        .groupBy("member_id")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.sum("calories").alias("total_calories"),
-            F.max("calories").alias("best_calories"),
-            F.min("date_key").alias("first_date"),
-            F.max("date_key").alias("last_date"),
-            F.max_by("experience_id", F.struct("date_key", "feed_id")).alias("experience_id"),
+    """Keep ``live_member_kpis``: each member's totals, best session and latest experience level.
+
+    The table also holds ``last_feed_id``, which settles the level among sessions of the same day.
+    """
+    name = "live_member_kpis"
+
+    def add(release: Release, sessions: DataFrame, _: Tables) -> None:
+        parts = sessions.selectExpr(
+            "member_id",
+            "1L AS sessions",
+            "calories AS total_calories",
+            "calories AS best_calories",
+            "date_key AS first_date",
+            "date_key AS last_date",
+            "experience_id",
+            "feed_id AS last_feed_id",
         )
-    )
-    return _keep_updated(members, "live_member_kpis", ["member_id"], target, pace)
+        latest = F.max(F.struct("last_date", "last_feed_id", "experience_id"))
+        members = (
+            _with_stored(parts, release, name, ["member_id"])
+            .groupBy("member_id")
+            .agg(
+                F.sum("sessions").alias("sessions"),
+                F.sum("total_calories").alias("total_calories"),
+                F.max("best_calories").alias("best_calories"),
+                F.min("first_date").alias("first_date"),
+                *(latest[c].alias(c) for c in ("last_date", "experience_id", "last_feed_id")),
+            )
+        )
+        release.upsert(name, members, ["member_id"])
+
+    step = _on_new_sessions(name, ["member_id", "date_key", "calories", "experience_id"], add)
+    stored = run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)
+    return stored[name].drop("last_feed_id")
 
 
 def stream_top_sessions(
@@ -86,17 +117,16 @@ def stream_top_sessions(
 
     A session that leaves the board can never return, so each batch competes with the board alone.
     """
-    tables = open_tables(spark, source)
     name = "top_sessions_board"
     columns = ["feed_id", "workout_type", "member_id", "calories"]
 
-    def compete(release: Release, batch: DataFrame) -> None:
-        entrants = _with_stored(with_type_name(batch, tables).select(columns), release, name)
+    def compete(release: Release, sessions: DataFrame, tables: Tables) -> None:
+        entrants = _with_stored(with_type_name(sessions, tables).select(columns), release, name)
         board = top_k(entrants, ["workout_type"], "calories", k, tables["dim_workout_type"])
-        release.replace(name, board.select(*columns, "rnk"))
+        release.replace(name, board.select(*columns, "rnk").hint("rebalance"))
 
-    sessions = _new_sessions(tables, pace, ["workout_type_id", "member_id", "calories"])
-    return run_stream(sessions, name, target, compete, pace)[name]
+    step = _on_new_sessions(name, ["workout_type_id", "member_id", "calories"], compete)
+    return run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)[name]
 
 
 def stream_training_spells(
@@ -108,24 +138,21 @@ def stream_training_spells(
 ) -> DataFrame:
     """Keep ``training_spells``: each member's runs of sessions without a break of over two weeks.
 
-    A batch is merged only with the stored spells of its own members. A late session may join two.
+    A late session may join two stored spells into one.
     """
-    tables = open_tables(spark, source)
     name = "training_spells"
 
-    def extend(release: Release, batch: DataFrame) -> None:
+    def extend(release: Release, sessions: DataFrame, _: Tables) -> None:
         days = (
-            batch.groupBy("member_id", F.col("date_key").alias("first_date"))
+            sessions.groupBy("member_id", F.col("date_key").alias("first_date"))
             .agg(F.count("*").alias("sessions"), F.sum("calories").alias("total_calories"))
             .withColumn("last_date", F.col("first_date"))
         )
-        if name in release.tables:
-            members = batch.select("member_id").distinct()
-            days = days.unionByName(release.tables[name].join(members, "member_id", "left_semi"))
-        release.upsert(name, _merge_spells(days, longest_break_days), ["member_id"])
+        pieces = _with_stored(days, release, name, ["member_id"])
+        release.upsert(name, _merge_spells(pieces, longest_break_days), ["member_id"])
 
-    sessions = _new_sessions(tables, pace, ["member_id", "date_key", "calories"])
-    return run_stream(sessions, name, target, extend, pace)[name]
+    step = _on_new_sessions(name, ["member_id", "date_key", "calories"], extend)
+    return run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)[name]
 
 
 def stream_daily_close(
@@ -140,7 +167,6 @@ def stream_daily_close(
     Lateness is judged by the sender's clock and not by arrival, so a replay closes the same books.
     Late sessions are also appended to ``late_sessions``.
     """
-    tables = open_tables(spark, source)
     name = "daily_close"
     late = f"delay_days > {grace_days}"
     sums = {
@@ -150,9 +176,10 @@ def stream_daily_close(
         "late_calories": f"if({late}, calories, 0)",
     }
 
-    def close(release: Release, batch: DataFrame) -> None:
+    def close(release: Release, sessions: DataFrame, _: Tables) -> None:
+        sessions = sessions.selectExpr("*", "bigint(datediff(date(sent_at), date_key)) AS delay_days")
         amounts = (f"{amount} AS {column}" for column, amount in sums.items())
-        entries = batch.selectExpr("date_key", *amounts, "delay_days AS max_delay_days")
+        entries = sessions.selectExpr("date_key", *amounts, "delay_days AS max_delay_days")
         days = (
             _with_stored(entries, release, name)
             .groupBy("date_key")
@@ -162,38 +189,34 @@ def stream_daily_close(
             )
         )
         concurrently(
-            release.spark,
-            lambda: release.replace(name, days.coalesce(1)),
-            lambda: release.append("late_sessions", batch.where(late)),
+            spark,
+            lambda: release.replace(name, days),
+            lambda: release.append("late_sessions", sessions.where(late)),
         )
 
-    sessions = _new_sessions(tables, pace, ["batch_id", "sent_at", *SESSION_CONTENT])
-    delayed = sessions.withColumn("delay_days", F.expr("bigint(datediff(date(sent_at), date_key))"))
-    return run_stream(delayed, name, target, close, pace)[name]
-
+    step = _on_new_sessions(name, ["batch_id", "sent_at", *SESSION_CONTENT], close)
+    return run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)[name]
 
-def _new_sessions(tables: Tables, pace: Pace, columns: list[str]) -> DataFrame:
-    """The stream of valid new sessions, each once, with ``feed_id`` and the given columns."""
-    arrivals = read_arrivals(tables, "session_feed", pace).where(IS_NEW_SESSION)
-    sessions = valid_records(arrivals, tables, like=tables["session_feed"])
-    return sessions.select("feed_id", *columns).dropDuplicates(["feed_id"])
 
+def _on_new_sessions(name: str, columns: Sequence[str], step: Step) -> Step:
+    """Give a step the valid new sessions, each once, with ``feed_id`` and the given columns."""
 
-def _keep_updated(
-    aggregate: DataFrame, name: str, key: list[str], target: str | None, pace: Pace
-) -> DataFrame:
-    """Upsert the rows of a streaming aggregate that each batch changes."""
+    def new_sessions(batch: DataFrame, tables: Tables) -> DataFrame:
+        return valid_records(batch.where(IS_NEW_SESSION), tables).select("feed_id", *columns)
 
-    def store(release: Release, changed: DataFrame) -> None:
-        release.upsert(name, changed, key)
+    return once_per_record(name, "feed_id", new_sessions, step)
 
-    return run_stream(aggregate, name, target, store, pace, "update")[name]
 
-
-def _with_stored(rows: DataFrame, release: Release, name: str) -> DataFrame:
+def _with_stored(
+    rows: DataFrame, release: Release, name: str, sharing: Sequence[str] = ()
+) -> DataFrame:
+    """The rows together with a table's stored rows, or with only those that share a key."""
     if name not in release.tables:
         return rows
-    return rows.unionByName(release.tables[name].select(rows.columns))
+    stored = release.tables[name].select(rows.columns)
+    if sharing:
+        stored = stored.join(rows.select(*sharing).distinct(), list(sharing), "left_semi")
+    return rows.unionByName(stored)
 
 
 def _merge_spells(spells: DataFrame, longest_break_days: int) -> DataFrame:
