@@ -3,10 +3,11 @@
 A double stands for the shortest decimal that gives it, and halves round away from zero. Summing the
 doubles themselves would let the last digit of a report depend on how the rows were partitioned.
 
-Casting every row to a decimal is several times slower than integer arithmetic, so an *exact sum* is
-a struct of two parts: ``hundredths``, a bigint that takes the everyday values with at most two
-places, and ``rest``, a decimal that takes all others and is null when there were none. Values are
-exact to 18 places. A sum beyond 10**19 raises an overflow error.
+Aggregating Spark decimals is several times slower than aggregating primitives, so an *exact sum* is
+a struct of two whole numbers. ``hundredths`` is a bigint. ``rest`` is a double that counts the
+billionths left over by values with more than two places, and is null if there were none. Digits
+beyond the ninth place, and values of 10**13 or more, are kept there to double precision. A sum of
+hundredths beyond 2**63 raises an overflow error.
 
 Arguments are column names.
 """
@@ -19,13 +20,13 @@ DECIMAL = "decimal(37, 18)"
 
 def exact_sum(value: str) -> Column:
     """Aggregate: the exact sum of a double column."""
-    everyday = _is_everyday(value)
+    left_over = f"cast({value} AS {DECIMAL}) - {_hundredths(value)} * 0.01"
     return F.expr(
         f"""named_struct(
-            'hundredths',
-            sum(CASE WHEN {everyday} THEN {_hundredths(value)} WHEN {value} IS NOT NULL THEN 0 END),
-            'rest',
-            sum(CASE WHEN NOT {everyday} THEN cast({value} AS {DECIMAL}) END))"""
+            'hundredths', sum(if({_is_huge(value)}, 0, {_hundredths(value)})),
+            'rest', sum(CASE WHEN {_is_huge(value)} THEN {value} * 1e9
+                             WHEN NOT {_has_two_places(value)}
+                             THEN double(cast({left_over} AS decimal(19, 18)) * 1000000000) END))"""
     )
 
 
@@ -35,39 +36,37 @@ def merge_sums(total: str) -> Column:
 
 
 def as_decimal(total: str) -> Column:
-    """An exact sum as a plain decimal, for further arithmetic."""
+    """An exact sum below 10**19 as a plain decimal, for further arithmetic."""
     return F.expr(_decimal(total))
 
 
 def rounded_sum(total: str) -> Column:
     """An exact sum rounded to two places."""
-    return F.expr(
-        f"""if({total}.rest IS NULL,
-               {total}.hundredths / 100,
-               cast(round({_decimal(total)}, 2) AS double))"""
-    )
+    return rounded_mean(total, "1")
 
 
 def rounded_mean(total: str, count: str) -> Column:
     """An exact sum divided by a count, rounded to two places; null if the count is 0."""
     return F.expr(
-        f"""if({total}.rest IS NULL,
-               {_nearest_integer(f"{total}.hundredths", count)} / 100,
-               {_nearest_hundredth(_decimal(total), count)})"""
+        f"""CASE WHEN {total}.rest IS NULL
+                 THEN {_nearest_integer(f"{total}.hundredths", count)} / 100
+                 WHEN {_fits_decimal(total)} THEN {_nearest_hundredth(_decimal(total), count)}
+                 ELSE try_divide({_double(total)}, {count}) END"""
     )
 
 
 def rounded_deviation(value: str, total: str, count: str) -> Column:
-    """A value minus the unrounded mean ``total / count``, rounded to two places."""
+    """One of the summed values minus their unrounded mean, rounded to two places."""
     # Working from the mean's quotient and remainder avoids value * count, which can overflow.
     remainder = f"pmod({total}.hundredths, {count})"
     upper = f"({_hundredths(value)} - ({total}.hundredths - {remainder}) div {count})"
     nearer_below = f"2 * {remainder} > {count} OR (2 * {remainder} = {count} AND {upper} <= 0)"
     mean = f"cast({_decimal(total)} / {count} AS {DECIMAL})"
     return F.expr(
-        f"""if({total}.rest IS NULL AND {_is_everyday(value)},
-               ({upper} - if({nearer_below}, 1, 0)) / 100,
-               cast(round(cast({value} AS {DECIMAL}) - {mean}, 2) AS double))"""
+        f"""CASE WHEN {total}.rest IS NULL THEN ({upper} - if({nearer_below}, 1, 0)) / 100
+                 WHEN {_fits_decimal(total)}
+                 THEN double(round(cast({value} AS {DECIMAL}) - {mean}, 2))
+                 ELSE {value} - {_double(total)} / {count} END"""
     )
 
 
@@ -82,16 +81,28 @@ def rounded_decimal_ratio(numerator: str, denominator: str) -> Column:
     return F.expr(_nearest_hundredth(numerator, denominator))
 
 
-def _is_everyday(value: str) -> str:
-    return f"(rint({value} * 100) / 100 = {value} AND abs({value}) < 1e6)"
+def _is_huge(value: str) -> str:
+    return f"abs({value}) >= 1e13"
+
+
+def _has_two_places(value: str) -> str:
+    return f"(rint({value} * 100) / 100 = {value})"
 
 
 def _hundredths(value: str) -> str:
-    return f"cast(rint({value} * 100) AS bigint)"
+    return f"bigint(rint({value} * 100))"
+
+
+def _double(total: str) -> str:
+    return f"({total}.hundredths / 100 + {total}.rest / 1e9)"
+
+
+def _fits_decimal(total: str) -> str:
+    return f"abs({_double(total)}) < 1e18"
 
 
 def _decimal(total: str) -> str:
-    return f"({total}.hundredths * 0.01 + coalesce(cast({total}.rest AS {DECIMAL}), 0))"
+    return f"({total}.hundredths * 0.01 + coalesce(cast({total}.rest / 1e9 AS {DECIMAL}), 0))"
 
 
 def _nearest_integer(numerator: str, denominator: str) -> str:
@@ -104,4 +115,4 @@ def _nearest_hundredth(numerator: str, denominator: str) -> str:
     # a value just short of a half from being rounded up twice.
     divisor = f"nullif({denominator}, 0)"
     cut = f"({numerator} - {numerator} % ({divisor} * 0.005))"
-    return f"cast(round({cut} / {divisor}, 2) AS double)"
+    return f"double(round({cut} / {divisor}, 2))"

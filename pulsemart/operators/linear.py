@@ -1,43 +1,77 @@
-"""Correlations and linear models from one aggregation, however many rows or groups there are."""
+"""Correlations and linear models from a single aggregation, however many rows there are.
+
+Columns that go into them must hold no nulls.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.functions.values import constant_array
 from pulsemart.operators.rules import sql_text
 
-# A feature counts as a combination of the others if they leave less than this share of its variance.
+# A feature counts as a combination of the others if they leave less than this share of its mean
+# square unexplained. Anything smaller is within the noise of summing doubles.
 _COLLINEAR = 1e-10
 
 
+class _Moments(NamedTuple):
+    """Per group its label, size and mean vector, and the covariance matrix within the groups."""
+
+    labels: list[Any]
+    sizes: np.ndarray
+    means: np.ndarray
+    within: np.ndarray
+
+
 def covariances(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: ``n``, ``mean_i`` and the population covariances ``cov_i_j`` for i <= j.
 
-    i and j are positions in ``columns``, which must hold no nulls.
+    i and j are positions in ``columns``. Plain sums of products are several times faster than as
+    many ``covar_pop``. They leave noise where a column is constant, so that case is set to 0.
     """
-    means = [f"avg({column}) AS mean_{i}" for i, column in enumerate(columns)]
-    pairs = combinations_with_replacement(enumerate(columns), 2)
-    spreads = [f"covar_pop({a}, {b}) AS cov_{i}_{j}" for (i, a), (j, b) in pairs]
-    return rows.groupBy(*group).agg(*map(F.expr, ["count(*) AS n", *means, *spreads]))
+    axes = range(len(columns))
+    pairs = list(combinations_with_replacement(axes, 2))
+    aggregates = [
+        "count(*) AS n",
+        *(f"sum(x_{i}) / count(*) AS mean_{i}" for i in axes),
+        *(f"min(x_{i}) < max(x_{i}) AS varies_{i}" for i in axes),
+        *(f"sum(x_{i} * x_{j}) AS sum_{i}_{j}" for i, j in pairs),
+    ]
+    spreads = [
+        f"if(varies_{i} AND varies_{j}, sum_{i}_{j} / n - mean_{i} * mean_{j}, 0) AS cov_{i}_{j}"
+        for i, j in pairs
+    ]
+    return (
+        rows.selectExpr(*group, *(f"double({column}) AS x_{i}" for i, column in enumerate(columns)))
+        .groupBy(*group)
+        .agg(*map(F.expr, aggregates))
+        .selectExpr(*group, "n", *(f"mean_{i}" for i in axes), *spreads)
+    )
 
 
 def correlations(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` per group and pair of columns; null if either is constant."""
     pairs = ", ".join(
         f"""struct({sql_text(a)} AS variable_a, {sql_text(b)} AS variable_b,
-                   try_divide(cov_{i}_{j}, sqrt(cov_{i}_{i} * cov_{j}_{j})) AS correlation)"""
+                   try_divide(cov_{i}_{j}, sqrt(abs(cov_{i}_{i} * cov_{j}_{j}))) AS correlation)"""
         for (i, a), (j, b) in combinations(enumerate(columns), 2)
     )
-    return covariances(rows, group, columns).selectExpr(*group, "n", f"inline(array({pairs}))")
+    return (
+        covariances(rows, group, columns)
+        .selectExpr(*group, "n", f"inline(array({pairs}))")
+        .withColumn("correlation", F.expr("correlation / greatest(abs(correlation), 1)"))
+    )
 
 
 def least_squares(
     rows: DataFrame, group: Sequence[str], features: Sequence[str], target: str
 ) -> DataFrame:
-    """Fit the target to the features in each group: ``n``, ``intercept``, ``per_<feature>``, ``rmse``.
+    """Fit the target in each group: ``n``, ``intercept``, ``per_<feature>`` and ``rmse``.
 
     The normal equations are solved by Gauss-Jordan elimination in column expressions, so all groups
     are fitted at once on the executors. The fit is null where it is not unique.
@@ -46,9 +80,10 @@ def least_squares(
     cells = [(i, j) for i in range(last + 1) for j in range(last + 1)]
     system = covariances(rows, group, [*features, target])
     kept = system.columns
-    system = system.selectExpr(*kept, *(f"cov_{min(i, j)}_{max(i, j)} AS a_{i}_{j}" for i, j in cells))
+    system = system.selectExpr(*kept, *(f"{_covariance(i, j)} AS a_{i}_{j}" for i, j in cells))
     for k in range(last):
-        pivot = f"if(a_{k}_{k} > {_COLLINEAR} * cov_{k}_{k}, a_{k}_{k}, NULL)"
+        noise = f"{_COLLINEAR} * (cov_{k}_{k} + mean_{k} * mean_{k})"
+        pivot = f"if(a_{k}_{k} > {noise}, a_{k}_{k}, NULL)"
         eliminated = [
             f"a_{k}_{j} / {pivot} AS a_{i}_{j}"
             if i == k
@@ -68,32 +103,63 @@ def least_squares(
     )
 
 
+def fit_regression(train: DataFrame, group: str, features: Sequence[str], target: str) -> Column:
+    """Learn common slopes and an intercept per group, and return the predicting expression.
+
+    A group that is not in the training rows takes the mean intercept. One row of moments per group
+    is collected, so the groups must come from a catalog. Without any rows the prediction is null.
+    """
+    moments = _collect_moments(train, group, [*features, target])
+    if moments is None:
+        return F.lit(None).cast("double")
+    slopes = np.linalg.solve(moments.within[:-1, :-1], moments.within[:-1, -1])
+    intercepts = moments.means[:, -1] - moments.means[:, :-1] @ slopes
+    labels = constant_array(moments.labels, train.schema[group].dataType)
+    own = F.map_from_arrays(labels, F.lit(intercepts.tolist()))[F.col(group)]
+    usual = F.lit(float(np.average(intercepts, weights=moments.sizes)))
+    return F.coalesce(own, usual) + F.expr(_weighted_sum(slopes, features))
+
+
 def fit_classifier(train: DataFrame, label: str, features: Sequence[str]) -> Column:
-    """Learn a linear discriminant and return the expression that predicts the label.
+    """Learn a linear discriminant, and return the expression that predicts the label.
 
     Each class is taken as a normal distribution around its own mean, with a covariance that all
-    share. Only one row of moments per class is collected, so the label must come from a catalog.
-    Without training rows the prediction is null.
+    share. One row of moments per class is collected, so the labels must come from a catalog.
+    Without any rows the prediction is null.
     """
-    classes = sorted(covariances(train, [label], features).collect(), key=lambda row: row[label])
     label_type = train.schema[label].dataType
-    if not classes:
+    moments = _collect_moments(train, label, features)
+    if moments is None:
         return F.lit(None).cast(label_type)
-
-    axes = range(len(features))
-    sizes = np.array([row.n for row in classes])
-    means = np.array([[row[f"mean_{i}"] for i in axes] for row in classes])
-    within = [[[row[f"cov_{min(i, j)}_{max(i, j)}"] for j in axes] for i in axes] for row in classes]
-    pooled = np.average(within, axis=0, weights=sizes)
-    # A little added variance keeps constant and repeated features from making this singular.
-    pooled += np.diag(1e-6 * (np.diag(pooled) + means.var(axis=0)) + 1e-9)
-
-    centre = np.average(means, axis=0, weights=sizes)
-    weights = np.linalg.solve(pooled, (means - centre).T).T
-    offsets = np.log(sizes) - ((means + centre) / 2 * weights).sum(axis=1)
+    centre = np.average(moments.means, axis=0, weights=moments.sizes)
+    weights = np.linalg.solve(moments.within, (moments.means - centre).T).T
+    offsets = np.log(moments.sizes) - ((moments.means + centre) / 2 * weights).sum(axis=1)
     scores = ", ".join(
-        " + ".join([f"{offset!r}D", *(f"{w!r}D * {x}" for w, x in zip(row, features, strict=True))])
-        for offset, row in zip(offsets.tolist(), weights.tolist(), strict=True)
+        f"{offset!r}D + {_weighted_sum(row, features)}"
+        for offset, row in zip(offsets.tolist(), weights, strict=True)
     )
     best = F.expr(f"int(array_position(array({scores}), array_max(array({scores}))))")
-    return F.element_at(F.lit([row[label] for row in classes]), best).cast(label_type)
+    return F.element_at(constant_array(moments.labels, label_type), best)
+
+
+def _collect_moments(rows: DataFrame, group: str, columns: Sequence[str]) -> _Moments | None:
+    found = sorted(covariances(rows, [group], columns).collect(), key=lambda row: row[group])
+    if not found:
+        return None
+    axes = range(len(columns))
+    sizes = np.array([row.n for row in found])
+    means = np.array([[row[f"mean_{i}"] for i in axes] for row in found])
+    matrices = [[[row[_covariance(i, j)] for j in axes] for i in axes] for row in found]
+    within = np.average(matrices, axis=0, weights=sizes)
+    # A little added variance keeps constant and repeated columns from making the matrix singular.
+    within += np.diag(1e-6 * (np.diag(within) + means.var(axis=0)) + 1e-9)
+    return _Moments([row[group] for row in found], sizes, means, within)
+
+
+def _covariance(i: int, j: int) -> str:
+    return f"cov_{min(i, j)}_{max(i, j)}"
+
+
+def _weighted_sum(weights: np.ndarray, columns: Sequence[str]) -> str:
+    terms = zip(weights.tolist(), columns, strict=True)
+    return " + ".join(f"{weight!r}D * {column}" for weight, column in terms)

@@ -13,7 +13,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,10 @@ MAX_SLICES = 2**15
 _SLICES_PER_PARTITION = 16
 _MIN_ROWS_PER_SLICE = 5000
 _SAMPLED_PER_SLICE = 16
+
+# The types whose values become constants of a plan without any loss.
+_ORDERABLE = ("boolean", "int", "bigint", "double", "string", "date")
+
 _KEY = "_sort_key"
 _IN_LAST_GROUP = "_in_last_group"
 
@@ -71,6 +75,9 @@ class Slices:
 
 def slice_by_order(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> Slices:
     """Cut rows into ranges of about equal size. By default there are a few per partition."""
+    types = dict(rows.dtypes)
+    if unsupported := [column for column in order if types[column] not in _ORDERABLE]:
+        raise TypeError(f"{unsupported} must have one of the types {_ORDERABLE}")
     total = rows.count()
     if slices is None:
         balanced = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -201,7 +208,10 @@ def running_totals(
 
 
 def _split_points(keyed: DataFrame, total: int, slices: int) -> list[dict[str, Any]]:
-    """``slices - 1`` ascending keys, evenly spaced in a sample; none if there are no rows."""
+    """Up to ``slices - 1`` distinct keys, evenly spaced in a sample, in ascending order.
+
+    Each is the key of a real row, so no slice after the first is empty.
+    """
     fraction = min(1.0, _SAMPLED_PER_SLICE * slices / max(total, 1))
     sample = keyed.select(_KEY).sample(fraction, seed=0)
     evenly_spaced = (
@@ -213,4 +223,4 @@ def _split_points(keyed: DataFrame, total: int, slices: int) -> list[dict[str, A
         .selectExpr(f"to_json({evenly_spaced})")
         .collect()
     )
-    return json.loads(found[0][0]) if found else []
+    return [key for key, _ in groupby(json.loads(found[0][0]))] if found else []

@@ -1,8 +1,8 @@
 """Grouping rows that are chained together by small differences in two measures.
 
 No pairs of rows are ever listed. The plane of the two measures is cut into cells as large as the
-tolerances, so the rows of a cell are all linked and only neighbouring cells can be. One sorted sweep
-tells which neighbours are, and the groups are the connected sets of cells.
+tolerances, so the rows of a cell are all linked and only neighbouring cells can be. One sorted
+sweep tells which neighbours are, and the groups are the connected sets of cells.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.exact import DECIMAL
-from pulsemart.operators.joins import lookup
+from pulsemart.operators.joins import estimated_bytes, lookup, shuffle_partitions
 from pulsemart.sources.workspace import materialize
 
 # Half of a cell's eight neighbours. The other half see the cell from their side.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
-_CELL = ("_block", "_x", "_y")
+
+# Planes are mostly tiny, so they go to Python in bundles of about this size on disk.
+_BUNDLE_BYTES = 256 * 1024
 
 
 def link_nearby(
@@ -31,24 +33,25 @@ def link_nearby(
     """Each id with the lowest id (``group_id``) and the size (``group_size``) of its group.
 
     Two rows are linked if they agree in the ``equal`` columns and differ, as exact decimals, by at
-    most the tolerance in ``x`` and in ``y``, each given as (column, tolerance). A group is all rows
-    joined by chains of links, however long.
+    most the tolerance in ``x`` and in ``y``. Each is given as (column, tolerance below 10). A group
+    is all rows joined by chains of links, however long. None of the columns may be null.
 
-    The cells of one ``equal`` combination are connected in one task. Their number is bounded by the
-    ranges of x and y divided by the tolerances, and does not depend on the number of rows.
+    The cells of one plane are connected in one task. Their number is bounded by the ranges of x and
+    y divided by the tolerances, and does not depend on the number of rows.
     """
-    block = f"struct({', '.join(equal)}) AS _block"
-    points = materialize(rows.selectExpr(unique_id, block, *_grid("_x", *x), *_grid("_y", *y)))
-    cells = _linked_cells(points, unique_id)
-    labelled = cells.selectExpr(*_CELL, "_first AS group_id", "_size AS group_size").schema
-    groups = materialize(cells.groupBy("_block").applyInArrow(_cell_connector(), labelled.toNullable()))
-    return lookup(points, groups, _CELL).select(unique_id, "group_id", "group_size")
+    cell = [*equal, "_x", "_y"]
+    points = materialize(rows.selectExpr(unique_id, *equal, *_grid("_x", *x), *_grid("_y", *y)))
+    cells = _linked_cells(points, unique_id, equal)
+    bundles = shuffle_partitions(rows.sparkSession) * 4 + estimated_bytes(points) // _BUNDLE_BYTES
+    groups = cells.groupBy(F.pmod(F.xxhash64(*equal), bundles)).applyInArrow(
+        _cell_connector(cell), cells.drop("_links").schema.toNullable()
+    )
+    return lookup(points, materialize(groups), cell).select(unique_id, "group_id", "group_size")
 
 
 def _grid(axis: str, column: str, tolerance: Decimal) -> list[str]:
     """A value's cell number on an axis, and its offset inside the cell."""
-    # Dividing decimals is slow. The nearest cell edge is found in doubles, where it is exact enough
-    # to tell which side of it the value lies on.
+    # Dividing decimals is slow. Doubles find the nearest cell edge and the value's side of it.
     parts, whole = tolerance.as_integer_ratio()
     edge = f"rint({column} * {whole} / {parts})"
     cell = f"(bigint({edge}) - if({column} < {edge} * {parts} / {whole}, 1, 0))"
@@ -56,55 +59,53 @@ def _grid(axis: str, column: str, tolerance: Decimal) -> list[str]:
     return [f"{cell} AS {axis}", f"cast({offset} AS decimal(18, 17)) AS {axis}_offset"]
 
 
-def _linked_cells(points: DataFrame, unique_id: str) -> DataFrame:
-    """Each occupied cell with its lowest id, its size and one bit per direction it is linked in.
+def _linked_cells(points: DataFrame, unique_id: str, equal: Sequence[str]) -> DataFrame:
+    """Each occupied cell as a group of its own, with one bit per direction that it is linked in.
 
     A point reaches one in the next cell if that one lies no further into its own cell along each
     axis of the step. So the points of both cells are sorted along the first axis, and a running
     minimum along the second finds whether there is such a point.
     """
-    # Every point takes part once for its own cell and once as the neighbour, in each direction.
+    # In each direction, a point takes part once for its own cell and once as the neighbour.
     roles = ", ".join(
         f"struct({bit} AS _bit, {dx} AS _dx, {dy} AS _dy, {step} AS _step)"
         for bit, (dx, dy) in enumerate(_DIRECTIONS)
         for step in (0, 1)
     )
-    sweep = Window.partitionBy(*_CELL, "_bit").orderBy("_along_x")
+    cell = ["_x", "_y", *equal]
+    sweep = Window.partitionBy(*cell, "_bit").orderBy("_along_x")
     return (
-        points.groupBy(*_CELL, "_x_offset", "_y_offset")
+        points.groupBy(*cell, "_x_offset", "_y_offset")
         .agg(F.min(unique_id).alias("_first"), F.count("*").alias("_size"))
         .selectExpr("*", f"inline(array({roles}))")
-        .selectExpr(
-            "_block",
-            "_x - _step * _dx AS _x",
-            "_y - _step * _dy AS _y",
-            "if(_dx = 0, 0BD, _x_offset) AS _along_x",
-            "CASE _dy WHEN 1 THEN _y_offset WHEN -1 THEN -_y_offset ELSE 0BD END AS _along_y",
-            "_bit",
-            "_step",
-            "_first",
-            "_size",
+        .withColumns(
+            {
+                "_x": F.expr("_x - _step * _dx"),
+                "_y": F.expr("_y - _step * _dy"),
+                "_along_x": F.expr("if(_dx = 0, 0BD, _x_offset)"),
+                "_along_y": F.expr("if(_dy = 0, 0BD, if(_dy = 1, _y_offset, -_y_offset))"),
+            }
         )
         .withColumn("_nearest", F.min(F.expr("if(_step = 1, _along_y, NULL)")).over(sweep))
         .where("_step = 0")
-        .groupBy(*_CELL)
+        .groupBy(*cell)
         .agg(
-            F.expr("min(_first) AS _first"),
-            F.expr("sum(if(_bit = 0, _size, 0)) AS _size"),
+            F.expr("min(_first) AS group_id"),
+            F.expr("sum(if(_bit = 0, _size, 0)) AS group_size"),
             F.expr("bit_or(if(_nearest <= _along_y, shiftleft(1, _bit), 0)) AS _links"),
         )
     )
 
 
-def _cell_connector() -> Callable[[pa.Table], pa.Table]:
-    """The task's function. As a closure it is sent whole, so executors need not have this package."""
+def _cell_connector(cell: Sequence[str]) -> Callable[[pa.Table], pa.Table]:
+    """The tasks' union-find. A closure is sent whole, so executors need not have this package."""
     directions = _DIRECTIONS
 
     def connect(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("_first")
-        xs, ys, sizes, links = (cells[c].to_pylist() for c in ("_x", "_y", "_size", "_links"))
-        index = {cell: i for i, cell in enumerate(zip(xs, ys, strict=True))}
-        parent = list(range(len(index)))
+        cells = cells.sort_by("group_id")
+        places = list(zip(*(cells[column].to_pylist() for column in cell), strict=True))
+        index = {place: i for i, place in enumerate(places)}
+        parent = list(range(len(places)))
 
         def root(i: int) -> int:
             while parent[i] != i:
@@ -112,20 +113,21 @@ def _cell_connector() -> Callable[[pa.Table], pa.Table]:
                 i = parent[i]
             return i
 
-        for (x, y), i in index.items():
+        for i, links in enumerate(cells["_links"].to_pylist()):
+            *plane, x, y = places[i]
             for bit, (dx, dy) in enumerate(directions):
-                if links[i] >> bit & 1:
-                    lower, higher = sorted((root(i), root(index[x + dx, y + dy])))
+                if links >> bit & 1:
+                    lower, higher = sorted((root(i), root(index[*plane, x + dx, y + dy])))
                     parent[higher] = lower
 
-        roots = [root(i) for i in range(len(parent))]
-        totals = [0] * len(roots)
-        for i, size in zip(roots, sizes, strict=True):
-            totals[i] += size
+        roots = [root(i) for i in range(len(places))]
+        sizes = [0] * len(places)
+        for i, size in zip(roots, cells["group_size"].to_pylist(), strict=True):
+            sizes[i] += size
         return (
-            cells.select(["_block", "_x", "_y"])
-            .append_column("group_id", cells["_first"].take(roots))
-            .append_column("group_size", pa.array([totals[i] for i in roots], pa.int64()))
+            cells.drop_columns(["group_id", "group_size", "_links"])
+            .append_column("group_id", cells["group_id"].take(roots))
+            .append_column("group_size", pa.array(sizes, pa.int64()).take(roots))
         )
 
     return connect

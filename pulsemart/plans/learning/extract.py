@@ -1,14 +1,12 @@
 """Estimating what extract records lack, so that they need not be dropped."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.model.schema import MEASURE_RULES, PROFILE_RULES
 from pulsemart.operators.constraints import keeps
 from pulsemart.operators.joins import broadcast_if_small
-from pulsemart.operators.linear import fit_classifier
+from pulsemart.operators.linear import fit_classifier, fit_regression
 from pulsemart.operators.rules import required
 from pulsemart.plans.learning.features import session_features, train_or_test
 from pulsemart.sources.tables import Source, open_tables
@@ -21,34 +19,24 @@ def impute_missing_calories(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each record's calories from its type, duration, heart rate, gender, age and weight.
 
     ``row_role`` is 'missing' where the record has no usable calories; 'test' rows are held out to
-    judge the model. The factors multiply, so the model is linear in logarithms, and one pass fits it.
+    judge the model. The factors multiply, so the model is linear in their logarithms.
     """
     tables = open_tables(spark, source)
-    types = tables["dim_workout_type"]
     inputs = ["gender", "age", "weight_kg", "avg_bpm", "duration_hours"]
     records = materialize(
         tables["raw_sessions"]
         .where(_usable(*inputs))
-        .join(broadcast_if_small(types), "workout_type")
+        .join(broadcast_if_small(tables["dim_workout_type"]), "workout_type")
         .select("row_id", "workout_type_id", "calories", *inputs)
         .distinct()
     )
     role = F.when(_usable("calories"), train_or_test("row_id")).otherwise("missing")
-    type_ids = sorted(row.workout_type_id for row in types.collect())
-    features = session_features("log_hours", "log_bpm", "log_weight", "is_male") | {
-        f"is_type_{i}": F.expr(f"double(workout_type_id = {type_id})")
-        for i, type_id in enumerate(type_ids)
-    }
-    assembler = VectorAssembler(inputCols=[*features, "age"], outputCol="features")
-    records = assembler.transform(records.withColumns({**features, "row_role": role}))
-
-    train = records.where("row_role = 'train'").withColumn("label", F.log1p("calories"))
-    if train.isEmpty():
-        return records.selectExpr("row_id", "row_role", "double(NULL) AS predicted_calories")
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(train)
-    return model.transform(records).selectExpr(
-        "row_id", "row_role", "greatest(expm1(prediction), 0) AS predicted_calories"
-    )
+    features = session_features("log_hours", "log_bpm", "log_weight", "is_male")
+    records = records.withColumns({**features, "row_role": role})
+    train = records.where("row_role = 'train'").withColumn("log_calories", F.log1p("calories"))
+    logarithm = fit_regression(train, "workout_type_id", ["age", *features], "log_calories")
+    predicted = F.when(logarithm < 0, 0.0).otherwise(F.expm1(logarithm))
+    return records.select("row_id", "row_role", predicted.alias("predicted_calories"))
 
 
 def infer_workout_type(spark: SparkSession, source: Source) -> DataFrame:

@@ -30,7 +30,9 @@ def segment_members(
     # Many members share a mix, such as a single type. Each mix is clustered once, with their weight.
     features = array_to_vector(F.col("mix")).alias("features")
     distinct = mixes.groupBy("mix").count().select(features, "count")
-    model = KMeans(k=segments, weightCol="count", maxIter=50, tol=2e-3, seed=seed).fit(distinct)
+    # The default block solver fails when there are fewer distinct mixes than segments.
+    k_means = KMeans(k=segments, weightCol="count", solver="row", maxIter=50, tol=2e-3, seed=seed)
+    model = k_means.fit(distinct)
     return model.transform(mixes.select("*", features)).selectExpr(
         "member_id", "sessions", "prediction + 1L AS segment"
     )

@@ -8,5 +8,10 @@ from pulsemart.sources.tables import Tables
 def next_release(source: Tables, target: str | None) -> Release:
     """Continue the warehouse in ``target``, or start it there as a copy of the source's."""
     release = Release(source.spark, target)
-    release.adopt(source, [spec.name for spec in WAREHOUSE])
+    adopt_warehouse(release, source)
     return release
+
+
+def adopt_warehouse(release: Release, source: Tables) -> None:
+    """Take over from the source those of the eight tables that the release does not have."""
+    release.adopt(source, [spec.name for spec in WAREHOUSE])

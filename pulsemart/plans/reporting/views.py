@@ -5,6 +5,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsemart.model.calendar import with_calendar
 from pulsemart.model.kpis import (
     merged_totals,
     monthly_kpis,
@@ -97,6 +98,15 @@ def register_views(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     return {view.__name__: view(spark, tables) for view in VIEWS}
 
 
+def register_warehouse(spark: SparkSession, source: Source) -> None:
+    """Make all of a folder's tables, and the three views, available to SQL under their names."""
+    tables = open_tables(spark, source)
+    for name, table in with_calendar(tables).items():
+        table.createOrReplaceTempView(name)
+    if "fact_session" in tables:
+        register_views(spark, tables)
+
+
 def drop_views(spark: SparkSession) -> None:
     """Remove the three views from the session, where they exist."""
     for view in VIEWS:

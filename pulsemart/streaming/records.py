@@ -6,12 +6,14 @@ from pulsemart.model.schema import MEASURES, PROFILE, SESSION_CONTENT
 from pulsemart.model.star import not_offered, with_member
 from pulsemart.plans.load.sessions import conform_records, rejected
 from pulsemart.plans.maintain.corrections import APPLIED, apply_corrections
-from pulsemart.plans.maintain.target import next_release
+from pulsemart.plans.maintain.target import adopt_warehouse
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 from pulsemart.streaming.runner import CATCH_UP, Pace, once_per_record, run_stream
 
+_EXTRACT, _FEED = "raw_sessions", "session_feed"
+
 
 def stream_extract_ingest(
     spark: SparkSession, source: Source, target: str | None = None, pace: Pace = CATCH_UP
@@ -33,7 +35,7 @@ def stream_extract_ingest(
         )
 
     step = once_per_record(name, "row_id", lambda batch, _: batch, store)
-    return run_stream(spark, source, target, pace, name=name, reads="raw_sessions", step=step)[name]
+    return run_stream(spark, source, target, pace, name=name, reads=_EXTRACT, step=step)[name]
 
 
 def stream_session_upsert(
@@ -44,17 +46,12 @@ def stream_session_upsert(
     Returns each corrected session as it is now stored, with its winning ``feed_id``. The stored
     winners decide whether an arriving correction still counts, which also disposes of copies.
     """
-    start = next_release(open_tables(spark, source), target)
-    start.publish()
-    warehouse = run_stream(
-        spark,
-        source,
-        str(start.folder),
-        pace,
-        name=APPLIED,
-        reads="session_feed",
-        step=lambda release, batch, _: apply_corrections(release, batch),
-    )
+
+    def correct(release: Release, batch: DataFrame, tables: Tables) -> None:
+        adopt_warehouse(release, tables)
+        apply_corrections(release, batch)
+
+    warehouse = run_stream(spark, source, target, pace, name=APPLIED, reads=_FEED, step=correct)
     winners = warehouse[APPLIED].select("session_id", "feed_id", "was_stored")
     corrected = warehouse["fact_session"].join(winners, "session_id")
     return corrected.select(*winners.columns, *SESSION_CONTENT)
@@ -79,4 +76,4 @@ def stream_unoffered_alerts(
         release.append(name, alerts)
 
     step = once_per_record(name, "feed_id", unoffered, alert)
-    return run_stream(spark, source, target, pace, name=name, reads="session_feed", step=step)[name]
+    return run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)[name]

@@ -4,12 +4,18 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, database=None
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:

@@ -2,18 +2,23 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pulsemart.model.schema import SCHEMAS
 from pulsemart.model.seeds import starter_rows
+from pulsemart.sources.release import Release
+from pulsemart.sources.tables import Tables
 
 PROFILE = {
     "gender": "Female",
@@ -58,6 +63,13 @@ def delivery(feed_id: int, session_id: int | None = None, **changes) -> dict:
     return sent | session(session_id) | changes
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of a few rows."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def write_table(file: Path, name: str, rows: Iterable[dict | tuple]) -> None:
     """Write rows of one of the known tables as a Parquet file."""
     schema = to_arrow_schema(SCHEMAS[name])
@@ -66,11 +78,18 @@ def write_table(file: Path, name: str, rows: Iterable[dict | tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(named, schema), file)
 
 
-def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
-    """Write a whole source. Catalogs default to the starter ones, and other tables to no rows."""
+def write_tables(folder: Path, **tables: Iterable[dict | tuple] | None) -> str:
+    """Write a whole source. Catalogs default to the starter ones, and other tables to no rows.
+
+    A table given as None becomes a folder without files, in which some can arrive later.
+    """
     given = starter_rows() | tables
     for name in SCHEMAS.keys() - {"dim_calendar"}:
-        write_table(folder / f"{name}.parquet", name, given.get(name, []))
+        rows = given.get(name, [])
+        if rows is None:
+            (folder / f"{name}.parquet").mkdir(parents=True)
+        else:
+            write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)
 
 
@@ -125,6 +144,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+def stop_at_publish(earlier: int, published: bool = False) -> AbstractContextManager:
+    """Let some releases be published, then stop just before the next one, or just after it."""
+    publish, calls = Release.publish, count()
+
+    def stopping(release: Release) -> Tables:
+        if next(calls) < earlier:
+            return publish(release)
+        if published:
+            publish(release)
+        raise Stopped
+
+    return patch.object(Release, "publish", stopping)
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
