@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, query a warehouse in SQL, or set up a new source."""
+"""The command line: run a job, query a warehouse in SQL, or look after its folder."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from pulsemart.plans.load.catalogs import seed_catalogs
 from pulsemart.plans.load.ingest import receive_extract_files
 from pulsemart.plans.reporting.views import register_warehouse
 from pulsemart.session import get_session
+from pulsemart.sources.upkeep import compact_table, superseded_folders
 from pulsemart.sources.workspace import temporary_intermediates
 from pulsemart.streaming.runner import Pace
 
@@ -23,6 +24,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(group, name) for group in _GROUPS for name in group.__all__
 }
 
+# These give names, of the published tables or of folders, in place of a DataFrame.
+_CHORES = {
+    chore.__name__: chore
+    for chore in (seed_catalogs, receive_extract_files, compact_table, superseded_folders)
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -33,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with temporary_intermediates(spark):
         result = command(spark, **options)
         if not isinstance(result, DataFrame):
-            print("published:", ", ".join(sorted(result)))
+            print(*sorted(result), sep="\n")
         elif output:
             result.write.parquet(output)
         else:
@@ -49,15 +56,14 @@ def query_warehouse(spark: SparkSession, source: str, statement: str) -> DataFra
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pulsemart", description="A workout warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    setup = {"seed_catalogs": seed_catalogs, "receive_extract_files": receive_extract_files}
-    for name, function in (setup | {"sql": query_warehouse} | JOBS).items():
+    for name, function in (_CHORES | {"sql": query_warehouse} | JOBS).items():
         description = inspect.getdoc(function)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(command=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        if name not in setup:
+        if name not in _CHORES:
             command.add_argument("--output", help="a new folder to store the result in, as Parquet")
             command.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
     return parser
@@ -66,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A job's required parameters are positional, and the others are options."""
     name, default = parameter.name, parameter.default
+    option = f"--{name.replace('_', '-')}"
     if default is parameter.empty:
         command.add_argument(name)
     elif name == "target":
@@ -73,8 +80,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif name == "pace":
         hint = "keep running at an interval such as '1 minute', instead of only catching up"
         command.add_argument("--every", dest=name, type=Pace, default=default, help=hint)
+    elif default is False:
+        command.add_argument(option, action="store_true")
     else:
-        option = f"--{name.replace('_', '-')}"
         command.add_argument(option, type=_reader(default), default=default, help=f"({default})")
 
 

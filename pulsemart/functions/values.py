@@ -34,6 +34,16 @@ def quota_bucket(position: str, total: int, cuts: Sequence[float]) -> Column:
     return F.expr(" + ".join(["1L", *cuts_passed]))
 
 
+def id_word(column: str) -> Column:
+    """In a bitmap of bigint ids, the number of the 64-bit word that holds an id."""
+    return F.shiftright(column, 6)
+
+
+def id_bit(column: str) -> Column:
+    """The mask of an id's bit within its word."""
+    return F.expr(f"shiftleft(1L, int({column} & 63))")
+
+
 def constant_array(values: Sequence[Any], element_type: DataType) -> Column:
     """A literal array of JSON-like values, made in one call to the JVM however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))

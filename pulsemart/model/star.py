@@ -1,6 +1,6 @@
 """Joins along the star: from sessions to members, catalogs and body mass bands."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -44,6 +44,11 @@ def of_listed_type(rows: DataFrame, tables: Tables) -> DataFrame:
     return with_catalog(rows, tables, "dim_workout_type", "left_semi")
 
 
+def offered_pairs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each offered gym and type pair once, even if a delivered bridge lists it twice."""
+    return tables["bridge_gym_workout"].distinct()
+
+
 def not_offered(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose ``gym_id`` does not offer their ``workout_type_id``."""
     return rows.join(broadcast_if_small(tables["bridge_gym_workout"]), OFFER, "left_anti")

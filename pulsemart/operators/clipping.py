@@ -37,8 +37,8 @@ class _Remaining:
 def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float) -> DataFrame:
     """Per group, keep removing the values more than ``deviations`` from the mean of those left.
 
-    Returns the group, its size ``n``, the ``rounds`` that removed something, and ``kept``, ``mean``,
-    ``stddev``, ``min`` and ``max`` of what remains.
+    Returns the group, its size ``n``, the ``rounds`` that removed something, and ``kept``,
+    ``mean``, ``stddev``, ``min`` and ``max`` of what remains.
 
     The rows are read once, into counts per value. Each round aggregates those counts within one
     interval per group, so no data is rewritten and the plan does not grow. One summary per group is

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.functions.values import id_bit, id_word
 from pulsemart.operators.joins import broadcast_if_small, lookup
 from pulsemart.operators.rules import ForeignKey, Rule, TableSpec, sql_text
 from pulsemart.operators.summaries import named_rows
@@ -70,8 +71,14 @@ def offending_rows(rows: DataFrame, rules: Sequence[Rule], parents: Parents = No
     return broken.withColumn("rule", F.explode(broken_rule_names())).drop(BROKEN_RULES)
 
 
+def offending_value(rules: Sequence[Rule]) -> Column:
+    """For ``offending_rows`` of single-column rules: the value that breaks ``rule``, as text."""
+    cases = " ".join(f"WHEN {sql_text(rule.name)} THEN string({rule.column})" for rule in rules)
+    return F.expr(f"CASE rule {cases} END")
+
+
 def offending_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that repeat or hold a null (``has_null``), each with its number of ``rows``."""
+    """The key values that repeat or hold a null (``has_null``), with their number of ``rows``."""
     return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("rows"))
@@ -80,19 +87,28 @@ def offending_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Counts ``n`` that add up to the rows beyond the first of each key value that has no null."""
+    complete = rows.select(*key).where(" AND ".join(f"{column} IS NOT NULL" for column in key))
+    if complete.dtypes == [(key[0], "bigint")]:
+        # Stored ids lie in runs, so marking 64 of them in one word leaves little to shuffle.
+        groups, distinct = [id_word(key[0])], F.bit_count(F.bit_or(id_bit(key[0])))
+    else:
+        groups, distinct = key, F.lit(1)
+    counts = complete.groupBy(*groups).agg((F.count("*") - distinct).alias("n"))
+    return counts.select("n").where("n > 0")
+
+
 def audit(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per rule of a table: ``table_name``, ``rule`` and its number of ``violations``.
 
     A key is violated by each row beyond the first with the same value. Nulls do not collide.
     """
     rows = tables[spec.name]
-    keys = {f"{'+'.join(spec.primary_key)}:primary_key": spec.primary_key}
-    keys |= {f"{'+'.join(key)}:unique": key for key in spec.unique}
     found = [offending_rows(rows, spec.row_rules, tables).selectExpr("rule", "1L AS n")]
-    for name, key in keys.items():
-        repeated = offending_keys(rows, key).where("NOT has_null")
-        found.append(repeated.selectExpr(f"{sql_text(name)} AS rule", "rows - 1 AS n"))
-    names = [*keys, *(rule.name for rule in spec.row_rules)]
+    for name, key in spec.key_rules.items():
+        found.append(surplus_rows(rows, key).selectExpr(f"{sql_text(name)} AS rule", "n"))
+    names = [*spec.key_rules, *(rule.name for rule in spec.row_rules)]
     found.append(named_rows(rows.sparkSession, "rule", names).selectExpr("rule", "0L AS n"))
     return (
         reduce(DataFrame.unionByName, found)
@@ -115,11 +131,10 @@ def enforce(specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> None
 
 
 def enforce_primary_key(spec: TableSpec, rows: DataFrame) -> None:
-    """Raise ``ConstraintError`` if a value of the table's primary key repeats or holds a null."""
-    offending = offending_keys(rows, spec.primary_key)
-    (surplus,) = offending.selectExpr("sum(rows - if(has_null, 0, 1))").first()
+    """Raise ``ConstraintError`` if a value of the table's primary key repeats."""
+    (surplus,) = surplus_rows(rows, spec.primary_key).agg(F.sum("n")).first()
     if surplus:
-        raise ConstraintError({(spec.name, f"{'+'.join(spec.primary_key)}:primary_key"): surplus})
+        raise ConstraintError({(spec.name, spec.primary_key_rule): surplus})
 
 
 def _join_parents(

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 # The most that a table of fixed size, such as a catalog, may take on disk and be broadcast.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
-_HOT_KEY_SAMPLE = 0.01
+# The most that one partition of a table may take on disk and be hashed. In memory it is some
+# twenty times larger, and a hash join cannot spill.
+_HASHED_PARTITION_BYTES = 4 * 1024 * 1024
+
+# Hot keys are sought in a sample of about this size on disk, but of 0.01% to 1% of the rows.
+_SAMPLE_BYTES = 64 * 1024 * 1024
 _HOT_KEYS_AT_MOST = 1000
 _HOT_KEY_MIN_SAMPLED = 8
+
+_FINGERPRINT = "_fingerprint"
 _SALT = "_salt"
 _CELL = "_cell"
 
@@ -45,7 +52,7 @@ def by_size(table: DataFrame) -> DataFrame:
     if _fits_broadcast(table):
         return table.hint("broadcast")
     per_partition = estimated_bytes(table) / shuffle_partitions(table.sparkSession)
-    return table.hint("shuffle_hash") if per_partition <= SMALL_TABLE_BYTES else table
+    return table.hint("shuffle_hash") if per_partition <= _HASHED_PARTITION_BYTES else table
 
 
 def lookup(
@@ -66,20 +73,24 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops left rows, so it cannot be a {how} join")
-    partitions = shuffle_partitions(rows.sparkSession)
-    key_types = dict(rows.dtypes)
-    fingerprint = F.expr(f"xxhash64({', '.join(f'cast({k} AS {key_types[k]})' for k in keys)})")
-    sampled = rows if like is None else like
-    hot = [] if _fits_broadcast(table) else _hot_values(sampled, fingerprint, 0.5 / partitions)
-    if not hot:
-        return rows.join(by_size(table), list(keys), how)
+    if _fits_broadcast(table):
+        return rows.join(table.hint("broadcast"), list(keys), how)
 
-    # Unlike a random number, a row's input partition is the same when a lost task runs again.
-    is_hot = fingerprint.isin(hot)
-    salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
-    repeated = by_size(table.withColumn(_SALT, every_salt))
-    return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+    partitions = shuffle_partitions(rows.sparkSession)
+    types = dict(rows.dtypes)
+    fingerprint = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    row_keys, table_keys = {}, {}
+    if [types[key] for key in keys] != ["bigint"]:
+        # Leading with one number lets a sort settle most comparisons without reading a wide key.
+        row_keys[_FINGERPRINT] = table_keys[_FINGERPRINT] = fingerprint
+    if hot := _hot_values(rows if like is None else like, fingerprint, share=0.5 / partitions):
+        last_salt = F.when(fingerprint.isin(hot), partitions - 1).otherwise(0)
+        # Unlike a random number, a row's input partition is the same when a lost task runs again.
+        row_keys[_SALT] = F.spark_partition_id() % (last_salt + 1)
+        table_keys[_SALT] = F.explode(F.sequence(F.lit(0), last_salt))
+    matches = by_size(table.withColumns(table_keys))
+    on = [key for key in (_FINGERPRINT, *keys, _SALT) if key in matches.columns]
+    return rows.withColumns(row_keys).join(matches, on, how).drop(_FINGERPRINT, _SALT)
 
 
 def band_join(
@@ -132,7 +143,8 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _hot_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     """The values of a non-null expression that make up more than a share of a sample."""
-    sample = rows.select(value.alias("value")).sample(_HOT_KEY_SAMPLE, seed=0)
+    fraction = min(max(_SAMPLE_BYTES / (estimated_bytes(rows) + 1), 0.0001), 0.01)
+    sample = rows.select(value.alias("value")).sample(fraction, seed=0)
     counts = sample.rollup("value").count().orderBy(F.desc("count"), F.asc_nulls_first("value"))
     top = counts.take(_HOT_KEYS_AT_MOST + 1)
     if not top:

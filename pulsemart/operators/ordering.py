@@ -195,7 +195,10 @@ def running_totals(
         .select(
             (F.col(SLICE) + 1).alias("_next_slice"),
             "_group",
-            *(f(out).over(earlier_slices).alias(f"_earlier_{out}") for out, (f, _) in carried.items()),
+            *(
+                merge(out).over(earlier_slices).alias(f"_earlier_{out}")
+                for out, (merge, _) in carried.items()
+            ),
         )
     )
     goes_on = F.col(SLICE).eqNullSafe(F.col("_next_slice")) & own_group.eqNullSafe(F.col("_group"))

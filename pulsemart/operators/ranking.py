@@ -12,17 +12,13 @@ from pulsemart.sources.workspace import materialize
 
 
 def top_k(
-    rows: DataFrame,
-    group: Sequence[str],
-    measure: str,
-    k: int,
-    groups_bounded_by: DataFrame | None = None,
+    rows: DataFrame, group: Sequence[str], measure: str, k: int, catalog: DataFrame
 ) -> DataFrame:
     """The rows with ``rnk <= k`` by a descending measure in each group; ties share a rank.
 
     Each task passes on only its k highest values per group. The winning values are joined back to
-    the rows, as a broadcast if ``groups_bounded_by`` (a table that lists the groups) is small. Rows
-    with a null group or measure are not ranked.
+    the rows, as a broadcast if the ``catalog`` that lists the groups is small, so the rows are
+    neither sorted nor shuffled. Rows with a null group or measure are not ranked.
     """
     best_first = Window.partitionBy(*group).orderBy(F.desc(measure))
     leaders = (
@@ -34,9 +30,7 @@ def top_k(
         .where(F.col("rnk") <= k)
         .drop("_tied", "_place")
     )
-    if groups_bounded_by is not None:
-        leaders = broadcast_if_small(leaders, groups_bounded_by)
-    return rows.join(leaders, [*group, measure])
+    return rows.join(broadcast_if_small(leaders, catalog), [*group, measure])
 
 
 def exact_quantiles(

@@ -1,7 +1,7 @@
 """Declarations of what a table's rows and keys must satisfy.
 
-Each row rule has a ``name`` of the form ``column:kind`` and a SQL predicate, ``broken``. As in a SQL
-CHECK, a null breaks no rule other than ``NotNull``.
+Each row rule has a ``name`` of the form ``column:kind`` and a SQL predicate, ``broken``. As in a
+SQL CHECK, a null breaks no rule other than ``NotNull``.
 """
 
 import math
@@ -139,6 +139,16 @@ class TableSpec:
     def row_rules(self) -> list[Rule]:
         return [*map(NotNull, self.columns), *self.checks, *self.foreign_keys]
 
+    @property
+    def primary_key_rule(self) -> str:
+        return f"{'+'.join(self.primary_key)}:primary_key"
+
+    @property
+    def key_rules(self) -> dict[str, tuple[str, ...]]:
+        """The columns of each key, by the name of the rule that it be unique."""
+        alternates = {f"{'+'.join(key)}:unique": key for key in self.unique}
+        return {self.primary_key_rule: self.primary_key, **alternates}
+
 
 def required(rules: Sequence[Range | OneOf | ForeignKey]) -> list[Rule]:
     """The rules, and that each of their columns has a value."""

@@ -31,7 +31,8 @@ def stratified_sample(
     never sorted; in the rare case that too few are left, it thins less. Evenly spaced rows are then
     taken in order of ``spread_over``, which keeps that column's mean close to the table's.
     """
-    by_share = f"(stratum_rows * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    parts, whole = share.as_integer_ratio()
+    by_share = f"(stratum_rows * {parts} + {whole - 1}) div {whole}"
     quotas = materialize(
         rows.groupBy(*strata)
         .agg(F.count("*").alias("stratum_rows"))

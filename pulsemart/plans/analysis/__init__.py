@@ -8,6 +8,7 @@ from pulsemart.plans.analysis.gyms import (
     kpi_subtotals,
     rolling_active_members,
     top_members_per_gym,
+    unoffered_demand,
     weekday_profile,
 )
 from pulsemart.plans.analysis.members import (
@@ -47,5 +48,6 @@ __all__ = [
     "rolling_active_members",
     "session_deviations",
     "top_members_per_gym",
+    "unoffered_demand",
     "weekday_profile",
 ]

@@ -20,13 +20,14 @@ from pulsemart.model.kpis import merged_totals, session_totals, with_kpis
 from pulsemart.model.star import (
     OFFER,
     member_gyms,
+    not_offered,
     of_listed_type,
+    offered_pairs,
     with_catalog,
     with_member,
     with_type_name,
 )
 from pulsemart.operators.joins import densify
-from pulsemart.operators.ranking import top_k
 from pulsemart.sources.tables import Source, Tables, open_tables
 
 
@@ -34,7 +35,8 @@ def calendar_activity(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar with the whole chain's sessions and calories on each day, idle days included."""
     tables = with_calendar(open_tables(spark, source))
     calendar = tables["dim_calendar"]
-    days = with_kpis(tables["fact_session"].where(dated()).groupBy("date_key").agg(*session_totals()))
+    sessions = tables["fact_session"].where(dated())
+    days = with_kpis(sessions.groupBy("date_key").agg(*session_totals()))
     return densify(calendar, days, ["date_key"], ["sessions", "total_calories"]).select(
         *calendar.columns, "sessions", "total_calories", "avg_calories"
     )
@@ -49,7 +51,7 @@ def daily_offer_grid(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(cell)
         .agg(F.count_distinct("member_id").alias("members"), *session_totals())
     )
-    grid = tables["bridge_gym_workout"].withColumn("date_key", each_day(FIRST_DAY, LAST_DAY))
+    grid = offered_pairs(tables).withColumn("date_key", each_day(FIRST_DAY, LAST_DAY))
     counts = ["sessions", "members", "total_calories"]
     return densify(grid, with_kpis(activity), cell, counts).select(*cell, *counts, "avg_calories")
 
@@ -102,29 +104,27 @@ def kpi_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions, distinct members and calories by gym, type and month, with every subtotal.
 
     ``rollup_level`` adds 4 where the gym is left out, 2 for the type and 1 for the month. A member
-    has one gym, so distinct counts add up over gyms, and only type and month are expanded per member.
+    has one gym, so distinct counts add up over gyms; only type and month are expanded per member.
     """
     tables = open_tables(spark, source)
     members = with_catalog(member_gyms(tables), tables, "dim_gym", "left_semi")
-    within_gym = ["workout_type_id", "month"]
+    member, within_gym = ["member_id", "gym_id"], ["workout_type_id", "month"]
     subsets = [within_gym, within_gym[:1], within_gym[1:], []]
     per_gym = (
         of_listed_type(tables["fact_session"].where(dated()), tables)
         .groupBy("member_id", "workout_type_id", month_of("date_key").alias("month"))
         .agg(*session_totals())
+        # With a member's rows in one task, their subtotals are final before the next shuffle.
         .repartition("member_id")
         .join(members, "member_id")
-        .groupingSets(
-            [["member_id", "gym_id", *subset] for subset in subsets], "member_id", "gym_id", *within_gym
-        )
+        .groupingSets([[*member, *subset] for subset in subsets], *member, *within_gym)
         .agg(*merged_totals())
         .groupBy("gym_id", *within_gym)
         .agg(F.count("*").alias("members"), *merged_totals())
     )
-    subtotals = per_gym.groupingSets([["gym_id", *within_gym], within_gym], "gym_id", *within_gym).agg(
-        F.sum("members").alias("members"), *merged_totals()
-    )
-    level = "if(isnull(gym_id), 4L, 0) + if(isnull(workout_type_id), 2, 0) + if(isnull(month), 1, 0)"
+    scopes = per_gym.groupingSets([["gym_id", *within_gym], within_gym], "gym_id", *within_gym)
+    subtotals = scopes.agg(F.sum("members").alias("members"), *merged_totals())
+    level = "nvl2(gym_id, 0L, 4) + nvl2(workout_type_id, 0, 2) + nvl2(month, 0, 1)"
     return with_kpis(with_type_name(subtotals, tables, "left")).selectExpr(
         f"{level} AS rollup_level",
         "gym_id",
@@ -158,13 +158,13 @@ def rolling_active_members(
         .groupBy("gym_id", "date_key", "gap")
         .count()
     )
-    starts_and_ends = ", ".join(
+    events = ", ".join(
         f"{span}, date_key, count, {span}, date_add(date_key, least(gap, {span})), -count"
         for span in spans
     )
     active = {f"active_{span}d": span for span in spans}
     changes = (
-        visits.selectExpr("gym_id", f"stack({2 * len(spans)}, {starts_and_ends}) AS (span, date_key, n)")
+        visits.selectExpr("gym_id", f"stack({2 * len(spans)}, {events}) AS (span, date_key, n)")
         .groupBy("gym_id", "date_key")
         .agg(*(F.expr(f"sum(if(span = {span}, n, 0)) AS {name}") for name, span in active.items()))
     )
@@ -197,7 +197,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(cohort)
         .agg(F.count("*").alias("cohort_members"), F.expr(f"array({active_by_month}) AS active"))
         .withColumn("months_since", F.expr("explode(sequence(0L, 12 - cohort_month))"))
-        .withColumn("active_members", F.expr("element_at(active, int(cohort_month + months_since))"))
+        .withColumn("active_members", F.expr("active[int(cohort_month + months_since) - 1]"))
         .selectExpr(
             *cohort,
             "months_since",
@@ -209,7 +209,11 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_members_per_gym(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
-    """The members who burned most calories in each gym and month, ties kept."""
+    """The members who burned most calories in each gym and month, ties kept.
+
+    Spark applies a limit on a rank inside each task before it shuffles, so a large gym sends on
+    only every task's best members.
+    """
     tables = open_tables(spark, source)
     totals = (
         tables["fact_session"]
@@ -217,10 +221,36 @@ def top_members_per_gym(spark: SparkSession, source: Source, k: int = 5) -> Data
         .groupBy("member_id", month_of("date_key").alias("month"))
         .agg(*session_totals())
     )
-    months = with_kpis(totals).join(member_gyms(tables), "member_id")
-    return top_k(months, ["gym_id", "month"], "total_calories", k).select(
-        "gym_id", "month", "member_id", "sessions", "total_calories", "rnk"
+    best_first = Window.partitionBy("gym_id", "month").orderBy(F.desc("total_calories"))
+    return (
+        with_kpis(totals)
+        .join(member_gyms(tables), "member_id")
+        .select("gym_id", "month", "member_id", "sessions", "total_calories")
+        .withColumn("rnk", F.rank().over(best_first))
+        .where(F.col("rnk") <= k)
+        .withColumn("rnk", F.col("rnk").cast("bigint"))
+    )
+
+
+def unoffered_demand(spark: SparkSession, source: Source) -> DataFrame:
+    """What each gym's members train although it is not on offer there: what the gym might add.
+
+    ``session_pct`` is that type's percentage of all sessions of listed types by the gym's members.
+    """
+    tables = open_tables(spark, source)
+    demand = (
+        of_listed_type(tables["fact_session"], tables)
+        .groupBy("member_id", "workout_type_id")
+        .count()
+        .join(member_gyms(tables), "member_id")
+        .groupBy(OFFER)
+        .agg(F.sum("count").alias("sessions"), F.count("*").alias("members"))
+        .withColumn("gym_sessions", F.sum("sessions").over(Window.partitionBy("gym_id")))
+        .withColumn("hundredfold", 100 * F.col("sessions"))
+        .withColumn("session_pct", rounded_integer_ratio("hundredfold", "gym_sessions", places=2))
     )
+    unmet = with_type_name(with_catalog(not_offered(demand, tables), tables, "dim_gym"), tables)
+    return unmet.select("gym_id", "gym_name", "workout_type", "sessions", "members", "session_pct")
 
 
 def _gym_totals(tables: Tables, period: Column) -> DataFrame:

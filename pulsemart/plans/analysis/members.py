@@ -43,7 +43,7 @@ def idle_members(
 def member_type_lists(spark: SparkSession, source: Source) -> DataFrame:
     """For each member, the workout types they have done and those on offer that they have not."""
     tables = open_tables(spark, source)
-    types = F.expr("sort_array(collect_list(struct(workout_type_id, workout_type)))")
+    types = F.expr("sort_array(collect_set(struct(workout_type_id, workout_type)))")
     tried = tables["fact_session"].select("member_id", "workout_type_id").distinct()
     done = with_type_name(tried, tables).groupBy("member_id").agg(types.alias("done"))
     offers = tables["bridge_gym_workout"]
@@ -124,7 +124,7 @@ def experience_demographics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def band_by_scheme(spark: SparkSession, source: Source) -> DataFrame:
-    """Place members in the bands of proposed schemes, which may have gaps, overlaps and open tops."""
+    """Place members in the bands of proposed schemes, despite gaps, overlaps and open tops."""
     tables = open_tables(spark, source)
     placed = with_band(tables["dim_member"], tables["draft_bmi_bands"])
     return placed.select("member_id", "draft_id", "scheme", "bmi_category", "bmi")

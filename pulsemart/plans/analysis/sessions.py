@@ -26,7 +26,11 @@ def rank_all_sessions(spark: SparkSession, source: Source) -> DataFrame:
     )
     ranked, total = rank_rows(sessions, ["negated_calories"], ["duration_hours", "session_id"])
     return ranked.selectExpr(
-        "session_id", "-negated_calories AS calories", "row_no", "rnk", f"{total}L AS total_sessions"
+        "session_id",
+        "-negated_calories AS calories",
+        "row_no",
+        "rnk",
+        f"{total}L AS total_sessions",
     )
 
 
@@ -85,9 +89,10 @@ def calorie_fence_outliers(spark: SparkSession, source: Source) -> DataFrame:
         "*", f"{q1} - {reach} AS low", f"{q3} + {reach} AS high"
     )
     fences = fences.selectExpr("*", "double(low) AS about_low", "double(high) AS about_high")
-    # The cheap comparison of doubles spares nearly all rows the cast to a decimal.
-    side = f"""CASE WHEN calories <= about_low AND {calories} < low THEN 'low'
-                    WHEN calories >= about_high AND {calories} > high THEN 'high' END"""
+    # Doubles settle every comparison except with the one double that is nearest to a fence.
+    below = f"calories < about_low OR (calories = about_low AND {calories} < low)"
+    above = f"calories > about_high OR (calories = about_high AND {calories} > high)"
+    side = f"CASE WHEN {below} THEN 'low' WHEN {above} THEN 'high' END"
     return (
         sessions.join(broadcast_if_small(fences, tables["dim_workout_type"]), "workout_type_id")
         .selectExpr("session_id", "workout_type", "calories", "q1", "q3", f"{side} AS side")
@@ -114,6 +119,7 @@ def measure_correlations(spark: SparkSession, source: Source) -> DataFrame:
     body = ["age", "fat_pct", "weight_kg"]
     variables = sorted([*body, "avg_bpm", "calories", "duration_hours", "water_liters"])
     sessions = with_member(tables["fact_session"], tables, body)
-    return with_type_name(correlations(sessions, ["workout_type_id"], variables), tables).selectExpr(
+    pairs = correlations(sessions, ["workout_type_id"], variables)
+    return with_type_name(pairs, tables).selectExpr(
         "workout_type", "variable_a", "variable_b", "n AS sessions", "correlation"
     )

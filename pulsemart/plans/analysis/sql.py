@@ -6,6 +6,7 @@ from pulsemart.model.sql import (
     CALENDAR,
     IN_CALENDAR,
     MEMBER_SESSIONS,
+    OFFERS,
     TYPED_SESSIONS,
     amount,
     mean,
@@ -16,7 +17,8 @@ from pulsemart.model.sql import (
 
 _CALORIES = units("calories")
 _HOURS = units("duration_hours")
-_GYM_DAYS = f"(SELECT gym_id, unnest((SELECT list(date_key) FROM {CALENDAR})) AS date_key FROM dim_gym)"
+_GYM_DAYS = f"""(
+    SELECT gym_id, unnest((SELECT list(date_key) FROM {CALENDAR})) AS date_key FROM dim_gym)"""
 
 CALENDAR_ACTIVITY = f"""
     SELECT date_key, strftime(date_key, '%d/%m/%Y') AS date_display, day(date_key) AS day,
@@ -29,7 +31,7 @@ DAILY_OFFER_GRID = f"""
     SELECT date_key, gym_id, workout_type_id, count(session_id) AS sessions,
            count(DISTINCT member_id) AS members, coalesce({total("calories")}, 0) AS total_calories,
            {mean("calories")} AS avg_calories
-    FROM {_GYM_DAYS} JOIN bridge_gym_workout USING (gym_id)
+    FROM {_GYM_DAYS} JOIN {OFFERS} USING (gym_id)
     LEFT JOIN {MEMBER_SESSIONS} USING (date_key, gym_id, workout_type_id) GROUP BY ALL"""
 
 GYM_MONTHLY_CHANGE = f"""
@@ -38,7 +40,8 @@ GYM_MONTHLY_CHANGE = f"""
                coalesce(sum({_CALORIES}), 0) AS burned
         FROM {_GYM_DAYS} LEFT JOIN {MEMBER_SESSIONS} USING (gym_id, date_key) GROUP BY ALL)
     SELECT gym_id, month, sessions, {amount("burned")} AS total_calories,
-           {amount("ytd")} AS calories_ytd, {ratio("(100 * (burned - prior))", "prior")} AS change_pct
+           {amount("ytd")} AS calories_ytd,
+           {ratio("(100 * (burned - prior))", "prior")} AS change_pct
     FROM (SELECT *, sum(burned) OVER in_time AS ytd, lag(burned) OVER in_time AS prior
           FROM months WINDOW in_time AS (PARTITION BY gym_id ORDER BY month))"""
 
@@ -67,12 +70,14 @@ ROLLING_ACTIVE_MEMBERS = f"""
 
 COHORT_RETENTION = f"""
     WITH members AS (
-        SELECT member_id, gym_id, min(month(date_key)) AS cohort_month, list(month(date_key)) AS active
+        SELECT member_id, gym_id, min(month(date_key)) AS cohort_month,
+               list(month(date_key)) AS active
         FROM {MEMBER_SESSIONS} WHERE {IN_CALENDAR} GROUP BY ALL)
     SELECT gym_id, cohort_month, months_since, count(*) AS cohort_members,
            count(*) FILTER (cohort_month + months_since IN active) AS active_members,
            active_members / cohort_members AS retention
-    FROM (SELECT *, unnest(range(13 - cohort_month)) AS months_since FROM members) GROUP BY 1, 2, 3"""
+    FROM (SELECT *, unnest(range(13 - cohort_month)) AS months_since FROM members)
+    GROUP BY 1, 2, 3"""
 
 TOP_MEMBERS_PER_GYM = f"""
     SELECT *, rank() OVER (PARTITION BY gym_id, month ORDER BY total_calories DESC) AS rnk
@@ -81,6 +86,14 @@ TOP_MEMBERS_PER_GYM = f"""
           FROM {MEMBER_SESSIONS} WHERE {IN_CALENDAR} GROUP BY ALL)
     QUALIFY rnk <= 5"""
 
+UNOFFERED_DEMAND = f"""
+    SELECT gym_id, gym_name, workout_type, count(*) AS sessions,
+           count(DISTINCT member_id) AS members,
+           {ratio("(100 * count(*))", "max(gym_sessions)")} AS session_pct
+    FROM (SELECT *, count(*) OVER (PARTITION BY gym_id) AS gym_sessions
+          FROM {MEMBER_SESSIONS} NATURAL JOIN dim_gym NATURAL JOIN dim_workout_type)
+    ANTI JOIN {OFFERS} USING (gym_id, workout_type_id) GROUP BY ALL"""
+
 IDLE_MEMBERS = """
     SELECT member_id, gym_id, count(date_key) AS earlier_sessions, max(date_key) AS last_date
     FROM dim_member
@@ -91,7 +104,8 @@ IDLE_MEMBERS = """
 
 MEMBER_TYPE_LISTS = f"""
     WITH done AS (SELECT DISTINCT member_id, workout_type_id, workout_type FROM {TYPED_SESSIONS}),
-         untried AS (FROM (FROM dim_member NATURAL JOIN bridge_gym_workout NATURAL JOIN dim_workout_type)
+         untried AS (FROM (FROM dim_member NATURAL JOIN {OFFERS}
+                                           NATURAL JOIN dim_workout_type)
                      ANTI JOIN done USING (member_id, workout_type_id))
     SELECT member_id, gym_id,
            (SELECT string_agg(workout_type, ', ' ORDER BY workout_type_id) FROM done
@@ -103,7 +117,7 @@ MEMBER_TYPE_LISTS = f"""
 DECLARED_VS_ACTUAL_FREQUENCY = f"""
     SELECT member_id, last(days_per_week ORDER BY date_key, session_id) AS declared_days,
            count(DISTINCT date_key) AS active_days,
-           (date_trunc('week', max(date_key))::DATE - date_trunc('week', min(date_key))::DATE) // 7 + 1
+           date_diff('day', date_trunc('week', min(date_key)), max(date_key)) // 7 + 1
                AS weeks,
            {ratio("active_days", "weeks")} AS actual_days
     FROM {MEMBER_SESSIONS} WHERE {IN_CALENDAR} GROUP BY member_id"""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.model.calendar import dated
-from pulsemart.model.star import OFFER, with_member
+from pulsemart.model.star import OFFER, offered_pairs, with_member
 from pulsemart.operators.joins import densify
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, open_tables
@@ -22,10 +22,12 @@ def approx_gym_members(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*_summary())
         .select(*OFFER, "sessions", F.hll_sketch_estimate("members").alias("members_estimate"))
     )
-    return densify(tables["bridge_gym_workout"], activity, OFFER, ["sessions", "members_estimate"])
+    return densify(offered_pairs(tables), activity, OFFER, ["sessions", "members_estimate"])
 
 
-def approx_member_reach(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def approx_member_reach(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Store a sketch per gym and month as ``monthly_reach``, and answer all periods from those."""
     tables = open_tables(spark, source)
     sessions = with_member(tables["fact_session"].where(dated()), tables)

@@ -19,9 +19,9 @@ def approx_measure_percentiles(
     """Estimated percentiles of calories, duration and heart rate for each workout type."""
     tables = open_tables(spark, source)
     measures = ["calories", "duration_hours", "avg_bpm"]
-    shares = ", ".join(f"{pct / 100}D" for pct in percentiles)
+    shares = [pct / 100 for pct in percentiles]
     estimates = [
-        F.expr(f"percentile_approx(double({name}), array({shares}), {PERCENTILE_ACCURACY}) AS {name}")
+        F.percentile_approx(F.col(name).cast("double"), shares, PERCENTILE_ACCURACY).alias(name)
         for name in measures
     ]
     by_type = tables["fact_session"].groupBy("workout_type_id")
@@ -48,4 +48,6 @@ def sample_sessions_stratified(
     sample = stratified_sample(
         sessions, strata, "session_id", share, at_least, spread_over="duration_hours", seed=seed
     )
-    return sample.selectExpr(*strata, "draw_no", *drawn, "stratum_rows AS stratum_sessions", "weight")
+    return sample.selectExpr(
+        *strata, "draw_no", *drawn, "stratum_rows AS stratum_sessions", "weight"
+    )

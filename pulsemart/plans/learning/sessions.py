@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pulsemart.model.star import with_catalog, with_member, with_type_name
 from pulsemart.operators.joins import broadcast_if_small, lookup
 from pulsemart.operators.linear import fit_classifier, least_squares
+from pulsemart.operators.rules import sql_text
 from pulsemart.plans.learning.features import session_features, train_or_test
 from pulsemart.sources.tables import Source, open_tables
 from pulsemart.sources.workspace import materialize
@@ -98,16 +99,17 @@ def score_session_anomalies(
     deviations = compared.withColumn("others", F.expr("if(listed, n - 1, 0)")).selectExpr(
         "session_id", "member_id", "workout_type", *map(_deviation, _SIGNALS)
     )
-    largest = f"greatest({', '.join(f'abs({name})' for name in _SIGNALS)})"
+    sizes = f"array({', '.join(f'abs({name})' for name in _SIGNALS)})"
+    main = F.expr(f"int(array_position({sizes}, array_max({sizes})))")
     squares = " + ".join(f"{name} * {name}" for name in _SIGNALS)
-    return deviations.withColumn("largest", F.expr(largest)).selectExpr(
+    return deviations.withColumn("main", main).selectExpr(
         "session_id",
         "member_id",
         "workout_type",
         f"sqrt(({squares}) / {len(_SIGNALS)}) AS anomaly_score",
-        f"CASE largest {' '.join(f'WHEN abs({m}) THEN {m!r}' for m in _SIGNALS)} END AS main_measure",
-        f"CASE largest {' '.join(f'WHEN abs({m}) THEN {m}' for m in _SIGNALS)} END AS main_deviation",
-        f"largest > {review_above} AS needs_review",
+        f"element_at(array({', '.join(map(sql_text, _SIGNALS))}), main) AS main_measure",
+        f"element_at(array({', '.join(_SIGNALS)}), main) AS main_deviation",
+        f"array_max({sizes}) > {review_above} AS needs_review",
     )
 
 

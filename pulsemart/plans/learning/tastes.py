@@ -27,7 +27,7 @@ def segment_members(
     if mixes.isEmpty():
         return mixes.selectExpr("member_id", "sessions", "bigint(NULL) AS segment")
 
-    # Many members share a mix, such as a single type. Each mix is clustered once, with their weight.
+    # Many members share a mix, such as a single type. Each mix is clustered once, with its weight.
     features = array_to_vector(F.col("mix")).alias("features")
     distinct = mixes.groupBy("mix").count().select(features, "count")
     # The default block solver fails when there are fewer distinct mixes than segments.
@@ -59,9 +59,9 @@ def recommend_workout_types(
         score = " + ".join(f"{rate!r}D * mix[{liked}]" for liked, rate in enumerate(rates))
         untried = f"mix[{i}] = 0 AND array_contains(offered, {type_ids[i]}L)"
         options.append(f"if({untried}, struct(-({score}) AS cost, {type_ids[i]}L AS id), NULL)")
-    ranked = f"array_compact(cast(array({', '.join(options)}) AS array<struct<cost double, id long>>))"
+    typed = f"cast(array({', '.join(options)}) AS array<struct<cost double, id long>>)"
     return (
-        members.selectExpr("member_id", f"sort_array({ranked}).id AS best")
+        members.selectExpr("member_id", f"sort_array(array_compact({typed})).id AS best")
         .selectExpr("*", f"posexplode(slice(best, 1, {slots})) AS (place, workout_type_id)")
         .selectExpr(
             "member_id", "place + 1L AS slot", "bigint(size(best)) AS candidates", "workout_type_id"
@@ -76,10 +76,11 @@ def _type_ids(tables: Tables) -> list[int]:
 def _mixes(sessions: DataFrame, tables: Tables, type_ids: list[int]) -> DataFrame:
     """Each listed member's gym, sessions and ``mix``: their share of sessions in each type."""
     shares = ", ".join(f"count_if(workout_type_id = {id_}) / count(*)" for id_ in type_ids)
+    mix = F.expr(f"cast(array({shares}) AS array<double>)")
     return (
         of_listed_type(sessions, tables)
         .groupBy("member_id")
-        .agg(F.count("*").alias("sessions"), F.expr(f"cast(array({shares}) AS array<double>) AS mix"))
+        .agg(F.count("*").alias("sessions"), mix.alias("mix"))
         .join(member_gyms(tables), "member_id")
     )
 

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.model.schema import CATALOGS
 from pulsemart.model.seeds import starter_catalogs
-from pulsemart.model.star import with_type_name
-from pulsemart.operators.constraints import enforce
+from pulsemart.model.star import offered_pairs, with_band, with_type_name
+from pulsemart.operators.constraints import ConstraintError, enforce
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 
 
-def load_catalogs(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def load_catalogs(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    refuse_repeated_offers: bool = False,
+) -> DataFrame:
     """Check and store the five catalogs, and list their stored rows by id and name.
 
-    A broken rule raises ``ConstraintError`` before anything is written. An offer is listed with its
-    gym's id and its type's name.
+    A broken rule raises ``ConstraintError`` before anything is written. An offer that is delivered
+    twice contradicts nothing, so it is stored once, unless ``refuse_repeated_offers`` is set.
+    Offers are listed with their gym's id and their type's name.
     """
     release = Release(spark, target)
-    store_catalogs(release, open_tables(spark, source))
+    store_catalogs(release, open_tables(spark, source), refuse_repeated_offers)
     stored = release.publish()
 
     def listing(table: str, rows: DataFrame, id_column: str, name: str, *more: str) -> DataFrame:
@@ -47,8 +53,24 @@ def seed_catalogs(spark: SparkSession, target: str | None = None) -> Tables:
     return release.publish()
 
 
-def store_catalogs(release: Release, catalogs: Mapping[str, DataFrame]) -> None:
+def store_catalogs(
+    release: Release, tables: Mapping[str, DataFrame], refuse_repeated_offers: bool = False
+) -> None:
     """Add the five catalogs to a release, if all of them keep their rules."""
-    enforce(CATALOGS, catalogs)
+    catalogs = {spec.name: tables[spec.name] for spec in CATALOGS}
+    if not refuse_repeated_offers:
+        catalogs["bridge_gym_workout"] = offered_pairs(tables)
+    concurrently(
+        release.spark,
+        lambda: enforce(CATALOGS, catalogs),
+        lambda: _enforce_disjoint(catalogs["dim_bmi_category"]),
+    )
     writes = [partial(release.replace, spec.name, catalogs[spec.name]) for spec in CATALOGS]
     concurrently(release.spark, *writes)
+
+
+def _enforce_disjoint(bands: DataFrame) -> None:
+    """A band that starts inside another would make the load store some records twice."""
+    starts = bands.selectExpr("bmi_category_id AS starting_id", "bmi_min AS bmi")
+    if overlaps := with_band(starts, bands).where("starting_id <> bmi_category_id").count():
+        raise ConstraintError({("dim_bmi_category", "bmi_min:overlap"): overlaps})

@@ -76,8 +76,8 @@ def load_extract(release: Release, tables: Tables) -> None:
         accepted = records.where("reason IS NULL").select("row_id", *SESSION_CONTENT)
         sessions = number_rows(accepted, ["row_id"], "session_id").rows
         # In files sorted by member, Parquet's page statistics let a member lookup skip most pages.
-        by_member = sessions.sortWithinPartitions("member_id")
-        loaded = release.replace("loaded_records", by_member.select("row_id", *FACT_SESSION.columns))
+        by_member = sessions.select("row_id", *FACT_SESSION.columns)
+        loaded = release.replace("loaded_records", by_member.sortWithinPartitions("member_id"))
         release.replace("fact_session", loaded.select(FACT_SESSION.columns))
 
     concurrently(
@@ -114,10 +114,11 @@ def resolve_records(tables: Tables, members: DataFrame) -> DataFrame:
     extract = tables["raw_sessions"]
     records = conform_records(lookup(extract.distinct(), members, PROFILE, "left", extract), tables)
     offers = tables["bridge_gym_workout"]
-    return (
-        remap_to_allowed(records, offers, "gym_id", "workout_type_id", "row_id", "workout_type_id")
-        .withColumn("reason", F.expr("coalesce(reason, if(isnull(workout_type_id), 'offer', NULL))"))
+    remapped = remap_to_allowed(
+        records, offers, "gym_id", "workout_type_id", ordinal="row_id", out="workout_type_id"
     )
+    no_offer = F.when(F.isnull("workout_type_id"), "offer")
+    return remapped.withColumn("reason", F.coalesce("reason", no_offer))
 
 
 def rejected(records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pulsemart.model.sql import (
     CONTENT,
     EXTRACT,
     MEASURES,
+    OFFERS,
     PROFILE,
     VALID_MEASURES,
     VALID_PROFILE,
@@ -66,7 +67,8 @@ def _profiles(extract: str) -> str:
 def _resolved(extract: str) -> str:
     """Each record of an extract with what the load makes of it."""
     return f"""(
-        SELECT row_id, member_id, gym_id, workout_type AS source_type, experience_id, bmi_category_id,
+        SELECT row_id, member_id, gym_id, workout_type AS source_type, experience_id,
+               bmi_category_id,
                DATE '2025-01-01' + ((row_id::HUGEINT - 1) % 365)::INTEGER AS date_key, {MEASURES},
                if(workout_type_id IN offers, workout_type_id,
                   offers[((row_id::HUGEINT - 1) % len(offers))::BIGINT + 1]) AS workout_type_id,
@@ -83,7 +85,7 @@ def _resolved(extract: str) -> str:
         LEFT JOIN dim_experience USING (experience_id)
         LEFT JOIN dim_bmi_category ON bmi_min <= bmi AND bmi < bmi_max
         LEFT JOIN (SELECT gym_id, list_sort(list(workout_type_id)) AS offers
-                   FROM bridge_gym_workout GROUP BY ALL) USING (gym_id))"""
+                   FROM {OFFERS} GROUP BY ALL) USING (gym_id))"""
 
 
 _LOADED = f"(FROM {_resolved(EXTRACT)} WHERE reason IS NULL)"
@@ -99,7 +101,7 @@ FILE_OUTCOMES = f"""
     FROM (SELECT DISTINCT file_name FROM extract_lines) LEFT JOIN {_DATA_LINES} USING (file_name)
     GROUP BY file_name"""
 
-CATALOG_LISTING = """
+CATALOG_LISTING = f"""
     SELECT 'dim_bmi_category' AS table_name, bmi_category_id AS id, bmi_category AS name,
            bmi_min, bmi_max
     FROM dim_bmi_category
@@ -107,20 +109,20 @@ CATALOG_LISTING = """
     UNION ALL SELECT 'dim_workout_type', *, NULL, NULL FROM dim_workout_type
     UNION ALL SELECT 'dim_experience', *, NULL, NULL FROM dim_experience
     UNION ALL SELECT 'bridge_gym_workout', gym_id, workout_type, NULL, NULL
-              FROM bridge_gym_workout NATURAL JOIN dim_workout_type"""
+              FROM {OFFERS} NATURAL JOIN dim_workout_type"""
 
 DERIVED_MEMBERS = f"FROM {_members(_profiles('raw_sessions'))}"
 
 MERGED_MEMBERS = f"""
     SELECT *, false AS is_new FROM dim_member
     UNION ALL
-    SELECT * REPLACE (member_id + (SELECT coalesce(max(member_id), 0) FROM dim_member) AS member_id),
-           true
+    SELECT member_id + (SELECT coalesce(max(member_id), 0) FROM dim_member), gym_id, {PROFILE}, true
     FROM {_members(f"({_profiles('raw_sessions')} EXCEPT SELECT {PROFILE} FROM dim_member)")}"""
 
 PROFILE_IDS = f"""
     SELECT row_id,
-           dense_rank() OVER (ORDER BY {PROFILE.replace(",", " NULLS FIRST,")} NULLS FIRST) AS profile_id,
+           dense_rank() OVER (ORDER BY {PROFILE.replace(",", " NULLS FIRST,")} NULLS FIRST)
+               AS profile_id,
            count(*) OVER (PARTITION BY {PROFILE}) AS profile_rows
     FROM {EXTRACT}"""
 
@@ -130,22 +132,25 @@ LOADED_SESSIONS = f"""
 REJECTED_RECORDS = f"SELECT row_id, reason FROM {_resolved(EXTRACT)} WHERE reason IS NOT NULL"
 
 REMAP_IMPACT = f"""
-    SELECT gym_id, source_type, workout_type AS loaded_type, source_type <> workout_type AS remapped,
+    SELECT gym_id, source_type, workout_type AS loaded_type,
+           source_type <> workout_type AS remapped,
            count(*) AS sessions, {total("calories")} AS total_calories
     FROM {_LOADED} JOIN dim_workout_type USING (workout_type_id) GROUP BY ALL"""
 
 REBUILT_OBJECTS = f"""
     WITH loaded AS {_LOADED}
     SELECT 'fact_session' AS object_name, count(*) AS n, count(*) AS sessions FROM loaded
-    UNION ALL SELECT 'view_monthly_kpis', count(DISTINCT (month(date_key), workout_type_id)), count(*)
+    UNION ALL SELECT 'view_monthly_kpis', count(DISTINCT (month(date_key), workout_type_id)),
+                     count(*)
+              FROM loaded
+    UNION ALL SELECT 'view_gym_kpis', (SELECT count(*) FROM {OFFERS}), count(*)
               FROM loaded
-    UNION ALL SELECT 'view_gym_kpis', (SELECT count(*) FROM bridge_gym_workout), count(*) FROM loaded
     UNION ALL SELECT 'view_member_kpis', count(DISTINCT member_id), count(*) FROM loaded
     UNION ALL SELECT 'dim_member', count(*), NULL FROM {_profiles("raw_sessions")}
     UNION ALL SELECT 'dim_calendar', 365, NULL
     UNION ALL SELECT 'dim_gym', count(*), NULL FROM dim_gym
     UNION ALL SELECT 'dim_workout_type', count(*), NULL FROM dim_workout_type
-    UNION ALL SELECT 'bridge_gym_workout', count(*), NULL FROM bridge_gym_workout
+    UNION ALL SELECT 'bridge_gym_workout', count(*), NULL FROM {OFFERS}
     UNION ALL SELECT 'dim_experience', count(*), NULL FROM dim_experience
     UNION ALL SELECT 'dim_bmi_category', count(*), NULL FROM dim_bmi_category"""
 

@@ -102,7 +102,8 @@ def write_months(release: Release, feed: DataFrame, months: list[date]) -> Itera
 def _outcome_by_month(warehouse: Tables, feed: DataFrame) -> DataFrame:
     def records(table: str) -> DataFrame:
         stored = warehouse.get(table, feed.where("false"))
-        return stored.selectExpr(f"{_SENT_MONTH} AS sent_month", "calories", f"'{table}' AS kept_in")
+        origin = f"'{table}' AS kept_in"
+        return stored.selectExpr(f"{_SENT_MONTH} AS sent_month", "calories", origin)
 
     return (
         records(APPENDED)

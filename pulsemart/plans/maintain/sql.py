@@ -5,6 +5,7 @@ from pulsemart.model.sql import (
     FEED,
     MEMBER_SESSIONS,
     NEW_SESSIONS,
+    OFFERS,
     WINNING_CORRECTIONS,
     monthly_kpis,
 )
@@ -43,9 +44,9 @@ REFRESHED_MONTHLY_KPIS = monthly_kpis(
 UNOFFERED_REPAIRS = f"""
     SELECT session_id, gym_id, workout_type_id AS old_type_id,
            offers[if(session_id < 1, 1, (session_id - 1) % len(offers) + 1)] AS new_type_id
-    FROM (FROM {MEMBER_SESSIONS} ANTI JOIN bridge_gym_workout USING (gym_id, workout_type_id))
+    FROM (FROM {MEMBER_SESSIONS} ANTI JOIN {OFFERS} USING (gym_id, workout_type_id))
     LEFT JOIN (SELECT gym_id, list_sort(list(workout_type_id)) AS offers
-               FROM bridge_gym_workout GROUP BY ALL) USING (gym_id)"""
+               FROM {OFFERS} GROUP BY ALL) USING (gym_id)"""
 
 RELOADED_SESSIONS = f"""
     SELECT session_id, min(session_id) OVER same AS kept_session_id, count(*) OVER same AS copies

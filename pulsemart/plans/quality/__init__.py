@@ -4,6 +4,7 @@ from pulsemart.plans.quality.inputs import (
     audit_feed_rules,
     check_allowed_values,
     check_band_bounds,
+    check_band_coverage,
     check_not_null,
     check_ranges,
     check_row_consistency,
@@ -23,6 +24,7 @@ __all__ = [
     "audit_warehouse",
     "check_allowed_values",
     "check_band_bounds",
+    "check_band_coverage",
     "check_foreign_keys",
     "check_not_null",
     "check_primary_keys",

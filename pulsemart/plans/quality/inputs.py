@@ -12,12 +12,14 @@ from pulsemart.functions.values import is_finite
 from pulsemart.model.calendar import with_calendar
 from pulsemart.model.feed import FEED_RULES
 from pulsemart.model.schema import GENDERS, MEASURE_RULES, PROFILE_RULES, RAW_SESSIONS
+from pulsemart.model.star import with_band
 from pulsemart.operators.constraints import (
     BROKEN_RULES,
     broken_rule_names,
     invalid_rows,
     offending_keys,
     offending_rows,
+    offending_value,
 )
 from pulsemart.operators.joins import densify
 from pulsemart.operators.rules import Check, ForeignKey, NotNull, OneOf, Range, Rule
@@ -52,7 +54,7 @@ def check_not_null(spark: SparkSession, source: Source, target: str | None = Non
 
 
 def check_ranges(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Count the extract's numbers that are too low, too high or NaN; rows go to ``out_of_range``."""
+    """Count the extract's numbers that are too low, high or NaN; rows go to ``out_of_range``."""
     offending = _store_offending(open_tables(spark, source), RANGES, target, "out_of_range")
     per_column = {
         rule.column: {
@@ -71,10 +73,9 @@ def check_allowed_values(
 ) -> DataFrame:
     """List the extract's unknown genders, types and levels; the rows go to ``unknown_values``."""
     offending = _store_offending(open_tables(spark, source), ENUMERATIONS, target, "unknown_values")
-    cases = " ".join(f"WHEN '{rule.name}' THEN string({rule.column})" for rule in ENUMERATIONS)
     return offending.groupBy(
         F.substring_index("rule", ":", 1).alias("column_name"),
-        F.expr(f"CASE rule {cases} END").alias("bad_value"),
+        offending_value(ENUMERATIONS).alias("bad_value"),
     ).agg(F.count("*").alias("violations"), F.min("row_id").alias("first_row_id"))
 
 
@@ -153,6 +154,27 @@ def check_band_bounds(spark: SparkSession, source: Source) -> DataFrame:
     return offending_rows(bands, rules).select("draft_id", "scheme", "rule")
 
 
+def check_band_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """For each proposed scheme, count the members that it places once, not at all, or repeatedly.
+
+    A load by such a scheme would drop the sessions in its gaps and double those in its overlaps.
+    """
+    tables = open_tables(spark, source)
+    members, drafts = tables["dim_member"], tables["draft_bmi_bands"]
+    placed = (
+        with_band(members.groupBy("bmi").agg(F.count("*").alias("n")), drafts)
+        .groupBy("scheme", "bmi", "n")
+        .agg(F.count("*").alias("bands"))
+        .groupBy("scheme")
+        .agg(
+            F.expr("sum(if(bands = 1, n, 0)) AS in_one_band"),
+            F.expr("sum(if(bands > 1, n, 0)) AS in_overlap"),
+        )
+    )
+    schemes = densify(drafts.select("scheme").distinct(), placed, ["scheme"], placed.columns[1:])
+    return schemes.withColumn("in_gap", members.count() - F.expr("in_one_band + in_overlap"))
+
+
 def _store_offending(
     tables: Tables, rules: Sequence[Rule], target: str | None, name: str
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pulsemart.model.sql import (
     PROFILE,
     in_bounds,
 )
+from pulsemart.plans.analysis.sql import BANDS_BY_SCHEME
 
 MISSING_VALUES = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, count(*) AS violations, min(row_id) AS first_row_id
@@ -50,7 +51,8 @@ EXTRACT_PROFILE = " UNION ALL ".join(
                count(*) FILTER (NOT isfinite(given)) AS non_finite_rows, count(x) AS finite_rows,
                count(DISTINCT x) AS distinct_values, min(x) AS min_value, max(x) AS max_value,
                avg(x) AS mean_value, stddev_pop(x) AS stddev_value
-        FROM (SELECT {column}::DOUBLE AS given, if(isfinite(given), given, NULL) AS x FROM {EXTRACT})"""
+        FROM (SELECT {column}::DOUBLE AS given, if(isfinite(given), given, NULL) AS x
+              FROM {EXTRACT})"""
     for column in BOUNDS
 )
 
@@ -69,15 +71,27 @@ FEED_VIOLATIONS = f"""
     WHERE rule IS NOT NULL GROUP BY ALL"""
 
 BAND_VIOLATIONS = " UNION ALL ".join(
-    f"SELECT draft_id, scheme, '{rule}' AS rule FROM draft_bmi_bands {test}"
+    f"""SELECT draft_id, scheme, '{rule}' AS rule
+        FROM (SELECT *, count(bmi_category) OVER (PARTITION BY scheme, bmi_category) AS namesakes
+              FROM draft_bmi_bands)
+        WHERE {test}"""
     for rule, test in (
-        ("missing_value", "WHERE (bmi_category IS NULL OR isnan(bmi_min) OR isnan(bmi_max)) IS NOT FALSE"),
-        ("negative_min", "WHERE bmi_min < 0"),
-        ("max_not_above_min", "WHERE bmi_max <= bmi_min AND NOT isnan(bmi_min)"),
-        ("repeated_name", "QUALIFY count(bmi_category) OVER (PARTITION BY scheme, bmi_category) > 1"),
+        ("missing_value", "bmi_category IS NULL OR ifnull(isnan(bmi_min) OR isnan(bmi_max), true)"),
+        ("negative_min", "bmi_min < 0"),
+        ("max_not_above_min", "bmi_max <= bmi_min AND NOT isnan(bmi_min)"),
+        ("repeated_name", "namesakes > 1"),
     )
 )
 
+BAND_COVERAGE = f"""
+    SELECT scheme, count(*) FILTER (bands = 1) AS in_one_band,
+           count(*) FILTER (bands > 1) AS in_overlap,
+           (SELECT count(*) FROM dim_member) - count(member_id) AS in_gap
+    FROM (SELECT DISTINCT scheme FROM draft_bmi_bands)
+    NATURAL LEFT JOIN (SELECT scheme, member_id, count(*) AS bands
+                       FROM ({BANDS_BY_SCHEME}) GROUP BY ALL)
+    GROUP BY scheme"""
+
 KEY_VIOLATIONS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, coalesce(sum(copies), 0)::BIGINT AS n,
                coalesce(sum(copies) FILTER (has_null), 0)::BIGINT AS null_keys,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemart.model.calendar import with_calendar
 from pulsemart.model.schema import BRIDGE_GYM_WORKOUT, DIM_MEMBER, FACT_SESSION, PROFILE, WAREHOUSE
 from pulsemart.model.star import with_band, with_member
-from pulsemart.operators.constraints import audit, offending_keys, offending_rows
+from pulsemart.operators.constraints import audit, offending_keys, offending_rows, offending_value
 from pulsemart.operators.joins import lookup
 from pulsemart.operators.rules import TableSpec
 from pulsemart.operators.summaries import stack_aggregates
@@ -25,7 +25,7 @@ CHECKED_KEYS = {
 
 
 def audit_warehouse(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the violations of every declared rule in all eight tables; a sound warehouse has none."""
+    """Count the violations of every declared rule in all eight tables; there should be none."""
     tables = with_calendar(open_tables(spark, source))
     return reduce(DataFrame.unionByName, [audit(spec, tables) for spec in WAREHOUSE])
 
@@ -70,8 +70,7 @@ def check_foreign_keys(spark: SparkSession, source: Source, target: str | None =
     def check(spec: TableSpec) -> DataFrame:
         orphans = offending_rows(tables[spec.name], spec.foreign_keys, tables)
         stored = release.replace(f"{spec.name}_orphans", orphans).read(spark)
-        cases = " ".join(f"WHEN '{key.name}' THEN string({key.column})" for key in spec.foreign_keys)
-        missing = stored.groupBy("rule", F.expr(f"CASE rule {cases} END")).count()
+        missing = stored.groupBy("rule", offending_value(spec.foreign_keys)).count()
         per_column = {
             key.column: {
                 "violations": f"coalesce(sum(if(rule = '{key.name}', count, 0)), 0)",
@@ -94,11 +93,13 @@ def check_unique_profiles(spark: SparkSession, source: Source) -> DataFrame:
     The ids are sorted and joined in blocks, so the last step only concatenates finished pieces.
     Where a profile has too many members for one text, use ``shared_profile_members``.
     """
+    group = [*PROFILE, "members", "first_member_id"]
+    ids = F.sort_array(F.collect_list("member_id")).cast("array<string>")
     return (
         shared_profile_members(spark, source)
-        .groupBy(*PROFILE, "members", "first_member_id", F.shiftright("member_id", 16).alias("block"))
-        .agg(F.expr("array_join(cast(sort_array(collect_list(member_id)) AS array<string>), ', ') AS piece"))
-        .groupBy(*PROFILE, "members", "first_member_id")
+        .groupBy(*group, F.shiftright("member_id", 16).alias("block"))
+        .agg(F.array_join(ids, ", ").alias("piece"))
+        .groupBy(group)
         .agg(F.expr("listagg(piece, ', ') WITHIN GROUP (ORDER BY block) AS member_ids"))
     )
 

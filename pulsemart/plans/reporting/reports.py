@@ -10,7 +10,13 @@ from pulsemart.functions.exact import rounded_deviation
 from pulsemart.functions.values import label_below
 from pulsemart.model.calendar import with_calendar
 from pulsemart.model.kpis import merged_totals, session_totals, with_kpis
-from pulsemart.model.star import not_offered, of_listed_type, with_catalog, with_member, with_type_name
+from pulsemart.model.star import (
+    not_offered,
+    of_listed_type,
+    with_catalog,
+    with_member,
+    with_type_name,
+)
 from pulsemart.operators.joins import broadcast_if_small
 from pulsemart.operators.ranking import top_k
 from pulsemart.operators.summaries import summarize_each

@@ -13,7 +13,7 @@ from pulsemart.model.kpis import (
     session_totals,
     with_kpis,
 )
-from pulsemart.model.star import OFFER, member_gyms, with_catalog, with_type_name
+from pulsemart.model.star import OFFER, member_gyms, offered_pairs, with_catalog, with_type_name
 from pulsemart.operators.joins import densify
 from pulsemart.sources.tables import Source, Tables, open_tables
 
@@ -93,7 +93,7 @@ VIEWS = (view_monthly_kpis, view_gym_kpis, view_member_kpis)
 
 
 def register_views(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """Register the three views over a warehouse, replacing earlier ones, and return them by name."""
+    """Register the three views over a warehouse in place of earlier ones; return them by name."""
     tables = open_tables(spark, source)
     return {view.__name__: view(spark, tables) for view in VIEWS}
 
@@ -115,7 +115,7 @@ def drop_views(spark: SparkSession) -> None:
 
 def named_offers(tables: Tables) -> DataFrame:
     """Every offered pair with the columns of its gym and type."""
-    return with_type_name(with_catalog(tables["bridge_gym_workout"], tables, "dim_gym"), tables)
+    return with_type_name(with_catalog(offered_pairs(tables), tables, "dim_gym"), tables)
 
 
 def _registered(name: str, rows: DataFrame) -> DataFrame:

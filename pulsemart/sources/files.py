@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -25,10 +27,10 @@ class Location:
         """Whether this is a file and not a folder."""
         return self._files.getFileStatus(self._path).isFile()
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names in this folder that match a glob; none if the folder is missing."""
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names in this folder that match a glob, last first; none if the folder is missing."""
         matches = self._files.globStatus((self / pattern)._path) or []
-        return sorted(matches[i].getPath().getName() for i in range(len(matches)))
+        return (matches[i].getPath().getName() for i in reversed(range(len(matches))))
 
     def read_text(self) -> str:
         """The content of a small file."""

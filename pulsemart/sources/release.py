@@ -114,5 +114,6 @@ class Release:
         schema = self._stored[name].schema
         added = self._write(name, rows.select(schema.names))
         if added.schema != schema:
-            raise TypeError(f"{name} has {schema.simpleString()}, not {added.schema.simpleString()}")
+            wanted, given = schema.simpleString(), added.schema.simpleString()
+            raise TypeError(f"rows for {name} must be {wanted}, not {given}")
         return added

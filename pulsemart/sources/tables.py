@@ -39,7 +39,7 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Manifest:
-    """What one release of a folder consists of. ``progress`` is for jobs to note how far they are."""
+    """What one release of a folder consists of. In ``progress``, jobs note how far they are."""
 
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
@@ -48,10 +48,10 @@ class Manifest:
     @classmethod
     def latest(cls, folder: Location) -> "Manifest":
         """The folder's current release; an empty one if nothing was published there."""
-        names = (folder / RELEASES).names("*.json")
-        if not names:
+        newest = next((folder / RELEASES).names("*.json"), None)
+        if newest is None:
             return cls()
-        content = json.loads((folder / RELEASES / names[-1]).read_text())
+        content = json.loads((folder / RELEASES / newest).read_text())
         root = str(folder)
         tables = {
             name: StoredTable(

@@ -10,12 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemart.functions.values import id_bit, id_word
+from pulsemart.operators.joins import by_size
 from pulsemart.session import concurrently
 from pulsemart.sources.files import Location
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, StoredTable, Tables, open_tables
 from pulsemart.sources.workspace import materialize, new_folder, temporary_intermediates
 
+# After this many batches, the pieces of a stream's table of seen ids are merged into one.
+MERGE_SEEN_EVERY = 32
+
 # Adds rows to a release. The tables are the source's, as they stand when the batch begins.
 type Step = Callable[[Release, DataFrame, Tables], object]
 
@@ -103,21 +108,36 @@ def once_per_record(
     is published together with the step's own, so the two can never disagree.
     """
     seen = f"{name}_seen"
-    word = F.expr(f"shiftright({record_id}, 6) AS word")
-    bit = f"shiftleft(1L, int({record_id} & 63))"
 
     def deduplicating_step(release: Release, batch: DataFrame, tables: Tables) -> None:
         records = materialize(select(batch, tables).distinct())
         if seen in release.tables:
-            words = materialize(records.select(word).distinct())
-            earlier = release.tables[seen].join(words, "word", "left_semi")
-            known = earlier.groupBy("word").agg(F.bit_or("bits").alias("bits"))
-            marked = records.select("*", word).join(known, "word", "left")
-            unseen = marked.where(f"coalesce(bits, 0) & {bit} = 0")
-            records = materialize(unseen.select(records.columns))
-        added = records.groupBy(word).agg(F.expr(f"bit_or({bit}) AS bits"))
+            records = materialize(_unseen(records, record_id, release.tables[seen]))
         concurrently(
-            release.spark, lambda: step(release, records, tables), lambda: release.append(seen, added)
+            release.spark,
+            lambda: step(release, records, tables),
+            lambda: _remember(release, seen, records, record_id),
         )
 
     return deduplicating_step
+
+
+def _unseen(records: DataFrame, record_id: str, seen: DataFrame) -> DataFrame:
+    placed = records.withColumn("word", id_word(record_id))
+    words = materialize(placed.select("word").distinct())
+    known = _merged_words(seen.join(by_size(words), "word", "left_semi"))
+    is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(id_bit(record_id)) == 0
+    return placed.join(known, "word", "left").where(is_new).select(records.columns)
+
+
+def _remember(release: Release, seen: str, records: DataFrame, record_id: str) -> None:
+    marks = records.select(id_word(record_id).alias("word"), id_bit(record_id).alias("bits"))
+    stored = release.tables
+    if seen in stored and len(stored.locate(seen).paths) >= MERGE_SEEN_EVERY:
+        release.replace(seen, _merged_words(marks.unionByName(stored[seen])))
+    else:
+        release.append(seen, _merged_words(marks))
+
+
+def _merged_words(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))

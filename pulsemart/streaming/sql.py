@@ -54,7 +54,8 @@ TRAINING_SPELLS = f"""
         FROM {NEW_SESSIONS})
     SELECT member_id, min(date_key) AS first_date, max(date_key) AS last_date, count(*) AS sessions,
            sum(calories) AS total_calories
-    FROM (SELECT *, count(*) FILTER (gap > 14) OVER (PARTITION BY member_id ORDER BY date_key) AS spell
+    FROM (SELECT *,
+                 count(*) FILTER (gap > 14) OVER (PARTITION BY member_id ORDER BY date_key) AS spell
           FROM gaps)
     GROUP BY member_id, spell"""
 

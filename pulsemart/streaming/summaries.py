@@ -177,7 +177,8 @@ def stream_daily_close(
     }
 
     def close(release: Release, sessions: DataFrame, _: Tables) -> None:
-        sessions = sessions.selectExpr("*", "bigint(datediff(date(sent_at), date_key)) AS delay_days")
+        delay = F.datediff(F.col("sent_at").cast("date"), "date_key").cast("bigint")
+        sessions = sessions.withColumn("delay_days", delay)
         amounts = (f"{amount} AS {column}" for column, amount in sums.items())
         entries = sessions.selectExpr("date_key", *amounts, "delay_days AS max_delay_days")
         days = (

@@ -28,13 +28,16 @@ VALUES = {
     "calories": ([0.0, 0.01, 1.005, 2.675, 500.0, 500.0, 500.0, 512.35, 2e6], [-0.01, NAN, INF]),
     "water_liters": ([0.0, 2.345, 10.0], [-0.1, 10.1, NAN]),
     "days_per_week": ([0, 3, 7], [-1, 8]),
-    "workout_type": (["Cardio", "HIIT", "Strength", "Yoga", 'é, "x"'], ["yoga", " Yoga", "x" * 9000]),
+    "workout_type": (
+        ["Cardio", "HIIT", "Strength", "Yoga", 'é, "x"'],
+        ["yoga", " Yoga", "x" * 9000],
+    ),
     "workout_type_id": ([1, 1, 2, 3, 4, 7], [0, 99]),
     "experience_id": ([1, 2, 3], [0, 4]),
     "bmi_category_id": ([1, 2, 3, 4], [5]),
     "member_id": ([7] * 60 + list(range(-1, 120)), [500, 2**62]),
     "date_key": (
-        [date(2025, 1, 1) + timedelta(days) for days in (0, 4, 5, 19, 34, 58, 59, 180, 272, 273, 364)],
+        [date(2025, 1, 1) + timedelta(n) for n in (0, 4, 5, 19, 34, 58, 59, 180, 272, 273, 364)],
         [date(2024, 12, 4), date(2024, 12, 5), date(2024, 12, 31), date(2026, 1, 1)],
     ),
 }
@@ -77,7 +80,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "dim_workout_type": [*catalogs["dim_workout_type"], (7, 'é, "x"'), (8, "Never done")],
         "bridge_gym_workout": [
             *(pair for pair in catalogs["bridge_gym_workout"] if pair[0] != 4),
-            *[(1, 7), (1, 8), (11, 1), (12, 1)],
+            *[(1, 7), (1, 8), (11, 1), (12, 1), (8, 2)],
         ],
         "dim_bmi_category": [
             (4, "Underweight", 0.0, 18.5),
@@ -94,7 +97,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "fact_session": [{"session_id": i - 3, **content} for i, content in enumerate(contents)],
         "raw_sessions": [*extract, *rng.sample(extract, 50), *[extract[40]] * 400],
         "session_feed": [*feed, *rng.sample(feed, 50), *[feed[3]] * 300],
-        "extract_lines": _extract_lines(rng, [extract_record(rng.randrange(400)) for _ in range(500)]),
+        "extract_lines": _csv_lines(rng, [extract_record(rng.randrange(400)) for _ in range(500)]),
         "draft_bmi_bands": [
             (1, "a", "low", -5.0, 18.5),
             (2, "a", "low", 18.0, 30.0),
@@ -110,7 +113,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     }
 
 
-def _extract_lines(rng: random.Random, records: list[dict]) -> list[tuple]:
+def _csv_lines(rng: random.Random, records: list[dict]) -> list[tuple]:
     """The records as CSV lines, of which some are corrupted on purpose."""
 
     def field(value) -> str:
@@ -129,10 +132,10 @@ def _extract_lines(rng: random.Random, records: list[dict]) -> list[tuple]:
         lambda line: "",
     ]
     header = ",".join(RAW_SESSIONS.names)
-    files = {f"file {number}.csv": ["﻿" + header] for number in range(41)}
+    files = {f"file {number}.csv": ["\N{BYTE ORDER MARK}" + header] for number in range(41)}
     for values in records:
         line = ",".join(field(values[name]) for name in RAW_SESSIONS.names)
         lines = files[f"file {rng.choice([0, rng.randrange(40), rng.randrange(40)])}.csv"]
         lines.append(rng.choice(corruptions)(line) if rng.random() < 0.06 else line)
-    numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+    numbered = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     return [(line_id, *line) for line_id, line in enumerate(numbered)]

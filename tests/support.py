@@ -54,7 +54,8 @@ def session(session_id: int | None, **changes) -> dict:
 
 def record(row_id: int, **changes) -> dict:
     """A valid row of ``raw_sessions``."""
-    return {"row_id": row_id, "workout_type": "Cardio", "experience_id": 1} | PROFILE | MEASURES | changes
+    kind = {"workout_type": "Cardio", "experience_id": 1}
+    return {"row_id": row_id, **kind, **PROFILE, **MEASURES, **changes}
 
 
 def delivery(feed_id: int, session_id: int | None = None, **changes) -> dict:
@@ -118,7 +119,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str, ordered=False) -> None:
     """Compare a result's column names, types and rows with those of a DuckDB query."""
     expected = query(folder, sql)
-    columns = [(c[0], _DUCKDB_TYPES.get(str(c[1]), str(c[1]).lower())) for c in expected.description]
+    columns = [
+        (name, _DUCKDB_TYPES.get(str(kind), str(kind).lower()))
+        for name, kind, *_ in expected.description
+    ]
     assert frame.dtypes == columns
     assert_same_rows(map(tuple, frame.collect()), expected.fetchall(), ordered)
 

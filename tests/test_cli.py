@@ -10,7 +10,8 @@ from tests.support import record
 
 def test_from_csv_files_to_sql(spark, tmp_path, capsys):
     records = [record(i, age=20 + i % 10) for i in range(1, 31)]
-    lines = [RAW_SESSIONS.names, *([str(row[name]) for name in RAW_SESSIONS.names] for row in records)]
+    header = RAW_SESSIONS.names
+    lines = [header, *([str(row[name]) for name in header] for row in records)]
     (tmp_path / "extract.csv").write_text("\n".join(map(",".join, lines)))
     landing, warehouse = str(tmp_path / "landing"), str(tmp_path / "warehouse")
 

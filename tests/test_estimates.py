@@ -30,7 +30,7 @@ def assert_counts_and_estimates(result, exact_sql: str, folder: str):
 
 def test_members_per_offer(spark, folder):
     exact = f"""SELECT gym_id, workout_type_id, count(member_id), count(DISTINCT member_id)
-                FROM bridge_gym_workout NATURAL LEFT JOIN {sql.MEMBER_SESSIONS} GROUP BY ALL"""
+                FROM {sql.OFFERS} NATURAL LEFT JOIN {sql.MEMBER_SESSIONS} GROUP BY ALL"""
     assert_counts_and_estimates(estimates.approx_gym_members(spark, folder), exact, folder)
 
 
@@ -75,7 +75,9 @@ def test_heavy_profiles(spark, folder):
 
 
 def test_gym_quota(spark, folder):
-    profiles = query(folder, f"SELECT DISTINCT {sql.PROFILE} FROM raw_sessions WHERE {sql.VALID_PROFILE}")
+    profiles = query(
+        folder, f"SELECT DISTINCT {sql.PROFILE} FROM raw_sessions WHERE {sql.VALID_PROFILE}"
+    )
     found = rows_of(estimates.approx_gym_quota(spark, folder))
     gyms = [row[-1] for row in found]
     assert [row[:-1] for row in found] == sorted(profiles.fetchall())
@@ -117,5 +119,6 @@ def test_a_sample_favours_no_rows_and_ignores_their_layout(spark):
 
 def test_a_sample_that_was_thinned_too_far_is_drawn_again(spark):
     rows = spark.range(1000).withColumn("stratum", F.col("id") % 2)
-    sample = stratified_sample(rows, ["stratum"], "id", Fraction(1, 10), 1, "stratum", oversampling=0.4)
+    tenth = Fraction(1, 10)
+    sample = stratified_sample(rows, ["stratum"], "id", tenth, 1, "stratum", oversampling=0.4)
     assert rows_of(sample, "stratum", "draw_no") == [(s, n) for s in (0, 1) for n in range(1, 51)]

@@ -124,5 +124,6 @@ def test_cyclic_dates_wrap_and_start_at_one(spark):
 
 def test_weeks_turn_on_monday(spark):
     sunday, monday, next_sunday = date(2025, 1, 5), date(2025, 1, 6), date(2025, 1, 12)
-    spans = frame(spark, [(sunday, sunday), (sunday, monday), (monday, next_sunday)], "a date, b date")
+    periods = [(sunday, sunday), (sunday, monday), (monday, next_sunday)]
+    spans = frame(spark, periods, "a date, b date")
     assert [row[-1] for row in rows_of(spans.select("*", weeks_spanned("a", "b")))] == [1, 2, 1]

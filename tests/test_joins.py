@@ -1,6 +1,7 @@
 """Lookups equal plain joins, choose their way by size, and split hot keys."""
 
 import math
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -15,7 +16,7 @@ from tests.support import frame, plan_of, rows_of, settings
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have key 7, a sixth no key, and a tenth one without a match."""
-    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 = 1 THEN NULL WHEN id % 5 = 0 THEN -1 ELSE id END"
+    key = "if(id % 3 = 0, 7, if(id % 6 = 1, NULL, if(id % 5 = 0, -1, id)))"
     return spark.range(0, 30_000, numPartitions=16).withColumn("key", F.expr(key))
 
 
@@ -65,7 +66,7 @@ def test_a_catalog_that_has_grown_is_not_broadcast(spark):
 
 def test_bands_with_gaps_overlaps_and_open_tops(spark):
     edges = [None, -math.inf, -3.0, 0.0, 2.5, 2.51, 10.0, 99.0, math.inf, math.nan]
-    bands = [(i * 100 + j, low, high) for i, low in enumerate(edges) for j, high in enumerate(edges)]
+    bands = [(band, *ends) for band, ends in enumerate(product(edges, repeat=2))]
     values = list(enumerate([*edges, 2.49, 9.99, 50.0]))
     joined = band_join(
         frame(spark, values, "id long, x double"),
@@ -92,7 +93,8 @@ def test_densify_zeroes_counts_and_leaves_means_null(spark):
 def test_remapping_rotates_through_the_allowed_values(spark, options):
     allowed = frame(spark, [(1, option) for option in options], "g long, x long")
     cases = [(n, 1, x) for n in (-(2**63), -1, 0, 1, 2, 3, 7) for x in range(1, 7)]
-    remapped = remap_to_allowed(frame(spark, cases, "n long, g long, x long"), allowed, "g", "x", "n", "y")
+    rows = frame(spark, cases, "n long, g long, x long")
+    remapped = remap_to_allowed(rows, allowed, "g", "x", ordinal="n", out="y")
 
     def expected(n: int, x: int) -> int | None:
         if x in options:

@@ -124,7 +124,8 @@ def test_five_mixes_give_five_segments_however_rare(spark, tmp_path):
         dim_member=[member(i) for i in range(504)],
         fact_session=[session(i, member_id=m, workout_type_id=t) for i, (m, t) in enumerate(done)],
     )
-    assert {row.segment for row in learning.segment_members(spark, folder).collect()} == {1, 2, 3, 4, 5}
+    segments = learning.segment_members(spark, folder).collect()
+    assert {row.segment for row in segments} == {1, 2, 3, 4, 5}
 
 
 @pytest.mark.parametrize("data", ["medium", "large", "awkward"])
@@ -136,7 +137,7 @@ def test_recommendations(spark, request, data):
                  history AS (FROM sessions WHERE month(date_key) <= 6),
                  taken AS (SELECT DISTINCT member_id, workout_type_id, true AS taken FROM sessions)
             SELECT member_id, list(workout_type_id), list(workout_type_id) FILTER (taken)
-            FROM dim_member NATURAL JOIN bridge_gym_workout NATURAL LEFT JOIN taken
+            FROM dim_member NATURAL JOIN {sql.OFFERS} NATURAL LEFT JOIN taken
             SEMI JOIN history USING (member_id)
             ANTI JOIN history AS tried USING (member_id, workout_type_id)
             GROUP BY 1""",
@@ -198,43 +199,43 @@ def test_what_is_normal_for_one_member_is_odd_for_another(spark, tmp_path):
     sessions = [
         session(i, member_id=i % 20, resting_bpm=45 + 2 * (i % 20) + i % 3) for i in range(600)
     ]
-    sessions += [session(600, member_id=0, resting_bpm=84), session(601, member_id=19, resting_bpm=84)]
+    sessions += [session(600 + i, member_id=i, resting_bpm=84) for i in (0, 19)]
     folder = write_tables(tmp_path, dim_member=map(member, range(20)), fact_session=sessions)
     flagged = learning.score_session_anomalies(spark, folder).where("needs_review")
     assert rows_of(flagged, "session_id", "main_measure") == [(600, "resting_bpm")]
 
 
-def from_day(day: date):
-    return lambda row: {"member_id": 1} if row["date_key"] >= day else {}
+def from_month(month: int):
+    return lambda row: {"member_id": 1} if row["date_key"] >= date(2025, month, 1) else {}
 
 
-def every_fifth(id_column: str, **changes):
-    return lambda row: changes if row[id_column] % 5 == 0 else {}
+def every_fifth(**changes):
+    return lambda row: changes if row["row_id"] % 5 == 0 else {}
+
+
+def reversed_test_levels(row: dict) -> dict:
+    return {"experience_id": 4 - row["experience_id"]} if row["member_id"] % 5 == 0 else {}
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "change", "outcomes"),
+    ("name", "table", "change", "outcomes"),
     [
-        (learning.predict_member_lapse, "fact_session", from_day(date(2025, 10, 1)), "lapsed"),
-        (learning.recommend_workout_types, "fact_session", from_day(date(2025, 7, 1)), "none"),
-        (learning.forecast_gym_sessions, "fact_session", from_day(date(2025, 12, 1)), "actual_sessions"),
-        (learning.impute_missing_calories, "raw_sessions", every_fifth("row_id", calories=1.0), "row_role"),
-        (learning.infer_workout_type, "raw_sessions", every_fifth("row_id", workout_type="?"), "row_role"),
-        (
-            learning.predict_experience_level,
-            "fact_session",
-            lambda row: {"experience_id": 4 - row["experience_id"]} if row["member_id"] % 5 == 0 else {},
-            "experience_id",
-        ),
+        ("predict_member_lapse", "fact_session", from_month(10), ["lapsed"]),
+        ("recommend_workout_types", "fact_session", from_month(7), []),
+        ("forecast_gym_sessions", "fact_session", from_month(12), ["actual_sessions"]),
+        ("impute_missing_calories", "raw_sessions", every_fifth(calories=1.0), ["row_role"]),
+        ("infer_workout_type", "raw_sessions", every_fifth(workout_type="?"), ["row_role"]),
+        ("predict_experience_level", "fact_session", reversed_test_levels, ["experience_id"]),
     ],
 )
-def test_held_out_rows_change_no_prediction(spark, small, tmp_path, job, table, change, outcomes):
+def test_held_out_rows_change_no_prediction(spark, small, tmp_path, name, table, change, outcomes):
+    job = getattr(learning, name)
     changed = altered(small, tmp_path, table, change)
-    assert_same_rows(*(rows_of(job(spark, folder).drop(outcomes)) for folder in (small, changed)))
+    assert_same_rows(*(rows_of(job(spark, folder).drop(*outcomes)) for folder in (small, changed)))
 
 
 @pytest.mark.parametrize("name", sorted(set(learning.__all__) - {"fit_calorie_baseline"}))
-def test_predictions_are_defined_on_odd_scarce_and_missing_rows(spark, awkward, empty, tmp_path, name):
+def test_predictions_on_odd_scarce_and_missing_rows(spark, awkward, empty, tmp_path, name):
     scarce = write_tables(
         tmp_path, dim_member=[member(1)], fact_session=[session(1)], raw_sessions=[record(1)]
     )

@@ -26,6 +26,10 @@ def facts(spark, folder) -> list[tuple]:
     return rows_of(open_tables(spark, folder)["fact_session"])
 
 
+def one_member_source(folder, sessions: list[dict], feed: list[dict]) -> str:
+    return write_tables(folder, dim_member=[member(1)], fact_session=sessions, session_feed=feed)
+
+
 def test_an_append_adds_its_rows_once_and_keeps_the_stored_ones(spark, awkward, tmp_path):
     added = rows_of(maintain.append_sessions(spark, awkward, str(tmp_path)).drop("feed_id"))
     assert maintain.append_sessions(spark, awkward, str(tmp_path)).isEmpty()
@@ -42,13 +46,12 @@ def test_a_rejected_session_is_appended_once_its_member_exists(spark, tmp_path):
     assert maintain.append_sessions(spark, early, target).isEmpty()
     enrolled = write_tables(tmp_path / "later", raw_sessions=[member(0) | {"row_id": 1}])
     load.merge_new_members(spark, enrolled, target)
-    assert rows_of(maintain.append_sessions(spark, early, target), "feed_id", "session_id") == [(1, 1)]
+    appended = maintain.append_sessions(spark, early, target)
+    assert rows_of(appended, "feed_id", "session_id") == [(1, 1)]
 
 
 def test_an_append_to_a_table_with_repeated_ids_is_not_published(spark, tmp_path):
-    source = write_tables(
-        tmp_path, dim_member=[member(1)], fact_session=[session(1)] * 2, session_feed=[delivery(1)]
-    )
+    source = one_member_source(tmp_path, [session(1)] * 2, [delivery(1)])
     with pytest.raises(ConstraintError, match="session_id:primary_key"):
         maintain.append_sessions(spark, source, str(tmp_path / "out"))
     assert not open_tables(spark, tmp_path / "out")
@@ -56,7 +59,7 @@ def test_an_append_to_a_table_with_repeated_ids_is_not_published(spark, tmp_path
 
 def test_a_refused_batch_adds_no_row(spark, tmp_path):
     feed = [delivery(1), delivery(2, calories=-1.0), delivery(3, batch_id=2, calories=7.0)]
-    source = write_tables(tmp_path, dim_member=[member(1)], fact_session=[session(-4)], session_feed=feed)
+    source = one_member_source(tmp_path, [session(-4)], feed)
     maintain.append_batches_atomic(spark, source, str(tmp_path / "out"))
     stored = open_tables(spark, tmp_path / "out")["fact_session"]
     assert rows_of(stored, "session_id", "calories") == [(-4, 500.0), (-3, 7.0)]
@@ -68,7 +71,7 @@ def test_a_backlog_survives_a_stop_in_any_month(spark, tmp_path, finished):
         delivery(i, sent_at=datetime(2025, 1 + i % 3, 28), calories=-1.0 if i > 9 else float(i))
         for i in range(12)
     ]
-    source = write_tables(tmp_path, dim_member=[member(1)], fact_session=[session(5)], session_feed=feed * 2)
+    source = one_member_source(tmp_path, [session(5)], feed * 2)
     target = str(tmp_path / "out")
     with stop_at_publish(finished), pytest.raises(Stopped):
         maintain.append_backlog(spark, source, target)
@@ -112,7 +115,7 @@ def test_stopped_corrections_leave_the_old_table(spark, awkward, tmp_path):
 
 def test_a_group_that_a_correction_empties_vanishes(spark, tmp_path):
     moved = delivery(1, session_id=1, date_key=date(2025, 7, 1), workout_type_id=4)
-    source = write_tables(tmp_path, dim_member=[member(1)], fact_session=[session(1)], session_feed=[moved])
+    source = one_member_source(tmp_path, [session(1)], [moved])
     summary = maintain.refresh_monthly_kpis(spark, source)
     assert rows_of(summary, "month", "workout_type", "sessions") == [(7, "Yoga", 1)]
 
@@ -120,14 +123,16 @@ def test_a_group_that_a_correction_empties_vanishes(spark, tmp_path):
 def test_a_repair_changes_only_the_types_that_it_can(spark, awkward, tmp_path):
     repairs = rows_of(maintain.repair_unoffered_sessions(spark, awkward, str(tmp_path)))
     new_types = {session_id: new for session_id, _, _, new in repairs if new is not None}
-    expected = [(*row[:3], new_types.get(row[0], row[3]), *row[4:]) for row in facts(spark, awkward)]
+    stored = facts(spark, awkward)
+    expected = [(*row[:3], new_types.get(row[0], row[3]), *row[4:]) for row in stored]
     assert facts(spark, tmp_path) == expected
     again = rows_of(maintain.repair_unoffered_sessions(spark, awkward, str(tmp_path)))
     assert again == [row for row in repairs if row[-1] is None] != []
 
 
 def test_removing_reloads_keeps_the_first_copy(spark, awkward, tmp_path):
-    removed = {row[0] for row in maintain.remove_reloaded_sessions(spark, awkward, str(tmp_path)).collect()}
+    reloads = maintain.remove_reloaded_sessions(spark, awkward, str(tmp_path))
+    removed = {row.session_id for row in reloads.collect()}
     assert facts(spark, tmp_path) == [row for row in facts(spark, awkward) if row[0] not in removed]
     assert removed and maintain.remove_reloaded_sessions(spark, awkward, str(tmp_path)).isEmpty()
 

@@ -22,7 +22,7 @@ from pulsemart.operators.ordering import (
 from pulsemart.operators.ranking import exact_quantiles, top_k
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
-TEXTS = [None, "", "a", "A", "a ", "é", '"\\', "\x00", "￿", "🏋"]
+TEXTS = [None, "", "a", "A", "a ", "é", '"\\', "\x00", chr(0xFFFF), "🏋"]
 NUMBERS = [None, -math.inf, -1.5, -0.0, 0.0, 0.1, 5e-324, math.inf, math.nan]
 
 each_slicing = pytest.mark.parametrize("slices", [None, 8, 1024])
@@ -96,16 +96,18 @@ def test_dense_ids_treat_nulls_and_nans_as_values(rows):
 
 @given(st.lists(st.integers(0, 6), min_size=1, max_size=40), st.integers(1, 5))
 def test_top_k_keeps_ties(spark, values, k):
-    table = frame(spark, [(i, 0, value) for i, value in enumerate(values)], "id long, g long, x long")
+    table = frame(spark, [(i, 0, x) for i, x in enumerate(values)], "id long, g long, x long")
     ranks = [(i, 1 + sum(other > value for other in values)) for i, value in enumerate(values)]
-    assert rows_of(top_k(table, ["g"], "x", k), "id", "rnk") == [r for r in ranks if r[1] <= k]
+    best = top_k(table, ["g"], "x", k, catalog=spark.range(1))
+    assert rows_of(best, "id", "rnk") == [(i, rank) for i, rank in ranks if rank <= k]
 
 
 def test_quantiles_of_groups_of_every_small_size(spark):
     rng = random.Random(0)
     groups = {n: sorted(rng.randrange(9) for _ in range(n)) for n in range(1, 14)}
-    table = frame(spark, [(n, x) for n, xs in groups.items() for x in [*xs, None]], "g long, x long")
+    values = [(n, x) for n, xs in groups.items() for x in [*xs, None]]
+    table = frame(spark, values, "g long, x long")
     shares = {"low": Fraction(1, 4), "middle": Fraction(1, 2), "top": Fraction(1)}
     assert rows_of(exact_quantiles(table, ["g"], "x", shares)) == [
-        (n, *(xs[math.ceil(n * share) - 1] for share in shares.values())) for n, xs in groups.items()
+        (n, *(xs[math.ceil(n * q) - 1] for q in shares.values())) for n, xs in groups.items()
     ]

@@ -10,6 +10,7 @@ import pytest
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import open_tables
+from pulsemart.sources.upkeep import compact_table, superseded_folders
 from pulsemart.sources.workspace import materialize, shared_folder, temporary_intermediates
 from tests.support import frame, rows_of
 
@@ -70,6 +71,15 @@ def test_the_second_of_two_writers_is_refused(spark, target):
     assert people(spark, target) == [(3, "c")]
 
 
+def test_compacting_supersedes_the_earlier_folders_but_not_a_draft(spark, target):
+    earlier = open_tables(spark, target).locate("people").paths
+    assert superseded_folders(spark, target) == []
+    assert len(compact_table(spark, target, "people")["people"].inputFiles()) == 1
+    Release(spark, target).append("people", frame(spark, [(4, "d")], COLUMNS))
+    assert superseded_folders(spark, target) == sorted(earlier)
+    assert people(spark, target) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_a_folder_can_be_copied_elsewhere(spark, target, tmp_path):
     copy = open_tables(spark, shutil.copytree(target, tmp_path / "elsewhere"))["people"]
     assert copy.count() == 3

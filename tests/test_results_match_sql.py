@@ -57,6 +57,7 @@ SQL = {
     quality.profile_extract: quality_sql.EXTRACT_PROFILE,
     quality.audit_feed_rules: quality_sql.FEED_VIOLATIONS,
     quality.check_band_bounds: quality_sql.BAND_VIOLATIONS,
+    quality.check_band_coverage: quality_sql.BAND_COVERAGE,
     quality.check_primary_keys: quality_sql.KEY_VIOLATIONS,
     quality.check_foreign_keys: quality_sql.ORPHANS,
     quality.check_unique_profiles: quality_sql.SHARED_PROFILES,
@@ -70,6 +71,7 @@ SQL = {
     analysis.rolling_active_members: analysis_sql.ROLLING_ACTIVE_MEMBERS,
     analysis.cohort_retention: analysis_sql.COHORT_RETENTION,
     analysis.top_members_per_gym: analysis_sql.TOP_MEMBERS_PER_GYM,
+    analysis.unoffered_demand: analysis_sql.UNOFFERED_DEMAND,
     analysis.idle_members: analysis_sql.IDLE_MEMBERS,
     analysis.member_type_lists: analysis_sql.MEMBER_TYPE_LISTS,
     analysis.declared_vs_actual_frequency: analysis_sql.DECLARED_VS_ACTUAL_FREQUENCY,

@@ -81,6 +81,19 @@ def test_broken_catalogs_are_not_written(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_repeated_offer_is_stored_once_or_refused(spark, tmp_path):
+    source = write_tables(tmp_path, bridge_gym_workout=[(1, 1), (1, 1)])
+    assert load.load_catalogs(spark, source).where("table_name = 'bridge_gym_workout'").count() == 1
+    with pytest.raises(ConstraintError, match="workout_type_id:primary_key"):
+        load.load_catalogs(spark, source, refuse_repeated_offers=True)
+
+
+def test_overlapping_bands_are_refused(spark, tmp_path):
+    bands = [(1, "Normal", 18.5, 25.1), (2, "Overweight", 25.0, 30.0)]
+    with pytest.raises(ConstraintError, match="bmi_min:overlap in 1 rows"):
+        load.load_catalogs(spark, write_tables(tmp_path, dim_bmi_category=bands))
+
+
 @pytest.mark.parametrize(
     ("check", "evidence"),
     [

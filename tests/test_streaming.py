@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pulsemart import streaming
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import open_tables
+from pulsemart.streaming import runner
 from pulsemart.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -61,13 +62,23 @@ def test_shuffled_batches_and_two_stops(spark, awkward, tmp_path, name):
         assert 0 < len(ids) == len(set(ids))
 
 
+def test_copies_are_still_known_after_the_seen_ids_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_SEEN_EVERY", 2)
+    source = write_tables(tmp_path / "in", dim_member=[member(1, gym_id=8)], session_feed=None)
+    ids = [-(2**63), -1, 0, 63, 64, 2**63 - 1]
+    for number, sent in enumerate([ids[::3], ids[1::3], ids[:3], ids]):
+        arrive(source, "session_feed", number, [delivery(feed_id) for feed_id in sent])
+    target = str(tmp_path / "out")
+    alerts = streaming.stream_unoffered_alerts(spark, source, target, ONE_FILE_AT_A_TIME)
+    assert [feed_id for (feed_id,) in rows_of(alerts, "feed_id")] == ids
+    assert len(open_tables(spark, target).locate("unoffered_alerts_seen").paths) <= 2
+
+
 def test_corrections_leave_other_sessions_alone(spark, awkward, tmp_path):
     corrected = streaming.stream_session_upsert(spark, awkward, str(tmp_path))
-    before, after = (
-        rows_of(open_tables(spark, folder)["fact_session"].join(corrected, "session_id", "left_anti"))
-        for folder in (awkward, tmp_path)
-    )
-    assert before == after != []
+    before, after = (open_tables(spark, folder)["fact_session"] for folder in (awkward, tmp_path))
+    others = [rows_of(facts.join(corrected, "session_id", "anti")) for facts in (before, after)]
+    assert others[0] == others[1] != []
 
 
 def test_a_running_stream_alerts_on_members_who_joined_after_its_start(spark, tmp_path):

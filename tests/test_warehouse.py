@@ -1,5 +1,6 @@
 """A warehouse built from twelve records, whose reports were worked out by hand."""
 
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from pulsemart.model.seeds import starter_rows
 from pulsemart.operators.constraints import ConstraintError
 from pulsemart.plans import load, quality, reporting
+from pulsemart.plans.analysis import top_members_per_gym
 from pulsemart.plans.load.rebuild import enforce_offers
 from pulsemart.plans.reporting.reports import REPORTS
 from pulsemart.plans.reporting.views import drop_views, register_views
@@ -48,7 +50,8 @@ def warehouse(spark, source, tmp_path_factory) -> str:
 
 def test_members_follow_the_profile_order_into_gyms(spark, warehouse):
     members = rows_of(open_tables(spark, warehouse)["dim_member"], "member_id", "gym_id", "age")
-    assert members == list(zip(range(1, 11), [1, 1, 2, 2, 3, 4, 5, 6, 7, 10], [20, 30, 40, 50, 60] * 2))
+    gyms = [1, 1, 2, 2, 3, 4, 5, 6, 7, 10]
+    assert members == list(zip(range(1, 11), gyms, [20, 30, 40, 50, 60] * 2))
 
 
 def test_sessions_get_their_member_type_band_and_date(spark, warehouse):
@@ -69,7 +72,8 @@ def test_totals_and_means(spark, warehouse):
         ("HIIT", 1, 600.0),
         ("Cardio", 7, 442.86),
     ]
-    assert reporting.report_member_lookup(spark, warehouse).first()[7:] == (2, 450.0, 225.0, 1.0, 115.0)
+    first_member = reporting.report_member_lookup(spark, warehouse).first()
+    assert first_member[7:] == (2, 450.0, 225.0, 1.0, 115.0)
     assert reporting.report_member_lookup(spark, warehouse, member_id=11).isEmpty()
 
 
@@ -98,7 +102,7 @@ def test_views_can_be_read_in_sql_and_dropped(spark, warehouse):
     assert not any(map(spark.catalog.tableExists, names))
 
 
-def test_a_failed_rebuild_changes_nothing_and_a_rerun_doubles_nothing(spark, source, warehouse, tmp_path):
+def test_neither_a_failed_rebuild_nor_a_rerun_changes_any_row(spark, source, warehouse, tmp_path):
     before = open_tables(spark, warehouse)
     # A lone member goes to gym 10, which these catalogs lack.
     no_tenth_gym = write_tables(
@@ -137,7 +141,8 @@ def test_every_line_and_record_is_accounted_for(spark, awkward, tmp_path):
     load.extract_to_reports(spark, awkward, str(tmp_path))
     stored = open_tables(spark, tmp_path)
     loaded, rejected, staged = (
-        rows_of(stored[name], "row_id") for name in ("loaded_records", "rejected_records", "raw_sessions")
+        rows_of(stored[name], "row_id")
+        for name in ("loaded_records", "rejected_records", "raw_sessions")
     )
     assert loaded and rejected and sorted(loaded + rejected) == staged
 
@@ -147,7 +152,7 @@ def test_every_line_and_record_is_accounted_for(spark, awkward, tmp_path):
     assert len(malformed) == sum(file.malformed_lines for file in files) > 0
 
 
-def test_published_reports_keep_their_order_and_a_rerun_replaces_them(spark, awkward, warehouse, tmp_path):
+def test_reports_keep_their_order_and_a_rerun_replaces_them(spark, awkward, warehouse, tmp_path):
     reporting.publish_report_pack(spark, warehouse, str(tmp_path))
     reporting.publish_report_pack(spark, awkward, str(tmp_path))
     published = open_tables(spark, tmp_path)
@@ -157,7 +162,7 @@ def test_published_reports_keep_their_order_and_a_rerun_replaces_them(spark, awk
         assert written == [row.asDict() for row in report(spark, awkward).collect()]
 
 
-def test_an_export_has_a_folder_per_month_and_replaces_the_last(spark, awkward, warehouse, tmp_path):
+def test_an_export_has_monthly_folders_and_replaces_the_last(spark, awkward, warehouse, tmp_path):
     reporting.export_sessions_wide(spark, awkward, str(tmp_path))
     export = reporting.export_sessions_wide(spark, warehouse, str(tmp_path))
     folders = {Path(file).parts[-3:-1] for file in export.inputFiles()}
@@ -166,8 +171,13 @@ def test_an_export_has_a_folder_per_month_and_replaces_the_last(spark, awkward,
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, small):
-    assert plan_of(reporting.report_member_lookup(spark, small, 7)).count("EqualTo(member_id,7)") == 2
+    one_member = plan_of(reporting.report_member_lookup(spark, small, member_id=7))
+    assert one_member.count("EqualTo(member_id,7)") == 2
     monthly = plan_of(reporting.view_monthly_kpis(spark, small))
     assert "GreaterThanOrEqual(date_key,2025-01-01)" in monthly
     overall = plan_of(reporting.report_global_kpis(spark, small))
     assert "ReadSchema: struct<duration_hours:double,calories:double>" in overall
+
+
+def test_a_leaderboard_is_cut_before_its_shuffle(spark, small):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(top_members_per_gym(spark, small)))
