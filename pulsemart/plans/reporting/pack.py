@@ -49,18 +49,16 @@ def export_sessions_wide(
 ) -> DataFrame:
     """Export every session with all its attributes as ``sessions_wide``, in folders by month.
 
-    An unlisted id gives nulls and never drops a session. Returns the export, read back.
+    An unlisted id gives nulls and never drops a session. Rows are not regrouped by month: each task
+    writes its own file into every month's folder, so a busy month holds nothing up. Returns the
+    export, read back.
     """
     tables = open_tables(spark, source)
-    wide = (
-        with_member(tables["fact_session"], tables, ["gender", "age", "bmi", "gym_id"], "left")
-        .withColumns({"year": year_of("date_key"), "month": month_of("date_key")})
-        # Gives files of even size and splits large months. Names are joined after this shuffle.
-        .hint("rebalance", "year", "month")
-    )
+    wide = with_member(tables["fact_session"], tables, ["gender", "age", "bmi", "gym_id"], "left")
     for catalog in ("dim_gym", "dim_workout_type", "dim_experience", "dim_bmi_category"):
         wide = with_catalog(wide, tables, catalog, "left")
-    wide = wide.withColumn("weekday", weekday_of("date_key")).selectExpr(
+    parts = {"year": year_of, "month": month_of, "weekday": weekday_of}
+    wide = wide.withColumns({name: part("date_key") for name, part in parts.items()}).selectExpr(
         "session_id",
         "date_key",
         "year",

@@ -53,7 +53,12 @@ def test_a_lookup_cannot_keep_unmatched_table_rows(skewed, table):
 
 @pytest.mark.parametrize(
     ("size", "join"),
-    [(10**3, "BroadcastHashJoin"), (5 * 10**6, "ShuffledHashJoin"), (10**10, "SortMergeJoin")],
+    [
+        (1_300_000, "BroadcastHashJoin"),
+        (1_400_000, "ShuffledHashJoin"),
+        (4_000_000, "ShuffledHashJoin"),
+        (5_000_000, "SortMergeJoin"),
+    ],
 )
 def test_the_way_of_joining_follows_the_size(spark, size, join):
     assert join in plan_of(spark.range(10**12).join(by_size(spark.range(size)), "id"))
