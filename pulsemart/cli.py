@@ -9,11 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart import streaming
+from pulsemart.operators.constraints import ConstraintError
 from pulsemart.plans import analysis, estimates, learning, load, maintain, quality, reporting
 from pulsemart.plans.load.catalogs import seed_catalogs
 from pulsemart.plans.load.ingest import receive_extract_files
+from pulsemart.plans.maintain.insert import insert_rows
 from pulsemart.plans.reporting.views import register_warehouse
 from pulsemart.session import get_session
+from pulsemart.sources.tables import Tables
 from pulsemart.sources.upkeep import compact_table, superseded_folders
 from pulsemart.sources.workspace import temporary_intermediates
 from pulsemart.streaming.runner import Pace
@@ -24,10 +27,25 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(group, name) for group in _GROUPS for name in group.__all__
 }
 
+
+def query_warehouse(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a SQL query over a warehouse's tables and its three views."""
+    register_warehouse(spark, source)
+    return spark.sql(statement)
+
+
+def insert_query(spark: SparkSession, target: str, table: str, statement: str) -> Tables:
+    """Insert the rows of a SQL query into a table, unless that would break one of its rules."""
+    return insert_rows(spark, target, table, query_warehouse(spark, target, statement))
+
+
 # These give names, of the published tables or of folders, in place of a DataFrame.
 _CHORES = {
-    chore.__name__: chore
-    for chore in (seed_catalogs, receive_extract_files, compact_table, superseded_folders)
+    "seed_catalogs": seed_catalogs,
+    "receive_extract_files": receive_extract_files,
+    "insert": insert_query,
+    "compact_table": compact_table,
+    "superseded_folders": superseded_folders,
 }
 
 
@@ -38,7 +56,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     output, rows = options.pop("output", None), options.pop("rows", None)
     spark = get_session()
     with temporary_intermediates(spark):
-        result = command(spark, **options)
+        try:
+            result = command(spark, **options)
+        except (ConstraintError, FileNotFoundError) as error:
+            raise SystemExit(f"pulsemart: {error}") from error
         if not isinstance(result, DataFrame):
             print(*sorted(result), sep="\n")
         elif output:
@@ -47,12 +68,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(rows, truncate=40)
 
 
-def query_warehouse(spark: SparkSession, source: str, statement: str) -> DataFrame:
-    """Run a SQL query over a warehouse's tables and its three views."""
-    register_warehouse(spark, source)
-    return spark.sql(statement)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pulsemart", description="A workout warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

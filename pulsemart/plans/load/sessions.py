@@ -20,6 +20,7 @@ from pulsemart.operators.joins import broadcast_if_small, lookup
 from pulsemart.operators.ordering import number_rows
 from pulsemart.operators.rules import required
 from pulsemart.plans.load.members import VALID_PROFILE, enrol, valid_profiles
+from pulsemart.plans.maintain.target import forget_deliveries
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
@@ -69,6 +70,7 @@ def load_remap_impact(spark: SparkSession, source: Source) -> DataFrame:
 def load_extract(release: Release, tables: Tables) -> None:
     """Add ``dim_member``, ``fact_session``, ``loaded_records`` and ``rejected_records``."""
     spark = release.spark
+    forget_deliveries(release)
     members = release.replace("dim_member", enrol(valid_profiles(tables["raw_sessions"])))
     records = materialize(resolve_records(tables, members.read(spark)))
 

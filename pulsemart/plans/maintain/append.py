@@ -13,13 +13,12 @@ from pulsemart.model.schema import FACT_SESSION, SESSION_FEED
 from pulsemart.operators.constraints import enforce_primary_key, is_valid
 from pulsemart.operators.joins import densify, lookup
 from pulsemart.operators.ordering import highest_id, number_rows
-from pulsemart.plans.maintain.target import next_release
+from pulsemart.plans.maintain.target import APPENDED, next_release
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, open_tables
 from pulsemart.sources.workspace import materialize
 
-APPENDED = "appended_sessions"
 REJECTED = "rejected_sessions"
 
 

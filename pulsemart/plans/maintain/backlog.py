@@ -12,21 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.model.feed import IS_NEW_SESSION, invalid, valid
-from pulsemart.plans.maintain.append import (
-    APPENDED,
-    REJECTED,
-    add_sessions,
-    check_pending,
-    with_new_ids,
-)
-from pulsemart.plans.maintain.target import next_release
+from pulsemart.plans.maintain.append import REJECTED, add_sessions, check_pending, with_new_ids
+from pulsemart.plans.maintain.target import APPENDED, FINISHED_MONTHS, next_release
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 from pulsemart.sources.workspace import materialize
 
-FINISHED_MONTHS = "finished_months"
-
 _SENT_MONTH = "trunc(date(sent_at), 'month')"
 
 

@@ -16,13 +16,12 @@ from pulsemart.model.feed import (
 )
 from pulsemart.model.schema import FACT_SESSION, SESSION_FEED
 from pulsemart.operators.joins import by_size
-from pulsemart.plans.maintain.target import next_release
+from pulsemart.plans.maintain.target import APPLIED, next_release
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, open_tables
 from pulsemart.sources.workspace import materialize
 
-APPLIED = "applied_corrections"
 REJECTED = "rejected_corrections"
 
 

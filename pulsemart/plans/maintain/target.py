@@ -1,9 +1,14 @@
-"""The warehouse that a maintenance job changes."""
+"""The warehouse that a maintenance job changes, and the books that are kept on those changes."""
 
 from pulsemart.model.schema import WAREHOUSE
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Tables
 
+# The tables, and the note of progress, that say which deliveries are in the fact table already.
+APPENDED = "appended_sessions"
+APPLIED = "applied_corrections"
+FINISHED_MONTHS = "finished_months"
+
 
 def next_release(source: Tables, target: str | None) -> Release:
     """Continue the warehouse in ``target``, or start it there as a copy of the source's."""
@@ -15,3 +20,10 @@ def next_release(source: Tables, target: str | None) -> Release:
 def adopt_warehouse(release: Release, source: Tables) -> None:
     """Take over from the source those of the eight tables that the release does not have."""
     release.adopt(source, [spec.name for spec in WAREHOUSE])
+
+
+def forget_deliveries(release: Release) -> None:
+    """A new fact table holds no deliveries, so none may be skipped as being in it already."""
+    release.drop(APPENDED)
+    release.drop(APPLIED)
+    release.progress.pop(FINISHED_MONTHS, None)

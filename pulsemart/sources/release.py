@@ -92,6 +92,10 @@ class Release:
             self._stored[name] = StoredTable(table.schema, tuple(sorted(files - touched)))
             self.append(name, outdated.join(by_size(keys), keys.columns, "left_anti"))
 
+    def drop(self, name: str) -> None:
+        """Leave a table out from now on, if it exists. Its files stay."""
+        self._stored.pop(name, None)
+
     def publish(self) -> Tables:
         """Make all changes visible at once. Fails if another writer has published meanwhile."""
         manifest = Manifest(self._number, self._stored, self.progress)

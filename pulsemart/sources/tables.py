@@ -117,7 +117,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return source
     folder = Location(spark, os.fspath(source))
     if not folder.exists():
-        raise FileNotFoundError(str(folder))
+        raise FileNotFoundError(f"there is no folder {folder}")
     root = str(folder)
     files = folder.names("{" + ",".join(SCHEMAS) + "}.parquet")
     names = [file.removesuffix(".parquet") for file in files]

@@ -26,8 +26,8 @@ def superseded_folders(spark: SparkSession, target: str) -> list[str]:
     in_use = paths | {path.rpartition("/")[0] for path in paths}
     written = {
         f"{folder}/{table}/{name}"
-        for table in current.tables
-        for name in (folder / table).names("[0-9]*-*")
+        for table in folder.names("[a-z]*")
+        for name in (folder / table).names("[0-9]" * 6 + "*-" + "[0-9a-f]" * 12)
         if int(name.partition("-")[0]) <= current.number
     }
     return sorted(written - in_use)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemart.model.schema import MEASURES, PROFILE, SESSION_CONTENT
 from pulsemart.model.star import not_offered, with_member
 from pulsemart.plans.load.sessions import conform_records, rejected
-from pulsemart.plans.maintain.corrections import APPLIED, apply_corrections
-from pulsemart.plans.maintain.target import adopt_warehouse
+from pulsemart.plans.maintain.corrections import apply_corrections
+from pulsemart.plans.maintain.target import APPLIED, adopt_warehouse
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables

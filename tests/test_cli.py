@@ -20,6 +20,8 @@ def test_from_csv_files_to_sql(spark, tmp_path, capsys):
     main(["extract_to_reports", landing, "--target", warehouse])
     main(["sql", warehouse, "SELECT sum(sessions) || ' by ' || count(*) FROM view_member_kpis"])
     assert "30 by 10" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="dim_gym breaks gym_name:unique in 10 rows"):
+        main(["insert", warehouse, "dim_gym", "SELECT gym_name, offered_types FROM dim_gym"])
 
 
 def test_a_jobs_parameters_are_options(spark, small, tmp_path):

@@ -6,7 +6,9 @@ import pytest
 
 from pulsemart.operators.constraints import ConstraintError
 from pulsemart.plans import load, maintain
+from pulsemart.plans.load.catalogs import seed_catalogs
 from pulsemart.plans.maintain import sql
+from pulsemart.plans.maintain.insert import insert_rows
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import open_tables
 from tests.awkward import awkward_tables
@@ -15,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     delivery,
     member,
+    record,
     rows_of,
     session,
     stop_at_publish,
@@ -44,12 +47,20 @@ def test_a_rejected_session_is_appended_once_its_member_exists(spark, tmp_path):
     target = str(tmp_path / "warehouse")
     early = write_tables(tmp_path / "early", session_feed=[delivery(1)])
     assert maintain.append_sessions(spark, early, target).isEmpty()
-    enrolled = write_tables(tmp_path / "later", raw_sessions=[member(0) | {"row_id": 1}])
+    enrolled = write_tables(tmp_path / "later", raw_sessions=[record(1)])
     load.merge_new_members(spark, enrolled, target)
     appended = maintain.append_sessions(spark, early, target)
     assert rows_of(appended, "feed_id", "session_id") == [(1, 1)]
 
 
+def test_deliveries_can_be_appended_again_after_a_reload(spark, tmp_path):
+    source = write_tables(tmp_path, raw_sessions=[record(1)], session_feed=[delivery(1)])
+    target = str(tmp_path / "out")
+    for _ in range(2):
+        load.build_sessions(spark, source, target)
+        assert rows_of(maintain.append_sessions(spark, source, target), "session_id") == [(2,)]
+
+
 def test_an_append_to_a_table_with_repeated_ids_is_not_published(spark, tmp_path):
     source = one_member_source(tmp_path, [session(1)] * 2, [delivery(1)])
     with pytest.raises(ConstraintError, match="session_id:primary_key"):
@@ -142,3 +153,20 @@ def test_merging_the_same_extract_again_adds_nobody(spark, awkward, tmp_path):
     second = load.merge_new_members(spark, awkward, str(tmp_path))
     assert second.where("is_new").isEmpty()
     assert rows_of(second.drop("is_new")) == rows_of(first.drop("is_new"))
+
+
+def test_an_insert_generates_ids_and_is_refused_whole(spark, tmp_path):
+    def insert(table: str, values: str):
+        return insert_rows(spark, str(tmp_path), table, spark.sql(f"VALUES {values}"))
+
+    seed_catalogs(spark, str(tmp_path))
+    stored = insert("dim_workout_type", "('Swim'), ('Row') AS t(workout_type)")
+    assert rows_of(stored["dim_workout_type"])[4:] == [(5, "Row"), (6, "Swim")]
+
+    with pytest.raises(ConstraintError, match="workout_type:unique"):
+        insert("dim_workout_type", "('Climb'), ('Yoga') AS t(workout_type)")
+    with pytest.raises(ConstraintError, match="workout_type_id:reference"):
+        insert("bridge_gym_workout", "(5, 1), (7, 1) AS t(workout_type_id, gym_id)")
+    with pytest.raises(ValueError, match="no columns"):
+        insert("dim_gym", "('x') AS t(colour)")
+    assert open_tables(spark, tmp_path).stored == stored.stored
