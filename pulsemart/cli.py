@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -54,6 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     output, rows = options.pop("output", None), options.pop("rows", None)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pulsemart").setLevel(logging.INFO)
     spark = get_session()
     with temporary_intermediates(spark):
         try:

@@ -3,11 +3,10 @@
 A double stands for the shortest decimal that gives it, and halves round away from zero. Summing the
 doubles themselves would let the last digit of a report depend on how the rows were partitioned.
 
-Aggregating Spark decimals is several times slower than aggregating primitives, so an *exact sum* is
-a struct of two whole numbers. ``hundredths`` is a bigint. ``rest`` is a double that counts the
-billionths left over by values with more than two places, and is null if there were none. Digits
-beyond the ninth place, and values of 10**13 or more, are kept there to double precision. A sum of
-hundredths beyond 2**63 raises an overflow error.
+Spark's decimals are several times slower than its primitives, so an *exact sum* is a struct of two
+whole numbers. ``hundredths`` is a bigint. ``billionths`` is a double that counts what values with
+more than two places leave over. Digits beyond the ninth place, and values of 10**13 or more, are
+kept there to double precision. A sum of hundredths beyond 2**63 raises an overflow error.
 
 Arguments are column names.
 """
@@ -20,99 +19,78 @@ DECIMAL = "decimal(37, 18)"
 
 def exact_sum(value: str) -> Column:
     """Aggregate: the exact sum of a double column."""
-    left_over = f"cast({value} AS {DECIMAL}) - {_hundredths(value)} * 0.01"
     return F.expr(
-        f"""named_struct(
-            'hundredths', sum(if({_is_huge(value)}, 0, {_hundredths(value)})),
-            'rest', sum(CASE WHEN {_is_huge(value)} THEN {value} * 1e9
-                             WHEN NOT {_has_two_places(value)}
-                             THEN double(cast({left_over} AS decimal(19, 18)) * 1000000000) END))"""
+        f"struct(sum({_hundredths(value)}) AS hundredths, sum({_billionths(value)}) AS billionths)"
     )
 
 
 def merge_sums(total: str) -> Column:
     """Aggregate: the exact sum of exact sums."""
-    return F.expr(f"named_struct('hundredths', sum({total}.hundredths), 'rest', sum({total}.rest))")
+    return F.expr(
+        f"struct(sum({total}.hundredths) AS hundredths, sum({total}.billionths) AS billionths)"
+    )
 
 
 def as_decimal(total: str) -> Column:
     """An exact sum below 10**19 as a plain decimal, for further arithmetic."""
-    return F.expr(_decimal(total))
+    return F.expr(f"{total}.hundredths * 0.01 + cast({total}.billionths / 1e9 AS {DECIMAL})")
 
 
 def rounded_sum(total: str) -> Column:
     """An exact sum rounded to two places."""
-    return rounded_mean(total, "1")
+    return _rounded(f"{total}.hundredths", f"({total}.billionths / 1e7)", places=2)
 
 
 def rounded_mean(total: str, count: str) -> Column:
-    """An exact sum divided by a count, rounded to two places; null if the count is 0."""
-    return F.expr(
-        f"""CASE WHEN {total}.rest IS NULL
-                 THEN {_nearest_integer(f"{total}.hundredths", count)} / 100
-                 WHEN {_fits_decimal(total)} THEN {_nearest_hundredth(_decimal(total), count)}
-                 ELSE try_divide({_double(total)}, {count}) END"""
-    )
+    """An exact sum divided by a positive count, rounded to two places."""
+    quotient, remainder = _divide(f"{total}.hundredths", count)
+    return _rounded(quotient, f"(({remainder} + {total}.billionths / 1e7) / {count})", places=2)
 
 
 def rounded_deviation(value: str, total: str, count: str) -> Column:
-    """One of the summed values minus their unrounded mean, rounded to two places."""
-    # Working from the mean's quotient and remainder avoids value * count, which can overflow.
-    remainder = f"pmod({total}.hundredths, {count})"
-    upper = f"({_hundredths(value)} - ({total}.hundredths - {remainder}) div {count})"
-    nearer_below = f"2 * {remainder} > {count} OR (2 * {remainder} = {count} AND {upper} <= 0)"
-    mean = f"cast({_decimal(total)} / {count} AS {DECIMAL})"
-    return F.expr(
-        f"""CASE WHEN {total}.rest IS NULL THEN ({upper} - if({nearer_below}, 1, 0)) / 100
-                 WHEN {_fits_decimal(total)}
-                 THEN double(round(cast({value} AS {DECIMAL}) - {mean}, 2))
-                 ELSE {value} - {_double(total)} / {count} END"""
-    )
+    """A value minus the unrounded mean ``total / count``, rounded to two places."""
+    quotient, remainder = _divide(f"{total}.hundredths", count)
+    left_over = f"({_billionths(value)} * {count} - {total}.billionths) / 1e7"
+    whole = f"({_hundredths(value)} - {quotient})"
+    return _rounded(whole, f"(({left_over} - {remainder}) / {count})", places=2)
 
 
 def rounded_integer_ratio(numerator: str, denominator: str, places: int) -> Column:
-    """The rounded quotient of two integer columns; null if the denominator is 0."""
-    scale = 10**places
-    return F.expr(f"{_nearest_integer(f'({numerator} * {scale})', denominator)} / {scale}")
+    """The rounded quotient of two integer columns, of which the second is positive."""
+    quotient, remainder = _divide(f"({numerator} * {10**places})", denominator)
+    return _rounded(quotient, f"({remainder} / {denominator})", places)
 
 
 def rounded_decimal_ratio(numerator: str, denominator: str) -> Column:
     """The quotient of two decimal columns, rounded to two places; null if the denominator is 0."""
-    return F.expr(_nearest_hundredth(numerator, denominator))
-
-
-def _is_huge(value: str) -> str:
-    return f"abs({value}) >= 1e13"
-
-
-def _has_two_places(value: str) -> str:
-    return f"(rint({value} * 100) / 100 = {value})"
+    # Decimal division rounds too. Cutting the quotient to whole half-hundredths beforehand keeps
+    # a value just short of a half from being rounded up twice.
+    divisor = f"nullif({denominator}, 0)"
+    cut = f"({numerator} - {numerator} % ({divisor} * 0.005))"
+    return F.expr(f"double(round({cut} / {divisor}, 2))")
 
 
 def _hundredths(value: str) -> str:
-    return f"bigint(rint({value} * 100))"
-
-
-def _double(total: str) -> str:
-    return f"({total}.hundredths / 100 + {total}.rest / 1e9)"
+    return f"if(abs({value}) >= 1e13, 0, bigint(rint({value} * 100)))"
 
 
-def _fits_decimal(total: str) -> str:
-    return f"abs({_double(total)}) < 1e18"
+def _billionths(value: str) -> str:
+    left_over = f"cast({value} AS {DECIMAL}) - bigint(rint({value} * 100)) * 0.01"
+    return f"""CASE WHEN abs({value}) >= 1e13 THEN {value} * 1e9
+                    WHEN rint({value} * 100) / 100 = {value} THEN 0
+                    ELSE double(cast({left_over} AS decimal(19, 18)) * 1000000000) END"""
 
 
-def _decimal(total: str) -> str:
-    return f"({total}.hundredths * 0.01 + coalesce(cast({total}.rest / 1e9 AS {DECIMAL}), 0))"
+def _divide(numerator: str, denominator: str) -> tuple[str, str]:
+    """The whole quotient and the remainder."""
+    return f"({numerator} div {denominator})", f"({numerator} % {denominator})"
 
 
-def _nearest_integer(numerator: str, denominator: str) -> str:
-    half = f"if({numerator} < 0, -1, 1) * ({denominator} div 2)"
-    return f"(({numerator} + {half}) div nullif({denominator}, 0))"
+def _rounded(whole: str, fraction: str, places: int) -> Column:
+    """Round ``whole + fraction``, which counts units of the last place.
 
-
-def _nearest_hundredth(numerator: str, denominator: str) -> str:
-    # Decimal division rounds too. Cutting the quotient to whole half-hundredths beforehand keeps
-    # a value just short of a half from being rounded up twice.
-    divisor = f"nullif({denominator}, 0)"
-    cut = f"({numerator} - {numerator} % ({divisor} * 0.005))"
-    return f"double(round({cut} / {divisor}, 2))"
+    Keeping the fraction apart lets a double hold it so precisely that a half is seen as a half.
+    """
+    is_half = f"abs({fraction} - rint({fraction})) = 0.5D"
+    away_from_zero = f"{fraction} + sign({whole} + {fraction}) / 2"
+    return F.expr(f"({whole} + if({is_half}, {away_from_zero}, rint({fraction}))) / {10**places}")

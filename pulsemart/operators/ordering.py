@@ -11,7 +11,7 @@ repeatable, and should be a stored or materialized table.
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import Any, NamedTuple
@@ -36,7 +36,6 @@ _SAMPLED_PER_SLICE = 16
 _ORDERABLE = ("boolean", "int", "bigint", "double", "string", "date")
 
 _KEY = "_sort_key"
-_IN_LAST_GROUP = "_in_last_group"
 
 
 class Numbered(NamedTuple):
@@ -46,11 +45,20 @@ class Numbered(NamedTuple):
     total: int
 
 
+class _Running(NamedTuple):
+    """A running figure within a slice, and how the values of earlier slices complete it."""
+
+    in_slice: Column
+    value: Column
+    merge: Callable[[Column | str], Column]
+    complete: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class Slices:
     """Rows with their slice number in ``SLICE``. ``splits[i]`` is the first key after slice i.
 
-    Do not filter on ``SLICE``, and join on it only null-safely: Spark would push the condition down
+    Do not filter on ``SLICE`` or on anything derived from it: Spark would push the condition down
     by inlining the whole search, which doubles in size with every level.
     """
 
@@ -170,46 +178,56 @@ def running_totals(
     sliced = slice_by_order(rows, [*group, *order], slices)
     window = Window.partitionBy(SLICE, *group).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    amounts = {out: F.col(column) for out, column in (sums or {}).items()}
-    local = {out: F.sum(amount).over(so_far) for out, amount in amounts.items()}
+    figures = {
+        out: _Running(F.sum(column).over(so_far), F.col(column), F.sum, _add)
+        for out, column in (sums or {}).items()
+    }
     if position:
-        amounts[position] = F.lit(1)
-        local[position] = F.row_number().over(window)
-    carried = {out: (F.sum, amount) for out, amount in amounts.items()}
-    whole = {out: F.expr(f"coalesce({out}, 0) + coalesce(_earlier_{out}, 0)") for out in amounts}
+        figures[position] = _Running(F.row_number().over(window), F.lit(1), F.sum, _add)
     if previous:
-        local[previous] = F.lag(order[0]).over(window)
-        carried[previous] = (F.max, F.col(order[0]))
-        whole[previous] = F.coalesce(previous, f"_earlier_{previous}")
-
-    # Only a slice's last group can go on in the next slice, so one row per slice carries it over.
-    last_group = sliced.next_key(group) if group else F.lit(0)
-    own_group = F.struct(*group) if group else F.lit(0)
-    earlier_slices = Window.partitionBy("_group").orderBy(SLICE)
-    carry = (
-        sliced.rows.withColumn(_IN_LAST_GROUP, own_group == last_group)
-        .groupBy(SLICE)
-        .agg(*(f(F.when(F.col(_IN_LAST_GROUP), x)).alias(out) for out, (f, x) in carried.items()))
-        .withColumn("_group", last_group)
-        .select(
-            (F.col(SLICE) + 1).alias("_next_slice"),
-            "_group",
-            *(
-                merge(out).over(earlier_slices).alias(f"_earlier_{out}")
-                for out, (merge, _) in carried.items()
-            ),
-        )
-    )
-    goes_on = F.col(SLICE).eqNullSafe(F.col("_next_slice")) & own_group.eqNullSafe(F.col("_group"))
+        first = F.col(order[0])
+        figures[previous] = _Running(F.lag(first).over(window), first, F.max, F.coalesce)
+
+    carry = _carry_over(sliced, group, figures)
+    goes_on = F.struct(*group) == F.col("_group") if group else F.lit(True)
+    whole = {
+        out: figure.complete(F.col(out), F.when(goes_on, F.col(f"_earlier_{out}")))
+        for out, figure in figures.items()
+    }
     return (
-        sliced.rows.withColumns(local)
-        .join(F.broadcast(carry), goes_on, "left")
+        sliced.rows.withColumns({out: figure.in_slice for out, figure in figures.items()})
+        # The carry has one row per slice, so at most MAX_SLICES.
+        .join(F.broadcast(carry), SLICE, "left")
         .withColumns(whole)
-        .drop(SLICE, *carry.columns)
+        .select(*rows.columns, *figures)
+    )
+
+
+def _carry_over(sliced: Slices, group: Sequence[str], figures: Mapping[str, _Running]) -> DataFrame:
+    """For each slice, the ``_group`` that it begins with and that group's earlier figures.
+
+    Only a slice's last group can go on in the next one, so only that group's rows are aggregated.
+    """
+    next_group = sliced.next_key(group) if group else F.lit(0)
+    goes_on = F.struct(*group) == next_group if group else F.lit(True)
+    through_slice = Window.partitionBy("_group").orderBy(SLICE)
+    own = [f.merge(F.when(F.col("_goes_on"), f.value)).alias(out) for out, f in figures.items()]
+    earlier = [
+        f.merge(out).over(through_slice).alias(f"_earlier_{out}") for out, f in figures.items()
+    ]
+    return (
+        sliced.rows.withColumn("_goes_on", goes_on)
+        .groupBy(SLICE)
+        .agg(*own)
+        .withColumn("_group", next_group)
+        .select((F.col(SLICE) + 1).alias(SLICE), "_group", *earlier)
     )
 
 
+def _add(local: Column, earlier: Column) -> Column:
+    return F.zeroifnull(local) + F.zeroifnull(earlier)
+
+
 def _split_points(keyed: DataFrame, total: int, slices: int) -> list[dict[str, Any]]:
     """Up to ``slices - 1`` distinct keys, evenly spaced in a sample, in ascending order.
 

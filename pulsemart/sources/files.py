@@ -1,10 +1,22 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def plain_path(uri: str) -> str:
+    """One of a DataFrame's ``inputFiles``, spelled the way a ``Location`` spells it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def with_parents(path: str) -> set[str]:
+    """A path and all folders above it."""
+    return set(accumulate(path.split("/"), "{}/{}".format))
+
+
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 

@@ -5,17 +5,21 @@ lists the folders of every table. Readers follow the latest such file, so a job
 stopped beforehand changes nothing that they can see. No file is ever overwritten or deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
+from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.operators.joins import by_size
-from pulsemart.sources.files import Location
+from pulsemart.sources.files import Location, plain_path, with_parents
 from pulsemart.sources.tables import RELEASES, Manifest, StoredTable, Tables
 from pulsemart.sources.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 
 class Release:
     """The next state of a folder of tables. A folder takes one writer at a time.
@@ -84,13 +88,18 @@ class Release:
         rows = table.read(self.spark)
         located = rows.select(*keys.columns, "_metadata.file_name")
         hits = located.join(by_size(keys), keys.columns, "left_semi")
-        names = {unquote(name) for (name,) in hits.select("file_name").distinct().collect()}
-        files = {unquote(uri) for uri in rows.inputFiles()}
-        touched = {file for file in files if file.rpartition("/")[2] in names}
-        if touched:
-            outdated = StoredTable(table.schema, tuple(sorted(touched))).read(self.spark)
-            self._stored[name] = StoredTable(table.schema, tuple(sorted(files - touched)))
-            self.append(name, outdated.join(by_size(keys), keys.columns, "left_anti"))
+        names = {unquote(file) for (file,) in hits.select("file_name").distinct().collect()}
+        files = [plain_path(uri) for uri in rows.inputFiles()]
+        touched = {file for file in files if basename(file) in names}
+        if not touched:
+            return
+        # A folder with a touched file gives way to its other files.
+        opened = {path for file in touched for path in with_parents(file)}.intersection(table.paths)
+        kept = [path for path in table.paths if path not in opened]
+        kept += [file for file in files if file not in touched and opened & with_parents(file)]
+        self._stored[name] = StoredTable(table.schema, tuple(kept))
+        outdated = StoredTable(table.schema, tuple(sorted(touched))).read(self.spark)
+        self.append(name, outdated.join(by_size(keys), keys.columns, "left_anti"))
 
     def drop(self, name: str) -> None:
         """Leave a table out from now on, if it exists. Its files stay."""
@@ -102,6 +111,7 @@ class Release:
         draft = self.folder / f"{RELEASES}/{uuid.uuid4().hex}.draft"
         draft.write_text(manifest.to_json(self.folder))
         draft.rename(self.folder / f"{RELEASES}/{self._number:010d}.json")
+        _log.info("published release %d of %s", self._number, self.folder)
         self._number += 1
         return self.tables
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from pulsemart.sources.files import Location
+from pulsemart.sources.files import Location, with_parents
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Manifest, Tables
 
@@ -23,7 +23,7 @@ def superseded_folders(spark: SparkSession, target: str) -> list[str]:
     folder = Location(spark, target)
     current = Manifest.latest(folder)
     paths = {path for table in current.tables.values() for path in table.paths}
-    in_use = paths | {path.rpartition("/")[0] for path in paths}
+    in_use = {parent for path in paths for parent in with_parents(path)}
     written = {
         f"{folder}/{table}/{name}"
         for table in folder.names("[a-z]*")

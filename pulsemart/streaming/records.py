@@ -25,8 +25,7 @@ def stream_extract_ingest(
     name = "accepted_records"
     ids = ["row_id", "date_key", "workout_type_id", "experience_id", "bmi_category_id"]
 
-    def store(release: Release, records: DataFrame, tables: Tables) -> None:
-        conformed = conform_records(records, tables)
+    def store(release: Release, conformed: DataFrame, _: Tables) -> None:
         accepted = conformed.where("reason IS NULL").select(*ids, *PROFILE, *MEASURES)
         concurrently(
             spark,
@@ -34,7 +33,7 @@ def stream_extract_ingest(
             lambda: release.append("refused_records", rejected(conformed)),
         )
 
-    step = once_per_record(name, "row_id", lambda batch, _: batch, store)
+    step = once_per_record(name, "row_id", conform_records, store)
     return run_stream(spark, source, target, pace, name=name, reads=_EXTRACT, step=step)[name]
 
 
@@ -60,10 +59,7 @@ def stream_session_upsert(
 def stream_unoffered_alerts(
     spark: SparkSession, source: Source, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append to ``unoffered_alerts`` each record whose type the member's gym does not offer.
-
-    Copies are dropped after the test, so only the ids of alerts have to be remembered.
-    """
+    """Append to ``unoffered_alerts`` each record whose type the member's gym does not offer."""
     name = "unoffered_alerts"
 
     def unoffered(batch: DataFrame, tables: Tables) -> DataFrame:

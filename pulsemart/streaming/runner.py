@@ -102,7 +102,9 @@ def once_per_record(
 ) -> Step:
     """Let a step see each selected record once, however many copies come and however late.
 
-    No watermark can promise that, and a state store would need an entry for every record and take
+    ``select`` picks the rows and columns that the step needs, and a record's first arrival decides.
+
+    No watermark allows for any delay, and a state store would need an entry per record and take
     all copies of one in a single task. Instead, copies within a batch collapse before the shuffle,
     and the ids seen so far are kept as bits, 64 to a row, in the table ``<name>_seen``. That table
     is published together with the step's own, so the two can never disagree.
@@ -110,28 +112,30 @@ def once_per_record(
     seen = f"{name}_seen"
 
     def deduplicating_step(release: Release, batch: DataFrame, tables: Tables) -> None:
-        records = materialize(select(batch, tables).distinct())
+        records = select(batch, tables).distinct()
         if seen in release.tables:
-            records = materialize(_unseen(records, record_id, release.tables[seen]))
+            records = _unseen(records, batch, record_id, release.tables[seen])
         concurrently(
             release.spark,
             lambda: step(release, records, tables),
-            lambda: _remember(release, seen, records, record_id),
+            lambda: _remember(release, seen, batch, record_id),
         )
 
     return deduplicating_step
 
 
-def _unseen(records: DataFrame, record_id: str, seen: DataFrame) -> DataFrame:
-    placed = records.withColumn("word", id_word(record_id))
-    words = materialize(placed.select("word").distinct())
-    known = _merged_words(seen.join(by_size(words), "word", "left_semi"))
-    is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(id_bit(record_id)) == 0
-    return placed.join(known, "word", "left").where(is_new).select(records.columns)
+def _unseen(records: DataFrame, batch: DataFrame, record_id: str, seen: DataFrame) -> DataFrame:
+    word = id_word(record_id).alias("word")
+    words = materialize(batch.select(word).distinct())
+    # Most of a batch's words are new, so few of them are known.
+    known = materialize(_merged_words(seen.join(by_size(words), "word", "left_semi")))
+    is_new = F.zeroifnull("bits").bitwiseAND(id_bit(record_id)) == 0
+    marked = records.select("*", word).join(by_size(known), "word", "left")
+    return marked.where(is_new).select(records.columns)
 
 
-def _remember(release: Release, seen: str, records: DataFrame, record_id: str) -> None:
-    marks = records.select(id_word(record_id).alias("word"), id_bit(record_id).alias("bits"))
+def _remember(release: Release, seen: str, batch: DataFrame, record_id: str) -> None:
+    marks = batch.select(id_word(record_id).alias("word"), id_bit(record_id).alias("bits"))
     stored = release.tables
     if seen in stored and len(stored.locate(seen).paths) >= MERGE_SEEN_EVERY:
         release.replace(seen, _merged_words(marks.unionByName(stored[seen])))

@@ -13,10 +13,12 @@ from pulsemart.model.feed import IS_NEW_SESSION, valid_records
 from pulsemart.model.kpis import MONTH_AND_TYPE, merged_totals, monthly_kpis, monthly_totals
 from pulsemart.model.schema import SESSION_CONTENT
 from pulsemart.model.star import with_type_name
+from pulsemart.operators.joins import by_size
 from pulsemart.operators.ranking import top_k
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables
+from pulsemart.sources.workspace import materialize
 from pulsemart.streaming.runner import CATCH_UP, Pace, Step, once_per_record, run_stream
 
 _FEED = "session_feed"
@@ -121,7 +123,8 @@ def stream_top_sessions(
     columns = ["feed_id", "workout_type", "member_id", "calories"]
 
     def compete(release: Release, sessions: DataFrame, tables: Tables) -> None:
-        entrants = _with_stored(with_type_name(sessions, tables).select(columns), release, name)
+        named = with_type_name(materialize(sessions), tables)
+        entrants = _with_stored(named.select(columns), release, name)
         board = top_k(entrants, ["workout_type"], "calories", k, tables["dim_workout_type"])
         release.replace(name, board.select(*columns, "rnk").hint("rebalance"))
 
@@ -178,7 +181,7 @@ def stream_daily_close(
 
     def close(release: Release, sessions: DataFrame, _: Tables) -> None:
         delay = F.datediff(F.col("sent_at").cast("date"), "date_key").cast("bigint")
-        sessions = sessions.withColumn("delay_days", delay)
+        sessions = materialize(sessions.withColumn("delay_days", delay))
         amounts = (f"{amount} AS {column}" for column, amount in sums.items())
         entries = sessions.selectExpr("date_key", *amounts, "delay_days AS max_delay_days")
         days = (
@@ -216,7 +219,8 @@ def _with_stored(
         return rows
     stored = release.tables[name].select(rows.columns)
     if sharing:
-        stored = stored.join(rows.select(*sharing).distinct(), list(sharing), "left_semi")
+        rows = materialize(rows)
+        stored = stored.join(by_size(rows.select(*sharing).distinct()), list(sharing), "left_semi")
     return rows.unionByName(stored)
 
 

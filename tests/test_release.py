@@ -62,6 +62,20 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, target):
     assert len(before & set(after.inputFiles())) == 1
 
 
+def test_a_partly_rewritten_folder_stays_in_use_and_movable(spark, tmp_path):
+    target = str(tmp_path / "año 100%")
+    release = Release(spark, target)
+    release.append("numbers", spark.range(0, 10, numPartitions=2))
+    whole = release.append("numbers", spark.range(10, 20, numPartitions=2))
+    release.exclude("numbers", spark.range(1))
+    assert set(whole.paths) < set(release.publish().locate("numbers").paths)
+    assert superseded_folders(spark, target) == []
+
+    copy = open_tables(spark, shutil.copytree(target, tmp_path / "elsewhere"))["numbers"]
+    assert copy.count() == 19
+    assert all("/elsewhere/" in file for file in copy.inputFiles())
+
+
 def test_the_second_of_two_writers_is_refused(spark, target):
     first, second = Release(spark, target), Release(spark, target)
     first.exclude("people", spark.range(3))
@@ -80,12 +94,6 @@ def test_compacting_supersedes_the_earlier_folders_but_not_a_draft(spark, target
     assert people(spark, target) == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_a_folder_can_be_copied_elsewhere(spark, target, tmp_path):
-    copy = open_tables(spark, shutil.copytree(target, tmp_path / "elsewhere"))["people"]
-    assert copy.count() == 3
-    assert all("/elsewhere/" in file for file in copy.inputFiles())
-
-
 def test_what_is_missing_is_named(spark, target, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         open_tables(spark, tmp_path / "nowhere")

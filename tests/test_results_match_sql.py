@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its plain SQL says, on several kinds of data."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from pulsemart import streaming
@@ -94,23 +96,32 @@ SQL = {
     streaming.stream_daily_close: streaming_sql.DAILY_CLOSE,
 }
 
-each_job = pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-
-
-@each_job
-def test_on_awkward_rows_in_a_zone_with_summer_time(spark, awkward, job):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
-        assert_matches_sql(job(spark, awkward), awkward, SQL[job], ordered=job in REPORTS)
+# Each kind of data, with the session settings that it is run under: awkward rows in a time zone
+# with summer time, and ordinary data with the joins of a run that is too large for broadcasts.
+SETTINGS = {
+    "awkward": {"spark.sql.session.timeZone": "America/Santiago"},
+    "medium": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "empty": {},
+}
 
 
-@each_job
-def test_on_ordinary_data_with_the_joins_of_a_large_run(spark, medium, without_broadcasts, job):
-    result = job(spark, medium)
+def compare(spark, folder: str, job) -> None:
+    result = job(spark, folder)
     assert "CartesianProduct" not in plan_of(result)
     assert "NestedLoopJoin" not in plan_of(result)
-    assert_matches_sql(result, medium, SQL[job], ordered=job in REPORTS)
+    assert_matches_sql(result, folder, SQL[job], ordered=job in REPORTS)
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark) -> dict[object, Future]:
+    """Run the selected jobs a few at a time, since each alone leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, spark, folder, job) for job in jobs}
 
 
-@each_job
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, SQL[job], ordered=job in REPORTS)
+@pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
+def test_the_result_is_that_of_the_sql(comparisons, job):
+    comparisons[job].result()

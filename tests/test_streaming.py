@@ -47,11 +47,10 @@ def test_shuffled_batches_and_two_stops(spark, awkward, tmp_path, name):
     arrive(source, table, 0, rows[0::3])
     arrive(source, table, 1, rows[1::3])
     # First stop: a batch is published, but Spark never learns of it and delivers it again.
-    with stop_at_publish(0, published=True), pytest.raises(StreamingQueryException):
-        job(spark, source, target, ONE_FILE_AT_A_TIME)
     # Second stop: a batch's rows are written, but not published.
-    with stop_at_publish(0), pytest.raises(StreamingQueryException):
-        job(spark, source, target, ONE_FILE_AT_A_TIME)
+    for published in (True, False):
+        with stop_at_publish(0, published), pytest.raises(StreamingQueryException, match="Stopped"):
+            job(spark, source, target, ONE_FILE_AT_A_TIME)
     arrive(source, table, 2, rows[2::3])
     assert_matches_sql(job(spark, source, target, ONE_FILE_AT_A_TIME), awkward, SQL[job])
     assert list(Release(spark, target).progress.values()) == [2]
