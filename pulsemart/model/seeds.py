@@ -7,6 +7,7 @@ from pulsemart.model.schema import CATALOGS, EXPERIENCE_LABELS
 
 # The cumulative share of members that gyms 1 to 9 receive. Gym 10 receives the rest.
 GYM_QUOTA_CUTS = (0.22, 0.40, 0.55, 0.67, 0.77, 0.85, 0.91, 0.95, 0.98)
+QUOTA_GYMS = range(1, len(GYM_QUOTA_CUTS) + 2)
 
 # The workout types, in the order of their ids.
 WORKOUT_TYPES = ("Cardio", "HIIT", "Strength", "Yoga")
@@ -31,14 +32,13 @@ BMI_BANDS = (
 
 def starter_rows() -> dict[str, list[tuple]]:
     """The rows of the five starter catalogs, by table name."""
-    gyms = range(1, len(GYM_QUOTA_CUTS) + 2)
     types = list(enumerate(WORKOUT_TYPES, start=1))
     return {
-        "dim_gym": [(gym, f"Gym {gym:02d}", "") for gym in gyms],
+        "dim_gym": [(gym, f"Gym {gym:02d}", "") for gym in QUOTA_GYMS],
         "dim_workout_type": types,
         "bridge_gym_workout": [
             (gym, type_id)
-            for gym in gyms
+            for gym in QUOTA_GYMS
             for type_id, name in types
             if name not in NOT_OFFERED.get(gym, ())
         ],

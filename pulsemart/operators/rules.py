@@ -30,7 +30,7 @@ class NotNull:
 class Range:
     """The column is a number between two bounds, and so is not NaN.
 
-    ``ends`` is interval notation: a square bracket includes its bound and a round one does not.
+    ``ends`` is interval notation: a square bracket includes its bound and a parenthesis does not.
     """
 
     column: str

@@ -1,11 +1,15 @@
-"""Loading the session fact from the extract, and accounting for what the load changes or omits."""
+"""Loading the session fact from the extract, and accounting for what the load changes or omits.
+
+Records are checked and narrowed before their copies are dropped, so that the shuffle which does it
+carries only the rows and columns that an output needs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import cyclic_date
+from pulsemart.functions.exact import exact_sum, rounded_sum
 from pulsemart.model.calendar import FIRST_DAY, LAST_DAY
-from pulsemart.model.kpis import session_totals, with_kpis
 from pulsemart.model.schema import (
     FACT_SESSION,
     MEASURE_RULES,
@@ -13,6 +17,7 @@ from pulsemart.model.schema import (
     RAW_SESSIONS,
     SESSION_CONTENT,
 )
+from pulsemart.model.seeds import QUOTA_GYMS
 from pulsemart.model.star import with_band, with_catalog, with_type_name
 from pulsemart.operators.conform import remap_to_allowed
 from pulsemart.operators.constraints import keeps
@@ -44,20 +49,25 @@ def load_rejects(spark: SparkSession, source: Source, target: str | None = None)
     The whole records are stored in ``rejected_records``; nothing is loaded.
     """
     release = Release(spark, target)
-    release.replace("rejected_records", rejected(_dry_run(open_tables(spark, source))))
+    release.replace("rejected_records", unloadable_records(open_tables(spark, source)))
     return release.publish()["rejected_records"].select("row_id", "reason")
 
 
 def load_remap_impact(spark: SparkSession, source: Source) -> DataFrame:
     """How many sessions and calories the load moves to another type because a gym lacks theirs."""
     tables = open_tables(spark, source)
+    members = materialize(enrol(valid_profiles(tables["raw_sessions"])))
+    move = ["gym_id", "source_type", "workout_type_id"]
     moves = (
-        _dry_run(tables)
-        .where("reason IS NULL")
-        .groupBy("gym_id", F.col("workout_type").alias("source_type"), "workout_type_id")
-        .agg(*session_totals())
+        loadable_records(tables, members)
+        .withColumnRenamed("workout_type", "source_type")
+        .select("row_id", *move, "calories")
+        .distinct()
+        .groupBy(move)
+        .agg(F.count("*").alias("sessions"), exact_sum("calories").alias("calories"))
+        .withColumn("total_calories", rounded_sum("calories"))
     )
-    return with_kpis(with_type_name(moves, tables)).selectExpr(
+    return with_type_name(moves, tables).selectExpr(
         "gym_id",
         "source_type",
         "workout_type AS loaded_type",
@@ -69,21 +79,22 @@ def load_remap_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 def load_extract(release: Release, tables: Tables) -> None:
     """Add ``dim_member``, ``fact_session``, ``loaded_records`` and ``rejected_records``."""
-    spark = release.spark
-    forget_deliveries(release)
-    members = release.replace("dim_member", enrol(valid_profiles(tables["raw_sessions"])))
-    records = materialize(resolve_records(tables, members.read(spark)))
 
-    def store_sessions() -> None:
-        accepted = records.where("reason IS NULL").select("row_id", *SESSION_CONTENT)
-        sessions = number_rows(accepted, ["row_id"], "session_id").rows
+    def store_members_and_sessions() -> None:
+        members = release.replace("dim_member", enrol(valid_profiles(tables["raw_sessions"])))
+        records = loadable_records(tables, members.read(release.spark))
+        unique = materialize(records.select("row_id", *SESSION_CONTENT).distinct())
+        sessions = number_rows(unique, ["row_id"], "session_id").rows
         # In files sorted by member, Parquet's page statistics let a member lookup skip most pages.
-        by_member = sessions.select("row_id", *FACT_SESSION.columns)
-        loaded = release.replace("loaded_records", by_member.sortWithinPartitions("member_id"))
+        rows = sessions.select("row_id", *FACT_SESSION.columns).sortWithinPartitions("member_id")
+        loaded = release.replace("loaded_records", rows)
         release.replace("fact_session", loaded.select(FACT_SESSION.columns))
 
+    forget_deliveries(release)
     concurrently(
-        spark, store_sessions, lambda: release.replace("rejected_records", rejected(records))
+        release.spark,
+        store_members_and_sessions,
+        lambda: release.replace("rejected_records", unloadable_records(tables)),
     )
 
 
@@ -91,7 +102,7 @@ def conform_records(records: DataFrame, tables: Tables) -> DataFrame:
     """Add to extract records their ``date_key``, type id and band id, as far as they have them.
 
     The extract has no dates, so records are dealt over the calendar by ``row_id``. ``reason`` names
-    the first test that a record fails and is null for one that can be loaded.
+    the first test that a record fails and is null for one that passes all.
     """
     matched = records.join(broadcast_if_small(tables["dim_workout_type"]), "workout_type", "left")
     matched = with_band(matched, tables["dim_bmi_category"], "left")
@@ -111,23 +122,32 @@ def conform_records(records: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def resolve_records(tables: Tables, members: DataFrame) -> DataFrame:
-    """Each distinct extract record, conformed, with its member, gym and a type that gym offers."""
-    extract = tables["raw_sessions"]
-    records = conform_records(lookup(extract.distinct(), members, PROFILE, "left", extract), tables)
-    offers = tables["bridge_gym_workout"]
+def loadable_records(tables: Tables, members: DataFrame) -> DataFrame:
+    """The extract's sound records, copies included, with member, gym and a type that gym offers."""
+    extract, offers = tables["raw_sessions"], tables["bridge_gym_workout"]
+    sound = conform_records(extract, tables).where("reason IS NULL")
+    enrolled = lookup(sound, members, PROFILE, like=extract)
     remapped = remap_to_allowed(
-        records, offers, "gym_id", "workout_type_id", ordinal="row_id", out="workout_type_id"
+        enrolled, offers, "gym_id", "workout_type_id", ordinal="row_id", out="workout_type_id"
     )
-    no_offer = F.when(F.isnull("workout_type_id"), "offer")
-    return remapped.withColumn("reason", F.coalesce("reason", no_offer))
+    return remapped.where("workout_type_id IS NOT NULL")
 
 
-def rejected(records: DataFrame) -> DataFrame:
-    """The conformed records that cannot be loaded, as they came and with the ``reason``."""
-    return records.where("reason IS NOT NULL").select(*RAW_SESSIONS.names, "reason")
+def unloadable_records(tables: Tables) -> DataFrame:
+    """Each record that ``loadable_records`` leaves out, once, with the ``reason``."""
+    extract = tables["raw_sessions"]
+    records = conform_records(extract, tables)
+    rejects = rejected(records)
+    # Members matter here only in the rare case that some of them go to a gym that offers nothing.
+    offering = tables["bridge_gym_workout"].where(F.col("gym_id").isin(*QUOTA_GYMS))
+    if closed := set(QUOTA_GYMS) - {offer.gym_id for offer in offering.collect()}:
+        members = enrol(valid_profiles(extract)).where(F.col("gym_id").isin(closed))
+        profiles = materialize(members.select(*PROFILE))
+        stranded = lookup(records.where("reason IS NULL"), profiles, PROFILE, "left_semi", extract)
+        rejects = rejects.unionByName(rejected(stranded.withColumn("reason", F.lit("offer"))))
+    return rejects.distinct()
 
 
-def _dry_run(tables: Tables) -> DataFrame:
-    members = materialize(enrol(valid_profiles(tables["raw_sessions"])))
-    return resolve_records(tables, members)
+def rejected(records: DataFrame) -> DataFrame:
+    """The conformed records that fail a test, as they came and with the ``reason``."""
+    return records.where("reason IS NOT NULL").select(*RAW_SESSIONS.names, "reason")

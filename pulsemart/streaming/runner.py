@@ -1,7 +1,8 @@
 """Running a stream of arriving files into published tables, exactly once.
 
-Each micro-batch becomes one release, which also notes the batch's number. After a stop, Spark may
-deliver the last batch again; the note shows that it is already in the tables.
+Each micro-batch becomes one release. After a stop, Spark may deliver the last batch again, and if
+its checkpoint is lost, all of them. That does no harm, because every step passes over the records
+that its tables hold already, as it must for copies anyway.
 """
 
 from collections.abc import Callable
@@ -54,17 +55,16 @@ def run_stream(
 ) -> Tables:
     """Pass each micro-batch of the table ``reads`` to a step, and return the target's final tables.
 
-    The stream's checkpoint is kept in the target under ``name``, so that the two stay together.
+    ``name`` is the step's main table. The stream's checkpoint is kept under it in the target.
     """
     target = target or new_folder(spark, name)
 
     def publish(batch: DataFrame, number: int) -> None:
         release = Release(spark, target)
-        if name not in release.progress or number > release.progress[name]:
-            with temporary_intermediates(spark):
-                step(release, batch, open_tables(spark, source))
-            release.progress[name] = number
-            release.publish()
+        with temporary_intermediates(spark):
+            step(release, batch, open_tables(spark, source))
+        release.progress[name] = number
+        release.publish()
 
     arrivals = read_arrivals(open_tables(spark, source), reads, pace)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -75,8 +75,9 @@ def run_stream(
     finally:
         query.stop()
 
-    # If no file has arrived yet, readers still get their tables, empty.
-    publish(StoredTable(arrivals.schema, ()).read(spark), -1)
+    if name not in open_tables(spark, target):
+        # No file has arrived yet. Readers still get their tables, empty.
+        publish(StoredTable(arrivals.schema, ()).read(spark), -1)
     return open_tables(spark, target)
 
 

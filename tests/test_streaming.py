@@ -1,6 +1,7 @@
 """Streams give the same result in any order and batching, and across stops at the worst moments."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -48,8 +49,8 @@ def test_shuffled_batches_and_two_stops(spark, awkward, tmp_path, name):
     arrive(source, table, 1, rows[1::3])
     # First stop: a batch is published, but Spark never learns of it and delivers it again.
     # Second stop: a batch's rows are written, but not published.
-    for published in (True, False):
-        with stop_at_publish(0, published), pytest.raises(StreamingQueryException, match="Stopped"):
+    for stop in (stop_at_publish(0, published=True), stop_at_publish(1)):
+        with stop, pytest.raises(StreamingQueryException, match="Stopped"):
             job(spark, source, target, ONE_FILE_AT_A_TIME)
     arrive(source, table, 2, rows[2::3])
     assert_matches_sql(job(spark, source, target, ONE_FILE_AT_A_TIME), awkward, SQL[job])
@@ -73,6 +74,14 @@ def test_copies_are_still_known_after_the_seen_ids_are_merged(spark, tmp_path, m
     assert len(open_tables(spark, target).locate("unoffered_alerts_seen").paths) <= 2
 
 
+def test_a_target_restored_without_its_checkpoint_counts_nothing_twice(spark, awkward, tmp_path):
+    job = streaming.stream_daily_close
+    job(spark, awkward, str(tmp_path / "original"))
+    without_checkpoint = shutil.ignore_patterns("_checkpoints")
+    shutil.copytree(tmp_path / "original", tmp_path / "restored", ignore=without_checkpoint)
+    assert_matches_sql(job(spark, awkward, str(tmp_path / "restored")), awkward, SQL[job])
+
+
 def test_corrections_leave_other_sessions_alone(spark, awkward, tmp_path):
     corrected = streaming.stream_session_upsert(spark, awkward, str(tmp_path))
     before, after = (open_tables(spark, folder)["fact_session"] for folder in (awkward, tmp_path))
