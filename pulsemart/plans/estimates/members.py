@@ -20,7 +20,7 @@ def approx_gym_members(spark: SparkSession, source: Source) -> DataFrame:
         with_member(tables["fact_session"], tables)
         .groupBy(OFFER)
         .agg(*_summary())
-        .select(*OFFER, "sessions", F.hll_sketch_estimate("members").alias("members_estimate"))
+        .select(*OFFER, "sessions", _estimate(F.col("members")))
     )
     return densify(offered_pairs(tables), activity, OFFER, ["sessions", "members_estimate"])
 
@@ -47,13 +47,16 @@ def reach_by_period(monthly_reach: DataFrame) -> DataFrame:
     return (
         monthly_reach.withColumn("period", periods)
         .groupingSets([["gym_id", "period"], ["period"]], "gym_id", "period")
-        .agg(
-            F.sum("sessions").alias("sessions"),
-            F.hll_sketch_estimate(F.hll_union_agg("members")).alias("members_estimate"),
-        )
+        .agg(F.sum("sessions").alias("sessions"), _estimate(F.hll_union_agg("members")))
     )
 
 
 def _summary() -> list[Column]:
     members = F.hll_sketch_agg("member_id", SKETCH_BITS)
     return [F.count("*").alias("sessions"), members.alias("members")]
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which its members came. Merged
+    # with itself, it depends only on who they are, and so not on partitioning or repeat visits.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("members_estimate")

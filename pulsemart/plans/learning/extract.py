@@ -19,7 +19,7 @@ def impute_missing_calories(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each record's calories from its type, duration, heart rate, gender, age and weight.
 
     ``row_role`` is 'missing' where the record has no usable calories; 'test' rows are held out to
-    judge the model. The factors multiply, so the model is linear in their logarithms.
+    assess the model. The factors multiply, so the model is linear in their logarithms.
     """
     tables = open_tables(spark, source)
     inputs = ["gender", "age", "weight_kg", "avg_bpm", "duration_hours"]
@@ -43,7 +43,7 @@ def infer_workout_type(spark: SparkSession, source: Source) -> DataFrame:
     """Guess each record's workout type from how the session went.
 
     ``row_role`` is 'unknown' where the type is missing or not in the catalog; 'test' rows are held
-    out to judge the model.
+    out to assess the model.
     """
     tables = open_tables(spark, source)
     features = session_features("usual_log_hours", "peak_margin", "burn_rate", "water_rate")

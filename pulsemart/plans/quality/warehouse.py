@@ -62,7 +62,7 @@ def check_primary_keys(spark: SparkSession, source: Source, target: str | None =
 def check_foreign_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Count, for each of the eight references, the rows and values that have no parent.
 
-    The rows go to ``<table>_orphans`` with the reference that they break.
+    The rows go to ``<table>_orphans`` with the foreign key that they break.
     """
     tables = with_calendar(open_tables(spark, source))
     release = Release(spark, target)

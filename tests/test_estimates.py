@@ -11,6 +11,8 @@ from pulsemart.model import sql
 from pulsemart.model.seeds import GYM_QUOTA_CUTS
 from pulsemart.operators.sampling import stratified_sample
 from pulsemart.plans import estimates
+from pulsemart.sources.release import Release
+from pulsemart.sources.tables import open_tables
 from tests.support import query, rows_of
 
 
@@ -34,6 +36,18 @@ def test_members_per_offer(spark, folder):
     assert_counts_and_estimates(estimates.approx_gym_members(spark, folder), exact, folder)
 
 
+def test_more_sessions_by_the_same_members_change_no_estimate(spark, large):
+    tables = open_tables(spark, large)
+    sessions = tables["fact_session"]
+    release = Release(spark)
+    release.replace("fact_session", sessions.union(sessions).repartition(5))
+    once, twice = (
+        rows_of(estimates.approx_gym_members(spark, source).drop("sessions"))
+        for source in (tables, tables | release.tables)
+    )
+    assert once == twice
+
+
 def test_member_reach(spark, folder):
     exact = f"""
         SELECT gym_id, period, count(*), count(DISTINCT member_id)
