@@ -38,7 +38,7 @@ def approximate_quota_buckets(
     """
     sliced = slice_by_order(rows, order, slices)
     (sizes,) = sliced.count_rows(F.lit(True))
-    limits = [cut * sum(sizes) for cut in cuts]
+    limits = [cut * sliced.total for cut in cuts]
     middles = [end - size / 2 for end, size in zip(accumulate(sizes), sizes, strict=True)]
     buckets = [1 + bisect_left(limits, middle) for middle in middles]
     return sliced.rows.withColumn(out, of_slice(buckets)).drop(SLICE)

@@ -28,9 +28,12 @@ SLICE = "_slice"
 # This bounds the sample, the split points in a plan and the broadcast summary of the slices.
 MAX_SLICES = 2**15
 
-_SLICES_PER_PARTITION = 16
-_MIN_ROWS_PER_SLICE = 5000
+# There is one slice per shuffle partition, unless slices would then lie outside these sizes.
+_MIN_ROWS_PER_SLICE = 20_000
+_MAX_ROWS_PER_SLICE = 2_000_000
+
 _SAMPLED_PER_SLICE = 16
+_SAMPLED_AT_LEAST = 4096
 
 # The types whose values become constants of a plan without any loss.
 _ORDERABLE = ("boolean", "int", "bigint", "double", "string", "date")
@@ -65,6 +68,12 @@ class Slices:
     rows: DataFrame
     splits: Sequence[Mapping[str, Any]]
     key_type: StructType
+    total: int
+
+    def dealt_out(self) -> DataFrame:
+        """The rows with their slices dealt to partitions in turn; hashed, some would collide."""
+        worthwhile = 2 * (self.total // _MIN_ROWS_PER_SLICE + 1)
+        return self.rows.repartitionById(min(len(self.splits) + 1, worthwhile), SLICE)
 
     def count_rows(self, *conditions: Column) -> list[list[int]]:
         """For each condition, how many rows meet it in every slice."""
@@ -82,14 +91,14 @@ class Slices:
 
 
 def slice_by_order(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> Slices:
-    """Cut rows into ranges of about equal size. By default there are a few per partition."""
+    """Cut rows into ranges of about equal size. Their number is rounded up to a power of 2."""
     types = dict(rows.dtypes)
     if unsupported := [column for column in order if types[column] not in _ORDERABLE]:
         raise TypeError(f"{unsupported} must have one of the types {_ORDERABLE}")
     total = rows.count()
     if slices is None:
-        balanced = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        slices = min(balanced, total // _MIN_ROWS_PER_SLICE)
+        slices = min(shuffle_partitions(rows.sparkSession), total // _MIN_ROWS_PER_SLICE)
+        slices = max(slices, total // _MAX_ROWS_PER_SLICE)
     depth = math.ceil(math.log2(min(max(slices, 2), MAX_SLICES)))
     keyed = rows.withColumns({_KEY: F.struct(*order), SLICE: F.lit(0)})
     key_type = keyed.schema[_KEY].dataType.toNullable()
@@ -102,7 +111,7 @@ def slice_by_order(rows: DataFrame, order: Sequence[str], slices: int | None = N
         keyed = keyed.withColumn("_pivot", F.get(pivots, SLICE)).withColumn(
             SLICE, F.expr(f"2 * {SLICE} + if({_KEY} >= _pivot, 1, 0)")
         )
-    return Slices(keyed.drop(_KEY, "_pivot"), splits, key_type)
+    return Slices(keyed.drop(_KEY, "_pivot"), splits, key_type, total)
 
 
 def of_slice(values: Sequence[int]) -> Column:
@@ -122,7 +131,7 @@ def number_rows(
     (sizes,) = sliced.count_rows(F.lit(True))
     offsets = list(accumulate(sizes, initial=start_after))
     number = of_slice(offsets) + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return Numbered(sliced.rows.withColumn(out, number).drop(SLICE), sum(sizes))
+    return Numbered(sliced.dealt_out().withColumn(out, number).drop(SLICE), sliced.total)
 
 
 def highest_id(rows: DataFrame, column: str) -> int:
@@ -152,11 +161,12 @@ def rank_rows(
     local_rank = F.col("rnk")
     rank = F.when(local_rank == 1, of_slice(first_ranks)).otherwise(of_slice(offsets) + local_rank)
     ranked = (
-        sliced.rows.withColumn("row_no", F.row_number().over(in_slice.orderBy(*order)))
+        sliced.dealt_out()
+        .withColumn("row_no", F.row_number().over(in_slice.orderBy(*order)))
         .withColumn("rnk", F.rank().over(in_slice.orderBy(*by)))
         .withColumns({"row_no": of_slice(offsets) + F.col("row_no"), "rnk": rank})
     )
-    return Numbered(ranked.drop(SLICE), sum(sizes))
+    return Numbered(ranked.drop(SLICE), sliced.total)
 
 
 def running_totals(
@@ -195,7 +205,8 @@ def running_totals(
         for out, figure in figures.items()
     }
     return (
-        sliced.rows.withColumns({out: figure.in_slice for out, figure in figures.items()})
+        sliced.dealt_out()
+        .withColumns({out: figure.in_slice for out, figure in figures.items()})
         # The carry has one row per slice, so at most MAX_SLICES.
         .join(F.broadcast(carry), SLICE, "left")
         .withColumns(whole)
@@ -233,7 +244,7 @@ def _split_points(keyed: DataFrame, total: int, slices: int) -> list[dict[str, A
 
     Each is the key of a real row, so no slice after the first is empty.
     """
-    fraction = min(1.0, _SAMPLED_PER_SLICE * slices / max(total, 1))
+    fraction = min(max(_SAMPLED_PER_SLICE * slices, _SAMPLED_AT_LEAST), total) / max(total, 1)
     sample = keyed.select(_KEY).sample(fraction, seed=0)
     evenly_spaced = (
         f"transform(sequence(1L, {slices - 1}L), i -> keys[int(i * size(keys) div {slices})])"
