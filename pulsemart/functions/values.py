@@ -44,6 +44,15 @@ def id_bit(column: str) -> Column:
     return F.expr(f"shiftleft(1L, int({column} & 63))")
 
 
+def fenced(value: Column) -> Column:
+    """Generator: the value itself, behind a step that Spark does not push filters through.
+
+    Pushing a filter down inlines all that it refers to. Where each step of a calculation uses the
+    one before several times, that grows exponentially and planning never ends.
+    """
+    return F.explode(F.array(value))
+
+
 def constant_array(values: Sequence[Any], element_type: DataType) -> Column:
     """A literal array of JSON-like values, made in one call to the JVM however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))

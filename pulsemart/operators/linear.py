@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.functions.values import constant_array
+from pulsemart.functions.values import constant_array, fenced
 from pulsemart.operators.rules import sql_text
 
 # A feature counts as a combination of the others if they leave less than this share of its mean
@@ -94,13 +94,14 @@ def least_squares(
         system = system.selectExpr(*kept, *eliminated)
 
     explained = " + ".join(f"a_{i}_{last} * mean_{i}" for i in range(last))
-    return system.selectExpr(
+    fits = system.selectExpr(
         *group,
         "n",
         f"mean_{last} - ({explained}) AS intercept",
         *(f"a_{i}_{last} AS per_{feature}" for i, feature in enumerate(features)),
         f"sqrt(if(a_{last}_{last} < 0, 0, a_{last}_{last})) AS rmse",
     )
+    return fits.select(fenced(F.struct("*")).alias("fit")).select("fit.*")
 
 
 def fit_regression(train: DataFrame, group: str, features: Sequence[str], target: str) -> Column:

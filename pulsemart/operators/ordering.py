@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from pulsemart.functions.values import constant_array
+from pulsemart.functions.values import constant_array, fenced
 from pulsemart.operators.joins import shuffle_partitions
 
 SLICE = "_slice"
@@ -59,11 +59,7 @@ class _Running(NamedTuple):
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows with their slice number in ``SLICE``. ``splits[i]`` is the first key after slice i.
-
-    Do not filter on ``SLICE`` or on anything derived from it: Spark would push the condition down
-    by inlining the whole search, which doubles in size with every level.
-    """
+    """Rows with their slice number in ``SLICE``. ``splits[i]`` is the first key after slice i."""
 
     rows: DataFrame
     splits: Sequence[Mapping[str, Any]]
@@ -111,7 +107,8 @@ def slice_by_order(rows: DataFrame, order: Sequence[str], slices: int | None = N
         keyed = keyed.withColumn("_pivot", F.get(pivots, SLICE)).withColumn(
             SLICE, F.expr(f"2 * {SLICE} + if({_KEY} >= _pivot, 1, 0)")
         )
-    return Slices(keyed.drop(_KEY, "_pivot"), splits, key_type, total)
+    sliced = keyed.withColumn(SLICE, fenced(F.col(SLICE))).drop(_KEY, "_pivot")
+    return Slices(sliced, splits, key_type, total)
 
 
 def of_slice(values: Sequence[int]) -> Column:

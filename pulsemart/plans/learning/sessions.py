@@ -1,26 +1,11 @@
-"""Models of stored sessions: what to expect of one, and how far it lies from that."""
+"""Models of stored sessions: the calories and the experience level to expect of one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsemart.model.star import with_catalog, with_member, with_type_name
-from pulsemart.operators.joins import broadcast_if_small, lookup
 from pulsemart.operators.linear import fit_classifier, least_squares
-from pulsemart.operators.rules import sql_text
 from pulsemart.plans.learning.features import session_features, train_or_test
 from pulsemart.sources.tables import Source, open_tables
-from pulsemart.sources.workspace import materialize
-
-# Each measure on a scale where its usual variation is about symmetric and independent of duration.
-_SIGNALS = {
-    "max_bpm": "double(max_bpm - avg_bpm)",
-    "avg_bpm": "double(avg_bpm)",
-    "resting_bpm": "double(resting_bpm)",
-    "duration_hours": "ln(duration_hours)",
-    "calories": "log1p(calories / duration_hours)",
-    "water_liters": "log1p(water_liters / duration_hours)",
-    "days_per_week": "double(days_per_week)",
-}
 
 
 def fit_calorie_baseline(spark: SparkSession, source: Source, min_sessions: int = 10) -> DataFrame:
@@ -62,77 +47,3 @@ def predict_experience_level(spark: SparkSession, source: Source) -> DataFrame:
     return sessions.select(
         "session_id", "row_role", "experience_id", predicted.alias("predicted_experience_id")
     )
-
-
-def score_session_anomalies(
-    spark: SparkSession, source: Source, review_above: float = 5.0
-) -> DataFrame:
-    """Score how unusual each session is for its member and workout type, across all measures.
-
-    A measure is expected near the mean of the member's other sessions of that type, and the fewer
-    those are, the nearer to the type's mean. An unlisted member is compared with the type alone,
-    and unlisted types form one type together.
-
-    ``anomaly_score`` is the root mean square of the seven deviations in standard units, so about 1
-    is normal. ``main_measure`` deviates most, by ``main_deviation``, and ``needs_review`` marks
-    sessions where that exceeds ``review_above``.
-    """
-    tables = open_tables(spark, source)
-    pair = ["member_id", "workout_type_id"]
-    sessions = tables["fact_session"].selectExpr(
-        "session_id", *pair, *(f"{signal} AS {name}" for name, signal in _SIGNALS.items())
-    )
-    listed = tables["dim_member"].selectExpr("member_id", "true AS listed")
-    habits = materialize(
-        sessions.groupBy(pair)
-        .agg(
-            F.count("*").alias("n"),
-            *(F.expr(f"sum({name}) AS {name}_sum") for name in _SIGNALS),
-            *(F.expr(f"sum({name} * {name}) AS {name}_squares") for name in _SIGNALS),
-        )
-        .join(listed, "member_id", "left")
-    )
-    norms = _type_norms(with_type_name(habits, tables, "left"))
-    compared = with_type_name(lookup(sessions, habits, pair), tables, "left").join(
-        broadcast_if_small(norms, tables["dim_workout_type"]), F.expr("workout_type <=> norm_of")
-    )
-    deviations = compared.withColumn("others", F.expr("if(listed, n - 1, 0)")).selectExpr(
-        "session_id", "member_id", "workout_type", *map(_deviation, _SIGNALS)
-    )
-    sizes = f"array({', '.join(f'abs({name})' for name in _SIGNALS)})"
-    main = F.expr(f"int(array_position({sizes}, array_max({sizes})))")
-    squares = " + ".join(f"{name} * {name}" for name in _SIGNALS)
-    return deviations.withColumn("main", main).selectExpr(
-        "session_id",
-        "member_id",
-        "workout_type",
-        f"sqrt(({squares}) / {len(_SIGNALS)}) AS anomaly_score",
-        f"element_at(array({', '.join(map(sql_text, _SIGNALS))}), main) AS main_measure",
-        f"element_at(array({', '.join(_SIGNALS)}), main) AS main_deviation",
-        f"array_max({sizes}) > {review_above} AS needs_review",
-    )
-
-
-def _type_norms(habits: DataFrame) -> DataFrame:
-    """Per type and signal: the mean, and the variances within a member and between members."""
-    norms = []
-    for name in _SIGNALS:
-        mean = f"sum({name}_sum) / sum(n)"
-        total = f"sum({name}_squares) / sum(n) - pow({mean}, 2)"
-        around_own_mean = f"sum({name}_squares - {name}_sum * {name}_sum / n)"
-        within = f"greatest(coalesce(try_divide({around_own_mean}, sum(n - 1)), {total}), 1e-6)"
-        norms += [
-            f"{mean} AS {name}_mean",
-            f"{within} AS {name}_within",
-            f"greatest({total} - {within}, 0) AS {name}_between",
-        ]
-    return habits.groupBy(F.col("workout_type").alias("norm_of")).agg(*map(F.expr, norms))
-
-
-def _deviation(name: str) -> str:
-    """A signal's distance from what the type and the member's other sessions predict."""
-    within, between, mean = f"{name}_within", f"{name}_between", f"{name}_mean"
-    per_session = f"({between} / ({within} + others * {between}))"
-    own_excess = f"if(others > 0, {name}_sum - {name} - others * {mean}, 0)"
-    expected = f"{mean} + {per_session} * {own_excess}"
-    return f"({name} - ({expected})) / sqrt({within} * (1 + {per_session})) AS {name}"

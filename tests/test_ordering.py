@@ -78,6 +78,12 @@ def test_the_largest_slicing_plans_in_bounded_size(spark):
     assert result.where("n <> id div 3 + 1").count() == 0
 
 
+def test_a_filter_on_the_slice_does_not_inline_the_search(spark):
+    first = slice_by_order(spark.range(5000), ["id"], 1024).rows.where(F.col(SLICE) == 0)
+    assert plan_of(first).count(">=") < 30
+    assert 0 < first.count() < 20
+
+
 def test_a_hot_key_is_spread_evenly(spark):
     numbers = spark.range(200_000).withColumn("key", F.expr("if(id % 3 = 0, 7, id)"))
     sizes = slice_by_order(numbers, ["key", "id"], 64).rows.groupBy(SLICE).count()
