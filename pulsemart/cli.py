@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,10 +101,13 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif default is False:
         command.add_argument(option, action="store_true")
     else:
-        command.add_argument(option, type=_reader(default), default=default, help=f"({default})")
+        command.add_argument(option, type=_reader(parameter), default=default, help=f"({default})")
 
 
-def _reader(default: Any) -> Callable[[str], Any]:
+def _reader(parameter: inspect.Parameter) -> Callable[[str], Any]:
+    default = parameter.default
+    if default is None:
+        return get_args(parameter.annotation)[0]
     if isinstance(default, date):
         return date.fromisoformat
     if isinstance(default, tuple):

@@ -19,7 +19,7 @@ IS_CORRECTION = "session_id IS NOT NULL"
 FEED_RULES = required([*FACT_SESSION.foreign_keys, *FACT_SESSION.checks])
 
 # Of two versions of a session, the one with the greater value is the later.
-VERSION = "struct(sent_at, feed_id)"
+_VERSION = "struct(sent_at, feed_id)"
 
 
 def check_records(records: DataFrame, tables: Tables, like: DataFrame | None = None) -> DataFrame:
@@ -44,7 +44,14 @@ def invalid(checked: DataFrame) -> DataFrame:
     return checked.where(~is_valid())
 
 
-def latest_versions(records: DataFrame, key: Sequence[str] = ("session_id",)) -> DataFrame:
+def latest_versions(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """The latest record per key. An aggregate, so a much-corrected session shrinks in each task."""
-    latest = F.expr(f"max_by(struct({', '.join(records.columns)}), {VERSION}) AS latest")
+    latest = F.expr(f"max_by(struct({', '.join(records.columns)}), {_VERSION}) AS latest")
     return records.groupBy(*key).agg(latest).select("latest.*")
+
+
+def superseding(versions: DataFrame, in_force: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions for which no equal or later one is in force. Both have one row per key."""
+    current = in_force.selectExpr(*key, f"{_VERSION} AS _in_force")
+    later = f"_in_force IS NULL OR {_VERSION} > _in_force"
+    return versions.join(current, list(key), "left").where(later).select(versions.columns)

@@ -32,6 +32,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark a table that should not grow for broadcast, unless it has grown after all.
 
@@ -49,7 +55,7 @@ def by_size(table: DataFrame) -> DataFrame:
     each partition of it is small, which spares the larger side its sort. Beyond that it is left to
     a sort-merge join, which can spill.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return table.hint("broadcast")
     per_partition = estimated_bytes(table) / shuffle_partitions(table.sparkSession)
     return table.hint("shuffle_hash") if per_partition <= _HASHED_PARTITION_BYTES else table
@@ -73,7 +79,7 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops left rows, so it cannot be a {how} join")
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table.hint("broadcast"), list(keys), how)
 
     partitions = shuffle_partitions(rows.sparkSession)
@@ -136,11 +142,6 @@ def densify(
     return domain.join(activity, list(keys), "left").fillna(0, list(zeros))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
 def _hot_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     """The values of a non-null expression that make up more than a share of a sample."""
     fraction = min(max(_SAMPLE_BYTES / (estimated_bytes(rows) + 1), 0.0001), 0.01)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.model.feed import (
     IS_CORRECTION,
-    VERSION,
     check_records,
     invalid,
     latest_versions,
+    superseding,
     valid,
 )
-from pulsemart.model.schema import FACT_SESSION, SESSION_FEED
+from pulsemart.model.schema import FACT_SESSION
 from pulsemart.operators.joins import by_size
 from pulsemart.plans.maintain.target import APPLIED, next_release
 from pulsemart.session import concurrently
@@ -24,6 +24,8 @@ from pulsemart.sources.workspace import materialize
 
 REJECTED = "rejected_corrections"
 
+_KEY = ["session_id"]
+
 
 def upsert_session_corrections(
     spark: SparkSession, source: Source, target: str | None = None
@@ -43,30 +45,30 @@ def upsert_session_corrections(
     return sessions.selectExpr(*FACT_SESSION.columns, f"{outcome} AS outcome")
 
 
-def apply_corrections(release: Release, feed: DataFrame) -> None:
-    """Check the corrections among feed records and add their effect to a release."""
+def apply_corrections(release: Release, feed: DataFrame, deferred: bool = False) -> None:
+    """Check the corrections among feed records and add their effect to a release.
+
+    ``deferred`` is passed on to ``Release.upsert``.
+    """
     delivered = feed.where(IS_CORRECTION)
     checked = materialize(check_records(delivered.distinct(), release.tables, like=delivered))
     concurrently(
         release.spark,
-        lambda: _upsert_winners(release, latest_versions(valid(checked))),
+        lambda: _upsert_winners(release, latest_versions(valid(checked), _KEY), deferred),
         lambda: release.append_unseen(REJECTED, invalid(checked), ["feed_id"]),
     )
 
 
-def _upsert_winners(release: Release, candidates: DataFrame) -> None:
+def _upsert_winners(release: Release, candidates: DataFrame, deferred: bool) -> None:
     warehouse = release.tables
     none_applied = candidates.where("false").selectExpr("*", "false AS was_stored")
     applied = warehouse.get(APPLIED, none_applied)
-    in_force = applied.selectExpr("session_id", f"{VERSION} AS version_in_force", "was_stored")
-    later = f"version_in_force IS NULL OR {VERSION} > version_in_force"
-    winners = materialize(candidates.join(in_force, "session_id", "left").where(later))
+    winners = materialize(superseding(candidates, applied, _KEY))
 
     # A few corrections are broadcast to the fact table, which then needs no shuffle.
-    stored_ids = warehouse["fact_session"].selectExpr("session_id", "true AS is_stored")
-    found = stored_ids.join(by_size(winners.select("session_id")), "session_id", "left_semi")
-    changes = winners.join(found, "session_id", "left").selectExpr(
-        *SESSION_FEED.names, "coalesce(was_stored, is_stored, false) AS was_stored"
-    )
-    written = release.upsert(APPLIED, changes, ["session_id"])
-    release.upsert("fact_session", written, ["session_id"])
+    found = warehouse["fact_session"].join(by_size(winners.select(_KEY)), _KEY, "left_semi")
+    originals = found.join(applied.where("NOT was_stored"), _KEY, "left_anti")
+    marks = originals.selectExpr("session_id", "true AS was_stored")
+    changes = winners.join(marks, _KEY, "left").fillna(False, "was_stored")
+    written = release.upsert(APPLIED, changes, _KEY, deferred)
+    release.upsert("fact_session", written, _KEY, deferred)

@@ -1,5 +1,7 @@
 """A constrained insert into any table of the warehouse, such as a new gym and what it offers."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ def insert_rows(spark: SparkSession, target: str, table: str, rows: DataFrame) -
         raise ValueError(f"{table} has no columns {sorted(unknown)}")
     release = Release(spark, target)
     typed = rows.select(*(F.col(name).cast(spec.schema[name].dataType) for name in rows.columns))
-    release.append(table, _with_id(typed, spec, release.tables[table]))
-    enforce([spec], release.tables)
+    before = release.tables
+    added = release.append(table, _with_id(typed, spec, before[table])).read(spark)
+    # Checked as a plain union, in which a pending row cannot hide a new one that has its key.
+    enforce([spec], ChainMap({table: before[table].unionByName(added)}, before))
     return release.publish()
 
 

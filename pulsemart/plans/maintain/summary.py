@@ -4,11 +4,14 @@
 versions that they replace. ``summarized_records`` holds the feed records that count at present.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.model.feed import IS_NEW_SESSION, VERSION, latest_versions, valid_records
+from pulsemart.model.feed import IS_NEW_SESSION, latest_versions, superseding, valid_records
 from pulsemart.model.kpis import MONTH_AND_TYPE, merged_totals, monthly_kpis, monthly_totals
+from pulsemart.operators.joins import by_size
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
@@ -42,13 +45,13 @@ def refresh_monthly_kpis(
             release.replace(TOTALS, monthly_totals(tables["fact_session"]))
             release.publish()
 
-    _, delivered = concurrently(spark, store_summary_once, lambda: _delivered_versions(tables))
-    _merge(release, delivered)
+    _, news = concurrently(spark, store_summary_once, partial(_news, tables, release.tables))
+    _merge(release, news)
     return monthly_kpis(release.publish()[TOTALS], tables)
 
 
-def _delivered_versions(tables: Tables) -> DataFrame:
-    """The latest valid version of each session in the feed."""
+def _news(tables: Tables, stored: Tables) -> DataFrame:
+    """The latest valid version of each session in the feed, where the summary is behind it."""
     records = valid_records(tables["session_feed"], tables).selectExpr(
         f"{IS_NEW_SESSION} AS is_new",
         "coalesce(session_id, feed_id) AS record_id",
@@ -56,23 +59,24 @@ def _delivered_versions(tables: Tables) -> DataFrame:
         "feed_id",
         *_CONTENT,
     )
-    return materialize(latest_versions(records, _KEY))
+    latest = latest_versions(records, _KEY)
+    return materialize(superseding(latest, stored[RECORDS], _KEY) if RECORDS in stored else latest)
 
 
-def _merge(release: Release, delivered: DataFrame) -> None:
+def _merge(release: Release, news: DataFrame) -> None:
     stored = release.tables
-    counted = stored.get(RECORDS, delivered.where("false"))
-    in_force = counted.selectExpr(*_KEY, f"{VERSION} AS version_in_force")
-    news = delivered.join(in_force, _KEY, "left").where(
-        f"version_in_force IS NULL OR {VERSION} > version_in_force"
+    counted = stored.get(RECORDS, news.where("false"))
+    corrected_now, corrected_before = (
+        records.where("NOT is_new").selectExpr("record_id AS session_id")
+        for records in (news, counted)
     )
-    first_corrections = news.where("NOT is_new AND version_in_force IS NULL")
-    corrected_ids = first_corrections.selectExpr("record_id AS session_id")
+    # A correction replaces the feed record that counts for its session, or else the stored row.
     outdated = (
         stored[BASE]
-        .join(corrected_ids, "session_id", "left_semi")
+        .join(by_size(corrected_now), "session_id", "left_semi")
+        .join(corrected_before, "session_id", "left_anti")
         .select(*_CONTENT)
-        .unionByName(counted.join(news.select(*_KEY), _KEY, "left_semi").select(*_CONTENT))
+        .unionByName(counted.join(by_size(news.select(_KEY)), _KEY, "left_semi").select(*_CONTENT))
     )
     negated = outdated.withColumns({amount: -F.col(amount) for amount in _AMOUNTS})
     totals = (
@@ -86,5 +90,5 @@ def _merge(release: Release, delivered: DataFrame) -> None:
     concurrently(
         release.spark,
         lambda: release.replace(TOTALS, totals),
-        lambda: release.upsert(RECORDS, news.drop("version_in_force"), _KEY),
+        lambda: release.upsert(RECORDS, news, _KEY),
     )

@@ -5,6 +5,7 @@ lists the folders of every table. Readers follow the latest such file, so a job
 stopped beforehand changes nothing that they can see. No file is ever overwritten or deleted.
 """
 
+import dataclasses
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
@@ -13,11 +14,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemart.operators.joins import by_size
+from pulsemart.operators.joins import by_size, fits_broadcast
 from pulsemart.sources.files import Location, plain_path, with_parents
 from pulsemart.sources.tables import RELEASES, Manifest, StoredTable, Tables
 from pulsemart.sources.workspace import new_folder
 
+# A table that grows with every micro-batch is merged once it lies in this many pieces.
+MAX_PIECES = 32
+
 _log = logging.getLogger(__name__)
 
 
@@ -62,7 +66,7 @@ class Release:
             return self.replace(name, rows)
         added = self._write_matching(name, rows)
         table = self._stored[name]
-        self._stored[name] = StoredTable(table.schema, table.paths + added.paths)
+        self._stored[name] = dataclasses.replace(table, paths=table.paths + added.paths)
         return added
 
     def append_unseen(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -71,35 +75,42 @@ class Release:
             rows = rows.join(self.tables[name].select(*keys), list(keys), "left_anti")
         self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame | StoredTable, keys: Sequence[str]) -> StoredTable:
-        """Add rows in place of the stored rows that have their keys."""
+    def upsert(
+        self, name: str, rows: DataFrame | StoredTable, key: Sequence[str], deferred: bool = False
+    ) -> StoredTable:
+        """Add rows in place of the stored rows that have their key, and return where they are.
+
+        The files that hold those keys are rewritten. A stream cannot afford that for every small
+        batch: with ``deferred``, the new rows stay pending and readers join them in, until they lie
+        in too many pieces or their keys are too large to broadcast.
+        """
         if name not in self._stored:
             return self.replace(name, rows)
+        table = self._stored[name]
+        if table.pending and table.key != tuple(key):
+            raise ValueError(f"{name} has pending rows by the key {table.key}")
+
+        def keys_in(paths: tuple[str, ...]) -> DataFrame:
+            return StoredTable(table.schema, paths).read(self.spark).select(*key)
+
         added = self._write_matching(name, rows)
-        self.exclude(name, added.read(self.spark).select(*keys))
-        return self.append(name, added)
+        pending = self._without(name, table.pending, keys_in(added.paths)) + added.paths
+        changed = keys_in(pending)
+        if deferred and len(pending) <= MAX_PIECES and fits_broadcast(changed):
+            self._stored[name] = StoredTable(table.schema, table.paths, pending, tuple(key))
+        else:
+            unchanged = self._without(name, table.paths, changed)
+            self._stored[name] = StoredTable(table.schema, unchanged + pending)
+        return added
 
     def exclude(self, name: str, keys: DataFrame) -> None:
-        """Take the rows with these keys out of a table, rewriting only the files that hold any.
-
-        A key should have few rows, as an id does.
-        """
+        """Take the rows with these keys out of a table, rewriting only the files that hold any."""
         table = self._stored[name]
-        rows = table.read(self.spark)
-        located = rows.select(*keys.columns, "_metadata.file_name")
-        hits = located.join(by_size(keys), keys.columns, "left_semi")
-        names = {unquote(file) for (file,) in hits.select("file_name").distinct().collect()}
-        files = [plain_path(uri) for uri in rows.inputFiles()]
-        touched = {file for file in files if basename(file) in names}
-        if not touched:
-            return
-        # A folder with a touched file gives way to its other files.
-        opened = {path for file in touched for path in with_parents(file)}.intersection(table.paths)
-        kept = [path for path in table.paths if path not in opened]
-        kept += [file for file in files if file not in touched and opened & with_parents(file)]
-        self._stored[name] = StoredTable(table.schema, tuple(kept))
-        outdated = StoredTable(table.schema, tuple(sorted(touched))).read(self.spark)
-        self.append(name, outdated.join(by_size(keys), keys.columns, "left_anti"))
+        self._stored[name] = dataclasses.replace(
+            table,
+            paths=self._without(name, table.paths, keys),
+            pending=self._without(name, table.pending, keys),
+        )
 
     def drop(self, name: str) -> None:
         """Leave a table out from now on, if it exists. Its files stay."""
@@ -131,3 +142,24 @@ class Release:
             wanted, given = schema.simpleString(), added.schema.simpleString()
             raise TypeError(f"rows for {name} must be {wanted}, not {given}")
         return added
+
+    def _without(self, name: str, paths: tuple[str, ...], keys: DataFrame) -> tuple[str, ...]:
+        """Paths that hold the same rows except those with the keys, each of which has few rows."""
+        if not paths:
+            return paths
+        schema = self._stored[name].schema
+        rows = StoredTable(schema, paths).read(self.spark)
+        located = rows.select(*keys.columns, "_metadata.file_name")
+        hits = located.join(by_size(keys), keys.columns, "left_semi")
+        names = {unquote(file) for (file,) in hits.select("file_name").distinct().collect()}
+        files = [plain_path(uri) for uri in rows.inputFiles()]
+        touched = {file for file in files if basename(file) in names}
+        if not touched:
+            return paths
+        # A folder with a touched file gives way to its other files.
+        opened = {path for file in touched for path in with_parents(file)}.intersection(paths)
+        kept = [path for path in paths if path not in opened]
+        kept += [file for file in files if file not in touched and opened & with_parents(file)]
+        outdated = StoredTable(schema, tuple(sorted(touched))).read(self.spark)
+        remaining = self._write(name, outdated.join(by_size(keys), keys.columns, "left_anti"))
+        return (*kept, *remaining.paths)

@@ -8,13 +8,14 @@ file under ``_releases`` (see ``pulsemart.sources.release``), and take precedenc
 import json
 import os
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pulsemart.model.schema import SCHEMAS
+from pulsemart.operators.joins import by_size
 from pulsemart.sources.files import Location
 
 RELEASES = "_releases"
@@ -22,24 +23,36 @@ RELEASES = "_releases"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's columns and the Parquet files or folders that hold its rows."""
+    """A table's columns and the Parquet files or folders that hold its rows.
+
+    The rows under ``pending`` are few, and stand in place of the others that have their ``key``.
+    """
 
     schema: StructType
     paths: tuple[str, ...]
+    pending: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
     def select(self, columns: Sequence[str]) -> "StoredTable":
         """The same files seen with only some of their columns."""
-        return StoredTable(StructType([self.schema[name] for name in columns]), self.paths)
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows, with partition columns in their declared place."""
+        """The rows, with all columns in their declared place."""
         rows = spark.read.schema(self.schema).parquet(*self.paths)
+        if self.pending:
+            newer = StoredTable(self.schema, self.pending).read(spark)
+            current = rows.join(by_size(newer.select(*self.key)), list(self.key), "left_anti")
+            rows = current.unionByName(newer)
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """What one release of a folder consists of. In ``progress``, jobs note how far they are."""
+    """What one release of a folder consists of. In ``progress``, jobs note how far they are.
+
+    Paths inside the folder are written relative to it, so that the folder can be moved.
+    """
 
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
@@ -53,21 +66,33 @@ class Manifest:
             return cls()
         content = json.loads((folder / RELEASES / newest).read_text())
         root = str(folder)
+
+        def absolute(paths: Sequence[str]) -> tuple[str, ...]:
+            return tuple(root + path[1:] if path.startswith("./") else path for path in paths)
+
         tables = {
             name: StoredTable(
                 StructType.fromJson(table["schema"]),
-                tuple(root + p[1:] if p.startswith("./") else p for p in table["paths"]),
+                absolute(table["paths"]),
+                absolute(table["pending"]),
+                tuple(table["key"]),
             )
             for name, table in content["tables"].items()
         }
         return cls(content["number"], tables, content["progress"])
 
     def to_json(self, folder: Location) -> str:
-        """The file's text. Paths inside the folder are relative, so the folder can be moved."""
+        """The text of the release's file."""
         root = f"{folder}/"
+
+        def relative(paths: Sequence[str]) -> list[str]:
+            return [f"./{path[len(root) :]}" if path.startswith(root) else path for path in paths]
+
         tables = {
             name: {
-                "paths": [f"./{p[len(root):]}" if p.startswith(root) else p for p in table.paths],
+                "paths": relative(table.paths),
+                "pending": relative(table.pending),
+                "key": table.key,
                 "schema": table.schema.jsonValue(),
             }
             for name, table in sorted(self.tables.items())

@@ -22,7 +22,7 @@ def superseded_folders(spark: SparkSession, target: str) -> list[str]:
     """
     folder = Location(spark, target)
     current = Manifest.latest(folder)
-    paths = {path for table in current.tables.values() for path in table.paths}
+    paths = {path for table in current.tables.values() for path in table.paths + table.pending}
     in_use = {parent for path in paths for parent in with_parents(path)}
     written = {
         f"{folder}/{table}/{name}"

@@ -43,12 +43,13 @@ def stream_session_upsert(
     """Keep the fact table current while corrections arrive out of order.
 
     Returns each corrected session as it is now stored, with its winning ``feed_id``. The stored
-    winners decide whether an arriving correction still counts, which also disposes of copies.
+    winners decide whether an arriving correction still counts, which also disposes of copies. A
+    small batch rewrites none of the fact table's files.
     """
 
     def correct(release: Release, batch: DataFrame, tables: Tables) -> None:
         adopt_warehouse(release, tables)
-        apply_corrections(release, batch)
+        apply_corrections(release, batch, deferred=True)
 
     warehouse = run_stream(spark, source, target, pace, name=APPLIED, reads=_FEED, step=correct)
     winners = warehouse[APPLIED].select("session_id", "feed_id", "was_stored")

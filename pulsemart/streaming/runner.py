@@ -15,13 +15,10 @@ from pulsemart.functions.values import id_bit, id_word
 from pulsemart.operators.joins import by_size
 from pulsemart.session import concurrently
 from pulsemart.sources.files import Location
-from pulsemart.sources.release import Release
+from pulsemart.sources.release import MAX_PIECES, Release
 from pulsemart.sources.tables import Source, StoredTable, Tables, open_tables
 from pulsemart.sources.workspace import materialize, new_folder, temporary_intermediates
 
-# After this many batches, the pieces of a stream's table of seen ids are merged into one.
-MERGE_SEEN_EVERY = 32
-
 # Adds rows to a release. The tables are the source's, as they stand when the batch begins.
 type Step = Callable[[Release, DataFrame, Tables], object]
 
@@ -138,7 +135,7 @@ def _unseen(records: DataFrame, batch: DataFrame, record_id: str, seen: DataFram
 def _remember(release: Release, seen: str, batch: DataFrame, record_id: str) -> None:
     marks = batch.select(id_word(record_id).alias("word"), id_bit(record_id).alias("bits"))
     stored = release.tables
-    if seen in stored and len(stored.locate(seen).paths) >= MERGE_SEEN_EVERY:
+    if seen in stored and len(stored.locate(seen).paths) >= MAX_PIECES:
         release.replace(seen, _merged_words(marks.unionByName(stored[seen])))
     else:
         release.append(seen, _merged_words(marks))

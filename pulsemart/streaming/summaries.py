@@ -101,7 +101,7 @@ def stream_member_kpis(
                 *(latest[c].alias(c) for c in ("last_date", "experience_id", "last_feed_id")),
             )
         )
-        release.upsert(name, members, ["member_id"])
+        release.upsert(name, members, ["member_id"], deferred=True)
 
     step = _on_new_sessions(name, ["member_id", "date_key", "calories", "experience_id"], add)
     stored = run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)
@@ -151,8 +151,8 @@ def stream_training_spells(
             .agg(F.count("*").alias("sessions"), F.sum("calories").alias("total_calories"))
             .withColumn("last_date", F.col("first_date"))
         )
-        pieces = _with_stored(days, release, name, ["member_id"])
-        release.upsert(name, _merge_spells(pieces, longest_break_days), ["member_id"])
+        spells = _merge_spells(_with_stored(days, release, name, ["member_id"]), longest_break_days)
+        release.upsert(name, spells, ["member_id"], deferred=True)
 
     step = _on_new_sessions(name, ["member_id", "date_key", "calories"], extend)
     return run_stream(spark, source, target, pace, name=name, reads=_FEED, step=step)[name]

@@ -29,6 +29,10 @@ def test_a_jobs_parameters_are_options(spark, small, tmp_path):
     assert pq.read_table(tmp_path / "out").column_names[2:] == ["active_2d", "active_3d"]
 
 
+def test_an_optional_parameter_is_read_by_its_annotation(spark, empty):
+    main(["resume_interrupted_append", empty, "--stop-after", "1"])
+
+
 @pytest.mark.parametrize("command", [[], *([name] for name in JOBS)], ids=str)
 def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit, match="0"):

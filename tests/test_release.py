@@ -9,10 +9,10 @@ import pytest
 
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
-from pulsemart.sources.tables import open_tables
+from pulsemart.sources.tables import StoredTable, open_tables
 from pulsemart.sources.upkeep import compact_table, superseded_folders
 from pulsemart.sources.workspace import materialize, shared_folder, temporary_intermediates
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 COLUMNS = "id long, name string"
 
@@ -62,6 +62,33 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, target):
     assert len(before & set(after.inputFiles())) == 1
 
 
+def test_deferred_upserts_rewrite_nothing_until_they_outgrow_a_broadcast(spark, target):
+    def upsert(*rows: tuple) -> StoredTable:
+        release = Release(spark, target)
+        release.upsert("people", frame(spark, rows, COLUMNS), ["id"], deferred=True)
+        return release.publish().locate("people")
+
+    original = open_tables(spark, target).locate("people").paths
+    upsert((2, "first"), (4, "d"))
+    assert upsert((2, "second")).paths == original
+    assert people(spark, target) == [(1, "a"), (2, "second"), (3, "c"), (4, "d")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert upsert((4, "e")).pending == ()
+    assert people(spark, target) == [(1, "a"), (2, "second"), (3, "c"), (4, "e")]
+
+
+def test_pending_rows_take_part_in_other_changes(spark, target):
+    release = Release(spark, target)
+    release.upsert("people", frame(spark, [(1, "x"), (2, "y")], COLUMNS), ["id"], deferred=True)
+    release.exclude("people", spark.range(1, 2))
+    release.append("people", frame(spark, [(4, "d")], COLUMNS))
+    pending = release.publish().locate("people").pending
+    assert not any(path.startswith(tuple(superseded_folders(spark, target))) for path in pending)
+    assert people(spark, target) == [(2, "y"), (3, "c"), (4, "d")]
+    assert compact_table(spark, target, "people").locate("people").pending == ()
+    assert people(spark, target) == [(2, "y"), (3, "c"), (4, "d")]
+
+
 def test_a_partly_rewritten_folder_stays_in_use_and_movable(spark, tmp_path):
     target = str(tmp_path / "año 100%")
     release = Release(spark, target)

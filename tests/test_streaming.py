@@ -63,7 +63,7 @@ def test_shuffled_batches_and_two_stops(spark, awkward, tmp_path, name):
 
 
 def test_copies_are_still_known_after_the_seen_ids_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MERGE_SEEN_EVERY", 2)
+    monkeypatch.setattr(runner, "MAX_PIECES", 2)
     source = write_tables(tmp_path / "in", dim_member=[member(1, gym_id=8)], session_feed=None)
     ids = [-(2**63), -1, 0, 63, 64, 2**63 - 1]
     for number, sent in enumerate([ids[::3], ids[1::3], ids[:3], ids]):
