@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # The most that a table of fixed size, such as a catalog, may take on disk and be broadcast.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
 
+# Files that compress very well hide how much memory their rows take, so all but tiny ones are
+# counted before a growing table is broadcast.
+MAX_BROADCAST_ROWS = 8_000_000
+_UNCOUNTED_BYTES = 256 * 1024
+
 # The most that one partition of a table may take on disk and be hashed. In memory it is some
 # twenty times larger, and a hash join cannot spill.
 _HASHED_PARTITION_BYTES = 4 * 1024 * 1024
@@ -33,9 +38,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold`` and the row limit."""
+    size = estimated_bytes(table)
+    if size > _broadcast_threshold(table.sparkSession):
+        return False
+    return size <= _UNCOUNTED_BYTES or table.count() <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -51,14 +58,17 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
 def by_size(table: DataFrame) -> DataFrame:
     """Choose how to join a table that grows with the data and has few rows per key.
 
-    It is broadcast while it is within ``spark.sql.autoBroadcastJoinThreshold``, and hashed while
-    each partition of it is small, which spares the larger side its sort. Beyond that it is left to
-    a sort-merge join, which can spill.
+    It is broadcast while it fits, and hashed while each partition of it is small, which spares the
+    larger side its sort. Beyond that it is left to a sort-merge join, which can spill.
     """
     if fits_broadcast(table):
         return table.hint("broadcast")
-    per_partition = estimated_bytes(table) / shuffle_partitions(table.sparkSession)
-    return table.hint("shuffle_hash") if per_partition <= _HASHED_PARTITION_BYTES else table
+    spark, size = table.sparkSession, estimated_bytes(table)
+    if size <= _broadcast_threshold(spark):
+        # Its files are small but its rows are many, and Spark would go by the files.
+        return table.hint("merge")
+    hashable = size <= _HASHED_PARTITION_BYTES * shuffle_partitions(spark)
+    return table.hint("shuffle_hash") if hashable else table
 
 
 def lookup(
@@ -142,6 +152,10 @@ def densify(
     return domain.join(activity, list(keys), "left").fillna(0, list(zeros))
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _hot_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     """The values of a non-null expression that make up more than a share of a sample."""
     fraction = min(max(_SAMPLE_BYTES / (estimated_bytes(rows) + 1), 0.0001), 0.01)

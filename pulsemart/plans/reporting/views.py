@@ -13,6 +13,7 @@ from pulsemart.model.kpis import (
     session_totals,
     with_kpis,
 )
+from pulsemart.model.schema import WAREHOUSE
 from pulsemart.model.star import OFFER, member_gyms, offered_pairs, with_catalog, with_type_name
 from pulsemart.operators.joins import densify
 from pulsemart.sources.tables import Source, Tables, open_tables
@@ -99,11 +100,12 @@ def register_views(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
 
 
 def register_warehouse(spark: SparkSession, source: Source) -> None:
-    """Make all of a folder's tables, and the three views, available to SQL under their names."""
+    """Make a folder's tables available to SQL, and the views too if it is a whole warehouse."""
     tables = open_tables(spark, source)
-    for name, table in with_calendar(tables).items():
+    available = with_calendar(tables)
+    for name, table in available.items():
         table.createOrReplaceTempView(name)
-    if "fact_session" in tables:
+    if all(spec.name in available for spec in WAREHOUSE):
         register_views(spark, tables)
 
 

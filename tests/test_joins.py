@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pulsemart.operators.conform import remap_to_allowed
-from pulsemart.operators.joins import band_join, broadcast_if_small, by_size, densify, lookup
+from pulsemart.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    band_join,
+    broadcast_if_small,
+    by_size,
+    densify,
+    lookup,
+)
+from pulsemart.sources.workspace import materialize
 from tests.support import frame, plan_of, rows_of, settings
 
 
@@ -64,6 +72,12 @@ def test_the_way_of_joining_follows_the_size(spark, size, join):
     assert join in plan_of(spark.range(10**12).join(by_size(spark.range(size)), "id"))
 
 
+def test_many_rows_in_a_small_file_are_not_broadcast(spark):
+    table = materialize(spark.range(MAX_BROADCAST_ROWS + 1).selectExpr("id div 50 AS id"))
+    assert "Broadcast" in plan_of(spark.range(10**12).join(table, "id"))
+    assert "Broadcast" not in plan_of(spark.range(10**12).join(by_size(table), "id"))
+
+
 def test_a_catalog_that_has_grown_is_not_broadcast(spark):
     joined = spark.range(10**12).join(broadcast_if_small(spark.range(10**9)), "id")
     assert "Broadcast" not in plan_of(joined)
