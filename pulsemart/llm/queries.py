@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from pulsemart.llm.bpe import encode_documents
 from pulsemart.llm.decontamination import find_contamination
+from pulsemart.llm.html_extraction import extract_main_text
+from pulsemart.llm.jaccard_join import near_duplicate_groups
 from pulsemart.llm.language_id import identify_languages, train_language_model
+from pulsemart.llm.lm_scoring import score_corpus
 from pulsemart.llm.quality_classifier import score_quality, train_quality_model
+from pulsemart.llm.quality_rules import apply_quality_rules
+from pulsemart.llm.substring_dedup import remove_repeats
 from pulsemart.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 1024
@@ -29,6 +34,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike."""
+    documents = read_table(spark, source, "documents")
+    groups = near_duplicate_groups(documents, shingle_words=3, min_percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The article of every page as plain text."""
+    texts = extract_main_text(read_table(spark, source, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language, having learned from four fifths of them."""
     documents, held_out = read_table(spark, source, "documents"), _in_fold(0, of=5)
@@ -37,6 +55,13 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return predicted.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of them."""
+    held_out = _in_fold(2, of=7)
+    scores = score_corpus(read_table(spark, source, "documents"), learn_from=~held_out)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
 def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and report digests of the ids and of the bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
@@ -69,6 +94,17 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return score_quality(documents, model).select("doc_id", held_out, "score", predicted)
 
 
+def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    return remove_repeats(read_table(spark, source, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the model's context."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizers)
@@ -76,6 +112,25 @@ def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the fixed and the outlier rules."""
+    return apply_quality_rules(read_table(spark, source, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is held out from learning. Without an id it is null, and not learned."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold).alias("held_out")
+
+
+JOBS = (
+    page_texts,
+    document_languages,
+    quality_verdicts,
+    quality_scores,
+    language_model_scores,
+    similar_documents,
+    repeated_substrings,
+    benchmark_overlap,
+    token_counts,
+    bpe_round_trip,
+)

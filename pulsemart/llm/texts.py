@@ -43,6 +43,11 @@ class Texts:
         data = np.frombuffer(data or b"", np.uint8)
         return cls(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def from_sizes(cls, data: np.ndarray, sizes: np.ndarray) -> "Texts":
+        """Consecutive texts of these sizes."""
+        return cls(data, offsets_of(sizes))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -194,3 +199,16 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as an Arrow array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The Karp-Rabin hash, modulo 2 ** 64, of every ``width`` consecutive bytes."""
+    singles = (data + np.uint64(1)) * _ODD
+    hashes, size = singles, 1
+    for bit in f"{width:b}"[1:]:
+        hashes = hashes[:-size] * pow(_ODD, size, 1 << 64) + hashes[size:]
+        size *= 2
+        if bit == "1":
+            hashes = hashes[:-1] * _ODD + singles[size:]
+            size += 1
+    return hashes
