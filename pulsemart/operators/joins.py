@@ -22,6 +22,9 @@ _SAMPLE_BYTES = 64 * 1024 * 1024
 _HOT_KEYS_AT_MOST = 1000
 _HOT_KEY_MIN_SAMPLED = 8
 
+# A scan for certain ids is narrowed to at most this many ranges of them.
+_ID_RANGES = 16
+
 _FINGERPRINT = "_fingerprint"
 _SALT = "_salt"
 _CELL = "_cell"
@@ -109,6 +112,23 @@ def lookup(
     return rows.withColumns(row_keys).join(matches, on, how).drop(_FINGERPRINT, _SALT)
 
 
+def among_ids(ids: DataFrame) -> Column:
+    """A test that all values of a one-column table of longs pass, and few others.
+
+    It is a handful of ranges, which unlike a join reach the Parquet scan. In a table that is stored
+    in the order of its ids, a search then reads only the row groups near those that it wants.
+    """
+    (name,) = ids.columns
+    magnitude = F.expr(f"sign({name}) * floor(8 * log2(abs(double({name})) + 1))").alias("magnitude")
+    found = ids.dropna().groupBy(magnitude).agg(F.min(name), F.max(name)).collect()
+    ranges = sorted((low, high) for _, low, high in found)
+    while len(ranges) > _ID_RANGES:
+        i = min(range(len(ranges) - 1), key=lambda i: ranges[i + 1][0] - ranges[i][1])
+        ranges[i : i + 2] = [(ranges[i][0], ranges[i + 1][1])]
+    tests = [f"({name} >= {low}L AND {name} <= {high}L)" for low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def band_join(
     rows: DataFrame,
     bands: DataFrame,

@@ -2,16 +2,10 @@
 
 from collections.abc import Iterator
 from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
-def plain_path(uri: str) -> str:
-    """One of a DataFrame's ``inputFiles``, spelled the way a ``Location`` spells it."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def with_parents(path: str) -> set[str]:
     """A path and all folders above it."""
     return set(accumulate(path.split("/"), "{}/{}".format))
@@ -44,6 +38,11 @@ class Location:
         matches = self._files.globStatus((self / pattern)._path) or []
         return (matches[i].getPath().getName() for i in reversed(range(len(matches))))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, which may span several levels."""
+        matches = self._files.globStatus((self / pattern)._path) or []
+        return [match.getPath().toString() for match in matches]
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -9,17 +9,18 @@ import dataclasses
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from posixpath import basename
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulsemart.operators.joins import by_size, fits_broadcast
-from pulsemart.sources.files import Location, plain_path, with_parents
-from pulsemart.sources.tables import RELEASES, Manifest, StoredTable, Tables
+from pulsemart.operators.joins import among_ids, by_size, estimated_bytes, fits_broadcast
+from pulsemart.sources.files import Location
+from pulsemart.sources.tables import RELEASES, Manifest, StoredTable, Tables, release_file
 from pulsemart.sources.workspace import new_folder
 
-# A table that grows with every micro-batch is merged once it lies in this many pieces.
+# A table never lies in more pieces than this, however often it is added to.
 MAX_PIECES = 32
 
 _log = logging.getLogger(__name__)
@@ -67,12 +68,14 @@ class Release:
         added = self._write_matching(name, rows)
         table = self._stored[name]
         self._stored[name] = dataclasses.replace(table, paths=table.paths + added.paths)
+        self._merge_small_pieces(name)
         return added
 
     def append_unseen(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose unique key the table does not hold yet."""
         if name in self._stored:
-            rows = rows.join(self.tables[name].select(*keys), list(keys), "left_anti")
+            held = self.tables[name].where(_may_match(rows.select(*keys)))
+            rows = rows.join(held.select(*keys), list(keys), "left_anti")
         self.append(name, rows)
 
     def upsert(
@@ -80,9 +83,9 @@ class Release:
     ) -> StoredTable:
         """Add rows in place of the stored rows that have their key, and return where they are.
 
-        The files that hold those keys are rewritten. A stream cannot afford that for every small
+        The folders that hold those keys are rewritten. A stream cannot afford that for every small
         batch: with ``deferred``, the new rows stay pending and readers join them in, until they lie
-        in too many pieces or their keys are too large to broadcast.
+        in too many pieces or their keys are too large to broadcast. Readers see the same either way.
         """
         if name not in self._stored:
             return self.replace(name, rows)
@@ -101,10 +104,13 @@ class Release:
         else:
             unchanged = self._without(name, table.paths, changed)
             self._stored[name] = StoredTable(table.schema, unchanged + pending)
+            self._merge_small_pieces(name)
         return added
 
     def exclude(self, name: str, keys: DataFrame) -> None:
-        """Take the rows with these keys out of a table, rewriting only the files that hold any."""
+        """Take the rows with these keys out of a table, rewriting the folders that hold any."""
+        if name not in self._stored:
+            return
         table = self._stored[name]
         self._stored[name] = dataclasses.replace(
             table,
@@ -121,7 +127,7 @@ class Release:
         manifest = Manifest(self._number, self._stored, self.progress)
         draft = self.folder / f"{RELEASES}/{uuid.uuid4().hex}.draft"
         draft.write_text(manifest.to_json(self.folder))
-        draft.rename(self.folder / f"{RELEASES}/{self._number:010d}.json")
+        draft.rename(release_file(self.folder, self._number))
         _log.info("published release %d of %s", self._number, self.folder)
         self._number += 1
         return self.tables
@@ -143,23 +149,61 @@ class Release:
             raise TypeError(f"rows for {name} must be {wanted}, not {given}")
         return added
 
+    def _merge_small_pieces(self, name: str) -> None:
+        """If a table has too many pieces, make one of the smaller half. Large ones stay put."""
+        table = self._stored[name]
+        if len(table.pieces) > MAX_PIECES:
+            pieces = sorted(table.pieces.values(), key=lambda x: estimated_bytes(x.read(self.spark)))
+            small = {path for piece in pieces[: -(MAX_PIECES // 2)] for path in piece.paths}
+            rows = StoredTable(table.schema, tuple(sorted(small))).read(self.spark)
+            paths = [path for path in table.paths if path not in small]
+            merged = self._write(name, rows)
+            self._stored[name] = dataclasses.replace(table, paths=(*paths, *merged.paths))
+
     def _without(self, name: str, paths: tuple[str, ...], keys: DataFrame) -> tuple[str, ...]:
-        """Paths that hold the same rows except those with the keys, each of which has few rows."""
-        if not paths:
-            return paths
-        schema = self._stored[name].schema
-        rows = StoredTable(schema, paths).read(self.spark)
-        located = rows.select(*keys.columns, "_metadata.file_name")
-        hits = located.join(by_size(keys), keys.columns, "left_semi")
-        names = {unquote(file) for (file,) in hits.select("file_name").distinct().collect()}
-        files = [plain_path(uri) for uri in rows.inputFiles()]
-        touched = {file for file in files if basename(file) in names}
+        """Paths that hold the same rows except those with the keys, each of which has few rows.
+
+        A piece with such a row is rewritten whole. If it is partitioned, only the partitions with
+        one are, in the same layout. Nothing is ever listed or collected per file.
+        """
+        table = StoredTable(self._stored[name].schema, paths)
+        touched = self._folders_with(table, keys)
         if not touched:
             return paths
-        # A folder with a touched file gives way to its other files.
-        opened = {path for file in touched for path in with_parents(file)}.intersection(paths)
-        kept = [path for path in paths if path not in opened]
-        kept += [file for file in files if file not in touched and opened & with_parents(file)]
-        outdated = StoredTable(schema, tuple(sorted(touched))).read(self.spark)
-        remaining = self._write(name, outdated.join(by_size(keys), keys.columns, "left_anti"))
-        return (*kept, *remaining.paths)
+        kept, layout = [], []
+        for base, piece in table.pieces.items():
+            if base not in touched:
+                kept += piece.paths
+            elif levels := min(touched[base]).removeprefix(base).split("/")[1:]:
+                layout = [level.partition("=")[0] for level in levels]
+                folders = piece.paths
+                if folders == (base,):
+                    folders = Location(self.spark, base).paths("/".join(f"{c}=*" for c in layout))
+                kept += [folder for folder in folders if folder not in touched[base]]
+        outdated = StoredTable(table.schema, tuple(sorted(set().union(*touched.values()))))
+        remaining = outdated.read(self.spark).join(by_size(keys), keys.columns, "left_anti")
+        if layout:
+            remaining = remaining.hint("rebalance", *layout)
+        return (*kept, *self._write(name, remaining, layout).paths)
+
+    def _folders_with(self, table: StoredTable, keys: DataFrame) -> dict[str, set[str]]:
+        """For each piece that holds any of the keys: those of its partitions that do, or itself."""
+        if not table.paths:
+            return {}
+        file = F.col("_metadata.file_path").alias("_file")
+        partition = F.regexp_extract("_file", f"({table.partition_pattern})/[^/]*$", 1)
+        scans = [
+            piece.read(self.spark).select(*keys.columns, F.lit(base).alias("_piece"), file)
+            for base, piece in table.pieces.items()
+        ]
+        nearby = reduce(DataFrame.union, scans).where(_may_match(keys))
+        hits = nearby.join(by_size(keys), keys.columns, "left_semi")
+        touched: dict[str, set[str]] = {}
+        for base, below in hits.select("_piece", partition).distinct().collect():
+            touched.setdefault(base, set()).add(base + unquote(below))
+        return touched
+
+
+def _may_match(keys: DataFrame) -> Column:
+    """A filter that narrows the scan for some keys, if they are ids."""
+    return among_ids(keys) if [kind for _, kind in keys.dtypes] == ["bigint"] else F.lit(True)

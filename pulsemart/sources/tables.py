@@ -7,8 +7,11 @@ file under ``_releases`` (see ``pulsemart.sources.release``), and take precedenc
 
 import json
 import os
+import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +24,17 @@ from pulsemart.sources.files import Location
 RELEASES = "_releases"
 
 
+def release_file(folder: Location, number: int) -> Location:
+    """The file that lists the tables of a folder's release."""
+    return folder / f"{RELEASES}/{number:010d}.json"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's columns and the Parquet files or folders that hold its rows.
 
+    A *piece* is what one write or delivery left. It may be laid out in folders such as
+    ``date_key=2025-01-01``; once some of those are replaced, the others are listed in its place.
     The rows under ``pending`` are few, and stand in place of the others that have their ``key``.
     """
 
@@ -37,9 +47,29 @@ class StoredTable:
         """The same files seen with only some of their columns."""
         return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
+    @property
+    def partition_pattern(self) -> str:
+        """A regular expression for the part of a path that holds column values."""
+        return f"(?:/(?:{'|'.join(map(re.escape, self.schema.names))})=[^/]*)*"
+
+    @property
+    def pieces(self) -> dict[str, "StoredTable"]:
+        """The rows that are not pending, by the path of their piece."""
+        paths: dict[str, list[str]] = {}
+        for path in self.paths:
+            paths.setdefault(re.sub(f"{self.partition_pattern}$", "", path), []).append(path)
+        return {base: StoredTable(self.schema, tuple(own)) for base, own in paths.items()}
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, with all columns in their declared place."""
-        rows = spark.read.schema(self.schema).parquet(*self.paths)
+
+        def scan(base: str | None, piece: StoredTable) -> DataFrame:
+            # Spark takes column values only from the folder names below the base path.
+            options = {"basePath": base} if base and piece.paths != (base,) else {}
+            return spark.read.schema(self.schema).options(**options).parquet(*piece.paths)
+
+        pieces = self.pieces or {None: self}
+        rows = reduce(DataFrame.unionByName, map(scan, pieces, pieces.values()))
         if self.pending:
             newer = StoredTable(self.schema, self.pending).read(spark)
             current = rows.join(by_size(newer.select(*self.key)), list(self.key), "left_anti")
@@ -61,10 +91,18 @@ class Manifest:
     @classmethod
     def latest(cls, folder: Location) -> "Manifest":
         """The folder's current release; an empty one if nothing was published there."""
-        newest = next((folder / RELEASES).names("*.json"), None)
-        if newest is None:
+
+        def missing(number: int) -> bool:
+            return not release_file(folder, number).exists()
+
+        # Releases are numbered without gaps, so a few probes find the last of any number of them.
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        if beyond == 1:
             return cls()
-        content = json.loads((folder / RELEASES / newest).read_text())
+        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
+        content = json.loads(release_file(folder, newest).read_text())
         root = str(folder)
 
         def absolute(paths: Sequence[str]) -> tuple[str, ...]:

@@ -36,21 +36,29 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small() -> str:
+def data_folder() -> Path:
+    """The folder of sample tables that ``TEST_DATA_DIR`` names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small(data_folder) -> str:
     """A few thousand sessions."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(data_folder / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium() -> str:
+def medium(data_folder) -> str:
     """Some thirty thousand sessions."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large() -> str:
+def large(data_folder) -> str:
     """Some three hundred thousand sessions."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(data_folder / "sf0.1")
 
 
 @pytest.fixture(scope="session")

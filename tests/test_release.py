@@ -7,7 +7,9 @@ from urllib.parse import unquote, urlparse
 
 import pytest
 
+from pulsemart.operators.joins import among_ids
 from pulsemart.session import concurrently
+from pulsemart.sources import release as releases
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import StoredTable, open_tables
 from pulsemart.sources.upkeep import compact_table, superseded_folders
@@ -53,7 +55,7 @@ def test_appends_match_columns_by_name_and_refuse_other_types(spark, target):
     assert rows_of(release.publish()["people"])[2:] == [(3, "c"), (4, "d")]
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, target):
+def test_an_upsert_rewrites_only_the_pieces_with_its_keys(spark, target):
     release = Release(spark, target)
     before = set(release.tables["people"].inputFiles())
     release.upsert("people", frame(spark, [(2, "new"), (4, "d")], COLUMNS), ["id"])
@@ -89,18 +91,52 @@ def test_pending_rows_take_part_in_other_changes(spark, target):
     assert people(spark, target) == [(2, "y"), (3, "c"), (4, "d")]
 
 
-def test_a_partly_rewritten_folder_stays_in_use_and_movable(spark, tmp_path):
-    target = str(tmp_path / "año 100%")
+@pytest.mark.parametrize("files", [2, 40])
+def test_what_a_release_lists_does_not_depend_on_the_number_of_files(spark, files):
+    release = Release(spark)
+    release.replace("numbers", spark.range(0, 80, numPartitions=files))
+    release.upsert("numbers", spark.range(1), ["id"])
+    numbers = release.publish().locate("numbers")
+    assert len(numbers.paths) == 2 and numbers.read(spark).count() == 80
+
+
+def test_a_partly_rewritten_folder_keeps_its_columns_and_stays_movable(spark, tmp_path):
+    target = str(tmp_path / "año=100%")
+    names = ["a b", "50%/é=+", None, "plain"]
+    rows = [(i, names[i % 4], i // 4 % 2) for i in range(32)]
     release = Release(spark, target)
-    release.append("numbers", spark.range(0, 10, numPartitions=2))
-    whole = release.append("numbers", spark.range(10, 20, numPartitions=2))
-    release.exclude("numbers", spark.range(1))
-    assert set(whole.paths) < set(release.publish().locate("numbers").paths)
+    table = frame(spark, rows, f"{COLUMNS}, half long")
+    (original,) = release.replace("people", table, partition_by=["name", "half"]).paths
+    for gone in (spark.range(3), spark.range(4, 9)):
+        release.exclude("people", gone)
+    paths = release.publish().locate("people").paths
+    assert [path for path in paths if path.startswith(original)] == [f"{original}/name=plain/half=0"]
     assert superseded_folders(spark, target) == []
 
-    copy = open_tables(spark, shutil.copytree(target, tmp_path / "elsewhere"))["numbers"]
-    assert copy.count() == 19
-    assert all("/elsewhere/" in file for file in copy.inputFiles())
+    copy = open_tables(spark, shutil.copytree(target, tmp_path / "elsewhere"))["people"]
+    assert rows_of(copy) == [rows[3], *rows[9:]]
+    assert all("/elsewhere/" in file and "/half=" in file for file in copy.inputFiles())
+
+
+def test_appends_leave_a_fixed_number_of_pieces_and_the_large_one_alone(spark, monkeypatch):
+    monkeypatch.setattr(releases, "MAX_PIECES", 4)
+    release = Release(spark)
+    (large,) = release.append("numbers", spark.range(-5000, 0)).paths
+    for number in range(11):
+        release.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        release.publish()
+        paths = open_tables(spark, str(release.folder)).locate("numbers").paths
+        assert paths == release.tables.locate("numbers").paths
+        assert large in paths and len(paths) <= 4
+    assert rows_of(release.tables["numbers"]) == [(i,) for i in range(-5000, 11)]
+
+
+def test_id_ranges_hold_every_wanted_id_and_little_else(spark):
+    wanted = [-(2**63), -1, 0, 2**63 - 1, *(3**n for n in range(30)), *range(5000, 5100)]
+    near = among_ids(frame(spark, [(i,) for i in wanted], "id long"))
+    assert frame(spark, [(i,) for i in wanted], "id long").where(near).count() == len(wanted)
+    assert spark.range(10**12, 10**12 + 1000).where(near).isEmpty()
+    assert spark.range(10).where(among_ids(spark.range(0))).isEmpty()
 
 
 def test_the_second_of_two_writers_is_refused(spark, target):
