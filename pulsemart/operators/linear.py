@@ -1,4 +1,4 @@
-"""Correlations and linear models from a single aggregation, however many rows there are.
+"""Correlations and linear models from sums of products, however many rows there are.
 
 Columns that go into them must hold no nulls.
 """
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.values import constant_array, fenced
+from pulsemart.operators.joins import lookup
 from pulsemart.operators.rules import sql_text
+from pulsemart.sources.workspace import materialize
 
-# A feature counts as a combination of the others if they leave less than this share of its mean
-# square unexplained. Anything smaller is within the noise of summing doubles.
+# A feature counts as a combination of the others if they leave less than this share of its
+# variance unexplained. Anything smaller is within the noise of summing doubles.
 _COLLINEAR = 1e-10
 
 
@@ -31,26 +33,32 @@ class _Moments(NamedTuple):
 def covariances(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: ``n``, ``mean_i`` and the population covariances ``cov_i_j`` for i <= j.
 
-    i and j are positions in ``columns``. Plain sums of products are several times faster than as
-    many ``covar_pop``. They leave noise where a column is constant, so that case is set to 0.
+    i and j are positions in ``columns``. A first pass finds each group's centre, and the second sums
+    products of the distances from it, so no digits are lost however far from 0 the values lie.
     """
     axes = range(len(columns))
     pairs = list(combinations_with_replacement(axes, 2))
+    values = rows.selectExpr(*group, *(f"double({c}) AS x_{i}" for i, c in enumerate(columns)))
+    # Held between the extremes, the centre of a constant column is exactly that constant.
+    middles = [f"least(greatest(avg(x_{i}), min(x_{i})), max(x_{i})) AS centre_{i}" for i in axes]
+    centres = materialize(values.groupBy(*group).agg(*map(F.expr, middles)))
     aggregates = [
         "count(*) AS n",
-        *(f"sum(x_{i}) / count(*) AS mean_{i}" for i in axes),
-        *(f"min(x_{i}) < max(x_{i}) AS varies_{i}" for i in axes),
+        *(f"max(centre_{i}) AS centre_{i}" for i in axes),
+        *(f"sum(x_{i}) / count(*) AS shift_{i}" for i in axes),
         *(f"sum(x_{i} * x_{j}) AS sum_{i}_{j}" for i, j in pairs),
     ]
-    spreads = [
-        f"if(varies_{i} AND varies_{j}, sum_{i}_{j} / n - mean_{i} * mean_{j}, 0) AS cov_{i}_{j}"
-        for i, j in pairs
-    ]
     return (
-        rows.selectExpr(*group, *(f"double({column}) AS x_{i}" for i, column in enumerate(columns)))
+        lookup(values, centres, group)
+        .withColumns({f"x_{i}": F.expr(f"x_{i} - centre_{i}") for i in axes})
         .groupBy(*group)
         .agg(*map(F.expr, aggregates))
-        .selectExpr(*group, "n", *(f"mean_{i}" for i in axes), *spreads)
+        .selectExpr(
+            *group,
+            "n",
+            *(f"centre_{i} + shift_{i} AS mean_{i}" for i in axes),
+            *(f"sum_{i}_{j} / n - shift_{i} * shift_{j} AS cov_{i}_{j}" for i, j in pairs),
+        )
     )
 
 

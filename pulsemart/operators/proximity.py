@@ -8,7 +8,8 @@ sweep tells which neighbours are, and the groups are the connected sets of cells
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from pulsemart.sources.workspace import materialize
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
 # Planes are mostly tiny, so they go to Python in bundles of about this size on disk.
-_BUNDLE_BYTES = 256 * 1024
+_BUNDLE_BYTES = 4 * 1024 * 1024
 
 
 def link_nearby(
@@ -36,15 +37,28 @@ def link_nearby(
     most the tolerance in ``x`` and in ``y``. Each is given as (column, tolerance below 10). A group
     is all rows joined by chains of links, however long. None of the columns may be null.
 
-    The cells of one plane are connected in one task. Their number is bounded by the ranges of x and
-    y divided by the tolerances, and does not depend on the number of rows.
+    The linked cells of one plane are connected in one task. Their number is bounded by the ranges
+    of x and y divided by the tolerances, and does not depend on the number of rows.
     """
     cell = [*equal, "_x", "_y"]
     points = materialize(rows.selectExpr(unique_id, *equal, *_grid("_x", *x), *_grid("_y", *y)))
-    cells = _linked_cells(points, unique_id, equal)
-    bundles = shuffle_partitions(rows.sparkSession) * 4 + estimated_bytes(points) // _BUNDLE_BYTES
-    groups = cells.groupBy(F.pmod(F.xxhash64(*equal), bundles)).applyInArrow(
-        _cell_connector(cell), cells.drop("_links").schema.toNullable()
+    cells = materialize(_linked_cells(points, unique_id, equal))
+    steps = ", ".join(f"{bit}, {dx}, {dy}" for bit, (dx, dy) in enumerate(_DIRECTIONS))
+    links = (
+        cells.where("_links <> 0")
+        .selectExpr(*cell, "_links", f"stack({len(_DIRECTIONS)}, {steps}) AS (_bit, _dx, _dy)")
+        .where("getbit(_links, _bit) = 1")
+        .selectExpr(*cell, "_x + _dx AS _to_x", "_y + _dy AS _to_y")
+    )
+    bundles = shuffle_partitions(rows.sparkSession) + estimated_bytes(cells) // _BUNDLE_BYTES
+    roots = links.groupBy(F.pmod(F.xxhash64(*equal), bundles)).applyInPandas(
+        _cell_connector(cell), links.schema
+    )
+    group = Window.partitionBy(*equal, F.coalesce("_to_x", "_x"), F.coalesce("_to_y", "_y"))
+    groups = cells.join(roots, cell, "left").select(
+        *cell,
+        F.min("group_id").over(group).alias("group_id"),
+        F.sum("group_size").over(group).alias("group_size"),
     )
     return lookup(points, materialize(groups), cell).select(unique_id, "group_id", "group_size")
 
@@ -97,37 +111,24 @@ def _linked_cells(points: DataFrame, unique_id: str, equal: Sequence[str]) -> Da
     )
 
 
-def _cell_connector(cell: Sequence[str]) -> Callable[[pa.Table], pa.Table]:
-    """The tasks' union-find. A closure is sent whole, so executors need not have this package."""
-    directions = _DIRECTIONS
-
-    def connect(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("group_id")
-        places = list(zip(*(cells[column].to_pylist() for column in cell), strict=True))
-        index = {place: i for i, place in enumerate(places)}
-        parent = list(range(len(places)))
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = parent[parent[i]]
-                i = parent[i]
-            return i
-
-        for i, links in enumerate(cells["_links"].to_pylist()):
-            *plane, x, y = places[i]
-            for bit, (dx, dy) in enumerate(directions):
-                if links >> bit & 1:
-                    lower, higher = sorted((root(i), root(index[*plane, x + dx, y + dy])))
-                    parent[higher] = lower
-
-        roots = [root(i) for i in range(len(places))]
-        sizes = [0] * len(places)
-        for i, size in zip(roots, cells["group_size"].to_pylist(), strict=True):
-            sizes[i] += size
-        return (
-            cells.drop_columns(["group_id", "group_size", "_links"])
-            .append_column("group_id", cells["group_id"].take(roots))
-            .append_column("group_size", pa.array(sizes, pa.int64()).take(roots))
-        )
+def _cell_connector(cell: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Turns links between cells into one link from each of those cells to the root of its group.
+
+    A closure is sent whole, so executors need not have this package.
+    """
+
+    def connect(links: pd.DataFrame) -> pd.DataFrame:
+        far_ends = links.assign(_x=links["_to_x"], _y=links["_to_y"])
+        ends = pd.concat([links[cell], far_ends[cell]], ignore_index=True)
+        near, far = ends.groupby(cell, sort=False).ngroup().to_numpy().reshape(2, -1)
+        cells = ends.drop_duplicates()
+        root = np.arange(len(cells))
+        while (root[near] != root[far]).any():
+            # Every root moves under the lowest that it is linked to, and all cells follow.
+            lower, higher = np.sort([root[near], root[far]], axis=0)
+            np.minimum.at(root, higher, lower)
+            while (root != root[root]).any():
+                root = root[root]
+        return cells.assign(_to_x=cells["_x"].to_numpy()[root], _to_y=cells["_y"].to_numpy()[root])
 
     return connect

@@ -22,6 +22,13 @@ _SIGNALS = {
     "water_liters": "log1p(water_liters / duration_hours)",
     "days_per_week": "double(days_per_week)",
 }
+_RATES = ("calories", "water_liters")
+
+# The measures that are part of other signals too: how far those move when theirs moves by 1.
+_ALSO_MOVES = {
+    "avg_bpm": {"max_bpm": "-1"},
+    "duration_hours": {name: f"expm1(-({name} + {name}_mean) / 2)" for name in _RATES},
+}
 _HABIT = ["member_id", "workout_type_id"]
 
 
@@ -35,8 +42,9 @@ def score_session_anomalies(
     and unlisted types form one type together.
 
     ``anomaly_score`` is the root mean square of the seven deviations in standard units, so about 1
-    is normal. ``main_measure`` deviates most, by ``main_deviation``, and ``needs_review`` marks
-    sessions where that exceeds ``review_above``.
+    is normal. ``main_measure`` is the one whose correction would lower the score most: a wrong
+    duration, for one, also distorts the calories and water per hour. ``main_deviation`` is how far
+    it is off, and ``needs_review`` marks sessions where that exceeds ``review_above``.
     """
     tables = open_tables(spark, source)
     sessions = tables["fact_session"].selectExpr(
@@ -45,11 +53,13 @@ def score_session_anomalies(
     habits = materialize(_habits(sessions, tables))
     norms = broadcast_if_small(_type_norms(habits, tables), tables["dim_workout_type"])
     sizes = F.array(*map(F.abs, _SIGNALS))
-    mean_square = sum(F.col(name) * F.col(name) for name in _SIGNALS) / len(_SIGNALS)
+    mean_square = sum(F.col(f"{name}_off") ** 2 for name in _SIGNALS) / len(_SIGNALS)
     return (
         with_type_name(lookup(sessions, habits, _HABIT), tables, "left")
         .join(norms, F.expr("workout_type <=> norm_of"))
-        .withColumns({name: _deviation(name) for name in _SIGNALS})
+        .withColumns({f"{name}_unit": _standard_unit(name) for name in _SIGNALS})
+        .withColumns({f"{name}_off": _deviation(name) for name in _SIGNALS})
+        .withColumns({name: _blame(name) for name in _SIGNALS})
         .withColumn("main", F.array_position(sizes, F.array_max(sizes)).cast("int"))
         .select(
             "session_id",
@@ -94,11 +104,28 @@ def _type_norms(habits: DataFrame, tables: Tables) -> DataFrame:
     return by_type.agg(*map(F.expr, norms))
 
 
+def _weight_of_each(name: str) -> str:
+    """How much each of the member's other sessions counts in what is expected of a signal."""
+    return f"({name}_between / ({name}_within + if(listed, n - 1, 0) * {name}_between))"
+
+
+def _standard_unit(name: str) -> Column:
+    return F.expr(f"sqrt({name}_within * (1 + {_weight_of_each(name)}))")
+
+
 def _deviation(name: str) -> Column:
     """A signal's distance from what the type and the member's other sessions predict."""
-    within, between, mean = f"{name}_within", f"{name}_between", f"{name}_mean"
-    others = "if(listed, n - 1, 0)"
-    weight_of_each = f"({between} / ({within} + {others} * {between}))"
-    their_excess = f"if(listed, {name}_sum - {name} - (n - 1) * {mean}, 0)"
-    expected = f"({mean} + {weight_of_each} * {their_excess})"
-    return F.expr(f"({name} - {expected}) / sqrt({within} * (1 + {weight_of_each}))")
+    their_excess = f"if(listed, {name}_sum - {name} - (n - 1) * {name}_mean, 0)"
+    expected = f"({name}_mean + {_weight_of_each(name)} * {their_excess})"
+    return F.expr(f"({name} - {expected}) / {name}_unit")
+
+
+def _blame(measure: str) -> Column:
+    """How far a measure is off, judged by all the signals that it is part of.
+
+    Its square is what the best possible correction would take off the sum of squared deviations.
+    """
+    moves = {measure: "1"} | _ALSO_MOVES.get(measure, {})
+    slopes = {name: f"({move} / {name}_unit)" for name, move in moves.items()}
+    along = " + ".join(f"{slope} * {name}_off" for name, slope in slopes.items())
+    return F.expr(f"({along}) / sqrt({' + '.join(f'{x} * {x}' for x in slopes.values())})")

@@ -3,6 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Iterative fits converge in a few dozen rounds. One that has not after this many is an error.
+MAX_ROUNDS = 1000
+
+
+def require_convergence(rounds: int, max_rounds: int) -> None:
+    """Raise ``RuntimeError`` if a fit was cut off, so that no half-trained model is used."""
+    if rounds >= max_rounds:
+        raise RuntimeError(f"the fit has not converged in {max_rounds} rounds")
+
 
 def session_features(*names: str) -> dict[str, Column]:
     """Derived features by name.

@@ -15,6 +15,7 @@ from pulsemart.functions.dates import days_in, each_day, weekday_of
 from pulsemart.model.calendar import FIRST_DAY, LAST_DAY, YEAR, dated
 from pulsemart.model.star import with_member
 from pulsemart.operators.joins import densify
+from pulsemart.plans.learning.features import MAX_ROUNDS, require_convergence
 from pulsemart.sources.tables import Source, open_tables
 from pulsemart.sources.workspace import materialize
 
@@ -26,12 +27,17 @@ _CHAIN_RHYTHM_WEIGHT = 100
 
 
 def predict_member_lapse(
-    spark: SparkSession, source: Source, start: date = date(YEAR, 10, 1), end: date = LAST_DAY
+    spark: SparkSession,
+    source: Source,
+    start: date = date(YEAR, 10, 1),
+    end: date = LAST_DAY,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Each earlier member's risk of not training at all in a period, and whether they ``lapsed``.
 
     A logistic model learns from the period of equal length just before it how recency and frequency
-    foretell a lapse. With nobody to learn from, every risk is one half.
+    foretell a lapse. With nobody to learn from, every risk is one half. The job fails if the fit
+    does not converge within ``max_rounds``.
     """
     tables = open_tables(spark, source)
     rehearsal = (start - timedelta(days=days_in(start, end)), start - timedelta(days=1))
@@ -55,7 +61,8 @@ def predict_member_lapse(
     if train.isEmpty():
         scored = examples("now").withColumn("risk", F.lit(0.5))
     else:
-        model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(train)
+        model = LogisticRegression(regParam=0.01, maxIter=max_rounds, tol=1e-4).fit(train)
+        require_convergence(model.summary.totalIterations, max_rounds)
         risk = vector_to_array(F.col("probability"))[1]
         scored = model.transform(examples("now")).withColumn("risk", risk)
     # Rounding hides the last bits, which depend on the order in which partitions were summed.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pulsemart.model.calendar import FIRST_DAY, YEAR, dated
 from pulsemart.model.star import member_gyms, of_listed_type
 from pulsemart.operators.joins import broadcast_if_small
+from pulsemart.plans.learning.features import MAX_ROUNDS, require_convergence
 from pulsemart.sources.tables import Source, Tables, open_tables
 from pulsemart.sources.workspace import materialize
 
@@ -19,9 +20,16 @@ _POPULARITY_WEIGHT = 5.0
 
 
 def segment_members(
-    spark: SparkSession, source: Source, segments: int = 5, seed: int = 0
+    spark: SparkSession,
+    source: Source,
+    segments: int = 5,
+    seed: int = 0,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
-    """Group members into marketing segments by k-means over their shares of sessions per type."""
+    """Group members into marketing segments by k-means over their shares of sessions per type.
+
+    The job fails if the fit does not converge within ``max_rounds``.
+    """
     tables = open_tables(spark, source)
     mixes = materialize(_mixes(tables["fact_session"], tables, _type_ids(tables)))
     if mixes.isEmpty():
@@ -31,8 +39,9 @@ def segment_members(
     features = array_to_vector(F.col("mix")).alias("features")
     distinct = mixes.groupBy("mix").count().select(features, "count")
     # The default block solver fails when there are fewer distinct mixes than segments.
-    k_means = KMeans(k=segments, weightCol="count", solver="row", maxIter=50, tol=2e-3, seed=seed)
-    model = k_means.fit(distinct)
+    k_means = KMeans(k=segments, weightCol="count", solver="row", tol=2e-3, seed=seed)
+    model = k_means.setMaxIter(max_rounds).fit(distinct)
+    require_convergence(model.summary.numIter, max_rounds)
     return model.transform(mixes.select("*", features)).selectExpr(
         "member_id", "sessions", "prediction + 1L AS segment"
     )

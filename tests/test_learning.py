@@ -195,6 +195,36 @@ def test_planted_errors_are_flagged_and_named(spark, small, tmp_path):
     assert 0.6 < others.anomaly_score.median() < 1.1
 
 
+def test_an_error_in_any_measure_is_put_down_to_that_measure(spark, medium, tmp_path):
+    # Errors made up for the test, one kind for each measure.
+    errors = {
+        "max_bpm": lambda value: 250,
+        "avg_bpm": lambda value: max(value - 70, 40),
+        "resting_bpm": lambda value: 120,
+        "duration_hours": lambda value: value / 10,
+        "calories": lambda value: value * 10,
+        "water_liters": lambda value: 10.0,
+        "days_per_week": lambda value: 0 if value > 3 else 7,
+    }
+    kinds = dict(enumerate(errors))
+
+    def corrupt(row: dict) -> dict:
+        measure = kinds.get(row["session_id"] % 500)
+        return {measure: errors[measure](row[measure])} if measure else {}
+
+    folder = altered(medium, tmp_path, "fact_session", corrupt)
+    scores = learning.score_session_anomalies(spark, folder)
+    rows = beside(scores, folder, "SELECT session_id, session_id % 500 AS kind FROM fact_session")
+    named = {name: (rows.main_measure[rows.kind == i] == name).mean() for i, name in kinds.items()}
+    assert min(named.values()) >= 0.8, named
+
+
+@pytest.mark.parametrize("job", [learning.predict_member_lapse, learning.segment_members])
+def test_a_fit_that_is_cut_off_fails(spark, small, job):
+    with pytest.raises(RuntimeError, match="not converged"):
+        job(spark, small, max_rounds=2)
+
+
 def test_what_is_normal_for_one_member_is_odd_for_another(spark, tmp_path):
     sessions = [
         session(i, member_id=i % 20, resting_bpm=45 + 2 * (i % 20) + i % 3) for i in range(600)
