@@ -15,7 +15,7 @@ from pulsemart.plans import analysis, estimates, learning, load, maintain, quali
 from pulsemart.plans.load.catalogs import seed_catalogs
 from pulsemart.plans.load.ingest import receive_extract_files
 from pulsemart.plans.maintain.insert import insert_rows
-from pulsemart.plans.reporting.views import register_warehouse
+from pulsemart.plans.reporting.stored_views import register_warehouse
 from pulsemart.session import get_session
 from pulsemart.sources.tables import Tables
 from pulsemart.sources.upkeep import compact_table, superseded_folders

@@ -11,11 +11,13 @@ kept there to double precision. A sum of hundredths beyond 2**63 raises an overf
 Arguments are column names.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 DECIMAL = "decimal(37, 18)"
 
+_PARTS = ("hundredths", "billionths")
+
 
 def exact_sum(value: str) -> Column:
     """Aggregate: the exact sum of a double column."""
@@ -31,9 +33,15 @@ def merge_sums(total: str) -> Column:
     )
 
 
-def as_decimal(total: str) -> Column:
-    """An exact sum below 10**19 as a plain decimal, for further arithmetic."""
-    return F.expr(f"{total}.hundredths * 0.01 + cast({total}.billionths / 1e9 AS {DECIMAL})")
+def running_sum(total: str, window: WindowSpec) -> Column:
+    """The exact sum of exact sums over a window."""
+    return F.struct(*(F.sum(f"{total}.{part}").over(window).alias(part) for part in _PARTS))
+
+
+def subtract_sums(total: str, other: str) -> Column:
+    """The difference of two exact sums, of which a null counts as 0."""
+    parts = (f"zeroifnull({total}.{part}) - zeroifnull({other}.{part}) AS {part}" for part in _PARTS)
+    return F.expr(f"struct({', '.join(parts)})")
 
 
 def rounded_sum(total: str) -> Column:
@@ -61,13 +69,23 @@ def rounded_integer_ratio(numerator: str, denominator: str, places: int) -> Colu
     return _rounded(quotient, f"({remainder} / {denominator})", places)
 
 
-def rounded_decimal_ratio(numerator: str, denominator: str) -> Column:
-    """The quotient of two decimal columns, rounded to two places; null if the denominator is 0."""
+def rounded_ratio(total: str, other: str, times: int = 1) -> Column:
+    """``times`` an exact sum, divided by another and rounded to two places; null if that is 0.
+
+    From 10**15 on, where a double has no second place to be exact in, it is taken in doubles.
+    """
+    about, about_other = (f"({x}.hundredths / 100 + {x}.billionths / 1e9)" for x in (total, other))
+    roughly = f"try_divide({times} * {about}, {about_other})"
+    numerator, divisor = f"({times} * {_as_decimal(total)})", f"nullif({_as_decimal(other)}, 0)"
     # Decimal division rounds too. Cutting the quotient to whole half-hundredths beforehand keeps
     # a value just short of a half from being rounded up twice.
-    divisor = f"nullif({denominator}, 0)"
     cut = f"({numerator} - {numerator} % ({divisor} * 0.005))"
-    return F.expr(f"double(round({cut} / {divisor}, 2))")
+    fits = f"greatest(abs({about}), abs({about_other}), abs({roughly})) < 1e15"
+    return F.expr(f"if({fits}, double(round({cut} / {divisor}, 2)), round({roughly}, 2))")
+
+
+def _as_decimal(total: str) -> str:
+    return f"({total}.hundredths * 0.01 + try_cast({total}.billionths / 1e9 AS {DECIMAL}))"
 
 
 def _hundredths(value: str) -> str:

@@ -1,8 +1,11 @@
-"""The reporting year and its calendar dimension."""
+"""The calendar dimension. A warehouse starts with one year of it, and can be given more."""
 
 from collections import ChainMap
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +19,42 @@ LAST_DAY = date(YEAR, 12, 31)
 
 
 def dated(start: date = FIRST_DAY, end: date = LAST_DAY) -> Column:
-    """True if ``date_key`` lies in a period, by default the calendar.
+    """True if ``date_key`` lies in a period, by default the first year.
 
     Unlike a join with the calendar, this reaches the Parquet scan.
     """
     return F.expr(f"date_key >= DATE '{start}' AND date_key <= DATE '{end}'")
 
 
+def in_year(year: int) -> Column:
+    """True if ``date_key`` lies in a year."""
+    return dated(date(year, 1, 1), date(year, 12, 31))
+
+
+def calendar_periods(tables: Mapping[str, DataFrame]) -> list[tuple[date, date]]:
+    """The first and last day of each unbroken run of the stored calendar; else the first year.
+
+    The calendar's rules keep it within two centuries, which bounds what is collected.
+    """
+    if "dim_calendar" not in tables:
+        return [(FIRST_DAY, LAST_DAY)]
+    days = sorted({day for (day,) in tables["dim_calendar"].select("date_key").dropna().collect()})
+    runs = groupby(enumerate(days), lambda numbered: numbered[1].toordinal() - numbered[0])
+    return [(run[0][1], run[-1][1]) for run in (list(run) for _, run in runs)]
+
+
+def on_calendar(tables: Mapping[str, DataFrame]) -> Column:
+    """True if ``date_key`` is a day of the tables' calendar."""
+    periods = (dated(*period) for period in calendar_periods(tables))
+    return reduce(or_, periods, F.lit(False))
+
+
+def each_calendar_day(tables: Mapping[str, DataFrame]) -> Column:
+    """Generator: repeats a row for every day of the tables' calendar."""
+    runs = [F.sequence(F.lit(first), F.lit(last)) for first, last in calendar_periods(tables)]
+    return F.explode(F.concat(F.array().cast("array<date>"), *runs))
+
+
 def build_calendar(spark: SparkSession, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
     """The calendar dimension: one row per day, both ends included."""
     offsets = spark.range(0, days_in(start, end), numPartitions=1)

@@ -15,7 +15,6 @@ from pulsemart.functions.exact import (
     rounded_mean,
     rounded_sum,
 )
-from pulsemart.model.calendar import dated
 from pulsemart.model.star import with_type_name
 from pulsemart.sources.tables import Tables
 
@@ -42,22 +41,25 @@ def merged_totals() -> list[Column]:
     ]
 
 
+def kpi_columns() -> dict[str, Column]:
+    """The rounded KPIs of a row of totals, by name."""
+    return {
+        "total_calories": rounded_sum("calories_sum"),
+        "avg_calories": rounded_mean("calories_sum", "sessions"),
+        "avg_duration_hours": rounded_mean("hours_sum", "sessions"),
+        "avg_bpm": rounded_integer_ratio("bpm_sum", "sessions", places=1),
+    }
+
+
 def with_kpis(totals: DataFrame) -> DataFrame:
     """Add the rounded KPIs to rows of totals."""
-    return totals.withColumns(
-        {
-            "total_calories": rounded_sum("calories_sum"),
-            "avg_calories": rounded_mean("calories_sum", "sessions"),
-            "avg_duration_hours": rounded_mean("hours_sum", "sessions"),
-            "avg_bpm": rounded_integer_ratio("bpm_sum", "sessions", places=1),
-        }
-    )
+    return totals.withColumns(kpi_columns())
 
 
-def monthly_totals(sessions: DataFrame) -> DataFrame:
-    """Totals per calendar month and ``workout_type_id``."""
+def monthly_totals(sessions: DataFrame, on_calendar: Column) -> DataFrame:
+    """Totals per month and ``workout_type_id`` of the sessions that are on the calendar."""
     return (
-        sessions.where(dated())
+        sessions.where(on_calendar)
         .withColumns({"year": year_of("date_key"), "month": month_of("date_key")})
         .groupBy(*MONTH_AND_TYPE)
         .agg(*session_totals())

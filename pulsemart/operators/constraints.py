@@ -1,7 +1,7 @@
 """Checking declared rules over whole tables, since Parquet enforces none on write."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pulsemart.functions.values import id_bit, id_word
 from pulsemart.operators.joins import broadcast_if_small, lookup
 from pulsemart.operators.rules import ForeignKey, Rule, TableSpec, sql_text
 from pulsemart.operators.summaries import named_rows
-from pulsemart.session import concurrently
 
 BROKEN_RULES = "broken_rules"
 _SEPARATOR = ", "
@@ -118,16 +117,34 @@ def audit(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def enforce(specs: Sequence[TableSpec], tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``ConstraintError`` with everything that is wrong, if any table breaks a rule."""
+def enforce(
+    specs: Sequence[TableSpec],
+    tables: Mapping[str, DataFrame],
+    checked_rows: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Raise ``ConstraintError`` with everything that is wrong, if any table breaks a rule.
 
-    def violations(spec: TableSpec) -> dict[tuple[str, str], int]:
-        return {(table, rule): n for table, rule, n in audit(spec, tables).collect() if n}
-
-    spark = tables[specs[0].name].sparkSession
-    per_table = concurrently(spark, *(partial(violations, spec) for spec in specs))
-    if any(per_table):
-        raise ConstraintError(reduce(dict.__or__, per_table))
+    All tables are checked in one action, and all their keys in one shuffle. Keys are checked in the
+    whole table. The other rules are checked in the table's ``checked_rows`` if it has any, which may
+    be only its new rows, or have more columns for the rules to use.
+    """
+    broken, marks = [], []
+    for spec in specs:
+        rows, table = tables[spec.name], f"{sql_text(spec.name)} AS table_name"
+        offending = offending_rows((checked_rows or {}).get(spec.name, rows), spec.row_rules, tables)
+        broken.append(offending.selectExpr(table, "rule", "1L"))
+        for name, key in spec.key_rules.items():
+            marks.append(_key_marks(rows, key).selectExpr(table, f"{sql_text(name)} AS rule", "*"))
+    surplus = (
+        reduce(DataFrame.union, marks)
+        .groupBy("table_name", "rule", "word", "value")
+        .agg((F.count("*") - F.bit_count(F.bit_or("bit"))).alias("n"))
+        .where("n > 0")
+        .select("table_name", "rule", "n")
+    )
+    found = reduce(DataFrame.union, broken, surplus).groupBy("table_name", "rule").sum("n").collect()
+    if found:
+        raise ConstraintError({(table, rule): n for table, rule, n in found})
 
 
 def enforce_primary_key(spec: TableSpec, rows: DataFrame) -> None:
@@ -137,6 +154,18 @@ def enforce_primary_key(spec: TableSpec, rows: DataFrame) -> None:
         raise ConstraintError({(spec.name, spec.primary_key_rule): surplus})
 
 
+def _key_marks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys without nulls in one form for all types: an id as a bit of a word, others as text."""
+    complete = rows.select(*key).where(" AND ".join(f"{column} IS NOT NULL" for column in key))
+    if complete.dtypes == [(key[0], "bigint")]:
+        mark = [id_word(key[0]), F.lit(""), id_bit(key[0])]
+    else:
+        # Adding 0 makes -0.0 the same text as the 0.0 that it equals.
+        parts = (F.col(name) + 0 if kind == "double" else name for name, kind in complete.dtypes)
+        mark = [F.lit(0), F.to_json(F.struct(*parts)), F.lit(1)]
+    return complete.select(*mark).toDF("word", "value", "bit")
+
+
 def _join_parents(
     rows: DataFrame, rules: Sequence[Rule], parents: Parents, like: DataFrame | None = None
 ) -> DataFrame:

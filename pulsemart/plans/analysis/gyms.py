@@ -1,6 +1,7 @@
 """How the gyms are doing over time.
 
 Each job reduces the sessions to a grid of gyms and days or months. Windows run over that grid only.
+Jobs by day cover the stored calendar, and jobs by month one ``year``.
 """
 
 from datetime import timedelta
@@ -10,12 +11,23 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import each_day, month_of, weekday_of
 from pulsemart.functions.exact import (
-    as_decimal,
-    rounded_decimal_ratio,
     rounded_integer_ratio,
     rounded_mean,
+    rounded_ratio,
+    rounded_sum,
+    running_sum,
+    subtract_sums,
+)
+from pulsemart.model.calendar import (
+    FIRST_DAY,
+    YEAR,
+    calendar_periods,
+    dated,
+    each_calendar_day,
+    in_year,
+    on_calendar,
+    with_calendar,
 )
-from pulsemart.model.calendar import FIRST_DAY, LAST_DAY, dated, with_calendar
 from pulsemart.model.kpis import merged_totals, session_totals, with_kpis
 from pulsemart.model.star import (
     OFFER,
@@ -33,9 +45,9 @@ from pulsemart.sources.tables import Source, Tables, open_tables
 
 def calendar_activity(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar with the whole chain's sessions and calories on each day, idle days included."""
-    tables = with_calendar(open_tables(spark, source))
-    calendar = tables["dim_calendar"]
-    sessions = tables["fact_session"].where(dated())
+    tables = open_tables(spark, source)
+    calendar = with_calendar(tables)["dim_calendar"]
+    sessions = tables["fact_session"].where(on_calendar(tables))
     days = with_kpis(sessions.groupBy("date_key").agg(*session_totals()))
     return densify(calendar, days, ["date_key"], ["sessions", "total_calories"]).select(
         *calendar.columns, "sessions", "total_calories", "avg_calories"
@@ -47,36 +59,33 @@ def daily_offer_grid(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     cell = ["date_key", *OFFER]
     activity = (
-        with_member(tables["fact_session"].where(dated()), tables)
+        with_member(tables["fact_session"].where(on_calendar(tables)), tables)
         .groupBy(cell)
         .agg(F.count_distinct("member_id").alias("members"), *session_totals())
     )
-    grid = offered_pairs(tables).withColumn("date_key", each_day(FIRST_DAY, LAST_DAY))
+    grid = offered_pairs(tables).withColumn("date_key", each_calendar_day(tables))
     counts = ["sessions", "members", "total_calories"]
     return densify(grid, with_kpis(activity), cell, counts).select(*cell, *counts, "avg_calories")
 
 
-def gym_monthly_change(spark: SparkSession, source: Source) -> DataFrame:
+def gym_monthly_change(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Each gym's calories per month, for the year to date, and as a change on the month before."""
     tables = open_tables(spark, source)
-    totals = _gym_totals(tables, month_of("date_key").alias("month"))
+    totals = _gym_totals(tables, in_year(year), month_of("date_key").alias("month"))
     grid = tables["dim_gym"].selectExpr("gym_id", "explode(sequence(1L, 12L)) AS month")
-    calories = F.coalesce(as_decimal("calories_sum"), F.lit(0))
     by_month = Window.partitionBy("gym_id").orderBy("month")
     return (
         densify(grid, totals, ["gym_id", "month"], ["sessions"])
-        .withColumn("calories", calories)
-        .withColumns(
-            {"before": F.lag("calories").over(by_month), "ytd": F.sum("calories").over(by_month)}
-        )
-        .withColumn("change", F.expr("100 * (calories - before)"))
+        .withColumn("before", F.lag("calories_sum").over(by_month))
+        .withColumn("ytd", running_sum("calories_sum", by_month))
+        .withColumn("change", subtract_sums("calories_sum", "before"))
         .select(
             "gym_id",
             "month",
             "sessions",
-            F.expr("double(round(calories, 2)) AS total_calories"),
-            F.expr("double(round(ytd, 2)) AS calories_ytd"),
-            rounded_decimal_ratio("change", "before").alias("change_pct"),
+            F.zeroifnull(rounded_sum("calories_sum")).alias("total_calories"),
+            F.zeroifnull(rounded_sum("ytd")).alias("calories_ytd"),
+            rounded_ratio("change", "before", times=100).alias("change_pct"),
         )
     )
 
@@ -87,12 +96,13 @@ def weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
     weekday = weekday_of("date_key").alias("weekday")
     grid = (
         tables["dim_gym"]
-        .withColumn("date_key", each_day(FIRST_DAY, LAST_DAY))
+        .withColumn("date_key", each_calendar_day(tables))
         .groupBy("gym_id", weekday)
         .agg(F.count("*").alias("calendar_days"))
     )
     hours_per_day = F.coalesce(rounded_mean("hours_sum", "calendar_days"), F.lit(0.0))
-    return densify(grid, _gym_totals(tables, weekday), ["gym_id", "weekday"], ["sessions"]).select(
+    totals = _gym_totals(tables, on_calendar(tables), weekday)
+    return densify(grid, totals, ["gym_id", "weekday"], ["sessions"]).select(
         *grid.columns,
         "sessions",
         rounded_integer_ratio("sessions", "calendar_days", places=2).alias("sessions_per_day"),
@@ -100,7 +110,7 @@ def weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def kpi_subtotals(spark: SparkSession, source: Source) -> DataFrame:
+def kpi_subtotals(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Sessions, distinct members and calories by gym, type and month, with every subtotal.
 
     ``rollup_level`` adds 4 where the gym is left out, 2 for the type and 1 for the month. A member
@@ -111,7 +121,7 @@ def kpi_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     member, within_gym = ["member_id", "gym_id"], ["workout_type_id", "month"]
     subsets = [within_gym, within_gym[:1], within_gym[1:], []]
     per_gym = (
-        of_listed_type(tables["fact_session"].where(dated()), tables)
+        of_listed_type(tables["fact_session"].where(in_year(year)), tables)
         .groupBy("member_id", "workout_type_id", month_of("date_key").alias("month"))
         .agg(*session_totals())
         # With a member's rows in one task, their subtotals are final before the next shuffle.
@@ -146,11 +156,12 @@ def rolling_active_members(
     sum of starts and ends gives the distinct count, and no visit is copied into 28 windows.
     """
     tables = open_tables(spark, source)
-    start = FIRST_DAY - timedelta(days=max(spans) - 1)
+    periods = calendar_periods(tables) or [(FIRST_DAY, FIRST_DAY)]
+    start, end = periods[0][0] - timedelta(days=max(spans) - 1), periods[-1][1]
     next_visit = F.lead("date_key").over(Window.partitionBy("member_id").orderBy("date_key"))
     visits = (
         tables["fact_session"]
-        .where(dated(start, LAST_DAY))
+        .where(dated(start, end))
         .select("member_id", "date_key")
         .distinct()
         .withColumn("gap", F.least(F.datediff(next_visit, "date_key"), F.lit(max(spans))))
@@ -168,16 +179,16 @@ def rolling_active_members(
         .groupBy("gym_id", "date_key")
         .agg(*(F.expr(f"sum(if(span = {span}, n, 0)) AS {name}") for name, span in active.items()))
     )
-    grid = tables["dim_gym"].select("gym_id", each_day(start, LAST_DAY).alias("date_key"))
+    grid = tables["dim_gym"].select("gym_id", each_day(start, end).alias("date_key"))
     to_date = Window.partitionBy("gym_id").orderBy("date_key")
     return (
         densify(grid, changes, grid.columns, list(active))
         .withColumns({name: F.sum(name).over(to_date) for name in active})
-        .where(dated())
+        .where(on_calendar(tables))
     )
 
 
-def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source, year: int = YEAR) -> DataFrame:
     """Follow each gym's members from the month of their first session: who still trains later?
 
     A member's active months are folded into the bits of one number, in a single aggregation.
@@ -187,7 +198,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     cohort = ["gym_id", "cohort_month"]
     return (
         tables["fact_session"]
-        .where(dated())
+        .where(in_year(year))
         .groupBy("member_id")
         .agg(
             F.min(month_of("date_key")).alias("cohort_month"),
@@ -208,7 +219,9 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def top_members_per_gym(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
+def top_members_per_gym(
+    spark: SparkSession, source: Source, k: int = 5, year: int = YEAR
+) -> DataFrame:
     """The members who burned most calories in each gym and month, ties kept.
 
     Spark applies a limit on a rank inside each task before it shuffles, so a large gym sends on
@@ -217,7 +230,7 @@ def top_members_per_gym(spark: SparkSession, source: Source, k: int = 5) -> Data
     tables = open_tables(spark, source)
     totals = (
         tables["fact_session"]
-        .where(dated())
+        .where(in_year(year))
         .groupBy("member_id", month_of("date_key").alias("month"))
         .agg(*session_totals())
     )
@@ -253,7 +266,7 @@ def unoffered_demand(spark: SparkSession, source: Source) -> DataFrame:
     return unmet.select("gym_id", "gym_name", "workout_type", "sessions", "members", "session_pct")
 
 
-def _gym_totals(tables: Tables, period: Column) -> DataFrame:
-    """Totals of the calendar's sessions by the member's gym and a period."""
-    sessions = with_member(tables["fact_session"].where(dated()), tables)
+def _gym_totals(tables: Tables, wanted: Column, period: Column) -> DataFrame:
+    """Totals of the wanted sessions by the member's gym and a period."""
+    sessions = with_member(tables["fact_session"].where(wanted), tables)
     return sessions.groupBy("gym_id", period).agg(*session_totals())

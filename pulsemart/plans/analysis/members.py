@@ -11,14 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import weeks_spanned
-from pulsemart.functions.exact import (
-    as_decimal,
-    exact_sum,
-    merge_sums,
-    rounded_decimal_ratio,
-    rounded_integer_ratio,
-)
-from pulsemart.model.calendar import LAST_DAY, YEAR, dated
+from pulsemart.functions.exact import exact_sum, merge_sums, rounded_integer_ratio, rounded_ratio
+from pulsemart.model.calendar import LAST_DAY, YEAR, dated, on_calendar
 from pulsemart.model.star import member_gyms, with_band, with_catalog, with_type_name
 from pulsemart.operators.joins import broadcast_if_small, densify
 from pulsemart.operators.proximity import link_nearby
@@ -71,7 +65,7 @@ def declared_vs_actual_frequency(spark: SparkSession, source: Source) -> DataFra
     tables = open_tables(spark, source)
     return (
         tables["fact_session"]
-        .where(dated())
+        .where(on_calendar(tables))
         .groupBy("member_id", "date_key")
         .agg(F.max_by("days_per_week", "session_id").alias("declared_days"))
         .groupBy("member_id")
@@ -108,7 +102,6 @@ def experience_demographics(spark: SparkSession, source: Source) -> DataFrame:
             *(F.sum(column).alias(column) for column in ("sessions", *counts)),
             *(merge_sums(column).alias(column) for column in amounts),
         )
-        .withColumns({column: as_decimal(column) for column in amounts})
     )
     return with_catalog(groups, tables, "dim_experience").select(
         F.col("label").alias("experience"),
@@ -116,8 +109,8 @@ def experience_demographics(spark: SparkSession, source: Source) -> DataFrame:
         "age_group",
         "sessions",
         "members",
-        rounded_decimal_ratio("calories", "duration_hours").alias("calories_per_hour"),
-        rounded_decimal_ratio("water_liters", "duration_hours").alias("water_per_hour"),
+        rounded_ratio("calories", "duration_hours").alias("calories_per_hour"),
+        rounded_ratio("water_liters", "duration_hours").alias("water_per_hour"),
         rounded_integer_ratio("resting_bpm", "sessions", places=1).alias("avg_resting_bpm"),
         rounded_integer_ratio("max_bpm", "sessions", places=1).alias("avg_max_bpm"),
     )

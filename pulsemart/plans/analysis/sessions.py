@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.functions.exact import DECIMAL, exact_sum, rounded_deviation, rounded_mean
+from pulsemart.functions.exact import DECIMAL, exact_sum, merge_sums, rounded_deviation, rounded_mean
 from pulsemart.model.star import of_listed_type, with_member, with_type_name
 from pulsemart.operators.clipping import sigma_clip
 from pulsemart.operators.joins import broadcast_if_small, lookup
@@ -58,14 +58,17 @@ def session_deviations(spark: SparkSession, source: Source) -> DataFrame:
     """Each session's calories against its type's mean and its member's own mean for that type."""
     sessions = open_tables(spark, source)["fact_session"]
     pair = ["member_id", "workout_type_id"]
-
-    def totals(keys: list[str], prefix: str) -> DataFrame:
-        return sessions.groupBy(keys).agg(
-            exact_sum("calories").alias(f"{prefix}_sum"), F.count("*").alias(f"{prefix}_n")
+    by_member = materialize(
+        sessions.groupBy(pair).agg(
+            exact_sum("calories").alias("member_sum"), F.count("*").alias("member_n")
         )
-
-    by_type = materialize(totals(["workout_type_id"], "type"))
-    with_totals = lookup(sessions, totals(pair, "member"), pair)
+    )
+    by_type = materialize(
+        by_member.groupBy("workout_type_id").agg(
+            merge_sums("member_sum").alias("type_sum"), F.sum("member_n").alias("type_n")
+        )
+    )
+    with_totals = lookup(sessions, by_member, pair)
     return lookup(with_totals, by_type, ["workout_type_id"], like=sessions).select(
         "session_id",
         "calories",
@@ -83,12 +86,17 @@ def calorie_fence_outliers(spark: SparkSession, source: Source) -> DataFrame:
     quartiles = exact_quantiles(
         sessions, ["workout_type_id"], "calories", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     )
-    q1, q3, calories = (f"cast({column} AS {DECIMAL})" for column in ("q1", "q3", "calories"))
+    q1, q3, calories = (f"try_cast({column} AS {DECIMAL})" for column in ("q1", "q3", "calories"))
     reach = f"1.5 * ({q3} - {q1})"
     fences = with_type_name(quartiles, tables).selectExpr(
         "*", f"{q1} - {reach} AS low", f"{q3} + {reach} AS high"
     )
-    fences = fences.selectExpr("*", "double(low) AS about_low", "double(high) AS about_high")
+    # Quartiles that are too large for a decimal get their fences in doubles.
+    fences = fences.selectExpr(
+        "*",
+        "coalesce(double(low), q1 - 1.5 * (q3 - q1)) AS about_low",
+        "coalesce(double(high), q3 + 1.5 * (q3 - q1)) AS about_high",
+    )
     # Doubles settle every comparison except with the one double that is nearest to a fence.
     below = f"calories < about_low OR (calories = about_low AND {calories} < low)"
     above = f"calories > about_high OR (calories = about_high AND {calories} > high)"

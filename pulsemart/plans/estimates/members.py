@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.model.calendar import dated
+from pulsemart.model.calendar import on_calendar
 from pulsemart.model.star import OFFER, offered_pairs, with_member
 from pulsemart.operators.joins import densify
 from pulsemart.sources.release import Release
@@ -30,7 +30,7 @@ def approx_member_reach(
 ) -> DataFrame:
     """Store a sketch per gym and month as ``monthly_reach``, and answer all periods from those."""
     tables = open_tables(spark, source)
-    sessions = with_member(tables["fact_session"].where(dated()), tables)
+    sessions = with_member(tables["fact_session"].where(on_calendar(tables)), tables)
     months = sessions.groupBy("gym_id", F.trunc("date_key", "month").alias("month_start"))
     release = Release(spark, target)
     release.replace("monthly_reach", months.agg(*_summary()))

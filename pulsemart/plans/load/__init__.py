@@ -1,7 +1,9 @@
 """Building a warehouse from the flat extract and the catalogs."""
 
 from pulsemart.plans.load.catalogs import load_catalogs
+from pulsemart.plans.load.increment import load_extract_increment
 from pulsemart.plans.load.ingest import ingest_extract_files, ingest_files_strict
+from pulsemart.plans.load.labels import standardize_extract_labels
 from pulsemart.plans.load.members import build_members, merge_new_members, resolve_member_ids
 from pulsemart.plans.load.rebuild import extract_to_reports, warehouse_rebuild
 from pulsemart.plans.load.sessions import build_sessions, load_rejects, load_remap_impact
@@ -13,9 +15,11 @@ __all__ = [
     "ingest_extract_files",
     "ingest_files_strict",
     "load_catalogs",
+    "load_extract_increment",
     "load_rejects",
     "load_remap_impact",
     "merge_new_members",
     "resolve_member_ids",
+    "standardize_extract_labels",
     "warehouse_rebuild",
 ]

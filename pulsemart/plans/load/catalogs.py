@@ -18,16 +18,16 @@ def load_catalogs(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    refuse_repeated_offers: bool = False,
+    merge_repeated_offers: bool = False,
 ) -> DataFrame:
     """Check and store the five catalogs, and list their stored rows by id and name.
 
-    A broken rule raises ``ConstraintError`` before anything is written. An offer that is delivered
-    twice contradicts nothing, so it is stored once, unless ``refuse_repeated_offers`` is set.
+    A broken rule raises ``ConstraintError`` before anything is written. That includes an offer
+    that is listed twice, unless ``merge_repeated_offers`` is set to store it once.
     Offers are listed with their gym's id and their type's name.
     """
     release = Release(spark, target)
-    store_catalogs(release, open_tables(spark, source), refuse_repeated_offers)
+    store_catalogs(release, open_tables(spark, source), merge_repeated_offers)
     stored = release.publish()
 
     def listing(table: str, rows: DataFrame, id_column: str, name: str, *more: str) -> DataFrame:
@@ -54,11 +54,11 @@ def seed_catalogs(spark: SparkSession, target: str | None = None) -> Tables:
 
 
 def store_catalogs(
-    release: Release, tables: Mapping[str, DataFrame], refuse_repeated_offers: bool = False
+    release: Release, tables: Mapping[str, DataFrame], merge_repeated_offers: bool = False
 ) -> None:
     """Add the five catalogs to a release, if all of them keep their rules."""
     catalogs = {spec.name: tables[spec.name] for spec in CATALOGS}
-    if not refuse_repeated_offers:
+    if merge_repeated_offers:
         catalogs["bridge_gym_workout"] = offered_pairs(tables)
     concurrently(
         release.spark,

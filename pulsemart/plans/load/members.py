@@ -42,11 +42,7 @@ def merge_new_members(spark: SparkSession, source: Source, target: str | None =
     tables = open_tables(spark, source)
     release = Release(spark, target)
     release.adopt(tables, ["dim_member"])
-    stored = release.tables["dim_member"]
-    last_id = highest_id(stored, "member_id")
-    known = stored.select(*PROFILE).distinct()
-    unseen = valid_profiles(tables["raw_sessions"]).join(known, list(PROFILE), "left_anti")
-    release.append("dim_member", enrol(unseen, last_id))
+    last_id = add_unseen_members(release, tables["raw_sessions"])
     return release.publish()["dim_member"].withColumn("is_new", F.col("member_id") > last_id)
 
 
@@ -61,6 +57,16 @@ def resolve_member_ids(spark: SparkSession, source: Source) -> DataFrame:
     return resolved.select("row_id", "profile_id", "profile_rows")
 
 
+def add_unseen_members(release: Release, extract: DataFrame) -> int:
+    """Enrol the valid profiles that no member has, and return the highest id before theirs."""
+    stored = release.tables["dim_member"]
+    last_id = highest_id(stored, "member_id")
+    known = stored.select(*PROFILE).distinct()
+    unseen = valid_profiles(extract).join(known, list(PROFILE), "left_anti")
+    release.append("dim_member", enrol(unseen, last_id))
+    return last_id
+
+
 def valid_profiles(extract: DataFrame) -> DataFrame:
     """The distinct profiles that keep the profile rules, whatever else their records hold."""
     return extract.where(keeps(VALID_PROFILE)).select(*PROFILE).distinct()

@@ -1,43 +1,59 @@
 """Full rebuilds of the warehouse. A failed or stopped one leaves the earlier warehouse in place."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsemart.model.calendar import build_calendar
 from pulsemart.model.schema import DIM_CALENDAR, DIM_MEMBER, FACT_SESSION, WAREHOUSE
-from pulsemart.operators.constraints import ConstraintError, enforce
-from pulsemart.operators.summaries import summarize_each
+from pulsemart.model.star import OFFER, with_member
+from pulsemart.operators.constraints import enforce
+from pulsemart.operators.joins import broadcast_if_small
+from pulsemart.operators.rules import Check
 from pulsemart.plans.load.catalogs import store_catalogs
 from pulsemart.plans.load.ingest import stage_extract
 from pulsemart.plans.load.sessions import load_extract
 from pulsemart.plans.reporting.pack import write_reports
-from pulsemart.plans.reporting.reports import report_invalid_sessions
+from pulsemart.plans.reporting.stored_views import store_views
 from pulsemart.plans.reporting.views import register_views
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 
 
-def warehouse_rebuild(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def warehouse_rebuild(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    merge_repeated_offers: bool = False,
+) -> DataFrame:
     """Rebuild the eight tables and three views from the typed extract and the catalogs.
 
     Returns each published object with its number of rows and, for the fact table and the views, the
-    sessions that it covers. Those four figures must agree.
+    sessions that it covers. Those four figures must agree. An offer that is listed twice fails the
+    load, unless ``merge_repeated_offers`` is set.
     """
-    warehouse = rebuild(Release(spark, target), open_tables(spark, source))
-
-    def size(rows: DataFrame) -> list[str]:
-        sessions = "bigint(NULL)"
-        if "session_id" in rows.columns:
-            sessions = "count(*)"
-        elif "sessions" in rows.columns:
-            sessions = "coalesce(sum(sessions), 0)"
-        return ["count(*) AS n", f"{sessions} AS sessions"]
-
-    tables = {spec.name: warehouse[spec.name] for spec in WAREHOUSE}
-    return summarize_each(tables | register_views(spark, warehouse), "object_name", size)
+    warehouse = rebuild(Release(spark, target), open_tables(spark, source), merge_repeated_offers)
+    objects = {spec.name: warehouse[spec.name] for spec in WAREHOUSE}
+    parts = []
+    for name, rows in (objects | register_views(spark, warehouse)).items():
+        sessions = "sessions" if "sessions" in rows.columns else "bigint(NULL)"
+        sessions, label = "1L" if name == "fact_session" else sessions, f"'{name}' AS object_name"
+        parts.append(rows.selectExpr(label, "1L AS n", f"{sessions} AS sessions"))
+        # This row lists an object that is empty too.
+        parts.append(spark.sql(f"SELECT {label}, 0, 0 * {sessions} FROM VALUES (0) AS t(sessions)"))
+    sums = [F.sum(column).alias(column) for column in ("n", "sessions")]
+    return reduce(DataFrame.union, parts).groupBy("object_name").agg(*sums)
 
 
-def extract_to_reports(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_to_reports(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    merge_repeated_offers: bool = False,
+) -> DataFrame:
     """Run everything: stage the CSV extract, rebuild the warehouse and publish the twelve reports.
 
     Returns the gym KPIs of the new warehouse, as they were published in the leaderboard.
@@ -46,30 +62,41 @@ def extract_to_reports(spark: SparkSession, source: Source, target: str | None =
     release = Release(spark, target)
     stage_extract(release, tables["extract_lines"])
     staged = Tables(spark, {"raw_sessions": release.tables.locate("raw_sessions")})
-    published = write_reports(rebuild(release, tables | staged), str(release.folder))
+    warehouse = rebuild(release, tables | staged, merge_repeated_offers)
+    published = write_reports(warehouse, str(release.folder))
     return published["report_gym_leaderboard"].drop("report_line")
 
 
-def rebuild(release: Release, inputs: Tables) -> Tables:
+def rebuild(release: Release, inputs: Tables, merge_repeated_offers: bool = False) -> Tables:
     """Write the eight tables anew and publish them, but only if all of them keep every rule."""
     spark = release.spark
     concurrently(
         spark,
-        lambda: store_catalogs(release, inputs),
+        lambda: store_catalogs(release, inputs, merge_repeated_offers),
         lambda: release.replace("dim_calendar", build_calendar(spark)),
         lambda: load_extract(release, inputs),
     )
-    draft = release.tables
-    concurrently(
-        spark,
-        lambda: enforce([DIM_CALENDAR, DIM_MEMBER, FACT_SESSION], draft),
-        lambda: enforce_offers(draft),
-    )
+    enforce_star(release.tables)
+    store_views(release)
     return release.publish()
 
 
-def enforce_offers(warehouse: Tables) -> None:
-    """Raise ``ConstraintError`` if any session has a type that its gym does not offer."""
-    (unoffered,) = report_invalid_sessions(warehouse.spark, warehouse).first()
-    if unoffered:
-        raise ConstraintError({("fact_session", "workout_type_id:offered"): unoffered})
+def enforce_star(warehouse: Tables) -> None:
+    """Raise ``ConstraintError`` if the calendar, a member or a session breaks a rule.
+
+    Besides the declared rules, a session's gym must offer its type. One join with the members
+    serves both that and the reference to them.
+    """
+    offers = warehouse["bridge_gym_workout"].withColumn("offered", F.lit(True))
+    sessions = with_member(warehouse["fact_session"], warehouse, how="left")
+    sessions = sessions.join(broadcast_if_small(offers), OFFER, "left")
+    joined = replace(
+        FACT_SESSION,
+        foreign_keys=tuple(key for key in FACT_SESSION.foreign_keys if key.column != "member_id"),
+        checks=(
+            *FACT_SESSION.checks,
+            Check("member_id:reference", "member_id IS NULL OR gym_id IS NOT NULL"),
+            Check("workout_type_id:offered", "gym_id IS NULL OR offered IS NOT NULL"),
+        ),
+    )
+    enforce([DIM_CALENDAR, DIM_MEMBER, joined], warehouse, {"fact_session": sessions})

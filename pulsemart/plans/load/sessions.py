@@ -4,7 +4,7 @@ Records are checked and narrowed before their copies are dropped, so that the sh
 carries only the rows and columns that an output needs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import cyclic_date
@@ -31,6 +31,11 @@ from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 from pulsemart.sources.workspace import materialize
 
+LOADED = "loaded_records"
+
+# Every extract numbers its records anew, so a record is known by its number and its content.
+RECORD_KEY = ["row_id", "record_hash"]
+
 
 def build_sessions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store ``fact_session`` and its ``dim_member``, both derived from the extract.
@@ -40,7 +45,7 @@ def build_sessions(spark: SparkSession, source: Source, target: str | None = Non
     """
     release = Release(spark, target)
     load_extract(release, open_tables(spark, source))
-    return release.publish()["loaded_records"]
+    return release.publish()[LOADED].select("row_id", *FACT_SESSION.columns)
 
 
 def load_rejects(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -59,7 +64,8 @@ def load_remap_impact(spark: SparkSession, source: Source) -> DataFrame:
     members = materialize(enrol(valid_profiles(tables["raw_sessions"])))
     move = ["gym_id", "source_type", "workout_type_id"]
     moves = (
-        loadable_records(tables, members)
+        place_records(tables["raw_sessions"], tables, members)
+        .where("reason IS NULL")
         .withColumnRenamed("workout_type", "source_type")
         .select("row_id", *move, "calories")
         .distinct()
@@ -79,23 +85,42 @@ def load_remap_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 def load_extract(release: Release, tables: Tables) -> None:
     """Add ``dim_member``, ``fact_session``, ``loaded_records`` and ``rejected_records``."""
+    extract = tables["raw_sessions"]
+    members = release.replace("dim_member", enrol(valid_profiles(extract))).read(release.spark)
+    sound, rejects = split_records(place_records(extract, tables, members))
 
-    def store_members_and_sessions() -> None:
-        members = release.replace("dim_member", enrol(valid_profiles(tables["raw_sessions"])))
-        records = loadable_records(tables, members.read(release.spark))
-        unique = materialize(records.select("row_id", *SESSION_CONTENT).distinct())
-        sessions = number_rows(unique, ["row_id"], "session_id").rows
-        # In files sorted by member, Parquet's page statistics let a member lookup skip most pages.
-        rows = sessions.select("row_id", *FACT_SESSION.columns).sortWithinPartitions("member_id")
-        loaded = release.replace("loaded_records", rows)
+    def store_sessions() -> None:
+        loaded = release.replace(LOADED, as_sessions(sound))
         release.replace("fact_session", loaded.select(FACT_SESSION.columns))
 
     forget_deliveries(release)
-    concurrently(
-        release.spark,
-        store_members_and_sessions,
-        lambda: release.replace("rejected_records", unloadable_records(tables)),
+    concurrently(release.spark, store_sessions, lambda: release.replace("rejected_records", rejects))
+
+
+def split_records(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound records and the rejected ones, each once, from a single pass over placed records."""
+    sound = F.struct("row_id", record_hash(), "gym_id", *SESSION_CONTENT)
+    reject = F.struct(*RAW_SESSIONS.names, "reason")
+    either = placed.select(
+        F.when(F.isnull("reason"), sound).alias("sound"),
+        F.when(F.isnotnull("reason"), reject).alias("reject"),
     )
+    stored = materialize(either.distinct())
+    return tuple(stored.where(f"{x} IS NOT NULL").select(f"{x}.*") for x in stored.columns)
+
+
+def as_sessions(sound: DataFrame, last_session: int = 0, last_member: int = 0) -> DataFrame:
+    """Sound records as rows of ``loaded_records``, given the highest ids before the load."""
+    sessions = number_rows(sound, ["row_id"], "session_id", last_session).rows
+    new_member = (F.col("member_id") > last_member).alias("new_member")
+    rows = sessions.select(*RECORD_KEY, "gym_id", new_member, *FACT_SESSION.columns)
+    # In files sorted by member, Parquet's page statistics let a member lookup skip most pages.
+    return rows.sortWithinPartitions("member_id")
+
+
+def record_hash() -> Column:
+    """A hash of all that an extract record says."""
+    return F.xxhash64(*RAW_SESSIONS.names).alias("record_hash")
 
 
 def conform_records(records: DataFrame, tables: Tables) -> DataFrame:
@@ -122,19 +147,19 @@ def conform_records(records: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def loadable_records(tables: Tables, members: DataFrame) -> DataFrame:
-    """The extract's sound records, copies included, with member, gym and a type that gym offers."""
-    extract, offers = tables["raw_sessions"], tables["bridge_gym_workout"]
-    sound = conform_records(extract, tables).where("reason IS NULL")
-    enrolled = lookup(sound, members, PROFILE, like=extract)
-    remapped = remap_to_allowed(
-        enrolled, offers, "gym_id", "workout_type_id", ordinal="row_id", out="workout_type_id"
-    )
-    return remapped.where("workout_type_id IS NOT NULL")
+def place_records(records: DataFrame, tables: Tables, members: DataFrame) -> DataFrame:
+    """Conform records and add their member, gym and a type that it offers. Copies are kept.
+
+    ``members`` has one row per profile. Where a gym offers nothing, the ``reason`` is 'offer'.
+    """
+    enrolled = lookup(conform_records(records, tables), members, PROFILE, "left", like=records)
+    offers, kind = tables["bridge_gym_workout"], "workout_type_id"
+    remapped = remap_to_allowed(enrolled, offers, "gym_id", kind, ordinal="row_id", out=kind)
+    return remapped.withColumn("reason", F.coalesce("reason", F.when(F.isnull(kind), "offer")))
 
 
 def unloadable_records(tables: Tables) -> DataFrame:
-    """Each record that ``loadable_records`` leaves out, once, with the ``reason``."""
+    """Each record that a full load leaves out, once, with the ``reason``."""
     extract = tables["raw_sessions"]
     records = conform_records(extract, tables)
     rejects = rejected(records)

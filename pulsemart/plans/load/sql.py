@@ -64,8 +64,8 @@ def _profiles(extract: str) -> str:
     return f"(SELECT DISTINCT {PROFILE} FROM {extract} WHERE {VALID_PROFILE})"
 
 
-def _resolved(extract: str) -> str:
-    """Each record of an extract with what the load makes of it."""
+def _resolved(extract: str, members: str | None = None) -> str:
+    """Each record of an extract with what the load makes of it, by default with its own members."""
     return f"""(
         SELECT row_id, member_id, gym_id, workout_type AS source_type, experience_id,
                bmi_category_id,
@@ -80,7 +80,7 @@ def _resolved(extract: str) -> str:
                     WHEN NOT {VALID_MEASURES} THEN 'measure'
                     WHEN offers IS NULL THEN 'offer' END AS reason
         FROM {extract}
-        LEFT JOIN {_members(_profiles(extract))} USING ({PROFILE})
+        LEFT JOIN {members or _members(_profiles(extract))} USING ({PROFILE})
         LEFT JOIN dim_workout_type AS types USING (workout_type)
         LEFT JOIN dim_experience USING (experience_id)
         LEFT JOIN dim_bmi_category ON bmi_min <= bmi AND bmi < bmi_max
@@ -119,6 +119,18 @@ MERGED_MEMBERS = f"""
     SELECT member_id + (SELECT coalesce(max(member_id), 0) FROM dim_member), gym_id, {PROFILE}, true
     FROM {_members(f"({_profiles('raw_sessions')} EXCEPT SELECT {PROFILE} FROM dim_member)")}"""
 
+_FIRST_MEMBERS = f"""(
+    FROM ({MERGED_MEMBERS}) QUALIFY member_id = min(member_id) OVER (PARTITION BY {PROFILE}))"""
+
+INCREMENT_OUTCOMES = f"""
+    WITH records AS {_resolved(EXTRACT, _FIRST_MEMBERS)}
+    SELECT row_id, reason,
+           row_number() OVER (ORDER BY row_id)
+               + (SELECT coalesce(max(session_id), 0) FROM fact_session) AS session_id,
+           gym_id, member_id NOT IN (SELECT member_id FROM dim_member) AS new_member, {CONTENT}
+    FROM records WHERE reason IS NULL
+    UNION ALL BY NAME SELECT row_id, reason FROM records WHERE reason IS NOT NULL"""
+
 PROFILE_IDS = f"""
     SELECT row_id,
            dense_rank() OVER (ORDER BY {PROFILE.replace(",", " NULLS FIRST,")} NULLS FIRST)

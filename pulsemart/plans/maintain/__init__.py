@@ -6,12 +6,15 @@ source's warehouse that shares its files, so starting one costs nothing however
 
 from pulsemart.plans.maintain.append import append_batches_atomic, append_sessions
 from pulsemart.plans.maintain.backlog import append_backlog, resume_interrupted_append
+from pulsemart.plans.maintain.calendar import extend_calendar
 from pulsemart.plans.maintain.corrections import upsert_session_corrections
+from pulsemart.plans.maintain.integrity import merge_duplicate_members, quarantine_orphan_rows
 from pulsemart.plans.maintain.repair import (
     cluster_sessions_by_member,
     remove_reloaded_sessions,
     repair_unoffered_sessions,
 )
+from pulsemart.plans.maintain.routine import feed_to_reports
 from pulsemart.plans.maintain.summary import refresh_monthly_kpis
 
 __all__ = [
@@ -19,6 +22,10 @@ __all__ = [
     "append_batches_atomic",
     "append_sessions",
     "cluster_sessions_by_member",
+    "extend_calendar",
+    "feed_to_reports",
+    "merge_duplicate_members",
+    "quarantine_orphan_rows",
     "refresh_monthly_kpis",
     "remove_reloaded_sessions",
     "repair_unoffered_sessions",

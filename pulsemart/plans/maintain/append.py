@@ -3,6 +3,7 @@
 An append writes only the new rows. They are also listed, with the delivery that they came from, in
 ``appended_sessions``, which lets a repeated delivery add nothing. Invalid records go to
 ``rejected_sessions`` and are tried again by later appends, since a missing member may have arrived.
+Once appended, a record leaves that table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ def append_sessions(spark: SparkSession, source: Source, target: str | None = No
     """
     tables = open_tables(spark, source)
     release = next_release(tables, target)
-    checked = materialize(check_pending(release, tables["session_feed"]))
-    added = _append_and_publish(release, valid(checked), invalid(checked))
+    added = append_new_sessions(release, tables["session_feed"])
+    release.publish()
     return added.select("feed_id", *FACT_SESSION.columns)
 
 
@@ -53,11 +54,18 @@ def append_batches_atomic(
     )
     refused = batches.where("invalid_records > 0").select("batch_id")
     accepted = lookup(valid(checked), refused, ["batch_id"], "left_anti")
-    added = _append_and_publish(release, materialize(accepted), invalid(checked))
+    added = _append_checked(release, materialize(accepted), invalid(checked))
+    release.publish()
     counts = added.groupBy("batch_id").agg(F.count("*").alias("appended"))
     return densify(batches, counts, ["batch_id"], ["appended"])
 
 
+def append_new_sessions(release: Release, feed: DataFrame) -> DataFrame:
+    """Add the feed's valid new sessions to a release in ``feed_id`` order, and return them."""
+    checked = materialize(check_pending(release, feed))
+    return _append_checked(release, valid(checked), invalid(checked))
+
+
 def check_pending(release: Release, feed: DataFrame) -> DataFrame:
     """The feed's distinct new sessions that are not appended yet, with their ``broken_rules``."""
     warehouse = release.tables
@@ -81,12 +89,14 @@ def add_sessions(release: Release, records: DataFrame) -> DataFrame:
     return added.read(release.spark)
 
 
-def _append_and_publish(release: Release, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+def _append_checked(release: Release, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    had_rejects = REJECTED in release.tables
     added, _ = concurrently(
         release.spark,
         lambda: add_sessions(release, with_new_ids(release, accepted, ["feed_id"])),
         lambda: release.append_unseen(REJECTED, rejected, ["feed_id"]),
     )
     enforce_primary_key(FACT_SESSION, release.tables["fact_session"])
-    release.publish()
+    if had_rejects:
+        release.exclude(REJECTED, added.select("feed_id"))
     return added

@@ -25,8 +25,8 @@ _SENT_MONTH = "trunc(date(sent_at), 'month')"
 def append_backlog(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append the feed's new sessions by month of sending, skipping the months that are finished.
 
-    Returns the stored outcome per month. Records that arrive for a finished month are left to
-    ``append_sessions``.
+    Returns the stored outcome per month. A finished month is opened again if records have arrived
+    for it since.
     """
     tables = open_tables(spark, source)
     release = next_release(tables, target)
@@ -56,10 +56,14 @@ def resume_interrupted_append(
 
 
 def unfinished_months(release: Release, feed: DataFrame) -> list[date]:
-    """The first days of the months that have new sessions and are not recorded as finished."""
-    finished = release.progress.get(FINISHED_MONTHS, [])
-    months = feed.where(IS_NEW_SESSION).selectExpr(_SENT_MONTH).distinct().collect()
-    return sorted(month for (month,) in months if month.isoformat() not in finished)
+    """The first days of the months with new sessions that are not finished, or have more now."""
+    finished = [date.fromisoformat(month) for month in release.progress.get(FINISHED_MONTHS, [])]
+    delivered = feed.where(IS_NEW_SESSION).selectExpr("feed_id", f"{_SENT_MONTH} AS month")
+    late = delivered.where(F.col("month").isin(finished)).distinct()
+    for book in release.tables.keys() & {APPENDED, REJECTED}:
+        late = late.join(release.tables[book].select("feed_id"), "feed_id", "left_anti")
+    waiting = delivered.where(~F.col("month").isin(finished)).union(late)
+    return sorted(month for (month,) in waiting.select("month").distinct().collect())
 
 
 def write_months(release: Release, feed: DataFrame, months: list[date]) -> Iterator[date]:
@@ -74,10 +78,12 @@ def write_months(release: Release, feed: DataFrame, months: list[date]) -> Itera
     checked = materialize(check_pending(release, wanted), partition_by=["sent_month"])
     numbered = with_new_ids(release, valid(checked), ["sent_month", "feed_id"])
     sessions = materialize(numbered, partition_by=["sent_month"])
-    rejects = invalid(checked)
+    rejects, recovering = invalid(checked), set()
     if REJECTED in release.tables:
-        rejects = rejects.join(release.tables[REJECTED].select("feed_id"), "feed_id", "left_anti")
-        rejects = materialize(rejects, partition_by=["sent_month"])
+        earlier = release.tables[REJECTED].select("feed_id")
+        rejects = materialize(rejects.join(earlier, "feed_id", "left_anti"), ["sent_month"])
+        recovered = sessions.join(earlier, "feed_id", "left_semi").select("sent_month")
+        recovering = {month for (month,) in recovered.distinct().collect()}
 
     for month in months:
         in_month = F.col("sent_month") == month
@@ -86,8 +92,10 @@ def write_months(release: Release, feed: DataFrame, months: list[date]) -> Itera
             partial(add_sessions, release, sessions.where(in_month)),
             partial(release.append, REJECTED, rejects.where(in_month).drop("sent_month")),
         )
+        if month in recovering:
+            release.exclude(REJECTED, sessions.where(in_month).select("feed_id"))
         finished = release.progress.get(FINISHED_MONTHS, [])
-        release.progress[FINISHED_MONTHS] = [*finished, month.isoformat()]
+        release.progress[FINISHED_MONTHS] = sorted({*finished, month.isoformat()})
         yield month
 
 

@@ -15,8 +15,8 @@ from pulsemart.model.feed import (
     valid,
 )
 from pulsemart.model.schema import FACT_SESSION
-from pulsemart.operators.joins import by_size
-from pulsemart.plans.maintain.target import APPLIED, next_release
+from pulsemart.operators.joins import among_ids, by_size
+from pulsemart.plans.maintain.target import APPLIED, REPAIRED, next_release
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, open_tables
@@ -52,21 +52,25 @@ def apply_corrections(release: Release, feed: DataFrame, deferred: bool = False)
     """
     delivered = feed.where(IS_CORRECTION)
     checked = materialize(check_records(delivered.distinct(), release.tables, like=delivered))
+    release.exclude(REJECTED, valid(checked).select("feed_id"))
     concurrently(
         release.spark,
-        lambda: _upsert_winners(release, latest_versions(valid(checked), _KEY), deferred),
+        lambda: _upsert_winners(release, valid(checked), deferred),
         lambda: release.append_unseen(REJECTED, invalid(checked), ["feed_id"]),
     )
 
 
-def _upsert_winners(release: Release, candidates: DataFrame, deferred: bool) -> None:
-    warehouse = release.tables
+def _upsert_winners(release: Release, corrections: DataFrame, deferred: bool) -> None:
+    warehouse, candidates = release.tables, latest_versions(corrections, _KEY)
+    concerned = among_ids(corrections.select(_KEY))
     none_applied = candidates.where("false").selectExpr("*", "false AS was_stored")
-    applied = warehouse.get(APPLIED, none_applied)
+    applied = warehouse.get(APPLIED, none_applied).where(concerned)
     winners = materialize(superseding(candidates, applied, _KEY))
+    release.exclude(REPAIRED, winners.select(_KEY))
 
     # A few corrections are broadcast to the fact table, which then needs no shuffle.
-    found = warehouse["fact_session"].join(by_size(winners.select(_KEY)), _KEY, "left_semi")
+    nearby = warehouse["fact_session"].where(concerned)
+    found = nearby.join(by_size(winners.select(_KEY)), _KEY, "left_semi")
     originals = found.join(applied.where("NOT was_stored"), _KEY, "left_anti")
     marks = originals.selectExpr("session_id", "true AS was_stored")
     changes = winners.join(marks, _KEY, "left").fillna(False, "was_stored")

@@ -7,7 +7,8 @@ from pulsemart.model.schema import SESSION_CONTENT
 from pulsemart.model.star import not_offered, with_member
 from pulsemart.operators.conform import remap_to_allowed
 from pulsemart.operators.joins import lookup
-from pulsemart.plans.maintain.target import next_release
+from pulsemart.plans.maintain.target import REPAIRED, next_release
+from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, open_tables
 from pulsemart.sources.workspace import materialize
 
@@ -21,20 +22,27 @@ def repair_unoffered_sessions(
     is null and the session stays as it is. ``unoffered_sessions`` keeps the rows as they were.
     """
     release = next_release(open_tables(spark, source), target)
+    repairs = repair_types(release)
+    release.publish()
+    return repairs
+
+
+def repair_types(release: Release) -> DataFrame:
+    """Replace unoffered types in a release, and note each change in ``repaired_sessions``."""
     warehouse = release.tables
     unoffered = not_offered(with_member(warehouse["fact_session"], warehouse), warehouse)
     offers = warehouse["bridge_gym_workout"]
     remapped = remap_to_allowed(
         unoffered, offers, "gym_id", "workout_type_id", ordinal="session_id", out="new_type_id"
     )
-    repairs = release.replace("unoffered_sessions", remapped).read(spark)
+    repairs = release.replace("unoffered_sessions", remapped).read(release.spark)
+    repairs = repairs.withColumnRenamed("workout_type_id", "old_type_id")
+    reported = ["session_id", "gym_id", "old_type_id", "new_type_id"]
     repaired = repairs.where("new_type_id IS NOT NULL")
-    repaired = repaired.withColumn("workout_type_id", F.col("new_type_id"))
+    release.upsert(REPAIRED, repaired.select(reported), ["session_id"])
+    repaired = repaired.withColumnRenamed("new_type_id", "workout_type_id")
     release.upsert("fact_session", repaired, ["session_id"])
-    release.publish()
-    return repairs.selectExpr(
-        "session_id", "gym_id", "workout_type_id AS old_type_id", "new_type_id"
-    )
+    return repairs.select(reported)
 
 
 def remove_reloaded_sessions(

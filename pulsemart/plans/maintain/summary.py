@@ -1,24 +1,26 @@
 """Keeping a stored monthly summary current without aggregating the fact table again.
 
 ``monthly_totals`` holds additive totals, so a refresh adds the feed's sessions and takes away the
-versions that they replace. ``summarized_records`` holds the feed records that count at present.
+versions that they replace. ``summarized_records`` holds the feed records that count at present
+and that the fact table does not hold.
 """
 
-from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemart.model.calendar import on_calendar
 from pulsemart.model.feed import IS_NEW_SESSION, latest_versions, superseding, valid_records
 from pulsemart.model.kpis import MONTH_AND_TYPE, merged_totals, monthly_kpis, monthly_totals
-from pulsemart.operators.joins import by_size
+from pulsemart.operators.joins import among_ids, by_size, estimated_bytes
+from pulsemart.plans.maintain.target import APPENDED, APPLIED
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 from pulsemart.sources.workspace import materialize
 
 TOTALS = "monthly_totals"
-BASE = "summarized_sessions"
 RECORDS = "summarized_records"
 
 _AMOUNTS = ("calories", "duration_hours", "avg_bpm")
@@ -33,38 +35,60 @@ def refresh_monthly_kpis(
 ) -> DataFrame:
     """Bring the stored monthly KPIs up to date with the feed's late sessions and corrections.
 
-    The first run in a target stores the summary of the fact table as it stands. From then on the
-    summary follows the feed alone, and a record that it has seen before changes nothing.
+    The summary is that of the fact table as it would be with the whole feed in it. The fact table
+    is the target's if it has one, else the source's. It is aggregated on the first run and whenever
+    another job has changed it or the calendar. A record that has been seen before changes nothing.
     """
     tables = open_tables(spark, source)
     release = Release(spark, target)
-
-    def store_summary_once() -> None:
-        if TOTALS not in release.tables:
-            release.replace(BASE, tables.locate("fact_session"))
-            release.replace(TOTALS, monthly_totals(tables["fact_session"]))
-            release.publish()
-
-    _, news = concurrently(spark, store_summary_once, partial(_news, tables, release.tables))
-    _merge(release, news)
-    return monthly_kpis(release.publish()[TOTALS], tables)
-
-
-def _news(tables: Tables, stored: Tables) -> DataFrame:
-    """The latest valid version of each session in the feed, where the summary is behind it."""
-    records = valid_records(tables["session_feed"], tables).selectExpr(
+    warehouse = release.tables if "fact_session" in release.tables else tables
+    dimensions = tables | warehouse
+    versions = valid_records(tables["session_feed"], dimensions).selectExpr(
         f"{IS_NEW_SESSION} AS is_new",
         "coalesce(session_id, feed_id) AS record_id",
         "sent_at",
         "feed_id",
         *_CONTENT,
     )
-    latest = latest_versions(records, _KEY)
-    return materialize(superseding(latest, stored[RECORDS], _KEY) if RECORDS in stored else latest)
-
-
-def _merge(release: Release, news: DataFrame) -> None:
-    stored = release.tables
+    counted = release.tables.get(RECORDS, versions.where("false"))
+    if release.progress.get(TOTALS) == _state_of(dimensions):
+        news = materialize(superseding(_outstanding(versions, warehouse), counted, _KEY))
+    else:
+        news, _ = concurrently(
+            spark,
+            lambda: materialize(_outstanding(versions.unionByName(counted), warehouse)),
+            lambda: summarize_facts(release, dimensions),
+        )
+    _merge(release, dimensions, news)
+    return monthly_kpis(release.publish()[TOTALS], dimensions)
+
+
+def summarize_facts(release: Release, warehouse: Tables) -> None:
+    """Start the summary afresh from a warehouse's fact table as it stands."""
+    release.replace(TOTALS, monthly_totals(warehouse["fact_session"], on_calendar(warehouse)))
+    release.drop(RECORDS)
+    release.progress[TOTALS] = _state_of(warehouse)
+
+
+def _state_of(warehouse: Tables) -> str:
+    """A digest that changes with the fact table and the calendar. It reads no rows."""
+    names = [name for name in ("fact_session", "dim_calendar") if name in warehouse]
+    state = [(warehouse.locate(name), estimated_bytes(warehouse[name])) for name in names]
+    return sha256(repr(state).encode()).hexdigest()
+
+
+def _outstanding(versions: DataFrame, warehouse: Tables) -> DataFrame:
+    """The latest version of each session, unless the fact table has taken in that or a later one."""
+    latest = latest_versions(versions, _KEY)
+    for book, is_new, record_id in ((APPENDED, True, "feed_id"), (APPLIED, False, "session_id")):
+        if book in warehouse:
+            key = [f"{is_new} AS is_new", f"{record_id} AS record_id"]
+            latest = superseding(latest, warehouse[book].selectExpr(*key, "*"), _KEY)
+    return latest
+
+
+def _merge(release: Release, warehouse: Tables, news: DataFrame) -> None:
+    stored, days = release.tables, on_calendar(warehouse)
     counted = stored.get(RECORDS, news.where("false"))
     corrected_now, corrected_before = (
         records.where("NOT is_new").selectExpr("record_id AS session_id")
@@ -72,7 +96,8 @@ def _merge(release: Release, news: DataFrame) -> None:
     )
     # A correction replaces the feed record that counts for its session, or else the stored row.
     outdated = (
-        stored[BASE]
+        warehouse["fact_session"]
+        .where(among_ids(corrected_now))
         .join(by_size(corrected_now), "session_id", "left_semi")
         .join(corrected_before, "session_id", "left_anti")
         .select(*_CONTENT)
@@ -81,8 +106,8 @@ def _merge(release: Release, news: DataFrame) -> None:
     negated = outdated.withColumns({amount: -F.col(amount) for amount in _AMOUNTS})
     totals = (
         stored[TOTALS]
-        .unionByName(monthly_totals(news))
-        .unionByName(monthly_totals(negated).withColumn("sessions", -F.col("sessions")))
+        .unionByName(monthly_totals(news, days))
+        .unionByName(monthly_totals(negated, days).withColumn("sessions", -F.col("sessions")))
         .groupBy(*MONTH_AND_TYPE)
         .agg(*merged_totals())
         .where("sessions > 0")

@@ -7,8 +7,12 @@ from pulsemart.sources.tables import Tables
 # The tables, and the note of progress, that say which deliveries are in the fact table already.
 APPENDED = "appended_sessions"
 APPLIED = "applied_corrections"
+REPAIRED = "repaired_sessions"
 FINISHED_MONTHS = "finished_months"
 
+# The note of how often the fact table was loaded anew.
+RELOADS = "reloads"
+
 
 def next_release(source: Tables, target: str | None) -> Release:
     """Continue the warehouse in ``target``, or start it there as a copy of the source's."""
@@ -18,12 +22,18 @@ def next_release(source: Tables, target: str | None) -> Release:
 
 
 def adopt_warehouse(release: Release, source: Tables) -> None:
-    """Take over from the source those of the eight tables that the release does not have."""
+    """Take over from the source those of the eight tables that the release does not have.
+
+    The books on a fact table come with it.
+    """
+    if "fact_session" not in release.tables:
+        release.adopt(source, [APPENDED, APPLIED, REPAIRED])
     release.adopt(source, [spec.name for spec in WAREHOUSE])
 
 
 def forget_deliveries(release: Release) -> None:
     """A new fact table holds no deliveries, so none may be skipped as being in it already."""
-    release.drop(APPENDED)
-    release.drop(APPLIED)
+    for book in (APPENDED, APPLIED, REPAIRED):
+        release.drop(book)
     release.progress.pop(FINISHED_MONTHS, None)
+    release.progress[RELOADS] = release.progress.get(RELOADS, 0) + 1

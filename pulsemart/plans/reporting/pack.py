@@ -34,14 +34,18 @@ def write_reports(warehouse: Tables, target: str | None) -> Tables:
 
     All reports see the same state of the warehouse. Those that read a view also register it.
     """
-    spark = warehouse.spark
-    release = Release(spark, target)
+    release = Release(warehouse.spark, target)
+    add_reports(release, warehouse)
+    return release.publish()
+
+
+def add_reports(release: Release, warehouse: Tables) -> None:
+    """Add the twelve reports on a warehouse to a release."""
 
     def write(report: Callable[[SparkSession, Source], DataFrame]) -> None:
-        release.replace(report.__name__, report(spark, warehouse))
+        release.replace(report.__name__, report(release.spark, warehouse))
 
-    concurrently(spark, *(partial(write, report) for report in REPORTS))
-    return release.publish()
+    concurrently(release.spark, *(partial(write, report) for report in REPORTS))
 
 
 def export_sessions_wide(

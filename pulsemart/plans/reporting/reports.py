@@ -100,6 +100,8 @@ def report_top_sessions(spark: SparkSession, source: Source, k: int = 5) -> Data
     return (
         with_type_name(best, tables)
         .select("session_id", "workout_type", "calories", "duration_hours", "rnk")
+        # The sort samples its input. It then reads this shuffle, and not the fact table again.
+        .repartition("session_id")
         .orderBy("workout_type", "rnk", "session_id")
     )
 

@@ -5,7 +5,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsemart.model.calendar import with_calendar
+from pulsemart.model.calendar import on_calendar
 from pulsemart.model.kpis import (
     merged_totals,
     monthly_kpis,
@@ -13,7 +13,6 @@ from pulsemart.model.kpis import (
     session_totals,
     with_kpis,
 )
-from pulsemart.model.schema import WAREHOUSE
 from pulsemart.model.star import OFFER, member_gyms, offered_pairs, with_catalog, with_type_name
 from pulsemart.operators.joins import densify
 from pulsemart.sources.tables import Source, Tables, open_tables
@@ -24,7 +23,7 @@ _registration = Lock()
 def view_monthly_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs per calendar month and workout type. Idle combinations are absent."""
     tables = open_tables(spark, source)
-    kpis = monthly_kpis(monthly_totals(tables["fact_session"]), tables)
+    kpis = monthly_kpis(monthly_totals(tables["fact_session"], on_calendar(tables)), tables)
     return _registered("view_monthly_kpis", kpis)
 
 
@@ -99,16 +98,6 @@ def register_views(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     return {view.__name__: view(spark, tables) for view in VIEWS}
 
 
-def register_warehouse(spark: SparkSession, source: Source) -> None:
-    """Make a folder's tables available to SQL, and the views too if it is a whole warehouse."""
-    tables = open_tables(spark, source)
-    available = with_calendar(tables)
-    for name, table in available.items():
-        table.createOrReplaceTempView(name)
-    if all(spec.name in available for spec in WAREHOUSE):
-        register_views(spark, tables)
-
-
 def drop_views(spark: SparkSession) -> None:
     """Remove the three views from the session, where they exist."""
     for view in VIEWS:

@@ -6,7 +6,7 @@ from pulsemart.model.schema import MEASURES, PROFILE, SESSION_CONTENT
 from pulsemart.model.star import not_offered, with_member
 from pulsemart.plans.load.sessions import conform_records, rejected
 from pulsemart.plans.maintain.corrections import apply_corrections
-from pulsemart.plans.maintain.target import APPLIED, adopt_warehouse
+from pulsemart.plans.maintain.target import APPLIED, RELOADS, adopt_warehouse
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables
@@ -44,14 +44,17 @@ def stream_session_upsert(
 
     Returns each corrected session as it is now stored, with its winning ``feed_id``. The stored
     winners decide whether an arriving correction still counts, which also disposes of copies. A
-    small batch rewrites none of the fact table's files.
+    small batch rewrites none of the fact table's files. After a reload, all corrections apply anew.
     """
 
     def correct(release: Release, batch: DataFrame, tables: Tables) -> None:
         adopt_warehouse(release, tables)
         apply_corrections(release, batch, deferred=True)
 
-    warehouse = run_stream(spark, source, target, pace, name=APPLIED, reads=_FEED, step=correct)
+    reloads = Release(spark, target).progress.get(RELOADS, 0)
+    warehouse = run_stream(
+        spark, source, target, pace, name=APPLIED, reads=_FEED, step=correct, generation=reloads
+    )
     winners = warehouse[APPLIED].select("session_id", "feed_id", "was_stored")
     corrected = warehouse["fact_session"].join(winners, "session_id")
     return corrected.select(*winners.columns, *SESSION_CONTENT)

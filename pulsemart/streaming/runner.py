@@ -7,15 +7,16 @@ that its tables hold already, as it must for copies anyway.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemart.functions.values import id_bit, id_word
-from pulsemart.operators.joins import by_size
+from pulsemart.operators.joins import among_ids, by_size
 from pulsemart.session import concurrently
 from pulsemart.sources.files import Location
-from pulsemart.sources.release import MAX_PIECES, Release
+from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, StoredTable, Tables, open_tables
 from pulsemart.sources.workspace import materialize, new_folder, temporary_intermediates
 
@@ -49,10 +50,12 @@ def run_stream(
     name: str,
     reads: str,
     step: Step,
+    generation: int = 0,
 ) -> Tables:
     """Pass each micro-batch of the table ``reads`` to a step, and return the target's final tables.
 
-    ``name`` is the step's main table. The stream's checkpoint is kept under it in the target.
+    ``name`` is the step's main table. The stream's checkpoint is kept under it in the target. The
+    stream reads all files again when the ``generation`` or the number of the table's pieces changes.
     """
     target = target or new_folder(spark, name)
 
@@ -63,10 +66,12 @@ def run_stream(
         release.progress[name] = number
         release.publish()
 
-    arrivals = read_arrivals(open_tables(spark, source), reads, pace)
+    table = open_tables(spark, source).locate(reads)
+    arrivals = read_arrivals(spark, table, pace)
+    checkpoint = f"{target}/_checkpoints/{name}/{generation}-{len(table.paths)}"
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = arrivals.writeStream.foreachBatch(publish).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{target}/_checkpoints/{name}")
+    query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -78,21 +83,24 @@ def run_stream(
     return open_tables(spark, target)
 
 
-def read_arrivals(tables: Tables, name: str, pace: Pace) -> DataFrame:
-    """A delivered table as a stream of the files that arrive in it, with its declared schema."""
-    table = tables.locate(name)
-    (path,) = table.paths
-    if Location(tables.spark, path).is_file():
-        # A file stream takes a folder or a pattern, but not the plain name of one file.
-        folder, _, file = path.rpartition("/")
-        path = f"{folder}/{{{file}}}"
-    reader = tables.spark.readStream.schema(table.schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
-    # By default, a file a week older than the newest would be passed over.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+def read_arrivals(spark: SparkSession, table: StoredTable, pace: Pace) -> DataFrame:
+    """A table as a stream of the files that arrive in its pieces, with its declared schema."""
+
+    def files_of(path: str, base: str) -> DataFrame:
+        # By default, a file a week older than the newest would be passed over.
+        options = {"maxFileAge": "36500d"} | ({} if path == base else {"basePath": base})
+        if pace.files_per_batch:
+            options["maxFilesPerTrigger"] = pace.files_per_batch
+        else:
+            options["maxBytesPerTrigger"] = pace.bytes_per_batch
+        if Location(spark, path).is_file():
+            # A file stream takes a folder or a pattern, but not the plain name of one file.
+            folder, _, file = path.rpartition("/")
+            path = f"{folder}/{{{file}}}"
+        return spark.readStream.schema(table.schema).options(**options).parquet(path)
+
+    streams = [files_of(path, base) for base, piece in table.pieces.items() for path in piece.paths]
+    return reduce(DataFrame.unionByName, streams).select(*table.schema.names)
 
 
 def once_per_record(
@@ -126,7 +134,8 @@ def _unseen(records: DataFrame, batch: DataFrame, record_id: str, seen: DataFram
     word = id_word(record_id).alias("word")
     words = materialize(batch.select(word).distinct())
     # Most of a batch's words are new, so few of them are known.
-    known = materialize(_merged_words(seen.join(by_size(words), "word", "left_semi")))
+    nearby = seen.where(among_ids(words))
+    known = materialize(_merged_words(nearby.join(by_size(words), "word", "left_semi")))
     is_new = F.zeroifnull("bits").bitwiseAND(id_bit(record_id)) == 0
     marked = records.select("*", word).join(by_size(known), "word", "left")
     return marked.where(is_new).select(records.columns)
@@ -134,11 +143,7 @@ def _unseen(records: DataFrame, batch: DataFrame, record_id: str, seen: DataFram
 
 def _remember(release: Release, seen: str, batch: DataFrame, record_id: str) -> None:
     marks = batch.select(id_word(record_id).alias("word"), id_bit(record_id).alias("bits"))
-    stored = release.tables
-    if seen in stored and len(stored.locate(seen).paths) >= MAX_PIECES:
-        release.replace(seen, _merged_words(marks.unionByName(stored[seen])))
-    else:
-        release.append(seen, _merged_words(marks))
+    release.append(seen, _merged_words(marks).sortWithinPartitions("word"))
 
 
 def _merged_words(marks: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsemart.model.calendar import on_calendar
 from pulsemart.model.feed import IS_NEW_SESSION, valid_records
 from pulsemart.model.kpis import MONTH_AND_TYPE, merged_totals, monthly_kpis, monthly_totals
 from pulsemart.model.schema import SESSION_CONTENT
@@ -31,7 +32,7 @@ def stream_monthly_kpis(
     name, totals_name = "live_monthly_kpis", "live_monthly_totals"
 
     def add(release: Release, sessions: DataFrame, tables: Tables) -> None:
-        parts = _with_stored(monthly_totals(sessions), release, totals_name)
+        parts = _with_stored(monthly_totals(sessions, on_calendar(tables)), release, totals_name)
         totals = release.replace(totals_name, parts.groupBy(*MONTH_AND_TYPE).agg(*merged_totals()))
         release.replace(name, monthly_kpis(totals.read(spark), tables))
 

@@ -73,11 +73,11 @@ def test_halves_and_extremes(spark, values, total, mean):
 
 
 def test_a_ratio_just_short_of_a_half_is_not_rounded_twice(spark):
-    ratios = spark.sql(
-        f"""SELECT cast(a AS {exact.DECIMAL}) AS a, cast(b AS {exact.DECIMAL}) AS b
-            FROM VALUES (0.014999999999, 3), (0.015, 3), (-0.015, 3), (1, 0) AS t(a, b)"""
-    ).select(exact.rounded_decimal_ratio("a", "b"))
-    assert [ratio for (ratio,) in ratios.collect()] == [0.0, 0.01, -0.01, None]
+    cases = [(14.999999999, 3000.0), (0.015, 3.0), (-0.015, 3.0), (1.0, 0.0), (3e20, 3.0)]
+    rows = frame(spark, [(i, *case) for i, case in enumerate(cases)], "i long, a double, b double")
+    sums = rows.groupBy("i").agg(*(exact.exact_sum(name).alias(name) for name in "ab"))
+    ratios = rows_of(sums.select("i", exact.rounded_ratio("a", "b")))
+    assert [ratio for _, ratio in ratios] == [0.0, 0.01, -0.01, None, pytest.approx(1e20)]
 
 
 def test_quota_cuts_are_compared_as_doubles(spark):

@@ -1,11 +1,14 @@
 """What the maintenance jobs leave in the warehouse, also when they are repeated or stopped."""
 
 from datetime import date, datetime
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
+from pulsemart import streaming
 from pulsemart.operators.constraints import ConstraintError
-from pulsemart.plans import load, maintain
+from pulsemart.plans import analysis, load, maintain, quality, reporting
 from pulsemart.plans.load.catalogs import seed_catalogs
 from pulsemart.plans.maintain import sql
 from pulsemart.plans.maintain.insert import insert_rows
@@ -15,11 +18,13 @@ from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    assert_same_rows,
     delivery,
     member,
     record,
     rows_of,
     session,
+    settings,
     stop_at_publish,
     write_tables,
 )
@@ -51,6 +56,7 @@ def test_a_rejected_session_is_appended_once_its_member_exists(spark, tmp_path):
     load.merge_new_members(spark, enrolled, target)
     appended = maintain.append_sessions(spark, early, target)
     assert rows_of(appended, "feed_id", "session_id") == [(1, 1)]
+    assert open_tables(spark, target)["rejected_sessions"].isEmpty()
 
 
 def test_deliveries_can_be_appended_again_after_a_reload(spark, tmp_path):
@@ -170,3 +176,158 @@ def test_an_insert_generates_ids_and_is_refused_whole(spark, tmp_path):
     with pytest.raises(ValueError, match="no columns"):
         insert("dim_gym", "('x') AS t(colour)")
     assert open_tables(spark, tmp_path).stored == stored.stored
+
+
+def test_the_books_stay_right_through_a_chain_of_jobs(spark, tmp_path):
+    # The one member's gym does not offer type 2. Records 1 and 366 fall on one day.
+    feed = [delivery(1, workout_type_id=2), delivery(2, session_id=2, calories=7.0)]
+    extract = [record(1), record(2), record(366)]
+    tables = {"raw_sessions": extract, "session_feed": feed, "bridge_gym_workout": [(10, 1)]}
+    source, target = write_tables(tmp_path / "in", **tables), str(tmp_path / "out")
+
+    def refreshed_sessions() -> int:
+        summary = rows_of(maintain.refresh_monthly_kpis(spark, source, target))
+        assert summary == rows_of(reporting.view_monthly_kpis(spark, target))
+        return sum(row[3] for row in summary)
+
+    for _ in range(2):
+        load.warehouse_rebuild(spark, source, target)
+        maintain.append_sessions(spark, source, target)
+        corrected = streaming.stream_session_upsert(spark, source, target)
+        assert rows_of(corrected, "session_id", "calories") == [(2, 7.0)]
+        assert maintain.repair_unoffered_sessions(spark, source, target).count() == 1
+        assert refreshed_sessions() == 4
+    maintain.remove_reloaded_sessions(spark, source, target)
+    assert refreshed_sessions() == refreshed_sessions() == 3
+
+
+def test_a_summary_does_not_count_again_what_is_appended_after_it(spark, tmp_path):
+    source = one_member_source(tmp_path / "in", [session(1)], [delivery(1)])
+    before = rows_of(maintain.refresh_monthly_kpis(spark, source, str(tmp_path)))
+    maintain.append_sessions(spark, source, str(tmp_path))
+    assert rows_of(maintain.refresh_monthly_kpis(spark, source, str(tmp_path))) == before
+
+
+def test_a_finished_month_takes_late_records_and_those_that_have_become_valid(spark, tmp_path):
+    target = str(tmp_path / "out")
+    early = write_tables(tmp_path / "early", session_feed=[delivery(1)])
+    outcome = maintain.append_backlog(spark, early, target)
+    assert rows_of(outcome, "appended", "rejected") == [(0, 1)]
+
+    feed = [delivery(1), delivery(2), delivery(3, calories=-1.0)]
+    later = write_tables(tmp_path / "later", raw_sessions=[record(1)], session_feed=feed)
+    load.merge_new_members(spark, later, target)
+    outcome = maintain.append_backlog(spark, later, target)
+    assert rows_of(outcome, "appended", "rejected") == [(2, 1)]
+
+
+def test_clustering_gives_each_file_its_own_range_of_members(spark, small, tmp_path):
+    def ranges_overlap(table) -> bool:
+        files = [pq.read_table(file.removeprefix("file://")) for file in table.inputFiles()]
+        members = [file["member_id"].to_pylist() for file in files if len(file)]
+        assert len(members) > 3
+        ranges = sorted((min(ids), max(ids)) for ids in members)
+        return any(high > low for (_, high), (low, _) in pairwise(ranges))
+
+    release = Release(spark, str(tmp_path))
+    release.replace("fact_session", open_tables(spark, small)["fact_session"].repartition(6))
+    assert ranges_overlap(release.publish()["fact_session"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert not ranges_overlap(maintain.cluster_sessions_by_member(spark, small, str(tmp_path)))
+
+
+def test_reports_follow_an_extended_calendar(spark, tmp_path):
+    new_year = date(2026, 1, 1)
+    feed = [delivery(1, date_key=new_year), delivery(2, date_key=date(2026, 1, 3))]
+    source = one_member_source(tmp_path / "in", [session(1), session(2, date_key=new_year)], feed)
+    target = str(tmp_path / "out")
+    for folder in (source, source, target):
+        monthly = maintain.extend_calendar(spark, folder, target, date(2026, 1, 2))
+        assert rows_of(monthly, "year", "month", "sessions") == [(2025, 3, 1), (2026, 1, 2)]
+    with pytest.raises(ConstraintError, match="year:range"):
+        maintain.extend_calendar(spark, source, target, date(2101, 1, 1))
+
+    assert rows_of(reporting.view_monthly_kpis(spark, target)) == rows_of(monthly)
+    assert rows_of(open_tables(spark, target)["rejected_sessions"], "feed_id") == [(2,)]
+    days = rows_of(analysis.calendar_activity(spark, target), "date_key", "sessions")
+    assert len(days) == 367 and days[-2] == (new_year, 2)
+    busy = analysis.daily_offer_grid(spark, target).where("sessions = 2")
+    assert rows_of(busy, "date_key") == [(new_year,)]
+
+
+def test_the_routine_update_is_one_step_and_can_be_repeated(spark, awkward, tmp_path):
+    target = str(tmp_path)
+    with stop_at_publish(0, published=True), pytest.raises(Stopped):
+        maintain.feed_to_reports(spark, awkward, target)
+    stored = open_tables(spark, target)
+    view = rows_of(reporting.view_monthly_kpis(spark, target))
+    assert rows_of(stored["report_monthly_trend"].drop("report_line")) == view
+    assert rows_of(maintain.refresh_monthly_kpis(spark, awkward, target)) == view
+
+    assert_matches_sql(maintain.feed_to_reports(spark, awkward, target), awkward, sql.UPDATED_SESSIONS)
+    again = open_tables(spark, target)
+    for name in ("fact_session", "rejected_sessions", "rejected_corrections"):
+        assert_same_rows(rows_of(again[name]), rows_of(stored[name]))
+
+
+def test_orphans_are_set_aside_whole_and_leave_no_broken_reference(spark, awkward, tmp_path):
+    maintain.quarantine_orphan_rows(spark, awkward, str(tmp_path))
+    assert maintain.quarantine_orphan_rows(spark, awkward, str(tmp_path)).isEmpty()
+    given, cleaned = open_tables(spark, awkward), open_tables(spark, tmp_path)
+    for table, aside in {"dim_member": "orphaned_members", "fact_session": "orphaned_sessions"}.items():
+        together = cleaned[table].unionByName(cleaned[aside].drop("broken_rules"))
+        assert rows_of(together) == rows_of(given[table])
+    for view in (reporting.view_monthly_kpis, reporting.view_member_kpis):
+        assert view(spark, cleaned).groupBy().sum("sessions").first()[0] == len(facts(spark, tmp_path))
+
+
+def test_merged_members_hand_over_their_sessions(spark, awkward, tmp_path):
+    merges = maintain.merge_duplicate_members(spark, awkward, str(tmp_path))
+    kept = dict(rows_of(merges, "member_id", "kept_member_id"))
+    expected = [(*row[:2], kept.get(row[2], row[2]), *row[3:]) for row in facts(spark, awkward)]
+    assert kept and facts(spark, tmp_path) == expected
+    assert quality.shared_profile_members(spark, str(tmp_path)).isEmpty()
+    assert maintain.merge_duplicate_members(spark, awkward, str(tmp_path)).isEmpty()
+
+
+def test_an_increment_loads_each_record_once_even_if_its_number_was_used(spark, tmp_path):
+    target = str(tmp_path / "out")
+    load.build_sessions(spark, write_tables(tmp_path / "first", raw_sessions=[record(1)]), target)
+    extracts = {
+        "same": [record(1)],
+        "next": [record(1, calories=9.0), record(2, age=50), record(2, age=50), record(3, age=5)],
+    }
+    sources = {name: write_tables(tmp_path / name, raw_sessions=x) for name, x in extracts.items()}
+    assert rows_of(load.load_extract_increment(spark, sources["same"], target), "session_id") == [(1,)]
+    for _ in range(2):
+        outcome = load.load_extract_increment(spark, sources["next"], target)
+        assert rows_of(outcome, "row_id", "reason", "session_id", "member_id", "new_member") == [
+            (1, None, 2, 1, False),
+            (2, None, 3, 2, True),
+            (3, "profile", None, None, None),
+        ]
+    assert len(facts(spark, target)) == 3
+    assert open_tables(spark, target)["rejected_increments"].count() == 1
+
+
+def test_labels_are_mended_but_never_guessed(spark, tmp_path):
+    types = ["Café latte", "Yoga", "YOGA", "Row"]
+    cases = {
+        " CAFE\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}\tlatte ": ("Café latte", "mended"),
+        "\N{FULLWIDTH LATIN CAPITAL LETTER R}ow": ("Row", "mended"),
+        "YOGA": ("YOGA", "exact"),
+        "yoga": ("yoga", "unknown"),
+        "Cafe latte": ("Cafe latte", "unknown"),
+        "male": ("male", "unknown"),
+        "": ("", "unknown"),
+        None: (None, "missing"),
+    }
+    extract = [record(i, gender="male ", workout_type=label) for i, label in enumerate(cases)]
+    source = write_tables(tmp_path, dim_workout_type=enumerate(types), raw_sessions=extract * 2)
+    mended = load.standardize_extract_labels(spark, source, source)
+    expected = [(i, "Male", label, "mended", how) for i, (label, how) in enumerate(cases.values())]
+    assert rows_of(mended) == expected
+    stored = open_tables(spark, source)
+    assert ("gender", "male ", "Male", len(cases)) in rows_of(stored["mended_spellings"])
+    again = load.standardize_extract_labels(spark, source)
+    assert again.where("'mended' IN (gender_status, type_status)").isEmpty()

@@ -41,6 +41,7 @@ SQL = {
     load.resolve_member_ids: load_sql.PROFILE_IDS,
     load.build_sessions: load_sql.LOADED_SESSIONS,
     load.load_rejects: load_sql.REJECTED_RECORDS,
+    load.load_extract_increment: load_sql.INCREMENT_OUTCOMES,
     load.load_remap_impact: load_sql.REMAP_IMPACT,
     load.warehouse_rebuild: load_sql.REBUILT_OBJECTS,
     load.extract_to_reports: load_sql.GYM_KPIS_FROM_FILES,
@@ -52,6 +53,10 @@ SQL = {
     maintain.repair_unoffered_sessions: maintain_sql.UNOFFERED_REPAIRS,
     maintain.remove_reloaded_sessions: maintain_sql.RELOADED_SESSIONS,
     maintain.cluster_sessions_by_member: maintain_sql.UNCHANGED_SESSIONS,
+    maintain.extend_calendar: maintain_sql.TWO_YEAR_MONTHLY_KPIS,
+    maintain.feed_to_reports: maintain_sql.UPDATED_SESSIONS,
+    maintain.merge_duplicate_members: maintain_sql.MERGED_DUPLICATES,
+    maintain.quarantine_orphan_rows: maintain_sql.ORPHANED_ROWS,
     quality.check_not_null: quality_sql.MISSING_VALUES,
     quality.check_ranges: quality_sql.RANGE_VIOLATIONS,
     quality.check_allowed_values: quality_sql.UNKNOWN_VALUES,
@@ -104,9 +109,13 @@ SETTINGS = {
     "empty": {},
 }
 
+# The awkward tables list an offer twice, which these jobs refuse unless they are told otherwise.
+STORE_CATALOGS = (load.load_catalogs, load.warehouse_rebuild, load.extract_to_reports)
 
-def compare(spark, folder: str, job) -> None:
-    result = job(spark, folder)
+
+def compare(spark, data: str, folder: str, job) -> None:
+    lenient = data == "awkward" and job in STORE_CATALOGS
+    result = job(spark, folder, merge_repeated_offers=True) if lenient else job(spark, folder)
     assert "CartesianProduct" not in plan_of(result)
     assert "NestedLoopJoin" not in plan_of(result)
     assert_matches_sql(result, folder, SQL[job], ordered=job in REPORTS)
@@ -119,7 +128,7 @@ def comparisons(request, spark) -> dict[object, Future]:
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
     with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
-        return {job: pool.submit(compare, spark, folder, job) for job in jobs}
+        return {job: pool.submit(compare, spark, request.param, folder, job) for job in jobs}
 
 
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)

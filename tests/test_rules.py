@@ -81,11 +81,18 @@ def test_broken_catalogs_are_not_written(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_repeated_offer_is_stored_once_or_refused(spark, tmp_path):
-    source = write_tables(tmp_path, bridge_gym_workout=[(1, 1), (1, 1)])
-    assert load.load_catalogs(spark, source).where("table_name = 'bridge_gym_workout'").count() == 1
+@pytest.mark.parametrize("job", [load.load_catalogs, load.warehouse_rebuild, load.extract_to_reports])
+def test_a_repeated_offer_fails_a_load(spark, tmp_path, job):
+    source = write_tables(tmp_path / "in", bridge_gym_workout=[(1, 1), (1, 1)])
     with pytest.raises(ConstraintError, match="workout_type_id:primary_key"):
-        load.load_catalogs(spark, source, refuse_repeated_offers=True)
+        job(spark, source, str(tmp_path))
+    assert not open_tables(spark, tmp_path)
+
+
+def test_a_repeated_offer_is_stored_once_on_request(spark, tmp_path):
+    source = write_tables(tmp_path, bridge_gym_workout=[(1, 1), (1, 1)])
+    listing = load.load_catalogs(spark, source, merge_repeated_offers=True)
+    assert listing.where("table_name = 'bridge_gym_workout'").count() == 1
 
 
 def test_overlapping_bands_are_refused(spark, tmp_path):

@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulsemart import streaming
+from pulsemart.sources import release as releases
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import open_tables
-from pulsemart.streaming import runner
 from pulsemart.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -20,9 +20,12 @@ from tests.support import (
     delivery,
     member,
     rows_of,
+    session,
+    settings,
     stop_at_publish,
     write_table,
     write_tables,
+    written_plans,
 )
 from tests.test_results_match_sql import SQL
 
@@ -63,7 +66,7 @@ def test_shuffled_batches_and_two_stops(spark, awkward, tmp_path, name):
 
 
 def test_copies_are_still_known_after_the_seen_ids_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PIECES", 2)
+    monkeypatch.setattr(releases, "MAX_PIECES", 2)
     source = write_tables(tmp_path / "in", dim_member=[member(1, gym_id=8)], session_feed=None)
     ids = [-(2**63), -1, 0, 63, 64, 2**63 - 1]
     for number, sent in enumerate([ids[::3], ids[1::3], ids[:3], ids]):
@@ -89,6 +92,34 @@ def test_corrections_leave_other_sessions_alone(spark, awkward, tmp_path):
     assert others[0] == others[1] != []
 
 
+def test_a_feed_of_several_pieces_streams(spark, awkward, tmp_path):
+    job, tables = streaming.stream_daily_close, open_tables(spark, awkward)
+    feed, deliveries = tables["session_feed"], Release(spark)
+    deliveries.replace("session_feed", feed.where("feed_id % 3 = 0"), ["experience_id"])
+    for remainder in (1, 2):
+        deliveries.append("session_feed", feed.where(f"feed_id % 3 = {remainder}"))
+        result = job(spark, tables | deliveries.publish(), str(tmp_path))
+    assert_matches_sql(result, awkward, SQL[job])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [
+        (streaming.stream_unoffered_alerts, "unoffered_alerts_seen", "word"),
+        (streaming.stream_session_upsert, "fact_session", "session_id"),
+    ],
+)
+def test_a_batch_reads_only_the_history_near_its_ids(spark, tmp_path, job, table, key):
+    tables = {"dim_member": [member(1)], "fact_session": [session(1)], "session_feed": None}
+    source, target = write_tables(tmp_path / "in", **tables), str(tmp_path / "out")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "999"}), written_plans() as plans:
+        for number in (0, 1):
+            arrive(source, "session_feed", number, [delivery(1000 * number, session_id=number)])
+            job(spark, source, target)
+    scans = [line for plan in plans for line in plan.splitlines() if f"/{table}" in line]
+    assert scans and all(f"LessThanOrEqual({key}," in scan for scan in scans)
+
+
 def test_a_running_stream_alerts_on_members_who_joined_after_its_start(spark, tmp_path):
     source = write_tables(tmp_path / "in", dim_member=None, session_feed=None)
     target = str(tmp_path / "out")

@@ -12,9 +12,10 @@ from pulsemart.model.seeds import starter_rows
 from pulsemart.operators.constraints import ConstraintError
 from pulsemart.plans import load, quality, reporting
 from pulsemart.plans.analysis import top_members_per_gym
-from pulsemart.plans.load.rebuild import enforce_offers
+from pulsemart.plans.load.rebuild import enforce_star
 from pulsemart.plans.reporting.reports import REPORTS
-from pulsemart.plans.reporting.views import drop_views, register_views
+from pulsemart.plans.reporting.stored_views import register_warehouse
+from pulsemart.plans.reporting.views import VIEWS, drop_views, register_views
 from pulsemart.sources.tables import open_tables
 from tests.support import plan_of, record, rows_of, write_tables
 
@@ -102,6 +103,15 @@ def test_views_can_be_read_in_sql_and_dropped(spark, warehouse):
     assert not any(map(spark.catalog.tableExists, names))
 
 
+def test_a_new_session_finds_the_same_views_in_the_folder(spark, warehouse, awkward):
+    for folder in (warehouse, awkward):
+        reader = spark.newSession()
+        register_warehouse(reader, folder)
+        for view in VIEWS:
+            stored, computed = reader.table(view.__name__), view(spark, folder)
+            assert stored.dtypes == computed.dtypes and rows_of(stored) == rows_of(computed)
+
+
 def test_neither_a_failed_rebuild_nor_a_rerun_changes_any_row(spark, source, warehouse, tmp_path):
     before = open_tables(spark, warehouse)
     # A lone member goes to gym 10, which these catalogs lack.
@@ -123,7 +133,7 @@ def test_neither_a_failed_rebuild_nor_a_rerun_changes_any_row(spark, source, war
 
 def test_unoffered_sessions_would_fail_a_load(spark, awkward):
     with pytest.raises(ConstraintError, match="offered"):
-        enforce_offers(open_tables(spark, awkward))
+        enforce_star(open_tables(spark, awkward))
 
 
 def test_quotas_and_dates_of_a_larger_extract(spark, tmp_path):
@@ -138,7 +148,7 @@ def test_quotas_and_dates_of_a_larger_extract(spark, tmp_path):
 
 
 def test_every_line_and_record_is_accounted_for(spark, awkward, tmp_path):
-    load.extract_to_reports(spark, awkward, str(tmp_path))
+    load.extract_to_reports(spark, awkward, str(tmp_path), merge_repeated_offers=True)
     stored = open_tables(spark, tmp_path)
     loaded, rejected, staged = (
         rows_of(stored[name], "row_id")
@@ -181,3 +191,9 @@ def test_filters_and_column_choices_reach_the_scans(spark, small):
 
 def test_a_leaderboard_is_cut_before_its_shuffle(spark, small):
     assert re.search("WindowGroupLimit .* Partial", plan_of(top_members_per_gym(spark, small)))
+
+
+def test_the_top_sessions_are_sorted_without_a_third_scan(spark, small):
+    plan = plan_of(reporting.report_top_sessions(spark, small))
+    assert plan.count("fact_session.parquet") == 2
+    assert re.search(r"Exchange rangepartitioning.*\n.*Exchange hashpartitioning", plan)
