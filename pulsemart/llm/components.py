@@ -28,5 +28,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = rounds.pop().toDF("node", "component")
     for names in reversed(rounds):
         later = join_stored(names, components.toDF("name", "component"), ["name"], "left")
-        components = stored(later.select("node", F.coalesce("component", "name").alias("component")))
+        components = stored(later.selectExpr("node", "coalesce(component, name) AS component"))
     return components

@@ -47,8 +47,8 @@ def extract_main_text(
     A null or empty page has an empty text. Copies of a page count as one, and each gets the text.
     Pages without a URL are taken as one host. Further columns are ignored.
     """
-    host = F.regexp_extract(F.lower(F.coalesce(F.col("url").cast("string"), F.lit(""))), _HOST, 1)
-    rows = pages.select("page_id", "url", utf8("html").alias("html"), F.xxhash64(host).alias("host"))
+    host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1))
+    rows = pages.select("page_id", "url", utf8("html").alias("html"), host.alias("host"))
     size = F.sum(F.length("html") + 64)
     sizes = rows.groupBy("host").agg(F.ceil(size / cohort_bytes).alias("cohorts"))
     rows = join_stored(rows, stored(sizes.where("cohorts > 1")), ["host"], "left")

@@ -41,7 +41,7 @@ from pulsemart.llm.prefix_signatures import (
     prefix_signatures,
 )
 from pulsemart.llm.steps import join_stored, map_groups, stored, stored_result
-from pulsemart.llm.texts import Texts, Words, list_array
+from pulsemart.llm.texts import Texts, Words
 
 _SET_KEY = ["size", "digest", "second_digest"]
 _SHINGLED = (
@@ -154,6 +154,7 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """Rows of ``pivot``, ``node`` and ``size``, such that any two similar sets share a pivot."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["signature", "node", "size", "reach", "typical"]
         for batch in batches:
             for part in balanced_slices(batch["size"].to_numpy(), 1 << 18):
                 nodes, sizes, tokens, offsets = _unpacked(pa.table(batch[part]))
@@ -162,7 +163,7 @@ def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
                 typical += mix(nodes.view(np.uint64)) / 2.0**90
                 for signatures, owner, reach in prefix_signatures(tokens, offsets, sizes, percent):
                     columns = [signatures, nodes[owner], sizes[owner], reach, typical[owner]]
-                    yield pa.record_batch(columns, ["signature", "node", "size", "reach", "typical"])
+                    yield pa.record_batch(columns, names)
 
     schema = "signature long, node long, size long, reach long, typical double"
     index = stored(sets.select("node", "size", "tokens").mapInArrow(sign, schema))

@@ -87,7 +87,9 @@ def score_corpus(
     return packs.converse(partial(_score_pack, unigrams, settings), exchanges, _SCORES)
 
 
-def train_ngram_model(documents: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
+def train_ngram_model(
+    documents: DataFrame, settings: NgramSettings = NgramSettings()
+) -> NgramModel:
     """Estimate a model from every trigram of the documents. Repeated rows count each time."""
     rows = _rows(documents, F.lit(True))
     packs, vocabulary = Packs(rows, settings.pack_bytes), stored_result(_vocabulary, rows)

@@ -134,13 +134,15 @@ class NgramTrie:
             content, image = image, mmap.mmap(-1, len(image))
             image.write(content)
         offsets = np.frombuffer(image, "<i8", _ARRAYS + 1)
-        arrays = iter(np.split(np.frombuffer(image, np.uint8, offset=offsets.nbytes), offsets[1:-1]))
+        body = np.frombuffer(image, np.uint8, offset=offsets.nbytes)
+        arrays = iter(np.split(body, offsets[1:-1]))
 
         def sequence() -> EliasFano:
             return EliasFano(next(arrays), next(arrays), next(arrays))
 
         words, back_offs = sequence(), next(arrays)
-        return cls(words, back_offs, *(Level(sequence(), sequence(), next(arrays)) for _ in range(3)))
+        levels = [Level(sequence(), sequence(), next(arrays)) for _ in range(3)]
+        return cls(words, back_offs, *levels)
 
     def costs(self, trigrams: np.ndarray, unigram: np.ndarray) -> np.ndarray:
         """The cost of each trigram's last word after the other two.
@@ -165,7 +167,7 @@ class NgramTrie:
 def _interpolated(
     parents: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float, n_parents: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The children's smoothed probabilities, and the share each parent leaves to the lower order."""
+    """The children's smoothed probabilities, and what each parent leaves to the lower order."""
     totals, children = (np.bincount(parents, weights, n_parents) for weights in (counts, None))
     left_over = np.where(children > 0, discount * children / np.maximum(totals, 1), 1.0)
     return (counts - discount) / totals[parents] + left_over[parents] * lower, left_over

@@ -92,7 +92,11 @@ class Packs:
         return questions.groupBy("node").applyInArrow(receive, schema)
 
     def _continue(
-        self, dialogue: Dialogue, exchanges: Sequence[Exchange], onward: "_Route | None", schema: str
+        self,
+        dialogue: Dialogue,
+        exchanges: Sequence[Exchange],
+        onward: "_Route | None",
+        schema: str,
     ) -> DataFrame:
         """Go through the exchanges. Then post the next question ``onward``, or return rows."""
         answers, routes = None, []
@@ -227,8 +231,8 @@ class _Route:
             planes = np.frombuffer(planes, np.uint8)
             for column in columns:
                 target = column[start:end].view(np.uint8).reshape(-1, column.itemsize)
-                for significance, plane in enumerate(planes[: target.size].reshape(-1, len(target))):
-                    target[:, significance] = plane
+                for byte, plane in enumerate(planes[: target.size].reshape(-1, len(target))):
+                    target[:, byte] = plane
                 planes = planes[target.size :]
         return np.concatenate([np.zeros((0, 3), np.int64), *(listed[i] for i in order)]), columns
 

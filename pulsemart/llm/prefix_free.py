@@ -30,7 +30,7 @@ class PrefixFreeParse:
 
     @classmethod
     def of(cls, texts: Texts, trigger_bytes: int = 4, spacing: int = 12) -> "PrefixFreeParse":
-        """Parse texts, taking about one in ``spacing`` strings of ``trigger_bytes`` as a trigger."""
+        """Parse texts. About one in ``spacing`` strings of ``trigger_bytes`` is a trigger."""
         opens = np.zeros(len(texts.data) + 1, bool)
         for start in range(0, len(texts.data), _HASHED_AT_ONCE):
             block = texts.data[start : start + _HASHED_AT_ONCE + trigger_bytes - 1]

@@ -47,7 +47,8 @@ def apply_quality_rules(
     as well, the base rules alone decide. A null text has no words. Repeated rows count each time.
     """
     cutoff = chi_square_quantile(1 - false_alarms, len(_FEATURES))
-    failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
+    failed = f"n_words < {max(min_words, 1)} OR {repetitive}"
     peers = [_group("lang", "source"), _group("lang"), _group()]
 
     def steps(documents: DataFrame) -> DataFrame:
@@ -74,8 +75,8 @@ def apply_quality_rules(
 def text_statistics(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``source`` and counts over the whole text, where null is empty.
 
-    Words lie between white space. ``word_chars`` counts their code points, of which
-    ``n_symbols`` are among ``#*$%&|<>``, ``n_capitals`` upper case and ``n_non_letters`` no letters.
+    Words lie between white space. ``word_chars`` counts their code points, of which ``n_symbols``
+    are among ``#*$%&|<>``, ``n_capitals`` are upper case and ``n_non_letters`` are no letters.
     ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words``
     lie in a run of three words that the text has more than once.
     """

@@ -39,7 +39,7 @@ def stored_result(steps: Callable[[DataFrame], DataFrame], rows: DataFrame) -> D
 def join_stored(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed rows to a stored table: by broadcast if it is small, else with hot keys salted."""
+    """Join skewed rows to a stored table: broadcast if it is small, else with hot keys salted."""
     if estimated_bytes(table) <= _BROADCAST_BYTES:
         return rows.join(table.hint("broadcast"), list(keys), how)
     return lookup(rows, table, keys, how)

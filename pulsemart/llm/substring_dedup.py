@@ -79,7 +79,10 @@ def remove_repeats(
 
 
 def without_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """The documents with their repeats cut out of ``text``, less those of which nothing is left."""
+    """The documents with their repeats cut out, less those of which that leaves nothing.
+
+    All columns are kept. A null ``text`` becomes an empty one.
+    """
     result = remove_repeats(documents, min_bytes, whole_characters=True)
     left = result.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
     document = F.col("document").withField("text", F.col("kept").cast("string"))
@@ -119,7 +122,8 @@ class _Segments:
     def split(self, at_most: np.ndarray | int) -> "_Segments":
         """The same windows in segments of at most so many."""
         parts = -(-self.windows // at_most)
-        whole, at_most = self[owners(parts)], np.repeat(np.broadcast_to(at_most, parts.shape), parts)
+        whole = self[owners(parts)]
+        at_most = np.repeat(np.broadcast_to(at_most, parts.shape), parts)
         skipped = ranges(np.zeros_like(parts), parts) * at_most
         windows = np.minimum(whole.windows - skipped, at_most)
         return _Segments(whole.starts + skipped, windows, whole.keys, whole.ids)

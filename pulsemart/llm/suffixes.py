@@ -6,7 +6,9 @@ from pulsemart.llm.arrays import run_starts
 from pulsemart.llm.texts import eight_bytes
 
 
-def suffix_ranks(symbols: np.ndarray, remaining: np.ndarray, depth: int | None = None) -> np.ndarray:
+def suffix_ranks(
+    symbols: np.ndarray, remaining: np.ndarray, depth: int | None = None
+) -> np.ndarray:
     """Rank the suffixes of concatenated sequences of integers, by prefix doubling.
 
     The suffix at ``i`` has ``remaining[i]`` symbols, of which at most ``depth`` are compared.

@@ -25,7 +25,9 @@ from pulsemart.llm.texts import Texts, blockwise
 _ENCODED_AT_ONCE = 1 << 15
 
 
-def count_tokens(documents: DataFrame, tokenizer_file: str, batch_bytes: int = 16 << 20) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, tokenizer_file: str, batch_bytes: int = 16 << 20
+) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every document.
 
     The tokenizer is a ``tokenizers`` .json file or a SentencePiece .model file on the driver. No

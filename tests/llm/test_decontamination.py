@@ -54,8 +54,8 @@ def by_sliding(rows: list[tuple], benchmark: list[tuple]) -> list[tuple]:
                 if own[i : i + width] in windows:
                     hit.update(range(i, i + width))
                     items |= windows[own[i : i + width]] - {None}
-        contaminated = bool(hit) and 20 * len(hit) >= len(own)
-        results.append((doc_id, len(own), len(hit), sorted(hit), sorted(map(str, items)), contaminated))
+        contaminated, named = bool(hit) and 20 * len(hit) >= len(own), sorted(map(str, items))
+        results.append((doc_id, len(own), len(hit), sorted(hit), named, contaminated))
     return results
 
 

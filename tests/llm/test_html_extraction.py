@@ -22,7 +22,8 @@ MARKED = {
     '<div class="has-sidebar"><article><header><h1>Title</h1></header><p>See <a href=x>this</a>.'
     '<div class="ad-slot">Buy</div><ul><li>one<li>two</ul><table><tr><td>a<td>b</table>'
     '<section id="comments"><article>First!</article></section><p hidden>No</p></article>'
-    '<div class="cookieNotice">Accept</div><article>Teaser</article>': "Title See this. one two a b",
+    '<div class="cookieNotice">Accept</div>'
+    "<article>Teaser</article>": "Title See this. one two a b",
     "<div>" * 5000 + "deep" + "</span></p>": "deep",
     f"<article><p>{prose(0, 100_000)}": prose(0, 100_000),
 }
@@ -38,7 +39,8 @@ def extracted(spark, rows: list[tuple], **options) -> list[tuple]:
 def unmarked_page(site: int, article: list[str]) -> str:
     """A page whose markup says nothing: only repetition shows what its template is."""
     blocks = [prose(site, 12), "Home", "About", *article[:2], prose(site + 1, 25), *article[2:]]
-    return "".join(f"<div>{block}</div>" for block in [*blocks, f"{prose(site + 2, 30)} {article[0][:9]}"])
+    blocks.append(f"{prose(site + 2, 30)} {article[0][:9]}")
+    return "".join(f"<div>{block}</div>" for block in blocks)
 
 
 def test_markup_alone_finds_the_article_of_a_single_page(spark):
@@ -61,9 +63,10 @@ def test_what_a_host_repeats_goes_and_what_two_hosts_share_stays(spark, cohort_b
 def test_copies_of_an_article_do_not_erase_it(spark):
     article = [prose(seed, 30) for seed in range(100, 104)]
     body = "".join(f"<p>{block}</p>" for block in article)
-    rows = [(i, "http://a.example/", f"<div>{prose(0, 20)}</div><div>{body}</div>") for i in range(9)]
+    banner = f"<div>{prose(0, 20)}</div>"
+    rows = [(i, "http://a.example/", f"{banner}<div>{body}</div>") for i in range(9)]
     rows += [rows[0], (None, *rows[0][1:]), (20, None, body)]
-    other = (21, "http://a.example/", f"<div>{prose(0, 20)}</div><div><p>Other news</p></div>")
+    other = (21, "http://a.example/", f"{banner}<div><p>Other news</p></div>")
     expected = [(i, url, " ".join(article)) for i, url, _ in rows] + [(*other[:2], "Other news")]
     assert_same_rows(extracted(spark, [*rows, other]), expected)
 

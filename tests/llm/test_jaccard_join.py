@@ -27,8 +27,11 @@ def families() -> list[tuple]:
 
 
 def by_all_pairs(rows: list[tuple], width: int, percent: int) -> list[tuple]:
-    split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(x[i : i + width]) for i in range(max(len(x) - width + 1, bool(x)))} for x in split]
+    def shingles(words: list[bytes]) -> set[tuple]:
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[i : i + width]) for i in starts}
+
+    sets = [shingles((text or "").encode().lower().split()) for _, text in rows]
     groups = [{i} for i in range(len(rows))]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if (shared := len(a & b)) and 100 * shared >= percent * (len(a) + len(b) - shared):

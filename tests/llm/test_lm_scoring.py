@@ -137,7 +137,8 @@ def test_the_job_matches_its_sql_and_beats_unigrams_on_unseen_texts(spark, mediu
     learned = [i for (i,) in rows_of(table, "doc_id") if zlib.crc32(str(i).encode()) % 7 != 2]
     result = queries.language_model_scores(spark, medium)
     rows = result.collect()
-    expected = in_duckdb(sql.UNIGRAM_SCORES, documents=table, training=pa.table({"doc_id": learned}))
+    training = pa.table({"doc_id": learned})
+    expected = in_duckdb(sql.UNIGRAM_SCORES, documents=table, training=training)
     assert_same_rows([(row.doc_id, *row[2:-1]) for row in rows], expected)
     assert sorted(row.doc_id for row in rows if not row.held_out) == learned
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

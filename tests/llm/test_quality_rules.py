@@ -68,6 +68,7 @@ def test_the_job_matches_its_sql_keeps_good_texts_and_rejects_junk(spark, medium
     table = queries.read_table(spark, medium, "documents")
     expected = in_duckdb(sql.BASE_QUALITY_RULES, documents=table)
     assert_same_rows(rows_of(result.drop("kept", "distance")), expected)
-    judged = result.where("NOT base_failed").join(queries.read_table(spark, medium, "labels"), "doc_id")
+    labels = queries.read_table(spark, medium, "labels")
+    judged = result.where("NOT base_failed").join(labels, "doc_id")
     kept = np.array(rows_of(judged, "quality", "kept"))
     assert kept[kept[:, 0] == 1, 1].mean() > 0.99 and kept[kept[:, 0] == 0, 1].mean() < 0.05

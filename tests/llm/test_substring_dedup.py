@@ -34,7 +34,8 @@ def repetitive() -> list[tuple]:
     edges = [f"<{long[900 * n :][:n]}>" for n in (49, 50, 51)] + [long[:30], long[30:60], long[:50]]
     quoting = [f"{prose(seed, seed % 9)} {passage} {prose(-seed, 8)}" for seed in range(100, 160)]
     near = [altered(base, seed, seed) for seed in range(20)]
-    return numbered([*near, *[base] * 20, *quoting, *edges, long, altered(long, 0, 900), *ODD_TEXTS])
+    near += [long, altered(long, 0, 900)]
+    return numbered([*near, *[base] * 20, *quoting, *edges, *ODD_TEXTS])
 
 
 @pytest.mark.parametrize(

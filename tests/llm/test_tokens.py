@@ -42,7 +42,9 @@ def library(codec) -> tiktoken.Encoding:
 
 
 def library_for(codec: BytePairCodec) -> tiktoken.Encoding:
-    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ids, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ids, special_tokens={}
+    )
 
 
 def packed(library: tiktoken.Encoding, text: str | None) -> bytes:
