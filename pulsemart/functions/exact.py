@@ -40,7 +40,7 @@ def running_sum(total: str, window: WindowSpec) -> Column:
 
 def subtract_sums(total: str, other: str) -> Column:
     """The difference of two exact sums, of which a null counts as 0."""
-    parts = (f"zeroifnull({total}.{part}) - zeroifnull({other}.{part}) AS {part}" for part in _PARTS)
+    parts = (f"zeroifnull({total}.{x}) - zeroifnull({other}.{x}) AS {x}" for x in _PARTS)
     return F.expr(f"struct({', '.join(parts)})")
 
 

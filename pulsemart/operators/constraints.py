@@ -125,13 +125,14 @@ def enforce(
     """Raise ``ConstraintError`` with everything that is wrong, if any table breaks a rule.
 
     All tables are checked in one action, and all their keys in one shuffle. Keys are checked in the
-    whole table. The other rules are checked in the table's ``checked_rows`` if it has any, which may
-    be only its new rows, or have more columns for the rules to use.
+    whole table. The other rules are checked in the table's ``checked_rows`` if it has any, which
+    may be only its new rows, or have more columns for the rules to use.
     """
     broken, marks = [], []
     for spec in specs:
         rows, table = tables[spec.name], f"{sql_text(spec.name)} AS table_name"
-        offending = offending_rows((checked_rows or {}).get(spec.name, rows), spec.row_rules, tables)
+        checked = (checked_rows or {}).get(spec.name, rows)
+        offending = offending_rows(checked, spec.row_rules, tables)
         broken.append(offending.selectExpr(table, "rule", "1L"))
         for name, key in spec.key_rules.items():
             marks.append(_key_marks(rows, key).selectExpr(table, f"{sql_text(name)} AS rule", "*"))
@@ -142,8 +143,8 @@ def enforce(
         .where("n > 0")
         .select("table_name", "rule", "n")
     )
-    found = reduce(DataFrame.union, broken, surplus).groupBy("table_name", "rule").sum("n").collect()
-    if found:
+    violations = reduce(DataFrame.union, broken, surplus)
+    if found := violations.groupBy("table_name", "rule").sum("n").collect():
         raise ConstraintError({(table, rule): n for table, rule, n in found})
 
 

@@ -119,7 +119,7 @@ def among_ids(ids: DataFrame) -> Column:
     in the order of its ids, a search then reads only the row groups near those that it wants.
     """
     (name,) = ids.columns
-    magnitude = F.expr(f"sign({name}) * floor(8 * log2(abs(double({name})) + 1))").alias("magnitude")
+    magnitude = F.expr(f"sign({name}) * floor(8 * log2(abs(double({name})) + 1)) AS magnitude")
     found = ids.dropna().groupBy(magnitude).agg(F.min(name), F.max(name)).collect()
     ranges = sorted((low, high) for _, low, high in found)
     while len(ranges) > _ID_RANGES:

@@ -33,7 +33,7 @@ class _Moments(NamedTuple):
 def covariances(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: ``n``, ``mean_i`` and the population covariances ``cov_i_j`` for i <= j.
 
-    i and j are positions in ``columns``. A first pass finds each group's centre, and the second sums
+    i and j are positions in ``columns``. One pass finds each group's centre, and a second sums
     products of the distances from it, so no digits are lost however far from 0 the values lie.
     """
     axes = range(len(columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import weeks_spanned
 from pulsemart.functions.exact import exact_sum, merge_sums, rounded_integer_ratio, rounded_ratio
-from pulsemart.model.calendar import LAST_DAY, YEAR, dated, on_calendar
+from pulsemart.model.calendar import LAST_DAY, YEAR, on_calendar
 from pulsemart.model.star import member_gyms, with_band, with_catalog, with_type_name
 from pulsemart.operators.joins import broadcast_if_small, densify
 from pulsemart.operators.proximity import link_nearby

@@ -5,7 +5,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.functions.exact import DECIMAL, exact_sum, merge_sums, rounded_deviation, rounded_mean
+from pulsemart.functions.exact import (
+    DECIMAL,
+    exact_sum,
+    merge_sums,
+    rounded_deviation,
+    rounded_mean,
+)
 from pulsemart.model.star import of_listed_type, with_member, with_type_name
 from pulsemart.operators.clipping import sigma_clip
 from pulsemart.operators.joins import broadcast_if_small, lookup

@@ -65,4 +65,5 @@ def load_extract_increment(
 
     loaded = release.publish()[LOADED].join(delivered, RECORD_KEY, "left_semi")
     records = loaded.unionByName(rejects.select("row_id", "reason"), allowMissingColumns=True)
-    return records.select("row_id", "reason", "session_id", "gym_id", "new_member", *SESSION_CONTENT)
+    outcome = ["row_id", "reason", "session_id", "gym_id", "new_member"]
+    return records.select(*outcome, *SESSION_CONTENT)

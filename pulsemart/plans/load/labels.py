@@ -23,8 +23,8 @@ def standardize_extract_labels(
     """Store ``raw_sessions`` with the case, spacing and Unicode form of its labels put right.
 
     A gender or workout type is mended if exactly one allowed value is alike; nothing is guessed.
-    ``mended_spellings`` lists each replacement with its number of records. Returns every record once
-    with its two labels and their status: exact, mended, unknown or missing.
+    ``mended_spellings`` lists each replacement with its number of records. Returns every record
+    once with its two labels and their status: exact, mended, unknown or missing.
     """
     tables = open_tables(spark, source)
     types = tables["dim_workout_type"]
@@ -53,7 +53,8 @@ def standardize_extract_labels(
     for column, status in _STATUSES.items():
         known = judged.where(F.col("column_name") == column)
         known = known.selectExpr(f"spelling AS {column}", "replacement")
-        verdict = f"""CASE WHEN {column} IS NULL THEN 'missing' WHEN replacement IS NULL THEN 'unknown'
+        verdict = f"""CASE WHEN {column} IS NULL THEN 'missing'
+                           WHEN replacement IS NULL THEN 'unknown'
                            WHEN replacement = {column} THEN 'exact' ELSE 'mended' END"""
         records = (
             lookup(records, known, [column], "left", like=tables["raw_sessions"])

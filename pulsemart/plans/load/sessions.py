@@ -94,11 +94,13 @@ def load_extract(release: Release, tables: Tables) -> None:
         release.replace("fact_session", loaded.select(FACT_SESSION.columns))
 
     forget_deliveries(release)
-    concurrently(release.spark, store_sessions, lambda: release.replace("rejected_records", rejects))
+    concurrently(
+        release.spark, store_sessions, lambda: release.replace("rejected_records", rejects)
+    )
 
 
 def split_records(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound records and the rejected ones, each once, from a single pass over placed records."""
+    """The sound records and the rejected ones, each once, from one pass over placed records."""
     sound = F.struct("row_id", record_hash(), "gym_id", *SESSION_CONTENT)
     reject = F.struct(*RAW_SESSIONS.names, "reason")
     either = placed.select(

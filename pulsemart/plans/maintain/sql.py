@@ -95,7 +95,8 @@ _BROKEN_COLUMNS = ", ".join(
 ORPHANED_ROWS = f"""
     WITH gone AS (SELECT member_id FROM dim_member ANTI JOIN dim_gym USING (gym_id))
     SELECT 'fact_session' AS table_name, session_id AS id,
-           concat_ws(', ', {_BROKEN_COLUMNS}) AS broken_columns, member_id IN (FROM gone) AS cascaded
+           concat_ws(', ', {_BROKEN_COLUMNS}) AS broken_columns,
+           member_id IN (FROM gone) AS cascaded
     FROM fact_session WHERE broken_columns <> ''
     UNION ALL SELECT 'dim_member', member_id, 'gym_id', false FROM gone"""
 
@@ -109,5 +110,6 @@ MERGED_DUPLICATES = f"""
     LEFT JOIN fact_session AS f ON f.member_id = removed.member_id
     LEFT JOIN {OFFERS} AS old ON old.gym_id = removed.gym_id
                              AND old.workout_type_id = f.workout_type_id
-    LEFT JOIN {OFFERS} AS new ON new.gym_id = kept_gym_id AND new.workout_type_id = f.workout_type_id
+    LEFT JOIN {OFFERS} AS new ON new.gym_id = kept_gym_id
+                             AND new.workout_type_id = f.workout_type_id
     GROUP BY ALL"""

@@ -78,7 +78,7 @@ def _state_of(warehouse: Tables) -> str:
 
 
 def _outstanding(versions: DataFrame, warehouse: Tables) -> DataFrame:
-    """The latest version of each session, unless the fact table has taken in that or a later one."""
+    """The latest version of each session, unless the fact table has had that or a later one."""
     latest = latest_versions(versions, _KEY)
     for book, is_new, record_id in ((APPENDED, True, "feed_id"), (APPLIED, False, "session_id")):
         if book in warehouse:

@@ -73,7 +73,8 @@ def view_definitions() -> dict[str, str]:
         "view_member_kpis": f"""
             SELECT member_id, gym_id, gym_name, offered_types, gender, age, bmi, sessions,
                    {kpi["total_calories"]} AS total_calories, {kpi["avg_calories"]} AS avg_calories,
-                   {kpi["avg_duration_hours"]} AS avg_duration_hours, {kpi["avg_bpm"]} AS avg_avg_bpm
+                   {kpi["avg_duration_hours"]} AS avg_duration_hours,
+                   {kpi["avg_bpm"]} AS avg_avg_bpm
             FROM (SELECT member_id, {totals} FROM fact_session GROUP BY ALL)
             JOIN dim_member USING (member_id) JOIN dim_gym USING (gym_id)""",
     }

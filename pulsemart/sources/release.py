@@ -85,7 +85,7 @@ class Release:
 
         The folders that hold those keys are rewritten. A stream cannot afford that for every small
         batch: with ``deferred``, the new rows stay pending and readers join them in, until they lie
-        in too many pieces or their keys are too large to broadcast. Readers see the same either way.
+        in too many pieces or their keys are too large to broadcast. Both ways give the same rows.
         """
         if name not in self._stored:
             return self.replace(name, rows)
@@ -153,7 +153,8 @@ class Release:
         """If a table has too many pieces, make one of the smaller half. Large ones stay put."""
         table = self._stored[name]
         if len(table.pieces) > MAX_PIECES:
-            pieces = sorted(table.pieces.values(), key=lambda x: estimated_bytes(x.read(self.spark)))
+            pieces = list(table.pieces.values())
+            pieces.sort(key=lambda piece: estimated_bytes(piece.read(self.spark)))
             small = {path for piece in pieces[: -(MAX_PIECES // 2)] for path in piece.paths}
             rows = StoredTable(table.schema, tuple(sorted(small))).read(self.spark)
             paths = [path for path in table.paths if path not in small]

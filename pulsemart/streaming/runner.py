@@ -55,7 +55,7 @@ def run_stream(
     """Pass each micro-batch of the table ``reads`` to a step, and return the target's final tables.
 
     ``name`` is the step's main table. The stream's checkpoint is kept under it in the target. The
-    stream reads all files again when the ``generation`` or the number of the table's pieces changes.
+    stream reads all files again when the ``generation`` or the table's number of pieces changes.
     """
     target = target or new_folder(spark, name)
 

@@ -264,7 +264,8 @@ def test_the_routine_update_is_one_step_and_can_be_repeated(spark, awkward, tmp_
     assert rows_of(stored["report_monthly_trend"].drop("report_line")) == view
     assert rows_of(maintain.refresh_monthly_kpis(spark, awkward, target)) == view
 
-    assert_matches_sql(maintain.feed_to_reports(spark, awkward, target), awkward, sql.UPDATED_SESSIONS)
+    repeated = maintain.feed_to_reports(spark, awkward, target)
+    assert_matches_sql(repeated, awkward, sql.UPDATED_SESSIONS)
     again = open_tables(spark, target)
     for name in ("fact_session", "rejected_sessions", "rejected_corrections"):
         assert_same_rows(rows_of(again[name]), rows_of(stored[name]))
@@ -274,11 +275,12 @@ def test_orphans_are_set_aside_whole_and_leave_no_broken_reference(spark, awkwar
     maintain.quarantine_orphan_rows(spark, awkward, str(tmp_path))
     assert maintain.quarantine_orphan_rows(spark, awkward, str(tmp_path)).isEmpty()
     given, cleaned = open_tables(spark, awkward), open_tables(spark, tmp_path)
-    for table, aside in {"dim_member": "orphaned_members", "fact_session": "orphaned_sessions"}.items():
+    for table, aside in [("dim_member", "orphaned_members"), ("fact_session", "orphaned_sessions")]:
         together = cleaned[table].unionByName(cleaned[aside].drop("broken_rules"))
         assert rows_of(together) == rows_of(given[table])
     for view in (reporting.view_monthly_kpis, reporting.view_member_kpis):
-        assert view(spark, cleaned).groupBy().sum("sessions").first()[0] == len(facts(spark, tmp_path))
+        (covered,) = view(spark, cleaned).groupBy().sum("sessions").first()
+        assert covered == cleaned["fact_session"].count()
 
 
 def test_merged_members_hand_over_their_sessions(spark, awkward, tmp_path):
@@ -298,7 +300,8 @@ def test_an_increment_loads_each_record_once_even_if_its_number_was_used(spark,
         "next": [record(1, calories=9.0), record(2, age=50), record(2, age=50), record(3, age=5)],
     }
     sources = {name: write_tables(tmp_path / name, raw_sessions=x) for name, x in extracts.items()}
-    assert rows_of(load.load_extract_increment(spark, sources["same"], target), "session_id") == [(1,)]
+    unchanged = load.load_extract_increment(spark, sources["same"], target)
+    assert rows_of(unchanged, "session_id") == [(1,)]
     for _ in range(2):
         outcome = load.load_extract_increment(spark, sources["next"], target)
         assert rows_of(outcome, "row_id", "reason", "session_id", "member_id", "new_member") == [

@@ -110,7 +110,8 @@ def test_a_partly_rewritten_folder_keeps_its_columns_and_stays_movable(spark, tm
     for gone in (spark.range(3), spark.range(4, 9)):
         release.exclude("people", gone)
     paths = release.publish().locate("people").paths
-    assert [path for path in paths if path.startswith(original)] == [f"{original}/name=plain/half=0"]
+    untouched = [path for path in paths if path.startswith(original)]
+    assert untouched == [f"{original}/name=plain/half=0"]
     assert superseded_folders(spark, target) == []
 
     copy = open_tables(spark, shutil.copytree(target, tmp_path / "elsewhere"))["people"]

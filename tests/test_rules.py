@@ -81,7 +81,9 @@ def test_broken_catalogs_are_not_written(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("job", [load.load_catalogs, load.warehouse_rebuild, load.extract_to_reports])
+@pytest.mark.parametrize(
+    "job", [load.load_catalogs, load.warehouse_rebuild, load.extract_to_reports]
+)
 def test_a_repeated_offer_fails_a_load(spark, tmp_path, job):
     source = write_tables(tmp_path / "in", bridge_gym_workout=[(1, 1), (1, 1)])
     with pytest.raises(ConstraintError, match="workout_type_id:primary_key"):
