@@ -49,6 +49,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" says what lies beside or inside an element, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|no|without)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -157,7 +159,8 @@ def _declared(tag: str, attributes: str) -> tuple[str, str]:
     if tag in ("html", "head", "body"):
         return "", ""
     classes, aria_role = given.get("class", ""), given.get("role", "").lower()
-    names = {part.lower() for part in _NAME_PART.findall(f"{classes} {given.get('id', '')}")}
+    own_names = _QUALIFIER.sub("", f"{classes} {given.get('id', '')}")
+    names = {part.lower() for part in _NAME_PART.findall(own_names)}
     hidden = "hidden" in given or given.get("aria-hidden") == "true"
     if hidden or ("style" in given and _INVISIBLE.search(given["style"])):
         return "furniture", classes

@@ -30,9 +30,9 @@ from pulsemart.llm.texts import Texts, Words
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # Articles quote each other, so what looks like an article's own prose is boilerplate only if it is
-# on this share of the host's pages, and on at least so many.
-_SITE_WIDE_SHARE = 0.8
-_SITE_WIDE_PAGES = 5
+# on at least so many of the host's pages, and on such a share. In a marked article it takes more.
+_SITE_WIDE = (2, 0.6)
+_SITE_WIDE_IN_ARTICLE = (5, 0.8)
 
 
 def extract_main_text(
@@ -65,7 +65,6 @@ class _Page:
     elements: list[Element]
     blocks: list[Block]
     candidates: list[int]
-    headline: Element | None
     article: Element | None
 
     @classmethod
@@ -75,16 +74,22 @@ class _Page:
         headers = {x for x in elements if x.role == "header"}
         furniture = {x for x in elements if x.role == "furniture"} | headers - in_content
         outside = _within(elements, furniture)
-        headlines = [x for x in elements if x.tag == "h1" and x not in outside]
-        headline = min(headlines, key=lambda x: x not in in_content, default=None)
-        main = next((x for x in elements if x.role == "main" and x not in outside), None)
-        wrappers = {*_lineage(headline), *_lineage(main)}
-
         # An article inside another is a reader's comment on it.
         articles = [x for x in elements if x.role == "article"]
         in_article = _within(elements, set(articles))
-        nested = {x for x in articles if x.parent in in_article}
-        suspects = ({x for x in elements if x.role == "suspect"} | nested) - wrappers
+        suspects = {x for x in elements if x.role == "suspect"}
+        suspects |= {x for x in articles if x.parent in in_article}
+        doubted = _within(elements, suspects)
+
+        headlines = [x for x in elements if x.tag == "h1" and x not in outside]
+        headline = min(headlines, key=lambda x: (x not in in_content, x in doubted), default=None)
+        main = next((x for x in elements if x.role == "main" and x not in outside), None)
+        wrappers = {*_lineage(headline), *_lineage(main), *_frames(elements, blocks)}
+        # A suspect that wraps the article is cleared if it outweighs all text that is in none.
+        held = _text_held(elements, [block for block in blocks if block.element not in outside])
+        undoubted = held[None] - sum(held[x] for x in suspects if x.parent not in doubted)
+        suspects -= {x for x in wrappers if held[x] > undoubted}
+
         outside, in_header = _within(elements, furniture | suspects), _within(elements, headers)
         candidates = [
             number
@@ -99,7 +104,7 @@ class _Page:
         if scope := article or (main if held[main] and main else None):
             inside = _within(elements, {scope} | {headline} & in_content)
             candidates = [number for number in candidates if blocks[number].element in inside]
-        return cls(elements, blocks, candidates, headline, article)
+        return cls(elements, blocks, candidates, article)
 
     def main_text(self, spread: Sequence[int], n_pages: int) -> str:
         """The kept blocks, given on how many of the host's different pages each block is."""
@@ -110,9 +115,14 @@ class _Page:
         prose = [n for block, n in candidates if block.element.tag not in HEADINGS]
         copies = min(prose or [n for _, n in candidates])
         unique = [block for block, n in candidates if n <= copies]
-        inside = _within(self.elements, {self.article or self._container(unique), self.headline})
         own_paths = {block.element.path for block in unique}
-        site_wide = max(_SITE_WIDE_PAGES, _SITE_WIDE_SHARE * n_pages)
+        least, share = _SITE_WIDE_IN_ARTICLE if self.article else _SITE_WIDE
+        site_wide = max(least, share * n_pages, copies + 1)
+        # A heading that the whole site has is the site's name.
+        titles = (x.element for x, n in candidates if x.element.tag == "h1" and n < site_wide)
+        headline = next(titles, None)
+        container = self.article or self._container(unique, headline)
+        inside = _within(self.elements, {container, headline})
 
         def like_prose(element: Element) -> bool:
             plain = self.article is not None and not element.named and element.tag != "div"
@@ -125,12 +135,12 @@ class _Page:
             and (n <= copies or (n < site_wide and like_prose(block.element)))
         )
 
-    def _container(self, unique: list[Block]) -> Element:
+    def _container(self, unique: list[Block], headline: Element | None) -> Element:
         """Where an unmarked article is: around the headline, or else the longest unique block."""
         prose = [block for block in unique if block.element.tag not in HEADINGS] or unique
         held = _text_held(self.elements, prose)
         longest = max(prose, key=lambda block: len(block.text)).element
-        start, share = (self.headline, 0.15) if self.headline else (longest.parent or longest, 0.6)
+        start, share = (headline, 0.15) if headline else (longest.parent or longest, 0.6)
         return next(x for x in _lineage(start) if held[x] >= share * held[None])
 
 
@@ -176,6 +186,12 @@ def _is_link_list(block: Block, in_article: bool) -> bool:
     return block.link_share > 0.6
 
 
+def _frames(elements: list[Element], blocks: list[Block]) -> list[Element]:
+    """The elements around all blocks of a page with several, such as a form that is the page."""
+    held = _text_held(elements, blocks)
+    return [x for x in elements if held[x] == held[None]] if len(blocks) > 2 else []
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     """An element and those around it, from the inside out."""
     while element:

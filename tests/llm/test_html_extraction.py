@@ -24,6 +24,9 @@ MARKED = {
     '<section id="comments"><article>First!</article></section><p hidden>No</p></article>'
     '<div class="cookieNotice">Accept</div>'
     "<article>Teaser</article>": "Title See this. one two a b",
+    '<form><nav>Home</nav><div class="page with-comments"><p>One<p>Two</div></form>': "One Two",
+    '<div class="ad">Buy</div><form><p>Name</form>': "",
+    '<div id="masthead"><h1>Site</h1></div><div><h2>Title</h2><p>Story</div>': "Title Story",
     "<div>" * 5000 + "deep" + "</span></p>": "deep",
     f"<article><p>{prose(0, 100_000)}": prose(0, 100_000),
 }
@@ -71,11 +74,12 @@ def test_copies_of_an_article_do_not_erase_it(spark):
     assert_same_rows(extracted(spark, [*rows, other]), expected)
 
 
-def test_unnamed_comments_and_link_lists_lie_outside_the_article(spark):
+def test_the_site_name_unnamed_comments_and_link_lists_lie_outside_the_article(spark):
     def page(seed: int) -> str:
         links = "".join(f"<div><a href=x>{prose(seed + n, 6)}</a></div>" for n in (1, 2))
         story = f"<div><h1>{prose(seed + 3, 5)}</h1><div><p>{prose(seed + 4, 60)}</p></div></div>"
-        return f"<div>{links}</div>{story}<div><div><p>{prose(seed + 5, 90)}</p></div></div>"
+        top = f"<div><h1>The Daily</h1><p>All the news of the day</p></div><div>{links}</div>"
+        return f"{top}{story}<div><div><p>{prose(seed + 5, 90)}</p></div></div>"
 
     rows = [(seed, "http://a.example/", page(seed)) for seed in (10, 20, 30)]
     expected = [(i, url, f"{prose(i + 3, 5)} {prose(i + 4, 60)}") for i, url, _ in rows]
