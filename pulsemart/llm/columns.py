@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.functions.values import fenced
+
 
 def doc_id() -> Column:
     """The document's id as a long."""
@@ -20,7 +22,9 @@ def with_document(documents: DataFrame, result: Column) -> DataFrame:
     Keeping the input in a struct lets a filter stage do without a join, and no name can clash.
     Spark does not read the struct's columns unless they are used.
     """
-    judged = documents.select(doc_id(), result.alias("result"), F.struct("*").alias("document"))
+    # Unfenced, the result would be computed once more for a filter on it.
+    result = fenced(result).alias("result")
+    judged = documents.select(doc_id(), F.struct("*").alias("document"), result)
     return judged.select("doc_id", "result.*", "document")
 
 

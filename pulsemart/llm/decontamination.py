@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.functions.values import fenced
 from pulsemart.llm.arrays import (
     balanced_slices,
     distinct,
@@ -70,7 +71,7 @@ def find_contamination(
             hits = F.col("hits")
             for name in ("hit_words", "item_ids"):
                 hits = hits.withField(name, F.array_union(f"hits.{name}", f"more.{name}"))
-        found = found.select("doc_id", "document", hits.alias("hits"))
+        found = found.select("doc_id", "document", fenced(hits).alias("hits"))
 
     n_hit = F.size("hits.hit_words").cast("long")
     return found.select(

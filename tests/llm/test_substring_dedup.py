@@ -8,7 +8,7 @@ import pytest
 from pulsemart.llm import packs, queries
 from pulsemart.llm.substring_dedup import remove_repeats, without_repeats
 from tests.llm.support import ODD_TEXTS, altered, documents, numbered, prose
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 
 def by_all_windows(rows: list[tuple], size: int = 50) -> list[tuple]:
@@ -54,6 +54,18 @@ def test_the_bytes_of_earlier_windows_go(spark, monkeypatch, fan_out, options):
     assert_same_rows(rows_of(result), by_all_windows(rows, options.get("min_bytes", 50)))
 
 
+def test_the_result_survives_the_loss_of_all_shuffle_output(spark):
+    rows, found = repetitive(), []
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shuffled = documents(spark, rows).repartition("text")
+        for row in remove_repeats(shuffled, pack_bytes=20_000).drop("document").toLocalIterator():
+            found.append(tuple(row))
+            if len(found) == len(rows) // 2:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(found, by_all_windows(rows))
+
+
 def test_cut_documents_stay_valid_text_and_keep_their_columns(spark):
     passage = prose(0, 20)
     rows = [(1, f"é{passage}é"), (2, f"a Ĩ©{passage}è z"), (3, passage), (4, "short"), (5, None)]
