@@ -63,10 +63,31 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
-def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values in ascending order, and the place of every value among them."""
-    order = np.argsort(values)
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and where each of those was.
+
+    Sorting numbers is several times faster than sorting indices by them, so each value carries its
+    index in its low bits. Where that displaces bits that matter, a second sort puts it right.
+    """
+    index_bits = len(values).bit_length()
+    displaced = max(int(values.max(initial=0)).bit_length() + index_bits - 64, 0)
+    packed = values.astype(np.uint64)
+    packed >>= displaced
+    packed <<= index_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << index_bits) - 1
+    order = packed.view(np.int64)
     ordered = values[order]
+    if displaced and (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = values[order]
+    return ordered, order
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different non-negative integers in ascending order, and the place of each among them."""
+    ordered, order = sort_with_order(values)
     first = run_starts(ordered)
     places = np.empty(len(values), np.int32)
     places[order] = np.cumsum(first, dtype=np.int32) - 1

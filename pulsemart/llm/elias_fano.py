@@ -1,6 +1,7 @@
 """Elias-Fano coding of ascending integers, read in batches."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -11,7 +12,7 @@ class EliasFano:
 
     The low ``width`` bits of the values are packed side by side. Of the rest, value ``i`` sets bit
     ``i + (value >> width)`` of ``high``. All three fields are bytes, and may be views of a mapped
-    file. A batch of reads shares one scan of the high bits.
+    file. The first read scans the high bits into a directory, which lives as long as the object.
     """
 
     width: np.ndarray
@@ -30,10 +31,14 @@ class EliasFano:
         high[np.arange(len(values)) + (values >> width)] = True
         return cls(np.array([width], np.uint8), low, np.packbits(high))
 
+    def arrays(self) -> list[np.ndarray]:
+        """The byte arrays that the sequence consists of."""
+        return [self.width, self.low, self.high]
+
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at some places."""
-        ones = np.flatnonzero(np.unpackbits(self.high).view(bool))
-        return (ones[places] - places) << int(self.width[0]) | self._low_bits(places)
+        high = self._high_parts[places].astype(np.int64)
+        return high << int(self.width[0]) | self._low_bits(places)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The first place of each non-negative value, or -1.
@@ -41,24 +46,39 @@ class EliasFano:
         The high bits give the stretch in which a value's successor lies, and a binary search of the
         low bits finds it there.
         """
-        width = int(self.width[0])
-        zeros = np.flatnonzero(np.unpackbits(~self.high).view(bool))
-        bounds = np.append(0, zeros - np.arange(len(zeros)))
-        bucket = np.minimum(values >> width, len(zeros) - 1)
-        wanted, first, end = values & (1 << width) - 1, bounds[bucket], bounds[bucket + 1]
-        places = np.full(len(values), -1)
-        searching = np.flatnonzero(first < end)
+        width, bounds = int(self.width[0]), self._stretches
+        stretch, wanted = np.minimum(values >> width, len(bounds) - 2), values & (1 << width) - 1
+        places = bounds[stretch].astype(np.int64)
+        sizes = bounds[stretch + 1] - places
+        searching = np.flatnonzero(sizes > 1)
+        first, size, sought = places[searching], sizes[searching], wanted[searching]
         while len(searching):
-            middle = first[searching] + end[searching] >> 1
-            gap = self._low_bits(middle) - wanted[searching]
-            places[searching[gap == 0]] = middle[gap == 0]
-            first[searching] = np.where(gap < 0, middle + 1, first[searching])
-            end[searching] = np.where(gap < 0, end[searching], middle)
-            searching = searching[first[searching] < end[searching]]
-        return places
+            for _ in range(3):
+                half = size >> 1
+                first += half * (self._low_bits(first + half - 1) < sought)
+                size -= half
+            places[searching] = first
+            going = np.flatnonzero(size > 1)
+            searching, first, size, sought = (x[going] for x in (searching, first, size, sought))
+        return np.where((sizes > 0) & (self._low_bits(places) == wanted), places, -1)
+
+    @cached_property
+    def _high_parts(self) -> np.ndarray:
+        return _other_bits_before(self.high)
+
+    @cached_property
+    def _stretches(self) -> np.ndarray:
+        """Where the values with each high part begin. The last stretch is empty."""
+        return np.append(np.int32(0), _other_bits_before(~self.high))
 
     def _low_bits(self, places: np.ndarray) -> np.ndarray:
         width = int(self.width[0])
         chunks = np.ndarray(len(self.low) - 7, "<i8", self.low, strides=(1,))
-        bit = places.astype(np.int64) * width
+        bit = places * np.int64(width)
         return chunks[bit >> 3] >> (bit & 7) & (1 << width) - 1
+
+
+def _other_bits_before(bits: np.ndarray) -> np.ndarray:
+    """For each set bit, the number of clear bits before it."""
+    positions = np.flatnonzero(np.unpackbits(bits).view(bool)).astype(np.int32)
+    return positions - np.arange(len(positions), dtype=np.int32)
