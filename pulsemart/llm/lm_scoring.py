@@ -1,16 +1,20 @@
 """Scoring documents with a Kneser-Ney trigram model that is held in sharded Elias-Fano tries.
 
 Tokens are the words between white space, with A to Z lowered, and one end token per text. They are
-told apart by 64-bit hashes and numbered from frequent to rare. Packs of documents look their
+told apart by 63-bit hashes and numbered from frequent to rare. Packs of documents look their
 tokens' numbers up, and send each different trigram to the trie of its middle word (see ``packs``
 and ``ngram_trie``). Nothing is pruned and neither the vocabulary nor any trie is broadcast.
 
-A word with more than ``word_tokens`` occurrences is spread over several tries by the word before
-it. Trigram counts stay whole, and each trie backs off to the bigrams of its own contexts.
+No trie has to hold more than about ``split_above`` occurrences of one word or pair of words:
+
+- A more frequent middle word is spread over several tries by the word before it. Trigram counts
+  stay whole, and each trie backs off to the bigrams of its own contexts.
+- A more frequent context is *crowded*. It is counted beforehand, and its trigrams are spread over
+  all tries. With so much evidence it needs no bigrams, and is interpolated with the unigrams alone.
 """
 
 import json
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.llm.arrays import factorize, find, list_sums, mix, offsets_of, run_starts
 from pulsemart.llm.columns import doc_id, utf8
-from pulsemart.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie
+from pulsemart.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie, Trigrams, context_keys
 from pulsemart.llm.packs import Exchange, Packs, Question
 from pulsemart.llm.steps import stored, stored_result
 from pulsemart.llm.texts import Texts, Words
@@ -31,6 +35,7 @@ from pulsemart.sources.files import Location
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
+_TABLES = ("vocabulary", "crowded", "tries")
 _END = np.uint64(0)
 _COUNTED_AT_ONCE = 16 << 20
 
@@ -40,23 +45,24 @@ class NgramSettings:
     """The discounts of bigrams and trigrams, and how finely the work is divided."""
 
     discounts: tuple[float, float] = (0.8, 0.9)
-    word_tokens: int = 500_000
+    split_above: int = 250_000
     pack_bytes: int = 5 << 20
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model as two tables: ``vocabulary`` (word, n, id) and ``tries`` (shard, image)."""
+    """The tables ``vocabulary`` (key, n, id), ``crowded`` (key, n) and ``tries`` (shard, image)."""
 
     vocabulary: DataFrame
+    crowded: DataFrame
     tries: DataFrame
     shards: int
     settings: NgramSettings
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        self.vocabulary.write.parquet(f"{folder}/vocabulary")
-        self.tries.write.parquet(f"{folder}/tries")
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
         described = json.dumps({"shards": self.shards, **vars(self.settings)})
         Location(self.tries.sparkSession, f"{folder}/model.json").write_text(described)
 
@@ -64,7 +70,7 @@ class NgramModel:
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
         """Open a saved model."""
         described = json.loads(Location(spark, f"{folder}/model.json").read_text())
-        tables = [spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "tries")]
+        tables = [spark.read.parquet(f"{folder}/{name}") for name in _TABLES]
         return cls(*tables, described.pop("shards"), NgramSettings(**described))
 
 
@@ -81,10 +87,16 @@ def score_corpus(
     unigrams = _Unigrams.of(vocabulary)
 
     def respond(*columns: np.ndarray) -> np.ndarray:
-        return _costs(unigrams, _trie_image(unigrams, settings, *columns), *columns)
+        trigrams = unigrams.described(*columns)
+        return NgramTrie.mapped(NgramTrie.of(trigrams, settings.discounts).image()).costs(trigrams)
 
-    exchanges = [unigrams.id_exchange(vocabulary, packs), unigrams.exchange(respond, packs.count)]
-    return packs.converse(partial(_score_pack, unigrams, settings), exchanges, _SCORES)
+    exchanges = [
+        _id_exchange(vocabulary, unigrams, packs.count),
+        _total_exchange(packs.count),
+        _cost_exchange(unigrams, respond, packs.count),
+    ]
+    dialogue = partial(_score_pack, unigrams, settings.split_above, packs.count, 1)
+    return packs.converse(dialogue, exchanges, _SCORES)
 
 
 def train_ngram_model(
@@ -95,13 +107,24 @@ def train_ngram_model(
     packs, vocabulary = Packs(rows, settings.pack_bytes), stored_result(_vocabulary, rows)
     unigrams = _Unigrams.of(vocabulary)
 
-    def keep(shard: int, *columns: np.ndarray) -> pa.Table:
-        return pa.table({"shard": [shard], "image": [_trie_image(unigrams, settings, *columns)]})
+    def keep_crowded(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        keys, places = factorize(keys)
+        totals = np.bincount(places, counts).astype(np.int64)
+        return pa.table({"key": keys, "n": totals}).filter(totals > settings.split_above)
+
+    def keep_trie(shard: int, *columns: np.ndarray) -> pa.Table:
+        trie = NgramTrie.of(unigrams.described(*columns), settings.discounts)
+        return pa.table({"shard": [shard], "image": [trie.image()]})
 
-    exchanges = [unigrams.id_exchange(vocabulary, packs), unigrams.exchange(None, packs.count)]
-    dialogue = partial(_score_pack, unigrams, settings)
-    tries = packs.deliver(dialogue, exchanges, keep, "shard long, image binary")
-    return NgramModel(vocabulary, stored(tries), packs.count, settings)
+    exchanges = [
+        _id_exchange(vocabulary, unigrams, packs.count),
+        _total_exchange(packs.count),
+        _cost_exchange(unigrams, None, packs.count),
+    ]
+    dialogue = partial(_score_pack, unigrams, settings.split_above, packs.count, 1)
+    crowded = stored(packs.deliver(dialogue, exchanges[:2], keep_crowded, "key long, n long"))
+    tries = stored(packs.deliver(dialogue, exchanges, keep_trie, "shard long, image binary"))
+    return NgramModel(vocabulary, crowded, tries, packs.count, settings)
 
 
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -118,19 +141,21 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     unigrams, settings = _Unigrams.of(model.vocabulary), model.settings
 
     def respond(tries: pa.Table, *columns: np.ndarray) -> np.ndarray:
+        trigrams = unigrams.described(*columns)
         # A shard that training sent nothing has no row, and answers from an empty trie.
-        images = tries["image"].to_pylist() or [_trie_image(unigrams, settings, *columns)]
-        return _costs(unigrams, images[0], *columns)
+        images = tries["image"].to_pylist() or [NgramTrie.of(trigrams, settings.discounts).image()]
+        return NgramTrie.mapped(images[0]).costs(trigrams)
 
     # A model that is smaller than the corpus is repeated, so that no trie is asked too much.
     copies = -(-packs.count // model.shards)
     of_copies = F.sequence("shard", F.lit(copies * model.shards - 1), F.lit(model.shards))
     tries = model.tries.withColumn("shard", F.explode(of_copies))
     exchanges = [
-        unigrams.id_exchange(model.vocabulary, packs),
-        unigrams.exchange(respond, copies * model.shards, tries),
+        _id_exchange(model.vocabulary, unigrams, packs.count),
+        _total_exchange(packs.count, model.crowded),
+        _cost_exchange(unigrams, respond, copies * model.shards, tries),
     ]
-    dialogue = partial(_score_pack, unigrams, settings, tries=(model.shards, copies))
+    dialogue = partial(_score_pack, unigrams, settings.split_above, model.shards, copies)
     return packs.converse(dialogue, exchanges, _SCORES)
 
 
@@ -138,59 +163,71 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
 class _Unigrams:
     """The count of every token id, as runs of ids with one count.
 
-    Different counts add up to the number of tokens, so there are fewer than the square root of
-    twice that number. The id after the last stands for unknown tokens, the next for a text's start.
+    Different counts add up to at most the number of tokens, so there are fewer than the square root
+    of twice that. The id after the last stands for unknown tokens, the next for a text's start.
     """
 
     first_ids: np.ndarray
     counts: np.ndarray
     tokens: int
-    texts: int
+    unknown: int
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> "_Unigrams":
-        has_end = F.bool_or(F.col("word") == int(_END))
+        has_end = F.bool_or(F.col("key") == int(_END))
         runs = sorted(vocabulary.groupBy("n").agg(F.count("*"), has_end).collect(), reverse=True)
-        return cls(
-            offsets_of([words for _, words, _ in runs]),
-            np.array([*(n for n, _, _ in runs), 0]),
-            sum(n * words for n, words, _ in runs),
-            sum(n for n, _, is_end in runs if is_end),
-        )
-
-    @property
-    def unknown(self) -> int:
-        return int(self.first_ids[-1])
+        sizes, texts = [words for _, words, _ in runs], sum(n for n, _, is_end in runs if is_end)
+        counts = np.array([*(n for n, _, _ in runs), 0, texts])
+        return cls(offsets_of([*sizes, 1]), counts, int(counts[:-2] @ sizes), sum(sizes))
 
     @property
     def start(self) -> int:
         return self.unknown + 1
 
-    @property
-    def id_type(self) -> np.dtype:
-        return np.min_scalar_type(self.start)
-
     def count(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids.astype(np.int64), "right") - 1]
 
     def probability(self, ids: np.ndarray) -> np.ndarray:
         return (self.count(ids) + 1) / (self.tokens + self.unknown + 1)
 
-    def id_exchange(self, vocabulary: DataFrame, packs: "Packs") -> "Exchange":
-        """Answers a token's hash with its id."""
-        unknown, shards = self.unknown, max(packs.count, self.unknown >> 20)
+    def described(self, *columns: np.ndarray) -> Trigrams:
+        """The trigrams that a shard was sent, with their last words' own probabilities."""
+        return Trigrams(*columns, self.probability(columns[2]))
+
+
+def _id_exchange(vocabulary: DataFrame, unigrams: _Unigrams, packs: int) -> Exchange:
+    """Answers a token's hash with its id."""
+    shards, respond = max(packs, unigrams.unknown >> 20), partial(_look_up, "id", unigrams.unknown)
+    reference = vocabulary.select("key", "id", (F.col("key") % shards).alias("shard"))
+    return Exchange([np.int64], np.min_scalar_type(unigrams.start), respond, shards, reference)
+
+
+def _total_exchange(shards: int, known: DataFrame | None = None) -> Exchange:
+    """Answers a context's key and its count in a pack with its known total, or else that of all."""
 
-        def respond(known: pa.Table, hashes: np.ndarray) -> np.ndarray:
-            known = known.sort_by("word")
-            places = find(known["word"].to_numpy(), hashes)
-            return np.append(known["id"].to_numpy(), unknown)[places]
+    def add_up(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        _, places = factorize(keys)
+        return np.bincount(places, counts)[places]
 
-        reference = vocabulary.select("word", "id", (F.col("word") % shards).alias("shard"))
-        return Exchange([np.int64], self.id_type, respond, shards, reference)
+    if known is None:
+        return Exchange([np.int64, np.uint32], np.int64, add_up, shards)
+    reference = known.withColumn("shard", F.col("key") % shards)
+    return Exchange([np.int64, np.uint32], np.int64, partial(_look_up, "n", 0), shards, reference)
 
-    def exchange(self, respond, shards: int, tries: DataFrame | None = None) -> "Exchange":
-        """Answers a trigram, which comes with its count in training, with its cost."""
-        return Exchange([*[self.id_type] * 3, np.uint32], np.uint16, respond, shards, tries)
+
+def _cost_exchange(
+    unigrams: _Unigrams, respond: Callable | None, shards: int, tries: DataFrame | None = None
+) -> Exchange:
+    """Answers a trigram, its count and its context's total, if that is crowded, with its cost."""
+    ids = [np.min_scalar_type(unigrams.start)] * 3
+    return Exchange([*ids, np.uint32, np.float32], np.uint16, respond, shards, tries)
+
+
+def _look_up(
+    column: str, otherwise: int, known: pa.Table, keys: np.ndarray, *_: np.ndarray
+) -> np.ndarray:
+    known = known.sort_by("key")
+    return np.append(known[column].to_numpy(), otherwise)[find(known["key"].to_numpy(), keys)]
 
 
 def _rows(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -215,71 +252,70 @@ def _vocabulary(rows: DataFrame) -> DataFrame:
                 tokens = np.sort(_tokens(texts)[0])
                 starts = np.flatnonzero(run_starts(tokens))
                 counts = np.diff(starts, append=len(tokens))
-                yield pa.record_batch({"word": tokens[starts], "n": counts})
+                yield pa.record_batch({"key": tokens[starts], "n": counts})
 
-    partial_counts = rows.where("learned").select("text").mapInArrow(count, "word long, n long")
-    counts = stored(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
+    partial_counts = rows.where("learned").select("text").mapInArrow(count, "key long, n long")
+    counts = stored(partial_counts.groupBy("key").agg(F.sum("n").alias("n")))
     by_rarity = counts.withColumn("rarity", -F.col("n"))
-    numbered, _ = number_rows(by_rarity, ["rarity", "word"], "id", start_after=-1)
-    return numbered.select("word", "n", "id")
+    numbered, _ = number_rows(by_rarity, ["rarity", "key"], "id", start_after=-1)
+    return numbered.select("key", "n", "id")
 
 
 def _score_pack(
-    unigrams: _Unigrams,
-    settings: NgramSettings,
-    rows: pa.Table,
-    tries: tuple[int, int] | None = None,
+    unigrams: _Unigrams, split_above: int, tries: int, copies: int, rows: pa.Table
 ) -> Generator[Question, np.ndarray, pa.Table]:
     tokens, n_tokens = _tokens(Texts.of(rows["text"]))
     hashes, tokens = factorize(tokens)
     ids = yield Question(hashes, [hashes])
 
+    # From here on, a token is its place among the pack's ids, of which the start's is the last.
     ids, places = factorize(np.append(ids, np.array(unigrams.start, ids.dtype)))
-    after, offsets = places[tokens], offsets_of(n_tokens)
-    middle = np.roll(after, 1)
-    middle[offsets[:-1]] = places[-1]
-    before = np.roll(middle, 1)
-    before[offsets[:-1]] = places[-1]
-    contexts = middle.astype(np.int64) * len(ids) + before
-    if len(ids) ** 3 >= 1 << 63:
-        contexts = factorize(contexts)[1].astype(np.int64)
-    different, trigram = factorize(contexts * len(ids) + after)
-    example = np.empty(len(different), np.int64)
-    example[trigram] = np.arange(len(trigram))
-
-    counts = unigrams.count(ids)
-    pieces = (np.append(counts[:-1], unigrams.texts) // settings.word_tokens + 1).astype(np.uint64)
-    mixed, (first, second, third) = mix(ids.astype(np.uint64)), (before, middle, after)
-    first, second, third = first[example], second[example], third[example]
-    keys = (mixed[second] >> 1) + mixed[first] % pieces[second]
-    if tries:
-        shards, copies = tries
-        keys = keys % shards + mix(mixed[first] + 3 * mixed[third]) % copies * shards
+    after, offsets, counts = places[tokens], offsets_of(n_tokens), unigrams.count(ids)
+    middle = _preceding(after, offsets, start=len(ids) - 1)
+    before = _preceding(middle, offsets, start=len(ids) - 1)
     learned = np.repeat(rows["learned"].to_numpy(), n_tokens)
-    seen = np.bincount(trigram[learned], minlength=len(different))
-    costs = yield Question(keys, [ids[first], ids[second], ids[third], seen])
 
-    base = np.log10(unigrams.probability(ids))
+    # Only a context of two frequent words can be crowded.
+    frequent = counts > split_above
+    suspects = np.flatnonzero(frequent[before] & frequent[middle])
+    contexts, context = factorize(context_keys(ids[before[suspects]], ids[middle[suspects]]))
+    answered = yield Question(contexts, [contexts, np.bincount(context, learned[suspects])])
+    totals = np.zeros(len(after), np.float32)
+    totals[suspects] = np.where(answered > split_above, answered, 0)[context]
+
+    trigram, example = _different_rows(middle, before, after, values=len(ids))
+    first, second, third = before[example], middle[example], after[example]
+    mixed, pieces = mix(ids.astype(np.uint64)) >> 1, (counts // split_above + 1).astype(np.uint64)
+    anywhere = mix(mixed[first] + 3 * mixed[second] + 5 * mixed[third])
+    by_word = mixed[second] + mixed[first] % pieces[second]
+    trie = np.where(totals[example], anywhere, by_word) % tries
+    columns = [ids[first], ids[second], ids[third], np.bincount(trigram, learned), totals[example]]
+    costs = yield Question(trie + (anywhere >> 32) % copies * tries, columns)
+
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_tokens": n_tokens,
             "n_known": list_sums((counts > 0)[after], offsets),
             "train_tokens": np.full(len(rows), unigrams.tokens),
-            "base_score": np.add.reduceat(base[after], offsets[:-1]),
+            "base_score": np.add.reduceat(np.log10(unigrams.probability(ids))[after], offsets[:-1]),
             "score": -list_sums(costs[trigram], offsets) / STEPS_PER_DECADE,
         }
     )
 
 
-def _trie_image(unigrams: _Unigrams, settings: NgramSettings, *columns: np.ndarray) -> bytes:
-    *words, counts = columns
-    trigrams = np.stack([ids[counts > 0] for ids in words])
-    lowest = unigrams.probability(trigrams[2])
-    return NgramTrie.of(trigrams, counts[counts > 0], lowest, settings.discounts).image()
+def _preceding(tokens: np.ndarray, offsets: np.ndarray, start: int) -> np.ndarray:
+    earlier = np.roll(tokens, 1)
+    earlier[offsets[:-1]] = start
+    return earlier
 
 
-def _costs(unigrams: _Unigrams, image: bytes, *columns: np.ndarray) -> np.ndarray:
-    trie, trigrams = NgramTrie.mapped(image), np.stack(columns[:3])
-    batches = np.array_split(trigrams, trigrams.shape[1] // (1 << 18) + 1, axis=1)
-    return np.concatenate([trie.costs(x, unigrams.probability(x[2])) for x in batches])
+def _different_rows(*columns: np.ndarray, values: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number among the different rows of three columns, and a row with each number."""
+    pairs = columns[0].astype(np.int64) * values + columns[1]
+    if values**3 >= 1 << 63:
+        pairs = factorize(pairs)[1].astype(np.int64)
+    different, numbers = factorize(pairs * values + columns[2])
+    examples = np.empty(len(different), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples

@@ -5,24 +5,58 @@ The trie is rooted at the middle word of a trigram, so that all that smoothing n
     middle word ── bigrams: next word, probability
          └──────── contexts: word before, back-off weight ── trigrams: next word, probability
 
+    crowded context ── successors: next word, probability
+
 Each level holds ascending pointers from its parents and its children's ids, both Elias-Fano coded,
 and one byte per child for a quantised logarithm. A trigram's next word is stored relative to its
 context, as its place among the words that follow the middle word, which takes far fewer bits.
 """
 
 import mmap
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from pulsemart.llm.arrays import factorize, offsets_of, run_starts
+from pulsemart.llm.arrays import factorize, mix, offsets_of, run_starts
 from pulsemart.llm.elias_fano import EliasFano
 
 # Probabilities and weights are stored as costs: -log10 in steps of one part in this many.
 STEPS_PER_DECADE = 16
 
-_ARRAYS = 25
+# The share of a crowded context's probability that goes by the unigrams.
+UNIGRAM_SHARE = 0.1
+
+_ARRAYS = 35
+_ASKED_AT_ONCE = 1 << 15
+
+
+@dataclass(frozen=True)
+class Trigrams:
+    """Columns of three word ids. A trigram may be listed several times.
+
+    ``counts`` says how often training saw it. ``totals`` is its context's count in all training if
+    that is crowded, else 0. ``unigram`` is the last word's own probability.
+    """
+
+    before: np.ndarray
+    middle: np.ndarray
+    after: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    unigram: np.ndarray
+
+    def __getitem__(self, rows: np.ndarray | slice) -> "Trigrams":
+        return Trigrams(*(column[rows] for column in vars(self).values()))
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different ids, and the trigrams as three rows of places among them."""
+        ids, places = factorize(np.concatenate([self.before, self.middle, self.after]))
+        return ids.astype(np.int64), places.reshape(3, -1)
+
+
+def context_keys(before: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """56-bit hashes of pairs of word ids."""
+    return (mix(mix(~before.astype(np.uint64)) + middle) >> 8).view(np.int64)
 
 
 def cost_of(probabilities: np.ndarray) -> np.ndarray:
@@ -59,73 +93,67 @@ class Level:
         nodes[asked[own]], places[asked[own]] = found[own], (found - first)[own]
         return nodes, places
 
-    def arrays(self) -> Iterator[np.ndarray]:
+    def arrays(self) -> list[np.ndarray]:
         """The byte arrays that the level consists of."""
-        yield from (*vars(self.pointers).values(), *vars(self.ids).values(), self.costs)
+        return [*self.pointers.arrays(), *self.ids.arrays(), self.costs]
 
 
 @dataclass(frozen=True)
 class NgramTrie:
-    """All trigrams with certain middle words. Words are known by their ids in the vocabulary."""
+    """The trigrams of one shard. Words are known by their ids in the vocabulary."""
 
-    words: EliasFano
     word_back_offs: np.ndarray
+    words: EliasFano
+    crowded: EliasFano
+    successors: Level
     bigrams: Level
     contexts: Level
     trigrams: Level
 
     @classmethod
-    def of(
-        cls,
-        trigrams: np.ndarray,
-        counts: np.ndarray,
-        unigram: np.ndarray,
-        discounts: tuple[float, float],
-    ) -> "NgramTrie":
-        """Estimate the trie from three rows of word ids. A trigram may be listed several times.
-
-        ``unigram`` is the probability of each trigram's last word, to which the bigrams back off.
+    def of(cls, trigrams: Trigrams, discounts: tuple[float, float]) -> "NgramTrie":
+        """Estimate the trie from the trigrams that training saw.
+
         ``discounts`` are taken from the bigrams' continuation counts and the trigrams' counts.
         """
-        words, local = factorize(trigrams.ravel())
-        before, middle, after = local.reshape(3, -1)
+        is_seen = trigrams.counts > 0
+        seen = trigrams[is_seen & (trigrams.totals == 0)]
+        words, (before, middle, after) = seen.words()
         bigram_keys, bigram = factorize(_pair(middle, after))
-        context_keys, context = factorize(_pair(middle, before))
+        contexts, context = factorize(_pair(middle, before))
         trigram_keys, trigram = factorize(_pair(context, bigram))
         bigram_parents, bigram_words = _unpair(bigram_keys)
         trigram_parents, trigram_bigrams = _unpair(trigram_keys)
 
         lowest = np.empty(len(bigram_keys))
-        lowest[bigram] = unigram
+        lowest[bigram] = seen.unigram
         bigram_p, word_back_offs = _interpolated(
             bigram_parents, np.bincount(trigram_bigrams), lowest, discounts[0], len(words)
         )
+        counts = np.bincount(trigram, seen.counts)
         trigram_p, context_back_offs = _interpolated(
-            trigram_parents,
-            np.bincount(trigram, counts),
-            bigram_p[trigram_bigrams],
-            discounts[1],
-            len(context_keys),
+            trigram_parents, counts, bigram_p[trigram_bigrams], discounts[1], len(contexts)
         )
         first_sibling = offsets_of(np.bincount(bigram_parents))[bigram_parents[trigram_bigrams]]
         relative = trigram_bigrams - first_sibling
         return cls(
-            EliasFano.of(words),
             cost_of(word_back_offs),
+            EliasFano.of(words),
+            *_crowded_levels(trigrams[is_seen & (trigrams.totals > 0)]),
             Level.of(bigram_parents, bigram_words, cost_of(bigram_p), len(words)),
-            Level.of(*_unpair(context_keys), cost_of(context_back_offs), len(words)),
-            Level.of(trigram_parents, relative, cost_of(trigram_p), len(context_keys)),
+            Level.of(*_unpair(contexts), cost_of(context_back_offs), len(words)),
+            Level.of(trigram_parents, relative, cost_of(trigram_p), len(contexts)),
         )
 
     def image(self) -> bytes:
         """The trie as it is stored: the offsets of its arrays, then the arrays."""
-        arrays = [*vars(self.words).values(), self.word_back_offs]
-        for level in (self.bigrams, self.contexts, self.trigrams):
+        arrays = [self.word_back_offs, *self.words.arrays(), *self.crowded.arrays()]
+        for level in (self.successors, self.bigrams, self.contexts, self.trigrams):
             arrays += level.arrays()
         return b"".join([offsets_of([*map(len, arrays)]).astype("<i8"), *arrays])
 
     @classmethod
-    def mapped(cls, image: bytes | memoryview | mmap.mmap) -> "NgramTrie":
+    def mapped(cls, image: bytes | mmap.mmap) -> "NgramTrie":
         """A trie that reads a memory-mapped image in place.
 
         An image that is not a mapped file goes into an anonymous mapping, outside the task's heap.
@@ -140,23 +168,33 @@ class NgramTrie:
         def sequence() -> EliasFano:
             return EliasFano(next(arrays), next(arrays), next(arrays))
 
-        words, back_offs = sequence(), next(arrays)
-        levels = [Level(sequence(), sequence(), next(arrays)) for _ in range(3)]
-        return cls(words, back_offs, *levels)
+        roots = [next(arrays), sequence(), sequence()]
+        return cls(*roots, *(Level(sequence(), sequence(), next(arrays)) for _ in range(4)))
 
-    def costs(self, trigrams: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+    def costs(self, trigrams: Trigrams) -> np.ndarray:
         """The cost of each trigram's last word after the other two.
 
         That is the stored cost of the longest known n-gram, plus the back-off weights of the longer
-        contexts. ``unigram`` is the last word's own probability.
+        contexts.
         """
-        words, places = factorize(trigrams.ravel())
-        before, middle, after = self.words.find(words.astype(np.int64))[places].reshape(3, -1)
+        starts = range(0, len(trigrams.after), _ASKED_AT_ONCE)
+        costs = np.concatenate([self._backed_off(trigrams[i : i + _ASKED_AT_ONCE]) for i in starts])
+        at = np.flatnonzero(trigrams.totals)
+        crowded = trigrams[at]
+        context = self.crowded.find(context_keys(crowded.before, crowded.middle))
+        successor, _ = self.successors.children(context, crowded.after.astype(np.int64))
+        costs[at] = cost_of(UNIGRAM_SHARE * crowded.unigram)
+        costs[at[successor >= 0]] = self.successors.costs[successor[successor >= 0]]
+        return costs
+
+    def _backed_off(self, trigrams: Trigrams) -> np.ndarray:
+        words, places = trigrams.words()
+        before, middle, after = self.words.find(words)[places]
         bigram, relative = self.bigrams.children(middle, after)
         context, _ = self.contexts.children(middle, before)
         trigram, _ = self.trigrams.children(context, relative)
 
-        costs = cost_of(unigram).astype(np.uint16)
+        costs = cost_of(trigrams.unigram).astype(np.uint16)
         costs[middle >= 0] += self.word_back_offs[middle[middle >= 0]]
         costs[bigram >= 0] = self.bigrams.costs[bigram[bigram >= 0]]
         costs[context >= 0] += self.contexts.costs[context[context >= 0]]
@@ -164,6 +202,18 @@ class NgramTrie:
         return costs
 
 
+def _crowded_levels(seen: Trigrams) -> tuple[EliasFano, Level]:
+    """The keys of crowded contexts, and those of their successors that this shard has."""
+    contexts, context = factorize(context_keys(seen.before, seen.middle))
+    words, word = factorize(seen.after.astype(np.int64))
+    keys, trigram = factorize(_pair(context, word))
+    probabilities = (1 - UNIGRAM_SHARE) * np.bincount(trigram, seen.counts / seen.totals)
+    probabilities[trigram] += UNIGRAM_SHARE * seen.unigram
+    parents, children = _unpair(keys)
+    successors = Level.of(parents, words[children], cost_of(probabilities), len(contexts))
+    return EliasFano.of(contexts), successors
+
+
 def _interpolated(
     parents: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float, n_parents: int
 ) -> tuple[np.ndarray, np.ndarray]:

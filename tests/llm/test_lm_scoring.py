@@ -18,7 +18,7 @@ from pulsemart.llm.lm_scoring import (
     score_documents,
     train_ngram_model,
 )
-from pulsemart.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie
+from pulsemart.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie, Trigrams
 from tests.llm.support import altered, documents, in_duckdb, numbered, prose
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -100,7 +100,7 @@ def test_a_saved_model_scores_a_larger_corpus(spark, expected, tmp_path):
 
 def test_frequent_words_are_spread_and_still_learned(spark):
     rows = [(i, " ".join(f"w{n % 50} the n{n % 50}" for n in range(i, i + 200))) for i in range(40)]
-    settings = NgramSettings(word_tokens=1000, pack_bytes=8000)
+    settings = NgramSettings(split_above=1000, pack_bytes=8000)
     model = train_ngram_model(documents(spark, rows), settings)
     tries = [NgramTrie.mapped(image) for _, image in model.tries.collect()]
     most_frequent, second = np.array([0]), np.array([1])
@@ -112,17 +112,35 @@ def test_frequent_words_are_spread_and_still_learned(spark):
     assert usual > unusual + 4
 
 
+def test_a_crowded_context_is_spread_and_keeps_its_exact_counts(spark):
+    rows = [(i, " ".join(f"of the n{(i + n) % 200}" for n in range(200))) for i in range(30)]
+    table, settings = documents(spark, rows), NgramSettings(split_above=5000, pack_bytes=8000)
+    model = train_ngram_model(table, settings)
+    assert rows_of(model.crowded, "n") == [(6000,)]
+    held = [len(NgramTrie.mapped(image).successors.costs) for _, image in model.tries.collect()]
+    assert sum(held) == 200 and max(held) < 50
+    scores = rows_of(score_documents(table, model))
+    assert scores == rows_of(score_corpus(table, F.lit(True), settings))
+    # All words are nearly certain but for one in three, which has 200 possibilities.
+    assert all(-200 * 2.5 < row[-1] < -200 * math.log10(200) for row in scores)
+
+
 def test_a_mapped_file_gives_probabilities_that_add_up_to_one(tmp_path):
-    chance, words = np.random.default_rng(0), 40
-    trigrams = chance.zipf(1.5, (3, 3000)) % (words - 2)
-    trie = NgramTrie.of(trigrams, np.ones(3000), np.full(3000, 1 / words), (0.8, 0.9))
+    words = 40
+    seen = (np.random.default_rng(0).zipf(1.5, (3, 3000)) % (words - 2)).astype(np.uint8)
+
+    def described(ids: np.ndarray) -> Trigrams:
+        totals = (ids[:2] == 1).all(axis=0) * (seen[:2] == 1).all(axis=0).sum()
+        return Trigrams(*ids, np.ones(len(totals)), totals, np.full(len(totals), 1 / words))
+
+    trie = NgramTrie.of(described(seen), (0.8, 0.9))
     (tmp_path / "trie").write_bytes(trie.image())
     assert len(trie.image()) < 4 * len(trie.trigrams.costs)
     with open(tmp_path / "trie", "rb") as file:
         mapped = NgramTrie.mapped(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
     for context in [(1, 1), (2, 1), (30, 5), (39, 1), (1, 39)]:
-        every_word = np.array([(*context, word) for word in range(words)]).T
-        costs = mapped.costs(every_word, np.full(words, 1 / words))
+        every_word = np.array([(*context, word) for word in range(words)], np.uint8).T
+        costs = mapped.costs(described(every_word))
         assert (0.1 ** (costs / STEPS_PER_DECADE)).sum() == pytest.approx(1, abs=0.15)
 
 
