@@ -54,15 +54,17 @@ def apply_quality_rules(
     def steps(documents: DataFrame) -> DataFrame:
         rows = stored(text_statistics(documents)).selectExpr("*", f"{failed} AS base_failed")
         features = [f"if(base_failed, NULL, {x}) AS {name}" for name, (x, _) in _FEATURES.items()]
-        rows = rows.selectExpr("*", *features, "double(NULL) AS squared")
-        group = F.explode(F.array(*peers)).alias("group")
-        vectors = rows.where("NOT base_failed").select(*_FEATURES, group)
+        rows = rows.selectExpr("*", *features).withColumn("own_group", peers[0])
+        levels = F.posexplode(F.array(*peers)).alias("level", "group")
+        vectors = rows.where("NOT base_failed").select(*_FEATURES, "own_group", levels)
         estimates = estimate_mcd(vectors, _FLOORS, min_rows=min_group)
-        for group in peers:
-            joined = join_stored(rows.withColumn("group", group), estimates, ["group"], "left")
-            squared = F.coalesce("squared", squared_distance(_FLOORS))
-            rows = joined.withColumn("squared", squared).select(rows.columns)
-        return rows.selectExpr(
+
+        nested = vectors.select("own_group", "level", "group").distinct()
+        narrowest = F.min_by(F.struct(*estimates.columns), "level").alias("estimate")
+        chosen = join_stored(nested, estimates, ["group"]).groupBy("own_group").agg(narrowest)
+        chosen = stored(chosen.select("own_group", "estimate.*"))
+        judged = join_stored(rows, chosen, ["own_group"], "left")
+        return judged.withColumn("squared", squared_distance(_FLOORS)).selectExpr(
             *_REPORTED,
             "base_failed",
             f"NOT base_failed AND coalesce(squared <= {cutoff}D, true) AS kept",
