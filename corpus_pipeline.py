@@ -2,7 +2,10 @@
 
 Run it as ``python corpus_pipeline.py SOURCE TARGET``, where the source folder holds ``documents``
 and ``benchmark``. Each stage is stored as Parquet in ``spark.checkpoint.dir`` before the next reads
-it, and all but the last keep the columns of ``documents``.
+it, and all but the last keep the columns of ``documents``, whatever their names.
+
+Every stage takes texts of any length whole, and gives an empty table for an empty one. Rows without
+an id are treated like any other, except that no passage is cut from them or for them.
 """
 
 import argparse
@@ -22,18 +25,28 @@ from pulsemart.sources.workspace import temporary_intermediates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the documents' languages, and drop those whose language cannot be told."""
+    """Learn the documents' languages, and drop those whose language cannot be told.
+
+    Null texts and texts without a letter go. A row with a null ``lang`` is judged but not learned
+    from; if no row has one, no language is known and all go. Repeated rows fare alike.
+    """
     identified = identify_languages(docs, train_language_model(docs))
     return identified.where(~F.col("rejected")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles are 80% alike."""
+    """Keep the first of each group of documents whose five-word shingles are 80% alike.
+
+    The smallest id is the first, and a repeated row stays once. Texts without words all stay.
+    """
     return without_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 50 bytes that an earlier document has, and drop what is left empty."""
+    """Cut out every 50 bytes that an earlier document has, and drop what that leaves empty.
+
+    Rows with one id take nothing from each other. A null text stays, as an empty one.
+    """
     cut = without_repeats(docs, min_bytes=50)
     if "n_chars" not in cut.columns:
         return cut
@@ -41,13 +54,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of whose words a twentieth or more are benchmark text."""
+    """Drop the documents of whose words a twentieth or more are benchmark text.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, with a digest of what their ids decode to."""
+    """Encode the documents, with a digest of what their ids decode to.
+
+    Every row gives one. A null or empty text has no tokens.
+    """
     encoded = encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
