@@ -128,20 +128,22 @@ def enforce(
     whole table. The other rules are checked in the table's ``checked_rows`` if it has any, which
     may be only its new rows, or have more columns for the rules to use.
     """
-    broken, marks = [], []
+    broken, marks, key_rules = [], [], []
     for spec in specs:
         rows, table = tables[spec.name], f"{sql_text(spec.name)} AS table_name"
         checked = (checked_rows or {}).get(spec.name, rows)
         offending = offending_rows(checked, spec.row_rules, tables)
         broken.append(offending.selectExpr(table, "rule", "1L"))
         for name, key in spec.key_rules.items():
-            marks.append(_key_marks(rows, key).selectExpr(table, f"{sql_text(name)} AS rule", "*"))
+            marks.append(_key_marks(rows, key).withColumn("key_rule", F.lit(len(key_rules))))
+            key_rules.append(f"struct({table}, {sql_text(name)} AS rule)")
     surplus = (
         reduce(DataFrame.union, marks)
-        .groupBy("table_name", "rule", "word", "value")
+        .groupBy("key_rule", "word", "value")
         .agg((F.count("*") - F.bit_count(F.bit_or("bit"))).alias("n"))
         .where("n > 0")
-        .select("table_name", "rule", "n")
+        .selectExpr(f"array({', '.join(key_rules)})[key_rule] AS broken", "n")
+        .select("broken.*", "n")
     )
     violations = reduce(DataFrame.union, broken, surplus)
     if found := violations.groupBy("table_name", "rule").sum("n").collect():

@@ -11,14 +11,13 @@ from pulsemart.operators.constraints import enforce
 from pulsemart.operators.ordering import highest_id
 from pulsemart.plans.load.members import add_unseen_members
 from pulsemart.plans.load.sessions import (
-    LOADED,
     RECORD_KEY,
     as_sessions,
     place_records,
     record_hash,
     split_records,
 )
-from pulsemart.plans.maintain.target import next_release
+from pulsemart.plans.maintain.target import LOADED, next_release
 from pulsemart.sources.tables import Source, open_tables
 from pulsemart.sources.workspace import materialize
 

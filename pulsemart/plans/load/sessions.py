@@ -25,14 +25,12 @@ from pulsemart.operators.joins import broadcast_if_small, lookup
 from pulsemart.operators.ordering import number_rows
 from pulsemart.operators.rules import required
 from pulsemart.plans.load.members import VALID_PROFILE, enrol, valid_profiles
-from pulsemart.plans.maintain.target import forget_deliveries
+from pulsemart.plans.maintain.target import LOADED, forget_deliveries
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 from pulsemart.sources.workspace import materialize
 
-LOADED = "loaded_records"
-
 # Every extract numbers its records anew, so a record is known by its number and its content.
 RECORD_KEY = ["row_id", "record_hash"]
 

@@ -7,6 +7,7 @@ from pulsemart.sources.tables import Tables
 # The tables, and the note of progress, that say which deliveries are in the fact table already.
 APPENDED = "appended_sessions"
 APPLIED = "applied_corrections"
+LOADED = "loaded_records"
 REPAIRED = "repaired_sessions"
 FINISHED_MONTHS = "finished_months"
 
@@ -27,7 +28,7 @@ def adopt_warehouse(release: Release, source: Tables) -> None:
     The books on a fact table come with it.
     """
     if "fact_session" not in release.tables:
-        release.adopt(source, [APPENDED, APPLIED, REPAIRED])
+        release.adopt(source, [APPENDED, APPLIED, LOADED, REPAIRED])
     release.adopt(source, [spec.name for spec in WAREHOUSE])
 
 

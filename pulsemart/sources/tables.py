@@ -29,6 +29,21 @@ def release_file(folder: Location, number: int) -> Location:
     return folder / f"{RELEASES}/{number:010d}.json"
 
 
+def _latest_number(folder: Location) -> int:
+    """Releases are numbered without gaps, so a few probes find the last of any number of them."""
+
+    def missing(number: int) -> bool:
+        return not release_file(folder, number).exists()
+
+    if missing(1):
+        # There are none, or the oldest have been cleared away.
+        return int(next((folder / RELEASES).names("*.json"), "0").removesuffix(".json"))
+    beyond = 2
+    while not missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's columns and the Parquet files or folders that hold its rows.
@@ -91,17 +106,9 @@ class Manifest:
     @classmethod
     def latest(cls, folder: Location) -> "Manifest":
         """The folder's current release; an empty one if nothing was published there."""
-
-        def missing(number: int) -> bool:
-            return not release_file(folder, number).exists()
-
-        # Releases are numbered without gaps, so a few probes find the last of any number of them.
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        if beyond == 1:
+        newest = _latest_number(folder)
+        if not newest:
             return cls()
-        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
         content = json.loads(release_file(folder, newest).read_text())
         root = str(folder)
 

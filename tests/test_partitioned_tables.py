@@ -34,7 +34,8 @@ def published_by_each_job(spark, source: str, targets: Path) -> dict[str, list]:
     def published(job) -> list:
         target = str(targets / job.__name__)
         job(spark, source, target)
-        return [rows_of(open_tables(spark, target)[table]) for table in LAYOUT]
+        stored = open_tables(spark, target)
+        return [rows_of(stored[table]) for table in LAYOUT if table in stored]
 
     results = concurrently(spark, *(partial(published, job) for job in JOBS))
     return {job.__name__: tables for job, tables in zip(JOBS, results)}

@@ -140,6 +140,14 @@ def test_id_ranges_hold_every_wanted_id_and_little_else(spark):
     assert spark.range(10).where(among_ids(spark.range(0))).isEmpty()
 
 
+def test_the_latest_release_is_found_after_the_oldest_are_gone(spark, target, tmp_path):
+    release = Release(spark, target)
+    release.exclude("people", spark.range(3))
+    release.publish()
+    copy = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("*01.json*"))
+    assert people(spark, copy) == [(3, "c")]
+
+
 def test_the_second_of_two_writers_is_refused(spark, target):
     first, second = Release(spark, target), Release(spark, target)
     first.exclude("people", spark.range(3))
