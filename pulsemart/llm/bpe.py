@@ -137,7 +137,7 @@ class BytePairCodec:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the offsets of each text's ids."""
-        fragments, text_offsets = texts.cut_before_spaces()
+        fragments, text_offsets = texts.cut_after_words()
         fragments, fragment_places = fragments.deduplicated()
         pieces, fragment_offsets = _split(fragments)
         pieces, piece_places = pieces.deduplicated()

@@ -104,17 +104,18 @@ class Texts:
         """Whether each byte of the data is one of these."""
         return self.translated(bytes(byte in values for byte in range(256))).data.view(bool)
 
-    def cut_before_spaces(self) -> tuple["Texts", np.ndarray]:
+    def cut_after_words(self, marks: bytes = b"") -> tuple["Texts", np.ndarray]:
         """Cut the texts wherever a space follows a character that is certainly no white space.
 
-        Returns the fragments, and the offsets of each text's fragments among them.
+        Of the further ``marks``, white space cuts like a space, and punctuation where it follows an
+        ASCII letter. Returns the fragments, and the offsets of each text's fragments among them.
         """
-        spaces = np.flatnonzero(self.data == ord(" "))
-        last = self.data[spaces - 1]
-        before_last = self.data[np.maximum(spaces - 2, 0)]
+        at = np.flatnonzero(self.among(b" " + marks))
+        here, last, before_last = (self.data[np.maximum(at - back, 0)] for back in range(3))
         wide_space = (last > 0x7F) & np.isin(before_last, list(_BEFORE_END_OF_WIDE_SPACE))
+        visible, letter = (last > ord(" ")) & ~wide_space, (last | 0x20) - ord("a") < 26
         cut = np.zeros(len(self.data) + 1, bool)
-        cut[spaces[(last > ord(" ")) & ~wide_space]] = True
+        cut[at[np.where(here <= ord(" "), visible, letter)]] = True
         cut[self.offsets] = True
         cuts = np.flatnonzero(cut)
         return Texts(self.data, cuts), np.searchsorted(cuts, self.offsets)

@@ -1,8 +1,8 @@
 """Token counts by batch encoding in an Arrow function that returns nothing but lengths.
 
-Texts are taken in batches of equal bytes and cut at safe boundaries: before a space that follows a
-word, where the tokenizer starts a new token in any case. A long text thus never reaches the
-tokenizer whole, and each different fragment of a batch is encoded once.
+Texts are taken in batches of equal bytes and cut at safe boundaries: at the ends of words, where
+the tokenizer starts a new token in any case. A long text thus never reaches the tokenizer whole,
+and each different fragment of a batch is encoded once.
 """
 
 import json
@@ -57,6 +57,9 @@ def count_tokens(
 
 
 class _JsonTokenizer:
+    # Besides a space, these end a word for the byte-level split pattern.
+    marks = b"\n.,;:!?"
+
     def __init__(self, content: bytes) -> None:
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -68,9 +71,11 @@ class _JsonTokenizer:
         self.cuts_are_safe = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
+            and not splitter.get("add_prefix_space")
             and not settings.get("normalizer")
             and not any(
-                token["rstrip"] or " " in token["content"] for token in settings["added_tokens"]
+                token["rstrip"] or set(token["content"].encode()) & set(b" " + self.marks)
+                for token in settings["added_tokens"]
             )
         )
 
@@ -79,6 +84,8 @@ class _JsonTokenizer:
 
 
 class _PieceTokenizer:
+    marks = b""
+
     def __init__(self, content: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=content, num_threads=1)
         pieces = self._model.id_to_piece(list(range(len(self._model))))
@@ -101,7 +108,7 @@ def _count(tokenizer: _JsonTokenizer | _PieceTokenizer, texts: Texts) -> np.ndar
 
     if not tokenizer.cuts_are_safe:
         return lengths(texts, after_word=False)
-    fragments, offsets = texts.cut_before_spaces()
+    fragments, offsets = texts.cut_after_words(tokenizer.marks)
     counts = lengths(fragments, after_word=True)
     first = offsets[:-1][texts.sizes > 0]
     counts[first] = lengths(fragments.take(first), after_word=False)

@@ -20,7 +20,7 @@ from tests.llm.support import documents, numbered, prose, tokenizer
 from tests.support import assert_same_rows, rows_of
 
 RANKS = "byte_bpe_50k.tiktoken"
-TRICKY = [*"aab sT' \n\t1.=é日▁ \u0085   　\x1c", "'ll", "<|endoftext|>"]
+TRICKY = [*"aab sT' \n\t1.,!=é日▁ \u0085   　\x1c", "'ll", "<|endoftext|>"]
 ROWS = numbered(
     [
         *(prose(seed, 50) for seed in range(5)),
