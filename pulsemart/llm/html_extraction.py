@@ -36,21 +36,21 @@ _SITE_WIDE_IN_ARTICLE = (5, 0.8)
 
 
 def extract_main_text(
-    pages: DataFrame, min_tokens: int = 6, cohort_bytes: int = 4 << 20
+    pages: DataFrame, min_tokens: int = 6, cohort_pages: int = 200, cohort_bytes: int = 4 << 20
 ) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` of every row with a page's ``html``.
 
     Character references are decoded, white space is collapsed, and the kept blocks are joined by
-    spaces. A repeat has at least ``min_tokens`` tokens. A host with more than ``cohort_bytes`` of
-    HTML is dealt into random cohorts of that size, each of which shows the site's template.
+    spaces. A repeat has at least ``min_tokens`` tokens. A host with more than ``cohort_pages``, or
+    ``cohort_bytes`` of HTML, is dealt into random cohorts of that size. Each shows the template.
 
     A null or empty page has an empty text. Copies of a page count as one, and each gets the text.
     Pages without a URL are taken as one host. Further columns are ignored.
     """
     host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1))
     rows = pages.select("page_id", "url", utf8("html").alias("html"), host.alias("host"))
-    size = F.sum(F.length("html") + 64)
-    sizes = rows.groupBy("host").agg(F.ceil(size / cohort_bytes).alias("cohorts"))
+    needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.length("html")) / cohort_bytes)
+    sizes = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts"))
     rows = join_stored(rows, stored(sizes.where("cohorts > 1")), ["host"], "left")
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
     schema = pages.select("page_id", "url").schema.toNullable().add("text", "string")
