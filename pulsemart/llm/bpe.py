@@ -37,7 +37,7 @@ def encode_documents(documents: DataFrame, ranks_file: str, decode: bool = False
 
     ``token_ids`` holds little-endian unsigned 32-bit integers, as training loaders read them. With
     ``decode``, the ids are also turned back into the bytes ``decoded``. The ranks are a .tiktoken
-    file on the driver.
+    file, which is read here and sent to the tasks.
 
     A null or empty text has no tokens. Repeated rows and rows without an id are encoded like any
     other, and further columns are ignored. A piece of over 512 bytes, for which a round per merge

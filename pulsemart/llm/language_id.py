@@ -64,7 +64,7 @@ def train_language_model(
     """Learn the ``lang`` values from the ``text`` of at most ``sample_size`` documents.
 
     Documents with a null ``lang`` or without text are left out, and copies count once. Executors
-    turn the sample into bags of at most 65,536 subwords, and only those reach the driver. The
+    turn the sample into bags of at most 65,536 subwords, and only those are collected. The
     sample should be large enough to hold some dozen documents of the rarest language.
     """
     labelled = documents.where(F.col("lang").isNotNull() & (F.length(utf8()) > 0))

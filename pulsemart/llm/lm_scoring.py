@@ -198,8 +198,8 @@ class _Unigrams:
 def _id_exchange(vocabulary: DataFrame, unigrams: _Unigrams, packs: int) -> Exchange:
     """Answers a token's hash with its id."""
     shards, respond = max(packs, unigrams.unknown >> 20), partial(_look_up, "id", unigrams.unknown)
-    reference = vocabulary.select("key", "id", (F.col("key") % shards).alias("shard"))
-    return Exchange([np.int64], np.min_scalar_type(unigrams.start), respond, shards, reference)
+    table = vocabulary.select("key", "id", (F.col("key") % shards).alias("shard"))
+    return Exchange([np.int64], np.min_scalar_type(unigrams.start), respond, shards, table)
 
 
 def _total_exchange(shards: int, known: DataFrame | None = None) -> Exchange:
@@ -211,8 +211,8 @@ def _total_exchange(shards: int, known: DataFrame | None = None) -> Exchange:
 
     if known is None:
         return Exchange([np.int64, np.uint32], np.int64, add_up, shards)
-    reference = known.withColumn("shard", F.col("key") % shards)
-    return Exchange([np.int64, np.uint32], np.int64, partial(_look_up, "n", 0), shards, reference)
+    table = known.withColumn("shard", F.col("key") % shards)
+    return Exchange([np.int64, np.uint32], np.int64, partial(_look_up, "n", 0), shards, table)
 
 
 def _cost_exchange(

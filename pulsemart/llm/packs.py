@@ -48,14 +48,14 @@ class Exchange:
     """How shards answer one kind of question.
 
     ``respond`` is given the columns of all records for one shard and returns an answer for each.
-    With a ``reference`` table, it is first given those of its rows that have this ``shard``.
+    With a ``table``, it is first given those of its rows that have this ``shard``.
     """
 
     asked: Sequence[DTypeLike]
     answered: DTypeLike
     respond: Callable[..., np.ndarray]
     shards: int
-    reference: DataFrame | None = None
+    table: DataFrame | None = None
 
 
 type Dialogue = Callable[[pa.Table], Generator[Question, np.ndarray, pa.Table]]
@@ -248,12 +248,12 @@ def _by_receiver(
 def _answer(questions: DataFrame, exchange: Exchange, there: _Route, back: _Route) -> DataFrame:
     respond = exchange.respond
 
-    def answer(messages: pa.Table, *reference: pa.Table) -> pa.Table:
+    def answer(messages: pa.Table, *table: pa.Table) -> pa.Table:
         runs, columns = there.open(messages)
-        return back.post(runs[:, [1, 0, 2]], [respond(*reference, *columns)] if len(runs) else [])
+        return back.post(runs[:, [1, 0, 2]], [respond(*table, *columns)] if len(runs) else [])
 
     shards = questions.groupBy("node")
-    if exchange.reference is None:
+    if exchange.table is None:
         return shards.applyInArrow(lambda messages: answer(messages), _MESSAGES)
-    both = shards.cogroup(exchange.reference.groupBy("shard"))
-    return both.applyInArrow(lambda messages, reference: answer(messages, reference), _MESSAGES)
+    both = shards.cogroup(exchange.table.groupBy("shard"))
+    return both.applyInArrow(lambda messages, table: answer(messages, table), _MESSAGES)

@@ -52,7 +52,7 @@ def train_quality_model(
 
     Labels that are null or name no document are left out, and several labels of one id count as
     their mean. Of several texts with one id, one is taken. Only the sample's ids are broadcast, and
-    only its feature vectors reach the driver. Without labels, the model scores everything 0.5.
+    only its feature vectors are collected. Without labels, the model scores everything 0.5.
     """
     label = F.col("quality").cast("double")
     usable = labels.where(F.col("doc_id").isNotNull() & label.between(0, 1))

@@ -1,6 +1,7 @@
 """The exactly defined results as plain DuckDB SQL over ``documents`` and ``benchmark``.
 
 These compare every shingle or window with every other, so they suit small tables only.
+``UNIGRAM_SCORES`` also reads the ids to learn from out of a table ``training``.
 """
 
 _NUMBERED = r"""

@@ -30,9 +30,9 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every document.
 
-    The tokenizer is a ``tokenizers`` .json file or a SentencePiece .model file on the driver. No
-    special tokens are added, and nothing is truncated or padded. A tokenizer whose settings do not
-    prove the boundaries safe is given whole texts.
+    The tokenizer is a ``tokenizers`` .json file or a SentencePiece .model file, which is read here
+    and sent to the tasks. No special tokens are added, and nothing is truncated or padded. A
+    tokenizer whose settings do not prove the boundaries safe is given whole texts.
 
     A null or empty text has 0 bytes and 0 tokens. Repeated rows and rows without an id are counted
     like any other, and further columns are ignored.
