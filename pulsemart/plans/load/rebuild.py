@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.model.calendar import build_calendar
+from pulsemart.model.calendar import build_calendar, with_calendar
 from pulsemart.model.schema import DIM_CALENDAR, DIM_MEMBER, FACT_SESSION, WAREHOUSE
 from pulsemart.model.star import OFFER, with_member
 from pulsemart.operators.constraints import enforce
@@ -99,4 +99,5 @@ def enforce_star(warehouse: Tables) -> None:
             Check("workout_type_id:offered", "gym_id IS NULL OR offered IS NOT NULL"),
         ),
     )
-    enforce([DIM_CALENDAR, DIM_MEMBER, joined], warehouse, {"fact_session": sessions})
+    specs = [DIM_CALENDAR, DIM_MEMBER, joined]
+    enforce(specs, with_calendar(warehouse), {"fact_session": sessions})
