@@ -6,13 +6,15 @@ necessary prefix is the rarest one. Documents are joined to the windows on that
 fixes where the window would begin; it is dropped if the document is too short or the window would
 reach past either end, and otherwise verified byte for byte.
 
-The benchmark is indexed in blocks of bounded size that are sent to the tasks, so the corpus is
-never shuffled and a passage that millions of documents share is no hot key.
+The benchmark is indexed in blocks of bounded size that are sent to the tasks, so a passage that
+millions of documents share is no hot key. With one block the corpus is never shuffled. With more,
+only their hits are stored, and the corpus is shuffled once to meet them.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +34,15 @@ from pulsemart.llm.arrays import (
     ranges,
 )
 from pulsemart.llm.columns import doc_id, utf8
+from pulsemart.llm.steps import stored
 from pulsemart.llm.texts import Texts, Words, blockwise, list_array, struct_array
-from pulsemart.sources.workspace import materialize
 
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 
 _SHINGLE_WORDS = 3
 _CANDIDATES_AT_ONCE = 1 << 14
+_HIT_LISTS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -61,17 +64,17 @@ def find_contamination(
     item; a row without an id hits words but is not listed. With an empty benchmark nothing is hit.
     The corpus is read twice for every ``block_bytes`` of benchmark text.
     """
-    found = documents.select(doc_id(), F.struct("*").alias("document"))
+    rows = documents.select(doc_id(), F.struct("*").alias("document"))
     text = utf8("document.text")
-    for number, items in enumerate(_benchmark_blocks(benchmark, block_bytes)):
-        windows = _Windows.of(items, window_words)
-        hits = _hits(_PrefixIndex.of(windows, _corpus_counts(documents, windows.shingles)), text)
-        if number:
-            found = materialize(found).withColumn("more", hits)
-            hits = F.col("hits")
-            for name in ("hit_words", "item_ids"):
-                hits = hits.withField(name, F.array_union(f"hits.{name}", f"more.{name}"))
-        found = found.select("doc_id", "document", fenced(hits).alias("hits"))
+
+    def search(block: DataFrame) -> DataFrame:
+        windows = _Windows.of(block.toArrow(), window_words)
+        index = _PrefixIndex.of(windows, _corpus_counts(documents, windows.shingles))
+        return rows.withColumn("hits", fenced(_hits(index, text)))
+
+    *earlier, last = _benchmark_blocks(benchmark, block_bytes)
+    earlier_hits = [_stored_hits(search(block)) for block in earlier]
+    found = _with_hits(search(last), earlier_hits) if earlier else search(last)
 
     n_hit = F.size("hits.hit_words").cast("long")
     return found.select(
@@ -219,13 +222,35 @@ class _PrefixIndex:
                 yield first[equal], window[equal]
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The different benchmark rows in blocks of about ``block_bytes``; at least one block."""
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + 16)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def _row_key() -> Column:
+    """What tells a searched row from others. With the id in it, copies of a text are no hot key."""
+    return F.concat_ws(" ", "doc_id", F.sha2(utf8("document.text"), 256)).alias("row_key")
+
+
+def _stored_hits(found: DataFrame) -> DataFrame:
+    """The hits of those rows that have any, once for each key and without the texts."""
+    hit = found.where(F.size("hits.hit_words") > 0)
+    return stored(hit.select(_row_key(), *(f"hits.{name}" for name in _HIT_LISTS)).distinct())
+
+
+def _with_hits(found: DataFrame, others: list[DataFrame]) -> DataFrame:
+    """Searched rows whose hits take in the stored ones of other blocks."""
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in _HIT_LISTS]
+    more = reduce(DataFrame.union, others).groupBy("row_key").agg(*gathered)
+    hits = F.col("hits")
+    for name in _HIT_LISTS:
+        hits = hits.withField(name, F.coalesce(F.array_union(f"hits.{name}", name), f"hits.{name}"))
+    joined = found.select("*", _row_key()).join(more.hint("merge"), "row_key", "left")
+    return joined.select("doc_id", "document", hits.alias("hits"))
 
 
 def _corpus_counts(documents: DataFrame, shingles: _Shingles) -> np.ndarray:

@@ -66,6 +66,14 @@ def test_hits_are_those_of_every_window(spark, block_bytes):
     assert_same_rows(rows_of(found.drop("document")), by_sliding(ROWS, BENCHMARK))
 
 
+def test_a_benchmark_of_many_blocks_stores_only_hits(spark):
+    benchmark = frame(spark, BENCHMARK, ITEMS)
+    found = find_contamination(documents(spark, ROWS), benchmark, block_bytes=1500)
+    on_disk = spark.read.option("mergeSchema", True).parquet(*found.inputFiles())
+    assert on_disk.columns == ["row_key", "hit_words", "item_ids"]
+    assert on_disk.where("size(hit_words) = 0").isEmpty()
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], BENCHMARK), (ROWS, []), (ROWS, [(1, None)])])
 def test_nothing_on_either_side(spark, rows, items):
     found = find_contamination(documents(spark, rows), frame(spark, items, ITEMS))
