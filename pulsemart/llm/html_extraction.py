@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pulsemart.llm.arrays import distinct, offsets_of, owners
 from pulsemart.llm.columns import utf8
 from pulsemart.llm.html_blocks import HEADINGS, Block, Element, parse_page
-from pulsemart.llm.steps import join_stored, map_groups, stored
+from pulsemart.llm.steps import join_stored, map_groups, stored, with_lots
 from pulsemart.llm.suffixes import suffix_ranks
 from pulsemart.llm.texts import Texts, Words
 
@@ -49,10 +49,11 @@ def extract_main_text(
     """
     host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1))
     rows = pages.select("page_id", "url", utf8("html").alias("html"), host.alias("host"))
+    rows, _ = with_lots(rows, ["page_id", "url"], F.lit(1), cohort_pages)
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.length("html")) / cohort_bytes)
     sizes = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts"))
     rows = join_stored(rows, stored(sizes.where("cohorts > 1")), ["host"], "left")
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    cohort = F.pmod("lot", F.coalesce("cohorts", F.lit(1)))
     schema = pages.select("page_id", "url").schema.toNullable().add("text", "string")
     extract = partial(_extract_cohort, min_tokens)
     return map_groups(rows.withColumn("cohort", cohort), ["host", "cohort"], extract, schema)

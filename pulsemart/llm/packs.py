@@ -23,8 +23,10 @@ import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulsemart.llm.arrays import factorize, offsets_of, ranges, run_starts
+from pulsemart.llm.steps import with_lots
 
 # A sender writes at most this many messages. With more receivers, messages are regrouped on the
 # way, in one more shuffle for each power of this number, and so stay large at any corpus size.
@@ -62,13 +64,19 @@ type Dialogue = Callable[[pa.Table], Generator[Question, np.ndarray, pa.Table]]
 
 
 class Packs:
-    """Rows with a ``doc_id`` and a binary ``text``, dealt by their hash into even packs."""
+    """Rows with a ``doc_id`` and a binary ``text`` in even packs, however often one is repeated."""
 
     def __init__(self, rows: DataFrame, pack_bytes: int) -> None:
-        size = rows.agg(F.sum(F.length("text") + _BYTES_PER_ROW)).first()[0] or 1
+        weight = F.length("text") + _BYTES_PER_ROW
+        rows, size = with_lots(rows, ["doc_id", "text"], weight, pack_bytes)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil(size / pack_bytes), min(cores, size // _SMALLEST_PACK_BYTES))
-        self._rows = rows.withColumn("node", F.pmod(F.xxhash64("doc_id", "text"), self.count))
+        self.count = max(math.ceil(size / pack_bytes), min(cores, size // _SMALLEST_PACK_BYTES), 1)
+        self._rows = rows.withColumn("node", F.pmod("lot", self.count)).drop("lot")
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the rows that a pack is given."""
+        return self._rows.schema
 
     def converse(self, dialogue: Dialogue, exchanges: Sequence[Exchange], schema: str) -> DataFrame:
         """The rows that the packs return once each of their questions has been answered."""

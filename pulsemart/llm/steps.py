@@ -6,7 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pulsemart.llm.arrays import run_starts
 from pulsemart.operators.joins import estimated_bytes, lookup
@@ -45,6 +46,22 @@ def join_stored(
     return lookup(rows, table, keys, how)
 
 
+def with_lots(
+    rows: DataFrame, keys: Sequence[str], weight: Column, group_weight: int
+) -> tuple[DataFrame, int]:
+    """The rows with a ``lot``, a hash by which to deal them into even groups, and their weight.
+
+    A lot is the hash of a row's keys. If the repeats of one key outweigh a group, every row draws
+    its own lot instead, and is stored with it so that a repeated task deals it the same way.
+    """
+    lot = F.xxhash64(*keys)
+    per_lot = rows.groupBy(lot).agg(F.sum(weight).alias("total"), F.max(weight).alias("heaviest"))
+    total, repeats = per_lot.selectExpr("sum(total)", "max(total - heaviest)").first()
+    if (repeats or 0) <= group_weight:
+        return rows.withColumn("lot", lot), total or 0
+    return stored(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))), total
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

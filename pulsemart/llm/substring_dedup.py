@@ -74,7 +74,7 @@ def remove_repeats(
     return packs.converse(
         partial(_deduplicate_pack, shape, hot_documents, whole_characters),
         [frequency_exchange(packs.count), earlier_windows],
-        StructType.fromDDL(_RESULT).add(rows.schema["document"]),
+        StructType.fromDDL(_RESULT).add(packs.schema["document"]),
     )
 
 
