@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemart.functions.dates import month_of, weekday_of, year_of
 from pulsemart.model.schema import MEASURES
 from pulsemart.model.star import with_catalog, with_member
+from pulsemart.operators.joins import estimated_bytes
 from pulsemart.operators.summaries import summarize_each
 from pulsemart.plans.reporting.reports import REPORTS
 from pulsemart.session import concurrently
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import Source, Tables, open_tables
 
+# An export task takes this much of the stored sessions: a good-sized file for each month of a year.
+_EXPORT_TASK_BYTES = 12 * 64 * 1024 * 1024
+
 
 def publish_report_pack(
     spark: SparkSession, source: Source, target: str | None = None
@@ -54,8 +58,8 @@ def export_sessions_wide(
     """Export every session with all its attributes as ``sessions_wide``, in folders by month.
 
     An unlisted id gives nulls and never drops a session. Rows are not regrouped by month: each task
-    writes its own file into every month's folder, so a busy month holds nothing up. Returns the
-    export, read back.
+    writes its own file into every month's folder, so a busy month holds nothing up, and takes many
+    splits of the input, so those files are not small. Returns the export, read back.
     """
     tables = open_tables(spark, source)
     wide = with_member(tables["fact_session"], tables, ["gender", "age", "bmi", "gym_id"], "left")
@@ -79,6 +83,8 @@ def export_sessions_wide(
         "bmi_category",
         *MEASURES,
     )
+    full_tasks = estimated_bytes(tables["fact_session"]) // _EXPORT_TASK_BYTES
+    tasks = max(full_tasks, spark.sparkContext.defaultParallelism)
     release = Release(spark, target)
-    release.replace("sessions_wide", wide, partition_by=["year", "month"])
+    release.replace("sessions_wide", wide.coalesce(tasks), partition_by=["year", "month"])
     return release.publish()["sessions_wide"]

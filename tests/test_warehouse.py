@@ -16,8 +16,9 @@ from pulsemart.plans.load.rebuild import enforce_star
 from pulsemart.plans.reporting.reports import REPORTS
 from pulsemart.plans.reporting.stored_views import register_warehouse
 from pulsemart.plans.reporting.views import VIEWS, drop_views, register_views
+from pulsemart.sources.release import Release
 from pulsemart.sources.tables import open_tables
-from tests.support import plan_of, record, rows_of, write_tables
+from tests.support import plan_of, record, rows_of, settings, write_tables
 
 COLUMNS = ("gender", "age", "bmi", "workout_type", "avg_bpm", "calories", "duration_hours")
 RECORDS = {
@@ -180,6 +181,16 @@ def test_an_export_has_monthly_folders_and_replaces_the_last(spark, awkward, war
     assert export.count() == 12
 
 
+def test_an_export_does_not_write_a_file_for_every_split_and_month(spark, small, tmp_path):
+    tables, cores = open_tables(spark, small), spark.sparkContext.defaultParallelism
+    scattered = Release(spark, str(tmp_path))
+    scattered.replace("fact_session", tables["fact_session"].repartition(4 * cores))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        export = reporting.export_sessions_wide(spark, tables | scattered.publish())
+    assert max(Counter(Path(file).parent for file in export.inputFiles()).values()) <= cores
+    assert export.count() == tables["fact_session"].count()
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, small):
     one_member = plan_of(reporting.report_member_lookup(spark, small, member_id=7))
     assert one_member.count("EqualTo(member_id,7)") == 2
