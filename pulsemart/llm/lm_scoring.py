@@ -7,10 +7,12 @@ and ``ngram_trie``). Nothing is pruned and neither the vocabulary nor any trie i
 
 No trie has to hold more than about ``split_above`` occurrences of one word or pair of words:
 
-- A more frequent middle word is spread over several tries by the word before it. Trigram counts
-  stay whole, and each trie backs off to the bigrams of its own contexts.
+- A more frequent middle word is *split*: it is spread over several tries by the word before it.
 - A more frequent context is *crowded*. It is counted beforehand, and its trigrams are spread over
-  all tries. With so much evidence it needs no bigrams, and is interpolated with the unigrams alone.
+  all tries.
+
+The counts that smoothing needs of either are summed over all shards and handed back to each, so no
+score depends on how the model is divided.
 """
 
 import json
@@ -20,12 +22,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemart.llm.arrays import factorize, find, list_sums, mix, offsets_of, run_starts
 from pulsemart.llm.columns import doc_id, utf8
-from pulsemart.llm.ngram_trie import STEPS_PER_DECADE, NgramTrie, Trigrams, context_keys
+from pulsemart.llm.ngram_trie import (
+    BIGRAM,
+    COUNT_COLUMNS,
+    STEPS_PER_DECADE,
+    WORD,
+    Elsewhere,
+    NgramTrie,
+    Pooled,
+    Trigrams,
+    context_keys,
+    partial_counts,
+)
 from pulsemart.llm.packs import Exchange, Packs, Question
 from pulsemart.llm.steps import stored, stored_result
 from pulsemart.llm.texts import Texts, Words
@@ -35,7 +48,8 @@ from pulsemart.sources.files import Location
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
-_TABLES = ("vocabulary", "crowded", "tries")
+_COUNTS = ", ".join(f"{name} long" for name in (*COUNT_COLUMNS, "shard"))
+_TABLES = ("vocabulary", "crowded", "pooled", "tries")
 _END = np.uint64(0)
 _COUNTED_AT_ONCE = 16 << 20
 
@@ -51,10 +65,14 @@ class NgramSettings:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The tables ``vocabulary`` (key, n, id), ``crowded`` (key, n) and ``tries`` (shard, image)."""
+    """The tables ``vocabulary`` (key, n, id), ``crowded`` (key, n) and ``tries`` (shard, image).
+
+    ``pooled`` has the counts over all shards of crowded contexts and of split words' bigrams.
+    """
 
     vocabulary: DataFrame
     crowded: DataFrame
+    pooled: DataFrame
     tries: DataFrame
     shards: int
     settings: NgramSettings
@@ -85,15 +103,20 @@ def score_corpus(
     rows = _rows(documents, learn_from)
     packs, vocabulary = Packs(rows, settings.pack_bytes), stored_result(_vocabulary, rows)
     unigrams = _Unigrams.of(vocabulary)
+    is_split = partial(unigrams.at_least, settings.split_above)
 
-    def respond(*columns: np.ndarray) -> np.ndarray:
-        trigrams = unigrams.described(*columns)
-        return NgramTrie.mapped(NgramTrie.of(trigrams, settings.discounts).image()).costs(trigrams)
+    def pool(gather: Callable) -> DataFrame:
+        return _pooled(gather(partial(_counts_to_pool, unigrams, is_split), _COUNTS))
+
+    def respond(counts: pa.Table, *columns: np.ndarray) -> np.ndarray:
+        trigrams, pooled = unigrams.described(*columns), Pooled(counts)
+        trie = NgramTrie.mapped(NgramTrie.of(trigrams, settings.discounts, pooled).image())
+        return trie.costs(trigrams, Elsewhere(pooled, settings.discounts, is_split))
 
     exchanges = [
         _id_exchange(vocabulary, unigrams, packs.count),
         _total_exchange(packs.count),
-        _cost_exchange(unigrams, respond, packs.count),
+        _cost_exchange(unigrams, respond, packs.count, pool),
     ]
     dialogue = partial(_score_pack, unigrams, settings.split_above, packs.count, 1)
     return packs.converse(dialogue, exchanges, _SCORES)
@@ -106,14 +129,15 @@ def train_ngram_model(
     rows = _rows(documents, F.lit(True))
     packs, vocabulary = Packs(rows, settings.pack_bytes), stored_result(_vocabulary, rows)
     unigrams = _Unigrams.of(vocabulary)
+    is_split = partial(unigrams.at_least, settings.split_above)
 
     def keep_crowded(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         keys, places = factorize(keys)
         totals = np.bincount(places, counts).astype(np.int64)
         return pa.table({"key": keys, "n": totals}).filter(totals > settings.split_above)
 
-    def keep_trie(shard: int, *columns: np.ndarray) -> pa.Table:
-        trie = NgramTrie.of(unigrams.described(*columns), settings.discounts)
+    def keep_trie(shard: int, counts: pa.Table, *columns: np.ndarray) -> pa.Table:
+        trie = NgramTrie.of(unigrams.described(*columns), settings.discounts, Pooled(counts))
         return pa.table({"shard": [shard], "image": [trie.image()]})
 
     exchanges = [
@@ -123,8 +147,13 @@ def train_ngram_model(
     ]
     dialogue = partial(_score_pack, unigrams, settings.split_above, packs.count, 1)
     crowded = stored(packs.deliver(dialogue, exchanges[:2], keep_crowded, "key long, n long"))
+    keep_counts = partial(_counts_to_pool, unigrams, is_split)
+    parts = stored(packs.deliver(dialogue, exchanges, keep_counts, _COUNTS))
+    sums = [F.sum(name).alias(name) for name in COUNT_COLUMNS[3:]]
+    pooled = stored(parts.groupBy(*COUNT_COLUMNS[:3]).agg(*sums))
+    exchanges[-1] = _cost_exchange(unigrams, None, packs.count, _pooled(parts))
     tries = stored(packs.deliver(dialogue, exchanges, keep_trie, "shard long, image binary"))
-    return NgramModel(vocabulary, crowded, tries, packs.count, settings)
+    return NgramModel(vocabulary, crowded, pooled, tries, packs.count, settings)
 
 
 def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -139,21 +168,31 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     """
     packs = Packs(_rows(documents, F.lit(False)), model.settings.pack_bytes)
     unigrams, settings = _Unigrams.of(model.vocabulary), model.settings
+    is_split = partial(unigrams.at_least, settings.split_above)
 
-    def respond(tries: pa.Table, *columns: np.ndarray) -> np.ndarray:
-        trigrams = unigrams.described(*columns)
+    def respond(known: pa.Table, *columns: np.ndarray) -> np.ndarray:
+        trigrams, images = unigrams.described(*columns), known["image"].drop_null().to_pylist()
+        pooled = Pooled(known.filter(known["image"].is_null()))
         # A shard that training sent nothing has no row, and answers from an empty trie.
-        images = tries["image"].to_pylist() or [NgramTrie.of(trigrams, settings.discounts).image()]
-        return NgramTrie.mapped(images[0]).costs(trigrams)
+        images = images or [NgramTrie.of(trigrams, settings.discounts).image()]
+        elsewhere = Elsewhere(pooled, settings.discounts, is_split)
+        return NgramTrie.mapped(images[0]).costs(trigrams, elsewhere)
 
     # A model that is smaller than the corpus is repeated, so that no trie is asked too much.
     copies = -(-packs.count // model.shards)
     of_copies = F.sequence("shard", F.lit(copies * model.shards - 1), F.lit(model.shards))
     tries = model.tries.withColumn("shard", F.explode(of_copies))
+
+    def tries_and_counts(gather: Callable) -> DataFrame:
+        asked = gather(partial(_counts_to_pool, unigrams, is_split), _COUNTS)
+        # Training's counts take part as those of a shard that is asked nothing.
+        counts = _pooled(asked.unionByName(model.pooled.withColumn("shard", F.lit(-1))))
+        return counts.where("shard >= 0").unionByName(tries, allowMissingColumns=True)
+
     exchanges = [
         _id_exchange(model.vocabulary, unigrams, packs.count),
         _total_exchange(packs.count, model.crowded),
-        _cost_exchange(unigrams, respond, copies * model.shards, tries),
+        _cost_exchange(unigrams, respond, copies * model.shards, tries_and_counts),
     ]
     dialogue = partial(_score_pack, unigrams, settings.split_above, model.shards, copies)
     return packs.converse(dialogue, exchanges, _SCORES)
@@ -187,6 +226,11 @@ class _Unigrams:
     def count(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids.astype(np.int64), "right") - 1]
 
+    def at_least(self, count: int, ids: np.ndarray) -> np.ndarray:
+        """Whether each token occurs so often."""
+        first_rarer = self.first_ids[np.count_nonzero(self.counts[:-2] >= count)]
+        return (ids < first_rarer) | (ids == self.start) & (self.counts[-1] >= count)
+
     def probability(self, ids: np.ndarray) -> np.ndarray:
         return (self.count(ids) + 1) / (self.tokens + self.unknown + 1)
 
@@ -216,11 +260,47 @@ def _total_exchange(shards: int, known: DataFrame | None = None) -> Exchange:
 
 
 def _cost_exchange(
-    unigrams: _Unigrams, respond: Callable | None, shards: int, tries: DataFrame | None = None
+    unigrams: _Unigrams,
+    respond: Callable | None,
+    shards: int,
+    known: DataFrame | Callable | None = None,
 ) -> Exchange:
-    """Answers a trigram, its count and its context's total, if that is crowded, with its cost."""
+    """Answers a trigram, its count and whether its context is crowded with its cost."""
     ids = [np.min_scalar_type(unigrams.start)] * 3
-    return Exchange([*ids, np.uint32, np.float32], np.uint16, respond, shards, tries)
+    return Exchange([*ids, np.uint32, np.bool_], np.uint16, respond, shards, known)
+
+
+def _counts_to_pool(
+    unigrams: _Unigrams, is_split: Callable, shard: int, *columns: np.ndarray
+) -> pa.Table:
+    """A shard's part of the counts of split words. A crowded context always ends in one."""
+    split = np.flatnonzero(is_split(columns[1]))
+    counts = partial_counts(unigrams.described(*(column[split] for column in columns)))
+    return counts.append_column("shard", pa.array(np.full(len(counts), shard)))
+
+
+def _pooled(parts: DataFrame) -> DataFrame:
+    """For each shard, the sums over all shards of the counts it listed, and of their words.
+
+    A shard lists an n-gram once, so no window has more rows than there are shards.
+    """
+    alike = Window.partitionBy(*COUNT_COLUMNS[:3])
+    summed = parts.select(
+        *COUNT_COLUMNS[:3],
+        *(F.sum(name).over(alike).alias(name) for name in COUNT_COLUMNS[3:]),
+        "shard",
+        (F.col("shard") == F.min("shard").over(alike)).alias("leads"),
+    )
+    # Both kinds and all columns go through, so that the words share the shuffle of the sums.
+    is_bigram = F.col("kind") == BIGRAM
+    children = F.when(is_bigram, F.least("n", F.lit(1))).otherwise(F.col("successors"))
+    words = summed.groupBy("kind", "first").agg(
+        F.sum(F.when(F.col("leads"), F.col("n"))).alias("n"),
+        F.sum(F.when(F.col("leads"), children)).alias("successors"),
+        F.collect_set(F.when(is_bigram, F.col("shard"))).alias("shards"),
+    )
+    of_words = words.select(F.lit(WORD), "first", "first", "n", "successors", F.explode("shards"))
+    return summed.drop("leads").union(of_words)
 
 
 def _look_up(
@@ -232,7 +312,9 @@ def _look_up(
 
 def _rows(documents: DataFrame, learn_from: Column) -> DataFrame:
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
-    return documents.select(doc_id(), utf8().alias("text"), learned)
+    # Spark drops an idle cast's alias in some branches only, and those then share no shuffle.
+    ids = "doc_id" if ("doc_id", "bigint") in documents.dtypes else doc_id()
+    return documents.select(ids, utf8().alias("text"), learned)
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -280,16 +362,16 @@ def _score_pack(
     suspects = np.flatnonzero(frequent[before] & frequent[middle])
     contexts, context = factorize(context_keys(ids[before[suspects]], ids[middle[suspects]]))
     answered = yield Question(contexts, [contexts, np.bincount(context, learned[suspects])])
-    totals = np.zeros(len(after), np.float32)
-    totals[suspects] = np.where(answered > split_above, answered, 0)[context]
+    crowded = np.zeros(len(after), bool)
+    crowded[suspects] = (answered > split_above)[context]
 
     trigram, example = _different_rows(middle, before, after, values=len(ids))
     first, second, third = before[example], middle[example], after[example]
     mixed, pieces = mix(ids.astype(np.uint64)) >> 1, (counts // split_above + 1).astype(np.uint64)
     anywhere = mix(mixed[first] + 3 * mixed[second] + 5 * mixed[third])
     by_word = mixed[second] + mixed[first] % pieces[second]
-    trie = np.where(totals[example], anywhere, by_word) % tries
-    columns = [ids[first], ids[second], ids[third], np.bincount(trigram, learned), totals[example]]
+    trie = np.where(crowded[example], anywhere, by_word) % tries
+    columns = [ids[first], ids[second], ids[third], np.bincount(trigram, learned), crowded[example]]
     costs = yield Question(trie + (anywhere >> 32) % copies * tries, columns)
 
     return pa.table(

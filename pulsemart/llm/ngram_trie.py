@@ -10,21 +10,27 @@ The trie is rooted at the middle word of a trigram, so that all that smoothing n
 Each level holds ascending pointers from its parents and its children's ids, both Elias-Fano coded,
 and one byte per child for a quantised logarithm. A trigram's next word is stored relative to its
 context, as its place among the words that follow the middle word, which takes far fewer bits.
+
+Where the trigrams of a word or a context lie in several shards, each estimates from their counts
+over all shards (``Pooled``), so the probabilities are those of one undivided model.
 """
 
 import mmap
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from pulsemart.llm.arrays import factorize, mix, offsets_of, run_starts
+from pulsemart.llm.arrays import factorize, find, mix, offsets_of, run_starts
 from pulsemart.llm.elias_fano import EliasFano
 
 # Probabilities and weights are stored as costs: -log10 in steps of one part in this many.
 STEPS_PER_DECADE = 16
 
-# The share of a crowded context's probability that goes by the unigrams.
-UNIGRAM_SHARE = 0.1
+# The kinds of pooled counts. Each is about two word ids, which for a word are its own twice.
+WORD, BIGRAM, CONTEXT = range(3)
+COUNT_COLUMNS = ("kind", "first", "second", "n", "successors")
 
 _ARRAYS = 35
 _ASKED_AT_ONCE = 1 << 15
@@ -34,15 +40,15 @@ _ASKED_AT_ONCE = 1 << 15
 class Trigrams:
     """Columns of three word ids. A trigram may be listed several times.
 
-    ``counts`` says how often training saw it. ``totals`` is its context's count in all training if
-    that is crowded, else 0. ``unigram`` is the last word's own probability.
+    ``counts`` says how often training saw it. ``crowded`` is other than 0 if its context is spread
+    over all shards. ``unigram`` is the last word's own probability.
     """
 
     before: np.ndarray
     middle: np.ndarray
     after: np.ndarray
     counts: np.ndarray
-    totals: np.ndarray
+    crowded: np.ndarray
     unigram: np.ndarray
 
     def __getitem__(self, rows: np.ndarray | slice) -> "Trigrams":
@@ -64,6 +70,60 @@ def cost_of(probabilities: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-STEPS_PER_DECADE * np.log10(probabilities)), 0, 255).astype(np.uint8)
 
 
+def partial_counts(trigrams: Trigrams) -> pa.Table:
+    """What one shard adds to the counts of these trigrams' bigrams and crowded contexts.
+
+    A trigram lies in one shard only, so the parts add up. What is only asked about counts 0.
+    """
+    words, (before, middle, after) = trigrams.words()
+    bigrams, bigram = factorize(_pair(middle, after))
+    keys, trigram = factorize(_pair(bigram, before))
+    counts, crowded = np.bincount(trigram, trigrams.counts), np.zeros(len(keys), bool)
+    crowded[trigram] = trigrams.crowded
+    (bigram, before), (middle, after) = _unpair(keys), _unpair(bigrams)
+    contexts, context = factorize(_pair(before[crowded], middle[bigram[crowded]]))
+    earlier, later = _unpair(contexts)
+    columns = [
+        (np.full(len(bigrams), BIGRAM), np.full(len(contexts), CONTEXT)),
+        (words[middle], words[earlier]),
+        (words[after], words[later]),
+        (np.bincount(bigram, counts > 0), np.bincount(context, counts[crowded])),
+        (np.zeros(len(bigrams)), np.bincount(context, counts[crowded] > 0)),
+    ]
+    return pa.table([np.concatenate(parts).astype(np.int64) for parts in columns], COUNT_COLUMNS)
+
+
+class Pooled:
+    """Counts over all shards, from a table of ``COUNT_COLUMNS``.
+
+    A bigram's ``n`` is its continuation count. A word or a context has the sum of its children's
+    counts, and their number as ``successors``.
+    """
+
+    def __init__(self, table: pa.Table | None = None) -> None:
+        kind, first, second, *counts = (
+            np.zeros(0, np.int64) if table is None else table[name].to_numpy()
+            for name in COUNT_COLUMNS
+        )
+        self._words, places = factorize(np.concatenate([first, second]))
+        self._keys, row = factorize(self._key(kind, *np.split(places, 2)))
+        self._counts = np.zeros((2, len(self._keys) + 1), np.int64)
+        self._counts[:, row] = counts
+
+    def counts(self, kind: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """``n`` and ``successors`` of some pairs of ids, as two rows; 0 where none are pooled."""
+        rows, first = np.full(len(first), -1), find(self._words, first.astype(np.int64))
+        at = np.flatnonzero(first >= 0)
+        second = find(self._words, second[at].astype(np.int64))
+        at, second = at[second >= 0], second[second >= 0]
+        rows[at] = find(self._keys, self._key(kind, first[at], second))
+        return self._counts[:, rows]
+
+    @staticmethod
+    def _key(kind: int | np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return _pair(3 * first + kind, second)
+
+
 @dataclass(frozen=True)
 class Level:
     """The children of all nodes of the level above, each with an id and a cost.
@@ -111,13 +171,15 @@ class NgramTrie:
     trigrams: Level
 
     @classmethod
-    def of(cls, trigrams: Trigrams, discounts: tuple[float, float]) -> "NgramTrie":
+    def of(
+        cls, trigrams: Trigrams, discounts: tuple[float, float], pooled: Pooled | None = None
+    ) -> "NgramTrie":
         """Estimate the trie from the trigrams that training saw.
 
         ``discounts`` are taken from the bigrams' continuation counts and the trigrams' counts.
+        ``pooled`` counts include the shard's own, and take their place.
         """
-        is_seen = trigrams.counts > 0
-        seen = trigrams[is_seen & (trigrams.totals == 0)]
+        seen, pooled = trigrams[trigrams.counts > 0], pooled or Pooled()
         words, (before, middle, after) = seen.words()
         bigram_keys, bigram = factorize(_pair(middle, after))
         contexts, context = factorize(_pair(middle, before))
@@ -127,22 +189,33 @@ class NgramTrie:
 
         lowest = np.empty(len(bigram_keys))
         lowest[bigram] = seen.unigram
-        bigram_p, word_back_offs = _interpolated(
-            bigram_parents, np.bincount(trigram_bigrams), lowest, discounts[0], len(words)
-        )
-        counts = np.bincount(trigram, seen.counts)
-        trigram_p, context_back_offs = _interpolated(
-            trigram_parents, counts, bigram_p[trigram_bigrams], discounts[1], len(contexts)
-        )
+        continuations, whole = np.bincount(trigram_bigrams), pooled.counts(WORD, words, words)
+        sums = _sums(bigram_parents, continuations, whole)
+        split = np.flatnonzero(whole[0][bigram_parents])
+        pairs = words[bigram_parents[split]], words[bigram_words[split]]
+        continuations[split] = pooled.counts(BIGRAM, *pairs)[0]
+        word_back_offs = _left_over(sums, discounts[0])
+        bigram_p = _interpolated(continuations, sums[:, bigram_parents], lowest, discounts[0])
+
+        counts, (later, earlier) = np.bincount(trigram, seen.counts), _unpair(contexts)
+        crowded, whole = np.zeros(len(contexts), bool), np.zeros((2, len(contexts)))
+        crowded[context] = seen.crowded
+        whole[:, crowded] = pooled.counts(CONTEXT, words[earlier[crowded]], words[later[crowded]])
+        sums, lower = _sums(trigram_parents, counts, whole), bigram_p[trigram_bigrams]
+        costs = cost_of(_interpolated(counts, sums[:, trigram_parents], lower, discounts[1]))
+
+        apart = crowded[trigram_parents]
+        parents, children = trigram_parents[apart], words[bigram_words[trigram_bigrams[apart]]]
+        keys = context_keys(words[earlier[parents]], words[later[parents]].astype(np.uint64))
         first_sibling = offsets_of(np.bincount(bigram_parents))[bigram_parents[trigram_bigrams]]
         relative = trigram_bigrams - first_sibling
         return cls(
             cost_of(word_back_offs),
             EliasFano.of(words),
-            *_crowded_levels(trigrams[is_seen & (trigrams.totals > 0)]),
+            *_crowded_levels(keys, children, costs[apart]),
             Level.of(bigram_parents, bigram_words, cost_of(bigram_p), len(words)),
-            Level.of(*_unpair(contexts), cost_of(context_back_offs), len(words)),
-            Level.of(trigram_parents, relative, cost_of(trigram_p), len(contexts)),
+            Level.of(later, earlier, cost_of(_left_over(sums, discounts[1])), len(words)),
+            Level.of(trigram_parents[~apart], relative[~apart], costs[~apart], len(contexts)),
         )
 
     def image(self) -> bytes:
@@ -171,23 +244,23 @@ class NgramTrie:
         roots = [next(arrays), sequence(), sequence()]
         return cls(*roots, *(Level(sequence(), sequence(), next(arrays)) for _ in range(4)))
 
-    def costs(self, trigrams: Trigrams) -> np.ndarray:
+    def costs(self, trigrams: Trigrams, elsewhere: "Elsewhere | None" = None) -> np.ndarray:
         """The cost of each trigram's last word after the other two.
 
         That is the stored cost of the longest known n-gram, plus the back-off weights of the longer
-        contexts.
+        contexts. ``elsewhere`` has the bigrams and weights that only other shards store.
         """
         starts = range(0, len(trigrams.after), _ASKED_AT_ONCE)
-        costs = np.concatenate([self._backed_off(trigrams[i : i + _ASKED_AT_ONCE]) for i in starts])
-        at = np.flatnonzero(trigrams.totals)
+        parts = (trigrams[i : i + _ASKED_AT_ONCE] for i in starts)
+        costs = np.concatenate([self._backed_off(part, elsewhere) for part in parts])
+        at = np.flatnonzero(trigrams.crowded)
         crowded = trigrams[at]
         context = self.crowded.find(context_keys(crowded.before, crowded.middle))
         successor, _ = self.successors.children(context, crowded.after.astype(np.int64))
-        costs[at] = cost_of(UNIGRAM_SHARE * crowded.unigram)
         costs[at[successor >= 0]] = self.successors.costs[successor[successor >= 0]]
         return costs
 
-    def _backed_off(self, trigrams: Trigrams) -> np.ndarray:
+    def _backed_off(self, trigrams: Trigrams, elsewhere: "Elsewhere | None") -> np.ndarray:
         words, places = trigrams.words()
         before, middle, after = self.words.find(words)[places]
         bigram, relative = self.bigrams.children(middle, after)
@@ -197,30 +270,67 @@ class NgramTrie:
         costs = cost_of(trigrams.unigram).astype(np.uint16)
         costs[middle >= 0] += self.word_back_offs[middle[middle >= 0]]
         costs[bigram >= 0] = self.bigrams.costs[bigram[bigram >= 0]]
+        if elsewhere:
+            at = np.flatnonzero((bigram < 0) & elsewhere.is_split(trigrams.middle))
+            costs[at] = elsewhere.bigram_costs(trigrams[at])
+            at = np.flatnonzero((context < 0) & (trigrams.crowded != 0))
+            costs[at] += elsewhere.context_costs(trigrams[at])
         costs[context >= 0] += self.contexts.costs[context[context >= 0]]
         costs[trigram >= 0] = self.trigrams.costs[trigram[trigram >= 0]]
         return costs
 
 
-def _crowded_levels(seen: Trigrams) -> tuple[EliasFano, Level]:
+@dataclass(frozen=True)
+class Elsewhere:
+    """The costs of split words and crowded contexts as the shards that saw them store them."""
+
+    pooled: Pooled
+    discounts: tuple[float, float]
+    is_split: Callable[[np.ndarray], np.ndarray]
+
+    def bigram_costs(self, trigrams: Trigrams) -> np.ndarray:
+        """The cost of each last word after the middle word alone."""
+        sums = self.pooled.counts(WORD, trigrams.middle, trigrams.middle)
+        counts, _ = self.pooled.counts(BIGRAM, trigrams.middle, trigrams.after)
+        seen, lowest, discount = counts > 0, trigrams.unigram, self.discounts[0]
+        costs = cost_of(lowest).astype(np.uint16) + cost_of(_left_over(sums, discount))
+        costs[seen] = cost_of(_interpolated(counts[seen], sums[:, seen], lowest[seen], discount))
+        return costs
+
+    def context_costs(self, trigrams: Trigrams) -> np.ndarray:
+        """The cost of backing off from each trigram's context."""
+        sums = self.pooled.counts(CONTEXT, trigrams.before, trigrams.middle)
+        return cost_of(_left_over(sums, self.discounts[1]))
+
+
+def _crowded_levels(
+    keys: np.ndarray, after: np.ndarray, costs: np.ndarray
+) -> tuple[EliasFano, Level]:
     """The keys of crowded contexts, and those of their successors that this shard has."""
-    contexts, context = factorize(context_keys(seen.before, seen.middle))
-    words, word = factorize(seen.after.astype(np.int64))
-    keys, trigram = factorize(_pair(context, word))
-    probabilities = (1 - UNIGRAM_SHARE) * np.bincount(trigram, seen.counts / seen.totals)
-    probabilities[trigram] += UNIGRAM_SHARE * seen.unigram
-    parents, children = _unpair(keys)
-    successors = Level.of(parents, words[children], cost_of(probabilities), len(contexts))
+    contexts, context = factorize(keys)
+    order = np.lexsort((after, context))
+    successors = Level.of(context[order], after[order], costs[order], len(contexts))
     return EliasFano.of(contexts), successors
 
 
+def _sums(parents: np.ndarray, counts: np.ndarray, pooled: np.ndarray) -> np.ndarray:
+    """Each parent's total count and number of children: the pooled ones, or else the shard's."""
+    own = [np.bincount(parents, weights, pooled.shape[1]) for weights in (counts, None)]
+    return np.where(pooled > 0, pooled, own)
+
+
+def _left_over(sums: np.ndarray, discount: float) -> np.ndarray:
+    """What parents with these totals and numbers of children leave to the lower order."""
+    totals, children = sums
+    return np.where(children > 0, discount * children / np.maximum(totals, 1), 1.0)
+
+
 def _interpolated(
-    parents: np.ndarray, counts: np.ndarray, lower: np.ndarray, discount: float, n_parents: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The children's smoothed probabilities, and what each parent leaves to the lower order."""
-    totals, children = (np.bincount(parents, weights, n_parents) for weights in (counts, None))
-    left_over = np.where(children > 0, discount * children / np.maximum(totals, 1), 1.0)
-    return (counts - discount) / totals[parents] + left_over[parents] * lower, left_over
+    counts: np.ndarray, sums: np.ndarray, lower: np.ndarray, discount: float
+) -> np.ndarray:
+    """The smoothed probabilities of seen children, given the ``sums`` of each one's parent."""
+    totals, children = sums
+    return (counts - discount + discount * children * lower) / totals
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ generator again from the pack's rows, in a fixed order, so a lost task is simply
 import math
 from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -51,13 +52,16 @@ class Exchange:
 
     ``respond`` is given the columns of all records for one shard and returns an answer for each.
     With a ``table``, it is first given those of its rows that have this ``shard``.
+
+    Shards that must pool what they were sent have a function as their ``table``. It makes the table
+    from ``gather(keep, schema)``: the rows that ``keep(shard, *columns)`` gives in all shards.
     """
 
     asked: Sequence[DTypeLike]
     answered: DTypeLike
     respond: Callable[..., np.ndarray]
     shards: int
-    table: DataFrame | None = None
+    table: DataFrame | Callable[[Callable], DataFrame] | None = None
 
 
 type Dialogue = Callable[[pa.Table], Generator[Question, np.ndarray, pa.Table]]
@@ -89,15 +93,14 @@ class Packs:
         keep: Callable[..., pa.Table],
         schema: str,
     ) -> DataFrame:
-        """The rows that ``keep(shard, *columns)`` makes of the last question, left unanswered."""
+        """The rows that ``keep(shard, *columns)`` makes of the last question, left unanswered.
+
+        If that exchange has a table, the shard's rows of it come before the columns.
+        """
         *earlier, last = exchanges
         route = _Route.between(self.count, last.shards, last.asked)
-
-        def receive(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:
-            return keep(key[0].as_py(), *route.open(messages)[1])
-
         questions = route.carry(self._continue(dialogue, earlier, route, _MESSAGES))
-        return questions.groupBy("node").applyInArrow(receive, schema)
+        return _gather(questions, route, keep, schema, last.table)
 
     def _continue(
         self,
@@ -253,6 +256,23 @@ def _by_receiver(
     return runs[order], [column.take(records, axis=0) for column in columns]
 
 
+def _gather(
+    questions: DataFrame,
+    route: _Route,
+    keep: Callable[..., pa.Table],
+    schema: str,
+    known: DataFrame | None = None,
+) -> DataFrame:
+    def receive(key: tuple[pa.Scalar, ...], messages: pa.Table, *table: pa.Table) -> pa.Table:
+        return keep(key[0].as_py(), *table, *route.open(messages)[1])
+
+    shards = questions.groupBy("node")
+    if known is None:
+        return shards.applyInArrow(lambda key, messages: receive(key, messages), schema)
+    both = shards.cogroup(known.groupBy("shard"))
+    return both.applyInArrow(lambda key, messages, table: receive(key, messages, table), schema)
+
+
 def _answer(questions: DataFrame, exchange: Exchange, there: _Route, back: _Route) -> DataFrame:
     respond = exchange.respond
 
@@ -263,5 +283,8 @@ def _answer(questions: DataFrame, exchange: Exchange, there: _Route, back: _Rout
     shards = questions.groupBy("node")
     if exchange.table is None:
         return shards.applyInArrow(lambda messages: answer(messages), _MESSAGES)
-    both = shards.cogroup(exchange.table.groupBy("shard"))
+    known = exchange.table
+    if not isinstance(known, DataFrame):
+        known = known(partial(_gather, questions, there))
+    both = shards.cogroup(known.groupBy("shard"))
     return both.applyInArrow(lambda messages, table: answer(messages, table), _MESSAGES)

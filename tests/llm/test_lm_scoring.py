@@ -98,6 +98,30 @@ def test_a_saved_model_scores_a_larger_corpus(spark, expected, tmp_path):
     assert_same_rows(rows_of(score_documents(documents(spark, ROWS * 2), model)), expected * 2)
 
 
+@pytest.mark.parametrize("split_above", [3, 60])
+def test_split_words_and_crowded_contexts_change_no_score(spark, expected, split_above):
+    settings = NgramSettings(split_above=split_above, pack_bytes=20_000)
+    scores = score_corpus(documents(spark, ROWS), F.expr(LEARNED), settings)
+    assert_same_rows(rows_of(scores), expected)
+
+
+def test_pooling_counts_reads_the_documents_no_second_time(spark, small):
+    table = queries.read_table(spark, small, "documents")
+    scores = score_corpus(table, F.lit(True), NgramSettings(split_above=500))
+    scores.collect()
+    assert plan_of(scores).partition("== Initial Plan ==")[0].count("documents.parquet") == 1
+
+
+def test_a_saved_model_knows_the_bigrams_of_other_shards(spark, tmp_path):
+    training = [(seed, prose(seed + 100, 150, "ba ko mi")) for seed in range(30)]
+    settings = NgramSettings(split_above=10, pack_bytes=8000)
+    train_ngram_model(documents(spark, training), settings).save(str(tmp_path / "model"))
+    model = NgramModel.load(spark, str(tmp_path / "model"))
+    assert model.shards > 1 and not model.crowded.isEmpty()
+    expected = by_dictionaries(ROWS, [text for _, text in training])
+    assert_same_rows(rows_of(score_documents(documents(spark, ROWS), model)), expected)
+
+
 def test_frequent_words_are_spread_and_still_learned(spark):
     rows = [(i, " ".join(f"w{n % 50} the n{n % 50}" for n in range(i, i + 200))) for i in range(40)]
     settings = NgramSettings(split_above=1000, pack_bytes=8000)
