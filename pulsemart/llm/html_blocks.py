@@ -6,6 +6,7 @@ where a browser would end them or with the page.
 
 import re
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -79,7 +80,7 @@ class Block:
 
 
 def parse_page(html: str, paths: dict[tuple, int]) -> tuple[list[Element], list[Block]]:
-    """A page's elements, parents first, and its blocks. ``paths`` is shared by a site's pages."""
+    """A page's elements, parents first, and its blocks. ``paths`` caches the paths' digests."""
     reader, position = _Reader(paths), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -102,6 +103,11 @@ def parse_page(html: str, paths: dict[tuple, int]) -> tuple[list[Element], list[
     return reader.elements, reader.blocks
 
 
+def digest(values: tuple) -> int:
+    """A 64-bit hash of some numbers and texts, which is the same in every process."""
+    return int.from_bytes(blake2b(repr(values).encode(), digest_size=8).digest())
+
+
 class _Reader:
     def __init__(self, paths: dict[tuple, int]) -> None:
         self.elements, self.blocks = [Element("", None)], []
@@ -126,7 +132,8 @@ class _Reader:
             self._close()
         if tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        path = self._paths.setdefault((self._current.path, tag, classes), len(self._paths) + 1)
+        place = (self._current.path, tag, classes)
+        path = self._paths.get(place) or self._paths.setdefault(place, digest(place))
         self._current = Element(tag, self._current, role, bool(classes), path)
         self._open[tag] = self._open.get(tag, 0) + 1
         self.elements.append(self._current)

@@ -5,14 +5,18 @@ The streams of a host are concatenated, and in their suffix array the long runs
 different pages share are neighbours. Blocks that such runs cover are the site's boilerplate. The
 blocks that are a page's own show where its article is, and are kept.
 
+Pages are dealt into cohorts, which are only units of work (see ``packs``). Each sorts its own
+suffixes, and the pages that have a run are then counted over the whole host, by the run's 64-bit
+hash. So a page's text does not depend on its cohort.
+
 Repetition cannot reveal what changes from page to page, such as adverts and reader comments, or
 anything on a host with one page. So whatever the markup itself declares to be no part of the
 article goes as well.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Generator, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.llm.arrays import distinct, offsets_of, owners
+from pulsemart.llm.arrays import distinct, factorize, mix, offsets_of, owners
 from pulsemart.llm.columns import utf8
-from pulsemart.llm.html_blocks import HEADINGS, Block, Element, parse_page
-from pulsemart.llm.steps import join_stored, map_groups, stored, with_lots
+from pulsemart.llm.html_blocks import HEADINGS, Block, Element, digest, parse_page
+from pulsemart.llm.packs import Exchange, Packs, Question
 from pulsemart.llm.suffixes import suffix_ranks
 from pulsemart.llm.texts import Texts, Words
 
@@ -34,6 +38,10 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _SITE_WIDE = (2, 0.6)
 _SITE_WIDE_IN_ARTICLE = (5, 0.8)
 
+# Fewer shards make fewer and larger messages. A page has one version, but hundreds of runs.
+_COHORTS_PER_VERSION_SHARD = 32
+_COHORTS_PER_RUN_SHARD = 4
+
 
 def extract_main_text(
     pages: DataFrame, min_tokens: int = 6, cohort_pages: int = 200, cohort_bytes: int = 4 << 20
@@ -41,22 +49,24 @@ def extract_main_text(
     """``page_id``, ``url`` and the article's ``text`` of every row with a page's ``html``.
 
     Character references are decoded, white space is collapsed, and the kept blocks are joined by
-    spaces. A repeat has at least ``min_tokens`` tokens. A host with more than ``cohort_pages``, or
-    ``cohort_bytes`` of HTML, is dealt into random cohorts of that size. Each shows the template.
+    spaces. A repeat has at least ``min_tokens`` tokens. Its pages are counted over the whole host.
+    A task takes about ``cohort_pages`` at a time, or ``cohort_bytes`` of HTML if that is less.
 
     A null or empty page has an empty text. Copies of a page count as one, and each gets the text.
     Pages without a URL are taken as one host. Further columns are ignored.
     """
     host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1))
-    rows = pages.select("page_id", "url", utf8("html").alias("html"), host.alias("host"))
-    rows, _ = with_lots(rows, ["page_id", "url"], F.lit(1), cohort_pages)
-    needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.length("html")) / cohort_bytes)
-    sizes = rows.groupBy("host").agg(F.ceil(needed).alias("cohorts"))
-    rows = join_stored(rows, stored(sizes.where("cohorts > 1")), ["host"], "left")
-    cohort = F.pmod("lot", F.coalesce("cohorts", F.lit(1)))
+    key = F.xxhash64("page_id", "url").alias("doc_id")
+    rows = pages.select("page_id", "url", key, utf8("html").alias("text"), host.alias("host"))
+    cohorts = Packs(rows, cohort_bytes, cohort_pages)
+    version_shards = -(-cohorts.count // _COHORTS_PER_VERSION_SHARD)
+    run_shards = -(-cohorts.count // _COHORTS_PER_RUN_SHARD)
+    exchanges = [
+        Exchange([np.uint64], np.bool_, _in_several_cohorts, version_shards),
+        Exchange([np.uint64, np.uint64, np.uint32], np.uint32, _pages_in_host, run_shards),
+    ]
     schema = pages.select("page_id", "url").schema.toNullable().add("text", "string")
-    extract = partial(_extract_cohort, min_tokens)
-    return map_groups(rows.withColumn("cohort", cohort), ["host", "cohort"], extract, schema)
+    return cohorts.converse(partial(_extract_cohort, min_tokens), exchanges, schema)
 
 
 @dataclass(frozen=True)
@@ -145,40 +155,94 @@ class _Page:
         return next(x for x in _lineage(start) if held[x] >= share * held[None])
 
 
-def _extract_cohort(min_tokens: int, rows: pa.Table) -> pa.Table:
-    sources, source_of = Texts.of(rows["html"]).deduplicated()
+def _extract_cohort(min_tokens: int, rows: pa.Table) -> Generator[Question, np.ndarray, pa.Table]:
+    sources, source_of = Texts.of(rows["text"]).deduplicated()
     paths: dict[tuple, int] = {}
-    pages = [_Page.of(html, paths) for html in sources.to_strings()]
-    # Pages that differ only in what their markup rules out are one page.
-    versions: dict[tuple, int] = {}
-    contents = (tuple(page.blocks[number].text for number in page.candidates) for page in pages)
-    version = np.array([versions.setdefault(content, len(versions)) for content in contents])
-    spreads = _spreads([page.blocks for page in pages], version, min_tokens)
-    texts = [page.main_text(spread.tolist(), len(versions)) for page, spread in zip(pages, spreads)]
-    text = pa.array(texts, pa.string()).take(source_of)
+    parsed = [_Page.of(html, paths) for html in sources.to_strings()]
+    hosts, host_of = factorize(rows["host"].to_numpy().view(np.uint64))
+    keys, page_of = factorize(host_of.astype(np.int64) << 32 | source_of)
+    host, pages = hosts[keys >> 32], [parsed[source] for source in keys & 0xFFFFFFFF]
+
+    # Pages of a host that differ only in what their markup rules out are one page: one version.
+    contents = ([page.blocks[number].text for number in page.candidates] for page in pages)
+    digests = [digest(content) or 1 for content in zip(host.tolist(), contents)]
+    versions, version = factorize(np.array(digests, np.uint64))
+    is_shared = yield Question(versions, [versions])
+
+    blocks, names = [page.blocks for page in pages], versions * is_shared
+    spreads, n_pages = yield from _spreads(blocks, host, version, names, min_tokens)
+    texts = [page.main_text(x.tolist(), n) for page, x, n in zip(pages, spreads, n_pages.tolist())]
+    text = pa.array(texts, pa.string()).take(page_of)
     return rows.select(["page_id", "url"]).append_column("text", text)
 
 
-def _spreads(pages: list[list[Block]], version: np.ndarray, min_tokens: int) -> list[np.ndarray]:
-    """For each block of each page: on how many pages the repeats are that cover most of it."""
+def _in_several_cohorts(versions: np.ndarray) -> np.ndarray:
+    _, version = factorize(versions)
+    return np.bincount(version)[version] > 1
+
+
+def _count_pages(
+    runs: np.ndarray, run: np.ndarray, version: np.ndarray, names: np.ndarray
+) -> Generator[Question, np.ndarray, np.ndarray]:
+    """How many versions in all cohorts have each run, given a cohort's occurrences of them.
+
+    A version that other cohorts have too is reported by its name, so that it counts once. The
+    others have the name 0, and are reported as one count for each run.
+    """
+    pairs = distinct(run << 32 | version)
+    names, name = factorize(names)
+    reports, report = factorize(name[pairs & 0xFFFFFFFF].astype(np.int64) << 32 | pairs >> 32)
+    run, totals = reports & 0xFFFFFFFF, np.zeros(len(runs), np.int64)
+    totals[run] = yield Question(runs[run], [runs[run], names[reports >> 32], np.bincount(report)])
+    return totals
+
+
+def _pages_in_host(runs: np.ndarray, names: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Add up what the cohorts report of each run."""
+    (runs, run), named = factorize(runs), names > 0
+    pairs = distinct(run[named].astype(np.int64) << 32 | factorize(names[named])[1])
+    return (np.bincount(run, counts * ~named) + np.bincount(pairs >> 32, minlength=len(runs)))[run]
+
+
+def _spreads(
+    pages: list[list[Block]],
+    host: np.ndarray,
+    version: np.ndarray,
+    names: np.ndarray,
+    min_tokens: int,
+) -> Generator[Question, np.ndarray, tuple[list[np.ndarray], np.ndarray]]:
+    """For each block of each page: on how many pages the repeats are that cover most of it.
+
+    Also gives, for each page, how many different pages its host has.
+    """
     lines = [f"\x00{block.element.path} {block.text}" for blocks in pages for block in blocks]
     words = Words.of(Texts.of(pa.array(lines, pa.large_string())))
     block_offsets = offsets_of([*map(len, pages)])
     page_offsets = words.offsets[block_offsets]
     page = owners(np.diff(page_offsets))
-    remaining = page_offsets[page + 1] - np.arange(len(words))
+    # Two hosts have no token in common.
+    streams = replace(words, offsets=page_offsets, hashes=mix(words.hashes ^ host[page]))
+    remaining = streams.remaining()
+    whole = np.flatnonzero(remaining >= min_tokens)
 
     # Suffixes that agree in their first tokens share a rank: they are one interval of the array.
-    interval = suffix_ranks(words.hashes, remaining, depth=min_tokens)
-    n_pages = np.bincount(distinct(interval << 32 | version[page]) >> 32)
-    starting = np.where(remaining >= min_tokens, n_pages[interval], 1)
+    interval = suffix_ranks(streams.hashes, remaining, depth=min_tokens)[whole]
+    # A host is counted as one more run, which all its pages have.
+    hosts, of_page = factorize(host)
+    runs, of_page = np.append(np.zeros(len(words), np.uint64), hosts), of_page + len(words)
+    runs[interval] = streams.shingles(min_tokens)[whole]
+    holders = np.append(version[page[whole]], version)
+    n_pages = yield from _count_pages(runs, np.append(interval, of_page), holders, names)
+
+    starting = np.ones(len(words), np.int64)
+    starting[whole] = n_pages[interval]
     covering = starting.copy()
     for step in range(1, min_tokens):
         np.maximum(covering[step:], starting[:-step], out=covering[step:])
 
     ordered = np.sort(owners(words.counts).astype(np.int64) << 32 | covering)
     lower_third = ordered[words.offsets[:-1] + words.counts // 3] & 0xFFFFFFFF
-    return np.split(lower_third, block_offsets[1:-1])
+    return np.split(lower_third, block_offsets[1:-1]), n_pages[of_page]
 
 
 def _is_link_list(block: Block, in_article: bool) -> bool:

@@ -70,8 +70,10 @@ type Dialogue = Callable[[pa.Table], Generator[Question, np.ndarray, pa.Table]]
 class Packs:
     """Rows with a ``doc_id`` and a binary ``text`` in even packs, however often one is repeated."""
 
-    def __init__(self, rows: DataFrame, pack_bytes: int) -> None:
+    def __init__(self, rows: DataFrame, pack_bytes: int, pack_rows: int | None = None) -> None:
         weight = F.length("text") + _BYTES_PER_ROW
+        if pack_rows:
+            weight = F.greatest(weight, F.lit(pack_bytes // pack_rows))
         rows, size = with_lots(rows, ["doc_id", "text"], weight, pack_bytes)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self.count = max(math.ceil(size / pack_bytes), min(cores, size // _SMALLEST_PACK_BYTES), 1)

@@ -63,6 +63,32 @@ def test_what_a_host_repeats_goes_and_what_two_hosts_share_stays(spark, cohort_b
     assert extracted(spark, rows, cohort_bytes=cohort_bytes) == expected
 
 
+@pytest.mark.parametrize("cohort_pages", [3, 200])
+def test_a_notice_on_few_pages_goes_whatever_their_cohorts(spark, cohort_pages):
+    notice = prose(999, 20)
+
+    def page(seed: int, boxed: bool, advert: int = 0) -> str:
+        box = f'<div class="box">{notice}</div>' * boxed
+        return f'<div class="ad">{prose(advert, 9)}</div><article><p>{prose(seed, 40)}</p>{box}'
+
+    rows = [(i, "http://a.example/", page(i, i < 102)) for i in range(100, 160)]
+    expected = [(i, url, prose(i, 40)) for i, url, _ in rows]
+    # On another host only one page has it, in copies that differ in their adverts.
+    copies = [(i, "http://b.example/", page(100, True, advert=i)) for i in range(9)]
+    expected += [(i, url, f"{prose(100, 40)} {notice}") for i, url, _ in copies]
+    assert_same_rows(extracted(spark, rows + copies, cohort_pages=cohort_pages), expected)
+
+
+def test_copies_in_many_cohorts_count_as_one_page(spark):
+    quote, url = prose(999, 20), "http://a.example/"
+    stories = [[prose(seed, 40), *[quote] * (seed < 2)] for seed in [0] * 40 + [*range(1, 6)]]
+    rows = [(i, url, "<div><p>" + "<p>".join(story)) for i, story in enumerate(stories)]
+    expected = [(i, url, " ".join(story)) for i, story in enumerate(stories)]
+    rows += [(i, url, None) for i in range(100, 120)]
+    expected += [(i, url, "") for i in range(100, 120)]
+    assert_same_rows(extracted(spark, rows, cohort_pages=2), expected)
+
+
 def test_copies_of_an_article_do_not_erase_it(spark):
     article = [prose(seed, 30) for seed in range(100, 104)]
     body = "".join(f"<p>{block}</p>" for block in article)
