@@ -14,13 +14,15 @@ from pulsemart.llm.steps import join_stored, stored, stored_result
 
 # Each statistic, and the standard deviation that it is allowed even where documents hardly differ
 # in it. Most texts have no symbol and no repeated line, and one of either makes no outlier.
+# Repeated lines count as -ln(1 - share). That is about the share while it is small, but has no
+# upper bound, so a text that is nearly all repeated lines is an outlier by that alone.
 _FEATURES = {
     "word_length": ("ln(word_chars / n_words)", 0.08),
     "symbols": ("sqrt(n_symbols / n_words)", 0.05),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.05),
     "non_letters": ("sqrt(n_non_letters / word_chars)", 0.06),
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.15),
-    "repeated_lines": ("sqrt(n_dup_lines / n_lines)", 0.2),
+    "repeated_lines": ("sqrt(ln(n_lines / (n_lines - n_dup_lines)))", 0.2),
 }
 _FLOORS = {name: floor for name, (_, floor) in _FEATURES.items()}
 

@@ -59,6 +59,14 @@ def test_a_document_is_judged_against_its_own_source(spark):
     assert rows_of(verdicts.where("NOT kept"), "doc_id") == [row[:1] for row in outliers]
 
 
+def test_repeated_lines_alone_reject_a_text_if_they_are_nearly_all(spark):
+    rows = [(i, prose(i, 100 + i), "aa", "news") for i in range(100)]
+    rows += [(100, prose(100, 200) + "\nbakomi" * 2, "aa", "news")]
+    rows += [(101, prose(101, 200) + "\nbakomi" * 19, "aa", "news")]
+    verdicts = apply_quality_rules(documents(spark, rows, GROUPS))
+    assert rows_of(verdicts.where("NOT kept"), "doc_id", "base_failed") == [(101, False)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert apply_quality_rules(documents(spark, [], GROUPS)).count() == 0
 
