@@ -5,31 +5,35 @@ The streams of a host are concatenated, and in their suffix array the long runs
 different pages share are neighbours. Blocks that such runs cover are the site's boilerplate. The
 blocks that are a page's own show where its article is, and are kept.
 
-Pages are dealt into cohorts, which are only units of work (see ``packs``). Each sorts its own
-suffixes, and the pages that have a run are then counted over the whole host, by the run's 64-bit
-hash. So a page's text does not depend on its cohort.
+Pages are cut into cohorts where they are read. A cohort is only a unit of work: it is parsed once,
+sorts its own suffixes, and is stored as one compressed row. The pages that have a run are then
+counted over the whole host (see ``run_counts``). So a page's text does not depend on its cohort.
 
 Repetition cannot reveal what changes from page to page, such as adverts and reader comments, or
 anything on a host with one page. So whatever the markup itself declares to be no part of the
 article goes as well.
 """
 
+import json
 from collections import Counter
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from pulsemart.llm.arrays import distinct, factorize, mix, offsets_of, owners
+from pulsemart.llm.arrays import balanced_slices, distinct, factorize, mix, offsets_of, owners
 from pulsemart.llm.columns import utf8
 from pulsemart.llm.html_blocks import HEADINGS, Block, Element, digest, parse_page
-from pulsemart.llm.packs import Exchange, Packs, Question
+from pulsemart.llm.run_counts import RunCounter, Runs, hashes_in
+from pulsemart.llm.steps import stored
 from pulsemart.llm.suffixes import suffix_ranks
-from pulsemart.llm.texts import Texts, Words
+from pulsemart.llm.texts import Texts, Words, list_array
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -38,9 +42,11 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _SITE_WIDE = (2, 0.6)
 _SITE_WIDE_IN_ARTICLE = (5, 0.8)
 
-# Fewer shards make fewer and larger messages. A page has one version, but hundreds of runs.
-_COHORTS_PER_VERSION_SHARD = 32
-_COHORTS_PER_RUN_SHARD = 4
+# A stored cohort. The first three arrays are about its different pages; ``page_of`` and a further
+# one, ``rows``, are about its rows. Compressed are a line for each block, how far back each run
+# first occurs, and the pages' outlines.
+_COHORT = """hosts array<long>, versions array<long>, n_blocks array<long>, page_of array<int>,
+    lines binary, distances binary, outlines binary, n_runs long"""
 
 
 def extract_main_text(
@@ -56,17 +62,21 @@ def extract_main_text(
     Pages without a URL are taken as one host. Further columns are ignored.
     """
     host = F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1))
-    key = F.xxhash64("page_id", "url").alias("doc_id")
-    rows = pages.select("page_id", "url", key, utf8("html").alias("text"), host.alias("host"))
-    cohorts = Packs(rows, cohort_bytes, cohort_pages)
-    version_shards = -(-cohorts.count // _COHORTS_PER_VERSION_SHARD)
-    run_shards = -(-cohorts.count // _COHORTS_PER_RUN_SHARD)
-    exchanges = [
-        Exchange([np.uint64], np.bool_, _in_several_cohorts, version_shards),
-        Exchange([np.uint64, np.uint64, np.uint32], np.uint32, _pages_in_host, run_shards),
-    ]
-    schema = pages.select("page_id", "url").schema.toNullable().add("text", "string")
-    return cohorts.converse(partial(_extract_cohort, min_tokens), exchanges, schema)
+    rows = pages.select("page_id", "url", utf8("html").alias("html"), host.alias("host"))
+    keys = pages.select("page_id", "url").schema.toNullable()
+    index = partial(_index_cohorts, min_tokens, cohort_pages, cohort_bytes)
+    cohorts = rows.mapInArrow(index, StructType.fromDDL(_COHORT).add("rows", ArrayType(keys)))
+    cohorts = stored(cohorts.withColumn("cohort", F.monotonically_increasing_id()))
+
+    # A pass may shuffle as much as the stored text weighs, which the last step shuffles anyway.
+    n_runs, text_bytes = cohorts.selectExpr("sum(n_runs)", "sum(length(lines))").first()
+    counter = RunCounter.of(cohorts, n_runs or 0, text_bytes or 0)
+    streams = cohorts.select("cohort", "hosts", "versions", "n_blocks", "lines", "distances")
+    totals = counter.count(streams, lambda cohort: _read_runs(min_tokens, cohort)[1])
+
+    both = cohorts.groupBy("cohort").cogroup(totals.groupBy("cohort"))
+    schema = StructType([*keys]).add("text", "string")
+    return both.applyInArrow(lambda x, y: _extract_cohort(min_tokens, counter, x, y), schema)
 
 
 @dataclass(frozen=True)
@@ -117,6 +127,23 @@ class _Page:
             candidates = [number for number in candidates if blocks[number].element in inside]
         return cls(elements, blocks, candidates, article)
 
+    def outline(self) -> list:
+        """All of the page but its blocks' texts, in values that JSON can hold."""
+        number = {x: n for n, x in enumerate(self.elements)}
+        elements = [(x.tag, number.get(x.parent), x.role, x.named, x.path) for x in self.elements]
+        blocks = [(number[block.element], block.link_share) for block in self.blocks]
+        return [elements, blocks, self.candidates, number.get(self.article)]
+
+    @classmethod
+    def from_outline(cls, outline: list, texts: Iterator[str]) -> "_Page":
+        """The page with this outline, whose blocks take the next of the texts."""
+        elements, blocks, candidates, article = outline
+        made: dict[int, Element] = {}
+        for number, (tag, parent, role, named, path) in enumerate(elements):
+            made[number] = Element(tag, made.get(parent), role, named, path)
+        blocks = [Block(next(texts), made[element], share) for element, share in blocks]
+        return cls([*made.values()], blocks, candidates, made.get(article))
+
     def main_text(self, spread: Sequence[int], n_pages: int) -> str:
         """The kept blocks, given on how many of the host's different pages each block is."""
         candidates = [(self.blocks[number], spread[number]) for number in self.candidates]
@@ -155,8 +182,61 @@ class _Page:
         return next(x for x in _lineage(start) if held[x] >= share * held[None])
 
 
-def _extract_cohort(min_tokens: int, rows: pa.Table) -> Generator[Question, np.ndarray, pa.Table]:
-    sources, source_of = Texts.of(rows["text"]).deduplicated()
+@dataclass(frozen=True)
+class _Streams:
+    """A cohort's tokens by block and by page, and those at which a run of ``min_tokens`` starts."""
+
+    blocks: Words
+    pages: Words
+    block_offsets: np.ndarray
+    whole: np.ndarray
+    min_tokens: int
+
+    @classmethod
+    def of(
+        cls, lines: bytes, n_blocks: np.ndarray, host: np.ndarray, min_tokens: int
+    ) -> "_Streams":
+        data = np.frombuffer(lines, np.uint8)
+        blocks = Words.of(Texts(data, np.append(0, np.flatnonzero(data == ord("\n")) + 1)))
+        block_offsets = offsets_of(n_blocks)
+        page_offsets = blocks.offsets[block_offsets]
+        # Two hosts have no token in common.
+        hashes = mix(blocks.hashes ^ np.repeat(host, np.diff(page_offsets)))
+        pages = replace(blocks, offsets=page_offsets, hashes=hashes)
+        whole = np.flatnonzero(pages.remaining() >= min_tokens)
+        return cls(blocks, pages, block_offsets, whole, min_tokens)
+
+    def page_of_runs(self) -> np.ndarray:
+        """The page of each run. A host is counted as one more run, which all its pages have."""
+        counts = self.pages.counts
+        return np.append(owners(counts)[self.whole], np.arange(len(counts)))
+
+    def spreads(self, n_pages: np.ndarray) -> list[np.ndarray]:
+        """For each block of each page: on how many pages the repeats are that cover most of it."""
+        words = self.blocks
+        starting = np.ones(len(words), np.int64)
+        starting[self.whole] = n_pages
+        covering = starting.copy()
+        for step in range(1, self.min_tokens):
+            np.maximum(covering[step:], starting[:-step], out=covering[step:])
+
+        ordered = np.sort(owners(words.counts).astype(np.int64) << 32 | covering)
+        lower_third = ordered[words.offsets[:-1] + words.counts // 3] & 0xFFFFFFFF
+        return np.split(lower_third, self.block_offsets[1:-1])
+
+
+def _index_cohorts(
+    min_tokens: int, cohort_pages: int, cohort_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        weights = np.maximum(Texts.of(batch["html"]).sizes, max(cohort_bytes // cohort_pages, 1))
+        for rows in balanced_slices(weights, cohort_bytes):
+            yield _index_cohort(min_tokens, batch[rows])
+
+
+def _index_cohort(min_tokens: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Parse a cohort's pages and sort their suffixes. Gives the row to store."""
+    sources, source_of = Texts.of(rows["html"]).deduplicated()
     paths: dict[tuple, int] = {}
     parsed = [_Page.of(html, paths) for html in sources.to_strings()]
     hosts, host_of = factorize(rows["host"].to_numpy().view(np.uint64))
@@ -165,84 +245,61 @@ def _extract_cohort(min_tokens: int, rows: pa.Table) -> Generator[Question, np.n
 
     # Pages of a host that differ only in what their markup rules out are one page: one version.
     contents = ([page.blocks[number].text for number in page.candidates] for page in pages)
-    digests = [digest(content) or 1 for content in zip(host.tolist(), contents)]
-    versions, version = factorize(np.array(digests, np.uint64))
-    is_shared = yield Question(versions, [versions])
-
-    blocks, names = [page.blocks for page in pages], versions * is_shared
-    spreads, n_pages = yield from _spreads(blocks, host, version, names, min_tokens)
-    texts = [page.main_text(x.tolist(), n) for page, x, n in zip(pages, spreads, n_pages.tolist())]
-    text = pa.array(texts, pa.string()).take(page_of)
-    return rows.select(["page_id", "url"]).append_column("text", text)
-
-
-def _in_several_cohorts(versions: np.ndarray) -> np.ndarray:
-    _, version = factorize(versions)
-    return np.bincount(version)[version] > 1
+    versions = np.array([digest(x) or 1 for x in zip(host.tolist(), contents)], np.uint64)
 
-
-def _count_pages(
-    runs: np.ndarray, run: np.ndarray, version: np.ndarray, names: np.ndarray
-) -> Generator[Question, np.ndarray, np.ndarray]:
-    """How many versions in all cohorts have each run, given a cohort's occurrences of them.
-
-    A version that other cohorts have too is reported by its name, so that it counts once. The
-    others have the name 0, and are reported as one count for each run.
-    """
-    pairs = distinct(run << 32 | version)
-    names, name = factorize(names)
-    reports, report = factorize(name[pairs & 0xFFFFFFFF].astype(np.int64) << 32 | pairs >> 32)
-    run, totals = reports & 0xFFFFFFFF, np.zeros(len(runs), np.int64)
-    totals[run] = yield Question(runs[run], [runs[run], names[reports >> 32], np.bincount(report)])
-    return totals
-
-
-def _pages_in_host(runs: np.ndarray, names: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Add up what the cohorts report of each run."""
-    (runs, run), named = factorize(runs), names > 0
-    pairs = distinct(run[named].astype(np.int64) << 32 | factorize(names[named])[1])
-    return (np.bincount(run, counts * ~named) + np.bincount(pairs >> 32, minlength=len(runs)))[run]
-
-
-def _spreads(
-    pages: list[list[Block]],
-    host: np.ndarray,
-    version: np.ndarray,
-    names: np.ndarray,
-    min_tokens: int,
-) -> Generator[Question, np.ndarray, tuple[list[np.ndarray], np.ndarray]]:
-    """For each block of each page: on how many pages the repeats are that cover most of it.
-
-    Also gives, for each page, how many different pages its host has.
-    """
-    lines = [f"\x00{block.element.path} {block.text}" for blocks in pages for block in blocks]
-    words = Words.of(Texts.of(pa.array(lines, pa.large_string())))
-    block_offsets = offsets_of([*map(len, pages)])
-    page_offsets = words.offsets[block_offsets]
-    page = owners(np.diff(page_offsets))
-    # Two hosts have no token in common.
-    streams = replace(words, offsets=page_offsets, hashes=mix(words.hashes ^ host[page]))
-    remaining = streams.remaining()
-    whole = np.flatnonzero(remaining >= min_tokens)
+    blocks = (block for page in pages for block in page.blocks)
+    lines = "".join(f"\x00{block.element.path} {block.text}\n" for block in blocks).encode()
+    n_blocks = np.array([len(page.blocks) for page in pages], np.int64)
+    streams = _Streams.of(lines, n_blocks, host, min_tokens)
 
     # Suffixes that agree in their first tokens share a rank: they are one interval of the array.
-    interval = suffix_ranks(streams.hashes, remaining, depth=min_tokens)[whole]
-    # A host is counted as one more run, which all its pages have.
-    hosts, of_page = factorize(host)
-    runs, of_page = np.append(np.zeros(len(words), np.uint64), hosts), of_page + len(words)
-    runs[interval] = streams.shingles(min_tokens)[whole]
-    holders = np.append(version[page[whole]], version)
-    n_pages = yield from _count_pages(runs, np.append(interval, of_page), holders, names)
-
-    starting = np.ones(len(words), np.int64)
-    starting[whole] = n_pages[interval]
-    covering = starting.copy()
-    for step in range(1, min_tokens):
-        np.maximum(covering[step:], starting[:-step], out=covering[step:])
-
-    ordered = np.sort(owners(words.counts).astype(np.int64) << 32 | covering)
-    lower_third = ordered[words.offsets[:-1] + words.counts // 3] & 0xFFFFFFFF
-    return np.split(lower_third, block_offsets[1:-1]), n_pages[of_page]
+    ranks = suffix_ranks(streams.pages.hashes, streams.pages.remaining(), depth=min_tokens)
+    interval = np.append(ranks[streams.whole], len(ranks) + (keys >> 32))
+    places, first = np.arange(len(interval)), np.full(len(ranks) + len(hosts), len(interval))
+    np.minimum.at(first, interval, places)
+
+    lists = {
+        "hosts": host.view(np.int64),
+        "versions": versions.view(np.int64),
+        "n_blocks": n_blocks,
+        "page_of": page_of,
+    }
+    bulky = {
+        "lines": lines,
+        "distances": (places - first[interval]).astype("<i4"),
+        "outlines": json.dumps([page.outline() for page in pages]).encode(),
+    }
+    cohort = {name: list_array(values, [0, len(values)]) for name, values in lists.items()}
+    cohort |= {name: [zstandard.compress(data)] for name, data in bulky.items()}
+    cohort["n_runs"] = [len(distinct(interval << 32 | streams.page_of_runs()))]
+    cohort["rows"] = list_array(rows.select(["page_id", "url"]).to_struct_array(), [0, len(rows)])
+    return pa.record_batch(cohort)
+
+
+def _unpacked(cohort: pa.RecordBatch | pa.Table, column: str) -> bytes:
+    return zstandard.decompress(cohort[column][0].as_buffer())
+
+
+def _read_runs(min_tokens: int, cohort: pa.RecordBatch | pa.Table) -> tuple[_Streams, Runs]:
+    """A stored cohort's tokens, and its runs as its suffix array has grouped them."""
+    host, n_blocks = hashes_in(cohort["hosts"]), cohort["n_blocks"][0].values.to_numpy()
+    streams = _Streams.of(_unpacked(cohort, "lines"), n_blocks, host, min_tokens)
+    hashes = np.append(streams.pages.shingles(min_tokens)[streams.whole], host)
+    first = np.arange(len(hashes)) - np.frombuffer(_unpacked(cohort, "distances"), "<i4")
+    return streams, Runs(hashes, first, streams.page_of_runs(), hashes_in(cohort["versions"]))
+
+
+def _extract_cohort(
+    min_tokens: int, counter: RunCounter, cohort: pa.Table, totals: pa.Table
+) -> pa.Table:
+    streams, runs = _read_runs(min_tokens, cohort)
+    with_run, in_host = np.split(counter.pages_with(runs, totals), [len(streams.whole)])
+    texts = (line[:-1].partition(" ")[2] for line in streams.blocks.texts.to_strings())
+    pages = (_Page.from_outline(x, texts) for x in json.loads(_unpacked(cohort, "outlines")))
+    judged = zip(pages, streams.spreads(with_run), in_host.tolist())
+    text = pa.array([page.main_text(x.tolist(), n) for page, x, n in judged], pa.string())
+    rows = pa.Table.from_struct_array(cohort["rows"][0].values)
+    return rows.append_column("text", text.take(cohort["page_of"][0].values))
 
 
 def _is_link_list(block: Block, in_article: bool) -> bool:

@@ -1,6 +1,10 @@
 """Main text extraction. The pages are made up for the tests."""
 
+import os
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from html import unescape
 
 import pytest
@@ -46,6 +50,28 @@ def unmarked_page(site: int, article: list[str]) -> str:
     return "".join(f"<div>{block}</div>" for block in blocks)
 
 
+def with_peak_disk(spark, action: Callable[[], list]) -> tuple[list, int]:
+    """An action's result, and the most bytes that its shuffles and stored steps took at once."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots = [*blocks.localDirsString(), spark.conf.get("spark.checkpoint.dir")]
+
+    def files() -> set[str]:
+        return {f"{at}/{x}" for root in roots for at, _, names in os.walk(root) for x in names}
+
+    def size(file: str) -> int:
+        with suppress(FileNotFoundError):
+            return os.path.getsize(file)
+        return 0
+
+    before, peak, done = files(), 0, False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while not done:
+            done = bool(wait([running], timeout=0.05).done)
+            peak = max(peak, sum(map(size, files() - before)))
+    return running.result(), peak
+
+
 def test_markup_alone_finds_the_article_of_a_single_page(spark):
     rows = [(i, f"https://host{i}.example/", html) for i, html in enumerate(MARKED)]
     assert extracted(spark, rows) == [(i, url, MARKED[html]) for i, url, html in rows]
@@ -79,6 +105,18 @@ def test_a_notice_on_few_pages_goes_whatever_their_cohorts(spark, cohort_pages):
     assert_same_rows(extracted(spark, rows + copies, cohort_pages=cohort_pages), expected)
 
 
+def test_a_large_host_is_counted_whole_on_less_disk_than_its_html(spark):
+    rows, expected, url = [], [], "http://a.example/"
+    for page in range(2000):
+        # Each notice is on just two pages, which lie far apart.
+        story, notice = prose(page, 1000), prose(5000 + page % 1000, 20)
+        rows.append((page, url, f'<article><p>{story}</p><div class="box">{notice}</div>'))
+        expected.append((page, url, story))
+    texts, peak = with_peak_disk(spark, lambda: extracted(spark, rows))
+    assert texts == expected
+    assert 0 < peak < sum(len(html) for _, _, html in rows)
+
+
 def test_copies_in_many_cohorts_count_as_one_page(spark):
     quote, url = prose(999, 20), "http://a.example/"
     stories = [[prose(seed, 40), *[quote] * (seed < 2)] for seed in [0] * 40 + [*range(1, 6)]]
