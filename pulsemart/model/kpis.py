@@ -41,6 +41,16 @@ def merged_totals() -> list[Column]:
     ]
 
 
+def totals_of(rows: DataFrame) -> list[Column]:
+    """Aggregates: the totals of rows that are either sessions or totals of some."""
+    return merged_totals() if "sessions" in rows.columns else session_totals()
+
+
+def count_of(rows: DataFrame) -> str:
+    """A SQL aggregate: the number of rows, where a row of totals counts for all its sessions."""
+    return "coalesce(sum(sessions), 0)" if "sessions" in rows.columns else "count(*)"
+
+
 def kpi_columns() -> dict[str, Column]:
     """The rounded KPIs of a row of totals, by name."""
     return {
@@ -62,7 +72,7 @@ def monthly_totals(sessions: DataFrame, on_calendar: Column) -> DataFrame:
         sessions.where(on_calendar)
         .withColumns({"year": year_of("date_key"), "month": month_of("date_key")})
         .groupBy(*MONTH_AND_TYPE)
-        .agg(*session_totals())
+        .agg(*totals_of(sessions))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.model.schema import FACT_SESSION
+from pulsemart.model.subtotals import with_subtotals
 from pulsemart.operators.joins import by_size
 from pulsemart.plans.maintain.append import append_new_sessions
 from pulsemart.plans.maintain.corrections import apply_corrections
@@ -10,6 +11,7 @@ from pulsemart.plans.maintain.repair import repair_types
 from pulsemart.plans.maintain.summary import summarize_facts
 from pulsemart.plans.maintain.target import APPENDED, APPLIED, REPAIRED, next_release
 from pulsemart.plans.reporting.pack import add_reports
+from pulsemart.plans.reporting.views import register_views
 from pulsemart.sources.tables import Source, open_tables
 
 
@@ -26,9 +28,12 @@ def feed_to_reports(spark: SparkSession, source: Source, target: str | None = No
     apply_corrections(release, tables["session_feed"], deferred=True)
     append_new_sessions(release, tables["session_feed"])
     repair_types(release)
-    summarize_facts(release, release.tables)
-    add_reports(release, release.tables)
+    updated = with_subtotals(release.tables)
+    summarize_facts(release, updated)
+    add_reports(release, updated)
     warehouse = release.publish()
+    # The views that the reports have registered must outlast the subtotals.
+    register_views(spark, warehouse)
 
     books = [
         warehouse[APPLIED].selectExpr("session_id", "feed_id AS corrected_by", "was_stored"),

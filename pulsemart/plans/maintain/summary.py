@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pulsemart.model.calendar import on_calendar
 from pulsemart.model.feed import IS_NEW_SESSION, latest_versions, superseding, valid_records
 from pulsemart.model.kpis import MONTH_AND_TYPE, merged_totals, monthly_kpis, monthly_totals
+from pulsemart.model.subtotals import sessions_with
 from pulsemart.operators.joins import among_ids, by_size, estimated_bytes
 from pulsemart.plans.maintain.target import APPENDED, APPLIED
 from pulsemart.session import concurrently
@@ -65,7 +66,8 @@ def refresh_monthly_kpis(
 
 def summarize_facts(release: Release, warehouse: Tables) -> None:
     """Start the summary afresh from a warehouse's fact table as it stands."""
-    release.replace(TOTALS, monthly_totals(warehouse["fact_session"], on_calendar(warehouse)))
+    sessions = sessions_with(warehouse, "date_key", "workout_type_id")
+    release.replace(TOTALS, monthly_totals(sessions, on_calendar(warehouse)))
     release.drop(RECORDS)
     release.progress[TOTALS] = _state_of(warehouse)
 

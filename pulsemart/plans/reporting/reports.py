@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.exact import rounded_deviation
 from pulsemart.functions.values import label_below
 from pulsemart.model.calendar import with_calendar
-from pulsemart.model.kpis import merged_totals, session_totals, with_kpis
+from pulsemart.model.kpis import count_of, merged_totals, totals_of, with_kpis
 from pulsemart.model.star import (
     not_offered,
     of_listed_type,
@@ -17,6 +17,7 @@ from pulsemart.model.star import (
     with_member,
     with_type_name,
 )
+from pulsemart.model.subtotals import sessions_with, totals_by
 from pulsemart.operators.joins import broadcast_if_small
 from pulsemart.operators.ranking import top_k
 from pulsemart.operators.summaries import summarize_each
@@ -41,14 +42,16 @@ COUNTED_TABLES = (
 
 def report_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Row counts of six warehouse tables, as a sanity check after a load."""
-    tables = with_calendar(open_tables(spark, source))
+    warehouse = open_tables(spark, source)
+    tables = with_calendar(warehouse)
     counted = {name: tables[name] for name in COUNTED_TABLES}
-    return summarize_each(counted, "table_name", lambda _: ["count(*) AS n"])
+    counted["fact_session"] = sessions_with(warehouse)
+    return summarize_each(counted, "table_name", lambda rows: [f"{count_of(rows)} AS n"])
 
 
 def report_global_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions, calories and duration over the whole fact table."""
-    totals = open_tables(spark, source)["fact_session"].agg(*session_totals())
+    totals = totals_by(open_tables(spark, source)).fillna(0, "sessions")
     return with_kpis(totals).select(
         "sessions", "total_calories", "avg_calories", "avg_duration_hours"
     )
@@ -57,7 +60,7 @@ def report_global_kpis(spark: SparkSession, source: Source) -> DataFrame:
 def report_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """Mean calories, duration and heart rate per workout type, the most demanding first."""
     tables = open_tables(spark, source)
-    totals = tables["fact_session"].groupBy("workout_type_id").agg(*session_totals())
+    totals = totals_by(tables, "workout_type_id")
     return (
         with_kpis(with_type_name(totals, tables))
         .select("workout_type", "sessions", "avg_calories", "avg_duration_hours", "avg_bpm")
@@ -68,8 +71,8 @@ def report_by_type(spark: SparkSession, source: Source) -> DataFrame:
 def report_band_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """Which workout types prevail in each body mass band. Unlisted ids count under a null name."""
     tables = open_tables(spark, source)
-    by_id = tables["fact_session"].groupBy("bmi_category_id", "workout_type_id")
-    named = with_catalog(by_id.agg(*session_totals()), tables, "dim_bmi_category", "left")
+    by_id = totals_by(tables, "bmi_category_id", "workout_type_id")
+    named = with_catalog(by_id, tables, "dim_bmi_category", "left")
     by_name = with_type_name(named, tables, "left").groupBy("bmi_category", "workout_type")
     return (
         with_kpis(by_name.agg(*merged_totals()))
@@ -84,9 +87,10 @@ def report_intensity(
     """Sessions per workout type and heart-rate intensity: Low, Moderate or High."""
     tables = open_tables(spark, source)
     intensity = label_below("avg_bpm", [(moderate_bpm, "Low"), (high_bpm, "Moderate")], "High")
-    groups = tables["fact_session"].groupBy("workout_type_id", intensity.alias("intensity"))
+    sessions = sessions_with(tables, "workout_type_id", "avg_bpm")
+    groups = sessions.groupBy("workout_type_id", intensity.alias("intensity"))
     return (
-        with_kpis(with_type_name(groups.agg(*session_totals()), tables))
+        with_kpis(with_type_name(groups.agg(*totals_of(sessions)), tables))
         .select("workout_type", "intensity", "sessions", "avg_calories")
         .orderBy("workout_type", F.desc("sessions"), "intensity")
     )
@@ -116,7 +120,7 @@ def report_above_type_mean(spark: SparkSession, source: Source, n: int = 20) ->
     """The sessions that lie furthest above the mean calories of their type."""
     tables = open_tables(spark, source)
     sessions = tables["fact_session"]
-    totals = with_type_name(sessions.groupBy("workout_type_id").agg(*session_totals()), tables)
+    totals = with_type_name(totals_by(tables, "workout_type_id"), tables)
     means = with_kpis(totals).selectExpr(
         "workout_type_id",
         "workout_type",
@@ -155,8 +159,8 @@ def report_gym_offer(spark: SparkSession, source: Source) -> DataFrame:
 def report_invalid_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """The number of sessions of a type that the member's gym does not offer."""
     tables = open_tables(spark, source)
-    sessions = with_member(tables["fact_session"], tables)
-    return not_offered(sessions, tables).selectExpr("count(*) AS invalid_sessions")
+    sessions = with_member(sessions_with(tables, "member_id", "workout_type_id"), tables)
+    return not_offered(sessions, tables).selectExpr(f"{count_of(sessions)} AS invalid_sessions")
 
 
 def report_gym_leaderboard(spark: SparkSession, source: Source) -> DataFrame:

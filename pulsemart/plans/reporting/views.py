@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemart.model.calendar import on_calendar
-from pulsemart.model.kpis import (
-    merged_totals,
-    monthly_kpis,
-    monthly_totals,
-    session_totals,
-    with_kpis,
-)
+from pulsemart.model.kpis import merged_totals, monthly_kpis, monthly_totals, with_kpis
 from pulsemart.model.star import OFFER, member_gyms, offered_pairs, with_catalog, with_type_name
+from pulsemart.model.subtotals import sessions_with, totals_by
 from pulsemart.operators.joins import densify
 from pulsemart.sources.tables import Source, Tables, open_tables
 
@@ -23,7 +18,8 @@ _registration = Lock()
 def view_monthly_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """KPIs per calendar month and workout type. Idle combinations are absent."""
     tables = open_tables(spark, source)
-    kpis = monthly_kpis(monthly_totals(tables["fact_session"], on_calendar(tables)), tables)
+    sessions = sessions_with(tables, "date_key", "workout_type_id")
+    kpis = monthly_kpis(monthly_totals(sessions, on_calendar(tables)), tables)
     return _registered("view_monthly_kpis", kpis)
 
 
@@ -36,9 +32,7 @@ def view_gym_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     activity = (
-        tables["fact_session"]
-        .groupBy("member_id", "workout_type_id")
-        .agg(*session_totals())
+        totals_by(tables, "member_id", "workout_type_id")
         .join(member_gyms(tables), "member_id")
         .groupBy(OFFER)
         .agg(F.count("*").alias("members"), *merged_totals())
@@ -70,7 +64,7 @@ def view_gym_kpis(spark: SparkSession, source: Source) -> DataFrame:
 def view_member_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Profile, gym and KPIs of each member who has a session and a listed gym."""
     tables = open_tables(spark, source)
-    totals = tables["fact_session"].groupBy("member_id").agg(*session_totals())
+    totals = totals_by(tables, "member_id")
     members = with_kpis(totals).join(tables["dim_member"], "member_id")
     kpis = with_catalog(members, tables, "dim_gym").selectExpr(
         "member_id",

@@ -12,8 +12,11 @@ from pulsemart.plans import analysis, load, maintain, quality, reporting
 from pulsemart.plans.load.catalogs import seed_catalogs
 from pulsemart.plans.maintain import sql
 from pulsemart.plans.maintain.insert import insert_rows
+from pulsemart.plans.reporting.reports import REPORTS
+from pulsemart.plans.reporting.views import VIEWS
 from pulsemart.sources.release import Release
 from pulsemart.sources.tables import open_tables
+from pulsemart.sources.workspace import temporary_intermediates
 from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
@@ -27,6 +30,7 @@ from tests.support import (
     settings,
     stop_at_publish,
     write_tables,
+    written_plans,
 )
 
 
@@ -271,6 +275,40 @@ def test_the_routine_update_is_one_step_and_can_be_repeated(spark, awkward, tmp_
         assert_same_rows(rows_of(again[name]), rows_of(stored[name]))
 
 
+def test_the_routine_reports_share_their_passes_over_the_sessions(spark, tmp_path):
+    source = one_member_source(tmp_path, [session(1), session(2)], [delivery(1)])
+    whole_paths = settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})
+    with whole_paths, written_plans() as plans:
+        maintain.feed_to_reports(spark, source)
+    # Corrections and repairs take one each, the subtotals two and the lists of sessions three.
+    assert 0 < sum(plan.count("fact_session.parquet") for plan in plans) <= 7
+
+
+@pytest.mark.parametrize("kind", ["odd", "empty"])
+def test_the_routine_reports_equal_those_made_from_the_sessions(spark, tmp_path, kind):
+    tables = {}
+    if kind == "odd":
+        tables = awkward_tables()
+        tables["dim_member"] += [member(7, gym_id=4), member(None)]
+        tables["dim_workout_type"].append((1, "Cardio"))
+        tables["fact_session"] += [
+            session(5000 + i) | {column: None} for i, column in enumerate(session(0))
+        ]
+    source, target = write_tables(tmp_path / "in", **tables), str(tmp_path / "out")
+    with temporary_intermediates(spark):
+        maintain.feed_to_reports(spark, source, target)
+
+    for view in VIEWS:
+        registered = rows_of(spark.table(view.__name__))
+        assert registered == rows_of(view(spark, target))
+    stored = open_tables(spark, target)
+    for report in REPORTS:
+        expected, (folder,) = report(spark, stored), stored.locate(report.__name__).paths
+        assert stored[report.__name__].dtypes == expected.dtypes
+        written = pq.read_table(folder.removeprefix("file:")).to_pylist()
+        assert written == [row.asDict() for row in expected.collect()]
+
+
 def test_orphans_are_set_aside_whole_and_leave_no_broken_reference(spark, awkward, tmp_path):
     maintain.quarantine_orphan_rows(spark, awkward, str(tmp_path))
     assert maintain.quarantine_orphan_rows(spark, awkward, str(tmp_path)).isEmpty()
