feed_to_reports: make fewer passes over the fact table

Symptom: A routine update of 3.2 M stored sessions read 65.0 M rows.
Evidence: Corrections too many to broadcast were searched for and written into the table, and the repairs then searched and rewrote it again. The top sessions took two further scans.
Fix: Corrections stay pending until the repairs rewrite the table, a large upsert picks unpartitioned folders by id range, and the top sessions are ranked among those that reach the daily peaks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1164 -> 1350 s, shuffle 3.12 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 4.30 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 249 -> 249 MB; at 6 GB of input CPU 4995 -> 4038 s, shuffle 59.32 -> 45.36 GB, spill 0.00 -> 0.00 GB, read 40.52 -> 26.90 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1310 -> 1241 s, shuffle 2.91 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 4.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 249 -> 249 MB.

@@ -5,11 +5,11 @@ Totals are additive, so those of a coarse grouping follow exactly from those of
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.model.kpis import session_totals, totals_of
-from pulsemart.operators.joins import SMALL_TABLE_BYTES, estimated_bytes
+from pulsemart.operators.joins import SMALL_TABLE_BYTES, broadcast_if_small, estimated_bytes
 from pulsemart.session import concurrently
 from pulsemart.sources.tables import Tables
 from pulsemart.sources.workspace import materialize
@@ -38,10 +38,11 @@ def with_subtotals(warehouse: Tables) -> Tables:
     columns = sorted({*_BY_BODY, *_BY_DAY})
     groups = warehouse["fact_session"].groupingSets([_BY_BODY, _BY_DAY], *columns)
     is_daily = (F.grouping("date_key") == 0).alias("is_daily")
+    peak = F.max("calories").alias("peak_calories")
     # Members are many. As a third grouping set, each would carry the others' columns in its key.
     few, by_member = concurrently(
         warehouse.spark,
-        lambda: materialize(groups.agg(is_daily, *session_totals())),
+        lambda: materialize(groups.agg(is_daily, peak, *session_totals())),
         lambda: materialize(totals_by(warehouse, *_BY_MEMBER)),
     )
     if estimated_bytes(few) <= SMALL_TABLE_BYTES:
@@ -65,5 +66,22 @@ def totals_by(tables: Tables, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(*totals_of(rows))
 
 
+def calorie_contenders(tables: Tables, k: int, *columns: str) -> DataFrame:
+    """Some columns of the sessions that may be among the k highest in calories of their type.
+
+    At least k sessions reach a type's k-th highest daily peak, so none below it can be one of them.
+    Without subtotals, every session contends.
+    """
+    sessions, by_day = tables["fact_session"], _subtotals(tables).get(_BY_DAY)
+    if by_day is None:
+        return sessions.select(*columns)
+    highest_first = Window.partitionBy("workout_type_id").orderBy(F.desc("peak_calories"))
+    peaks = by_day.withColumn("place", F.row_number().over(highest_first))
+    bars = peaks.where(F.col("place") == k).select("workout_type_id", "peak_calories")
+    with_bar = sessions.join(broadcast_if_small(bars, by_day), "workout_type_id", "left")
+    contenders = with_bar.where("peak_calories IS NULL OR calories >= peak_calories")
+    return materialize(contenders.select(*columns))
+
+
 def _subtotals(tables: Tables) -> _Subtotals:
     return tables.subtotals if isinstance(tables, _Subtotalled) else {}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.model.feed import IS_NEW_SESSION, check_records, invalid, valid
 from pulsemart.model.schema import FACT_SESSION, SESSION_FEED
-from pulsemart.operators.constraints import enforce_primary_key, is_valid
+from pulsemart.operators.constraints import ConstraintError, enforce_primary_key, is_valid
 from pulsemart.operators.joins import densify, lookup
 from pulsemart.operators.ordering import highest_id, number_rows
 from pulsemart.plans.maintain.target import APPENDED, next_release
@@ -78,7 +78,8 @@ def check_pending(release: Release, feed: DataFrame) -> DataFrame:
 
 def with_new_ids(release: Release, records: DataFrame, order: list[str]) -> DataFrame:
     """Fill in ``session_id``, continuing without a gap after the highest stored one."""
-    last_id = highest_id(release.tables["fact_session"], "session_id")
+    stored = release.tables.locate("fact_session").all_versions
+    last_id = highest_id(stored.read(release.spark), "session_id")
     return number_rows(records, order, "session_id", last_id).rows
 
 
@@ -96,7 +97,17 @@ def _append_checked(release: Release, accepted: DataFrame, rejected: DataFrame)
         lambda: add_sessions(release, with_new_ids(release, accepted, ["feed_id"])),
         lambda: release.append_unseen(REJECTED, rejected, ["feed_id"]),
     )
-    enforce_primary_key(FACT_SESSION, release.tables["fact_session"])
+    _enforce_unique_ids(release)
     if had_rejects:
         release.exclude(REJECTED, added.select("feed_id"))
     return added
+
+
+def _enforce_unique_ids(release: Release) -> None:
+    """Ids that are unique in each layer are so in the table, which spares joining the layers."""
+    try:
+        for layer in release.tables.locate("fact_session").layers:
+            enforce_primary_key(FACT_SESSION, layer.read(release.spark))
+    except ConstraintError:
+        # A pending row may stand in place of the repeated ones.
+        enforce_primary_key(FACT_SESSION, release.tables["fact_session"])

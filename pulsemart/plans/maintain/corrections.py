@@ -45,22 +45,26 @@ def upsert_session_corrections(
     return sessions.selectExpr(*FACT_SESSION.columns, f"{outcome} AS outcome")
 
 
-def apply_corrections(release: Release, feed: DataFrame, deferred: bool = False) -> None:
+def apply_corrections(
+    release: Release, feed: DataFrame, deferred: bool = False, rewrite_follows: bool = False
+) -> None:
     """Check the corrections among feed records and add their effect to a release.
 
-    ``deferred`` is passed on to ``Release.upsert``.
+    ``deferred`` is passed on to ``Release.upsert``, and for the fact table ``rewrite_follows`` too.
     """
     delivered = feed.where(IS_CORRECTION)
     checked = materialize(check_records(delivered.distinct(), release.tables, like=delivered))
     release.exclude(REJECTED, valid(checked).select("feed_id"))
     concurrently(
         release.spark,
-        lambda: _upsert_winners(release, valid(checked), deferred),
+        lambda: _upsert_winners(release, valid(checked), deferred, rewrite_follows),
         lambda: release.append_unseen(REJECTED, invalid(checked), ["feed_id"]),
     )
 
 
-def _upsert_winners(release: Release, corrections: DataFrame, deferred: bool) -> None:
+def _upsert_winners(
+    release: Release, corrections: DataFrame, deferred: bool, rewrite_follows: bool
+) -> None:
     warehouse, candidates = release.tables, latest_versions(corrections, _KEY)
     concerned = among_ids(corrections.select(_KEY))
     none_applied = candidates.where("false").selectExpr("*", "false AS was_stored")
@@ -75,4 +79,4 @@ def _upsert_winners(release: Release, corrections: DataFrame, deferred: bool) ->
     marks = originals.selectExpr("session_id", "true AS was_stored")
     changes = winners.join(marks, _KEY, "left").fillna(False, "was_stored")
     written = release.upsert(APPLIED, changes, _KEY, deferred)
-    release.upsert("fact_session", written, _KEY, deferred)
+    release.upsert("fact_session", written, _KEY, deferred, rewrite_follows)

@@ -30,7 +30,9 @@ def repair_unoffered_sessions(
 def repair_types(release: Release) -> DataFrame:
     """Replace unoffered types in a release, and note each change in ``repaired_sessions``."""
     warehouse = release.tables
-    unoffered = not_offered(with_member(warehouse["fact_session"], warehouse), warehouse)
+    unoffered = warehouse.locate("fact_session").search(
+        release.spark, lambda sessions: not_offered(with_member(sessions, warehouse), warehouse)
+    )
     offers = warehouse["bridge_gym_workout"]
     remapped = remap_to_allowed(
         unoffered, offers, "gym_id", "workout_type_id", ordinal="session_id", out="new_type_id"

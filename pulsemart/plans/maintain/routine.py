@@ -24,8 +24,8 @@ def feed_to_reports(spark: SparkSession, source: Source, target: str | None = No
     """
     tables = open_tables(spark, source)
     release = next_release(tables, target)
-    # Deferred corrections are written into the fact table together with the repairs.
-    apply_corrections(release, tables["session_feed"], deferred=True)
+    # The corrections are written into the fact table together with the repairs.
+    apply_corrections(release, tables["session_feed"], deferred=True, rewrite_follows=True)
     append_new_sessions(release, tables["session_feed"])
     repair_types(release)
     updated = with_subtotals(release.tables)

@@ -17,7 +17,7 @@ from pulsemart.model.star import (
     with_member,
     with_type_name,
 )
-from pulsemart.model.subtotals import sessions_with, totals_by
+from pulsemart.model.subtotals import calorie_contenders, sessions_with, totals_by
 from pulsemart.operators.joins import broadcast_if_small
 from pulsemart.operators.ranking import top_k
 from pulsemart.operators.summaries import summarize_each
@@ -99,7 +99,8 @@ def report_intensity(
 def report_top_sessions(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """The highest-calorie sessions of each type, ties kept, for outlier review."""
     tables = open_tables(spark, source)
-    sessions = of_listed_type(tables["fact_session"], tables)
+    columns = ("session_id", "workout_type_id", "calories", "duration_hours")
+    sessions = of_listed_type(calorie_contenders(tables, k, *columns), tables)
     best = top_k(sessions, ["workout_type_id"], "calories", k, tables["dim_workout_type"])
     return (
         with_type_name(best, tables)

@@ -79,13 +79,21 @@ class Release:
         self.append(name, rows)
 
     def upsert(
-        self, name: str, rows: DataFrame | StoredTable, key: Sequence[str], deferred: bool = False
+        self,
+        name: str,
+        rows: DataFrame | StoredTable,
+        key: Sequence[str],
+        deferred: bool = False,
+        rewrite_follows: bool = False,
     ) -> StoredTable:
         """Add rows in place of the stored rows that have their key, and return where they are.
 
         The folders that hold those keys are rewritten. A stream cannot afford that for every small
         batch: with ``deferred``, the new rows stay pending and readers join them in, until they lie
         in too many pieces or their keys are too large to broadcast. Both ways give the same rows.
+
+        With ``rewrite_follows`` they stay pending however many they are, for a later upsert of the
+        same release to write them in together with its own.
         """
         if name not in self._stored:
             return self.replace(name, rows)
@@ -99,7 +107,7 @@ class Release:
         added = self._write_matching(name, rows)
         pending = self._without(name, table.pending, keys_in(added.paths)) + added.paths
         changed = keys_in(pending)
-        if deferred and len(pending) <= MAX_PIECES and fits_broadcast(changed):
+        if rewrite_follows or (deferred and len(pending) <= MAX_PIECES and fits_broadcast(changed)):
             self._stored[name] = StoredTable(table.schema, table.paths, pending, tuple(key))
         else:
             unchanged = self._without(name, table.paths, changed)
@@ -188,23 +196,40 @@ class Release:
         return (*kept, *self._write(name, remaining, layout).paths)
 
     def _folders_with(self, table: StoredTable, keys: DataFrame) -> dict[str, set[str]]:
-        """For each piece that holds any of the keys: those of its partitions that do, or itself."""
+        """For each piece that holds any of the keys: those of its partitions that do, or itself.
+
+        A search for more ids than fit a broadcast shuffles the table. A piece without partitions is
+        then named as soon as one of its rows lies among the ids, at worst for a needless rewrite.
+        """
         if not table.paths:
             return {}
-        file = F.col("_metadata.file_path").alias("_file")
+        file, may_match = F.col("_metadata.file_path").alias("_file"), _may_match(keys)
         partition = F.regexp_extract("_file", f"({table.partition_pattern})/[^/]*$", 1)
-        scans = [
-            piece.read(self.spark).select(*keys.columns, F.lit(base).alias("_piece"), file)
-            for base, piece in table.pieces.items()
-        ]
-        nearby = reduce(DataFrame.union, scans).where(_may_match(keys))
-        hits = nearby.join(by_size(keys), keys.columns, "left_semi")
+        many_ids = _are_ids(keys) and not fits_broadcast(keys)
         touched: dict[str, set[str]] = {}
-        for base, below in hits.select("_piece", partition).distinct().collect():
-            touched.setdefault(base, set()).add(base + unquote(below))
+        scans = []
+        for base, piece in table.pieces.items():
+            rows = piece.read(self.spark).select(*keys.columns, F.lit(base).alias("_piece"), file)
+            nearby = rows.where(may_match)
+            if many_ids:
+                first = nearby.select(partition.alias("partition")).first()
+                if first is None:
+                    continue
+                if not first.partition:
+                    touched[base] = {base}
+                    continue
+            scans.append(nearby)
+        if scans:
+            hits = reduce(DataFrame.union, scans).join(by_size(keys), keys.columns, "left_semi")
+            for base, below in hits.select("_piece", partition).distinct().collect():
+                touched.setdefault(base, set()).add(base + unquote(below))
         return touched
 
 
+def _are_ids(keys: DataFrame) -> bool:
+    return [kind for _, kind in keys.dtypes] == ["bigint"]
+
+
 def _may_match(keys: DataFrame) -> Column:
     """A filter that narrows the scan for some keys, if they are ids."""
-    return among_ids(keys) if [kind for _, kind in keys.dtypes] == ["bigint"] else F.lit(True)
+    return among_ids(keys) if _are_ids(keys) else F.lit(True)

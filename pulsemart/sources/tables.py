@@ -9,7 +9,7 @@ import json
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -75,6 +75,16 @@ class StoredTable:
             paths.setdefault(re.sub(f"{self.partition_pattern}$", "", path), []).append(path)
         return {base: StoredTable(self.schema, tuple(own)) for base, own in paths.items()}
 
+    @property
+    def layers(self) -> list["StoredTable"]:
+        """The rows that are not pending and, if there are any, those that are."""
+        return [StoredTable(self.schema, paths) for paths in (self.paths, self.pending) if paths]
+
+    @property
+    def all_versions(self) -> "StoredTable":
+        """The table with the rows that pending ones replace. It has the same keys and no join."""
+        return StoredTable(self.schema, self.paths + self.pending)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, with all columns in their declared place."""
 
@@ -91,6 +101,20 @@ class StoredTable:
             rows = current.unionByName(newer)
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
+    def search(self, spark: SparkSession, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same as ``find(self.read(spark))``, but only the rows found meet the pending keys.
+
+        ``find`` must judge each row on its own and keep its columns.
+        """
+        if not self.pending:
+            return find(self.read(spark))
+        older, newer = (StoredTable(self.schema, x).read(spark) for x in (self.paths, self.pending))
+        versions = older.selectExpr("*", "true AS _older").union(newer.selectExpr("*", "false"))
+        found = find(versions)
+        replaced = by_size(newer.selectExpr(*self.key, "true AS _older"))
+        current = found.join(replaced, replaced.columns, "left_anti")
+        return current.select(found.columns).drop("_older")
+
 
 @dataclass(frozen=True)
 class Manifest:
