@@ -45,7 +45,8 @@ def load_extract_increment(
     ]
     members = materialize(warehouse["dim_member"].groupBy(*PROFILE).agg(*first_member))
     sound, rejects = split_records(place_records(extract, warehouse, members))
-    rejects = rejects.select("*", record_hash())
+    # The rejects are used several times, and lie scattered among all the other records.
+    rejects = materialize(rejects.select("*", record_hash()))
     delivered = sound.select(RECORD_KEY).union(rejects.select(RECORD_KEY))
     if LOADED in warehouse:
         sound, rejects = (x.join(warehouse[LOADED], RECORD_KEY, "anti") for x in (sound, rejects))
@@ -55,14 +56,18 @@ def load_extract_increment(
     release.append("fact_session", added)
     release.exclude(REJECTED, sound.select(RECORD_KEY))
     release.append_unseen(REJECTED, rejects, RECORD_KEY)
+    loaded = added.read(spark)
     new_rows = {
         "dim_member": warehouse["dim_member"].where(F.col("member_id") > last_member),
-        "fact_session": added.read(spark),
+        "fact_session": loaded,
     }
     # Stored members may share a profile, which is not for this load to refuse.
     enforce([replace(DIM_MEMBER, unique=()), FACT_SESSION], with_calendar(release.tables), new_rows)
+    release.publish()
 
-    loaded = release.publish()[LOADED].join(delivered, RECORD_KEY, "left_semi")
+    if LOADED in warehouse:
+        # All that this load added is from the extract, so only earlier loads are searched.
+        loaded = loaded.unionByName(warehouse[LOADED].join(delivered, RECORD_KEY, "left_semi"))
     records = loaded.unionByName(rejects.select("row_id", "reason"), allowMissingColumns=True)
     outcome = ["row_id", "reason", "session_id", "gym_id", "new_member"]
     return records.select(*outcome, *SESSION_CONTENT)
