@@ -1,7 +1,8 @@
 """Getting a Spark session and keeping it busy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -20,6 +21,22 @@ def get_session(name: str = "pulsemart") -> SparkSession:
     )
 
 
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for the length of a block. Other threads of the session see them too."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
